@@ -9,48 +9,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from veilframe.functions.columns import named, record
+from veilframe.functions.columns import quoted, record
 from veilframe.functions.declared_types import has_draw
 from veilframe.plans.policy import DRAWING, ColumnRef, Policy, PolicyError, Strategy
-from veilframe.session import local_frame, union_all
+from veilframe.session import local_frame, summary_rows, union_all
 from veilframe.sources.folders import materialize
 from veilframe.sources.tables import Tables, session_of
 
-# Shapes of text that hint at what a column holds.
-_TEXT_SHAPES = {
-    "email_share": r"\S@\S+\.\S",
-    "guid_share": r"^[0-9a-fA-F]{8}-[0-9a-fA-F-]{27}$",
-    "number_share": r"^[0-9 ()+./-]{7,}$",
-    "prose_share": r"\S \S",
-}
+# LIKE patterns for shapes of text that hint at what a column holds.
+_TEXT_SHAPES = {"email_share": "%@%", "code_share": "%-%", "prose_share": "% %", "markup_share": "<%"}
 _PROFILE = ["null_share", "distinct_share", "variety", "bulk", *_TEXT_SHAPES]
 _WORD_FEATURES = 256
 
 
 def profile_columns(tables: Tables) -> DataFrame:
-    """Describe every column that has rows by figures between about 0 and 1, in one scan per table."""
+    """Describe every column by figures between about 0 and 1, in one scan per table."""
 
-    def cell(table: str, field: StructField) -> Column:
-        value, is_text = named(field.name), isinstance(field.dataType, StringType)
+    def measures(table: str, field: StructField) -> Column:
+        value, is_text = quoted(field.name), isinstance(field.dataType, StringType)
         has_length = is_text or isinstance(field.dataType, BinaryType)
-        return record(
-            table_name=table,
-            column_name=field.name,
-            hash=F.when(value.isNotNull(), F.xxhash64(value)),
-            length=F.octet_length(value) if has_length else F.lit(0),
-            text=value if is_text else F.lit(None).cast("string"),
-        )
-
-    cells = union_all(
-        rows.select(F.inline(F.array(*[cell(table, field) for field in rows.schema]))) for table, rows in tables.items()
+        shapes = [f"count_if({value} LIKE '{shape}')" if is_text else "0L" for shape in _TEXT_SHAPES.values()]
+        figures = f"""struct(
+            count(*) AS row_count,
+            count({value}) AS filled,
+            hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL))) AS unlike,
+            {f"avg(octet_length({value}))" if has_length else "0D"} AS bytes,
+            array({", ".join(shapes)}) AS shaped
+        )"""
+        return record(table_name=table, column_name=field.name, figures=F.expr(figures))
+
+    measured = union_all(
+        summary_rows(rows, [measures(table, field) for field in rows.schema]) for table, rows in tables.items()
     )
-    filled, distinct = F.greatest(F.count("hash"), F.lit(1)), F.hll_sketch_estimate(F.hll_sketch_agg("hash"))
-    return cells.groupBy("table_name", "column_name").agg(
-        (1 - F.count("hash") / F.count("*")).alias("null_share"),
-        (distinct / filled).alias("distinct_share"),
-        (F.log1p(distinct) / F.log1p(filled)).alias("variety"),
-        (F.log1p(F.coalesce(F.avg("length"), F.lit(0))) / 8).alias("bulk"),
-        *[(F.count_if(F.col("text").rlike(shape)) / filled).alias(name) for name, shape in _TEXT_SHAPES.items()],
+    filled = F.greatest("filled", F.lit(1))
+    return measured.select("table_name", "column_name", "figures.*").select(
+        "table_name",
+        "column_name",
+        (1 - F.col("filled") / F.greatest("row_count", F.lit(1))).alias("null_share"),
+        (F.col("unlike") / filled).alias("distinct_share"),
+        (F.log1p("unlike") / F.log1p(filled)).alias("variety"),
+        (F.log1p(F.coalesce("bytes", F.lit(0))) / 8).alias("bulk"),
+        *[(F.col("shaped")[at] / filled).alias(name) for at, name in enumerate(_TEXT_SHAPES)],
     )
 
 

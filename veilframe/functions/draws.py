@@ -14,6 +14,7 @@ from veilframe.functions.declared_types import DeclaredType, Family, parse_decla
 
 # The 69 characters of a drawn text.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789,.!?:;-"
+_CHARACTER_PAIRS = [first + second for first in ALPHABET for second in ALPHABET]
 
 # Dates and times are drawn as whole seconds from the start up to, but not including, the end.
 SPAN_START = datetime(2000, 1, 1)
@@ -38,7 +39,7 @@ def draw(declared_type: str, seed: Column) -> Column:
     return _value_of(declared, seed).cast(declared.spark_type)
 
 
-def below(bound: int, seed: Column, stream: int = 0) -> Column:
+def below(bound: int, seed: Column, stream: int | Column = 0) -> Column:
     """A whole number in [0, bound). Different streams of one seed are independent."""
     return F.pmod(F.xxhash64(F.lit(stream), seed), F.lit(bound))
 
@@ -104,12 +105,11 @@ def _bytes(length: int, seed: Column) -> Column:
 
 
 def _text(length: int, seed: Column) -> Column:
-    """Rejection sampling in one expression, whose size does not grow with the length.
-
-    Each character owns three of the 256 byte values and `translate` deletes the 49 left over.
-    The spare bytes make running short less likely than one in 10^20.
-    """
-    accepted = ALPHABET * (256 // len(ALPHABET))
-    needed = math.ceil(length * 256 / len(accepted) + 5.2 * math.sqrt(length) + 24)
-    raw = F.decode(_bytes(needed, seed), "ISO-8859-1")
-    return F.substring(F.translate(raw, bytes(range(256)).decode("latin-1"), accepted), 1, length)
+    """Two characters per hash. The loop keeps the expression, and its generated code, small for any length."""
+    choices = F.split(F.lit(" ".join(_CHARACTER_PAIRS)), " ")
+    pairs = F.transform(
+        F.array_repeat(seed, math.ceil(length / 2)),
+        lambda copy, place: F.get(choices, below(len(_CHARACTER_PAIRS), copy, place).cast("int")),
+    )
+    text = F.array_join(pairs, "")
+    return F.substring(text, 1, length) if length % 2 else text

@@ -34,6 +34,10 @@ class Secret:
         """An independent secret for one purpose, such as one map."""
         return Secret(hmac.digest(self._key, json.dumps(labels).encode(), "sha256"))
 
+    def below(self, bound: int) -> int:
+        """A whole number in [0, bound) that follows from the secret."""
+        return int.from_bytes(self.derive("number")._key, "big") % bound
+
     def as_column(self, spark: SparkSession) -> Column:
         """The key as a scalar subquery. A literal would be printed in query plans and event logs."""
         return spark.sql("VALUES (:key)", args={"key": bytearray(self._key)}).scalar()

@@ -52,9 +52,9 @@ def lost_records(tables: Tables, keys: Mapping[str, str], references: Mapping[Co
 
 def without_lost(tables: Tables, keys: Mapping[str, str], lost: DataFrame) -> dict[str, DataFrame]:
     """The tables without the records that `lost_records` found."""
-    kept = dict(tables)
+    kept, lost = dict(tables), materialize(lost)
     for table, key in keys.items():
-        gone = materialize(lost.where(F.col("table_name") == table))
+        gone = lost.where(F.col("table_name") == table)
         marked = look_up(tables[table], {"_veil_lost": Lookup.into(key, gone, "record_id", "lost_in_round")})
         kept[table] = marked.where(F.col("_veil_lost").isNull()).drop("_veil_lost")
     return kept

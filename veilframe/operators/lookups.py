@@ -39,11 +39,10 @@ class Unmatched(str, Enum):
 
 @dataclass(frozen=True)
 class Lookup:
-    """Find `key` among the unique `fromvalue`s of `pairs`. `small` says that their size is checked already."""
+    """Find `key` among the unique `fromvalue`s of `pairs`."""
 
     key: Column
     pairs: DataFrame
-    small: bool = False
 
     @classmethod
     def into(cls, key: str, table: DataFrame, unique_column: str, value: str | Column) -> Lookup:
@@ -54,8 +53,12 @@ class Lookup:
 
 
 def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
-    """Add one new column per lookup, holding the `tovalue` found or null. Every row is kept, once."""
-    small = {name: lookup for name, lookup in lookups.items() if lookup.small or fits_broadcast(lookup.pairs)}
+    """Add one new column per lookup, holding the `tovalue` found or null. Every row is kept, once.
+
+    Rows may be shuffled by their keys and whole numbers, so these must come out the same when a
+    task is retried. If they are fresh draws, write the rows out first.
+    """
+    small = {name: lookup for name, lookup in lookups.items() if fits_broadcast(lookup.pairs)}
     large = {name: lookup for name, lookup in lookups.items() if name not in small}
     joined = rows
     if large and fits_broadcast(rows):

@@ -58,10 +58,10 @@ def extend_unique(vault: Store, name: str, values: DataFrame, bound: int) -> Non
     Rather than redraw collisions over many passes, this draws a pool of distinct free numbers
     that is slightly larger than needed and deals it out in random order.
     """
-    new = materialize(_missing(vault, name, values))
+    new = random_rank(_missing(vault, name, values))
     taken = vault.read(name).select(F.col("tovalue").alias("fromvalue")) if vault.exists(name) else None
-    pool = random_rank(_free_numbers(vault.spark, new.count(), bound, taken)).withColumnRenamed("fromvalue", "tovalue")
-    vault.append(name, random_rank(new).join(pool, "row_num").select("fromvalue", "tovalue"))
+    pool = _free_numbers(vault.spark, new.count(), bound, taken).withColumnRenamed("fromvalue", "tovalue")
+    vault.append(name, new.join(pool, "row_num").select("fromvalue", "tovalue"))
 
 
 def merge_map(vault: Store, name: str, incoming: DataFrame) -> DataFrame:
@@ -91,9 +91,10 @@ def merge_map(vault: Store, name: str, incoming: DataFrame) -> DataFrame:
 
 
 def prune_map(vault: Store, name: str, retained: DataFrame) -> None:
-    """Erase every pair whose value is not in the domain `retained`.
+    """Erase every pair of a pseudonym map whose value is not in the domain `retained`.
 
     The kept pairs are written anew before the old files are dropped, so a stop loses none of them.
+    Do not prune a permutation: it would hand out an image twice if an erased value came back.
     """
     pairs = vault.read(name)
     scopes = [column for column in pairs.columns if column not in ("fromvalue", "tovalue")]
@@ -164,7 +165,7 @@ def _missing(vault: Store, name: str, values: DataFrame) -> DataFrame:
 
 
 def _free_numbers(spark: SparkSession, wanted: int, bound: int, taken: DataFrame | None) -> DataFrame:
-    """A uniformly random set of at least `wanted` numbers in [0, bound) that are not taken."""
+    """A uniformly random set of at least `wanted` numbers in [0, bound) that are not taken, ranked at random."""
     free = bound - (0 if taken is None else taken.where(F.col("fromvalue") < bound).count())
     if wanted > free:
         raise MapError(f"{wanted} new values do not fit into the {free} free numbers below {bound}")
@@ -178,7 +179,7 @@ def _free_numbers(spark: SparkSession, wanted: int, bound: int, taken: DataFrame
             numbers = domain(attempts, below(bound, keyed_seed(Secret(), attempts, F.col("id"))))
         if taken is not None:
             numbers = numbers.join(restrict(taken, numbers), "fromvalue", "left_anti")
-        pool = materialize(numbers)
+        pool = random_rank(numbers)
         if pool.count() >= wanted:
             return pool
         aim *= 2

@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import reduce
 from operator import add
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,9 @@ from veilframe.operators.domains import domain
 from veilframe.operators.lookups import Lookup, Unmatched, look_up, refuse_unmatched
 from veilframe.operators.maps import MapError, extend_permutation, extend_pseudonyms
 from veilframe.operators.permutations import permutation, random_rank
-from veilframe.operators.sizing import fits_broadcast
+from veilframe.operators.sizing import fits_broadcast, sized
 from veilframe.plans.objects import MapSpec, map_name, map_scope, stored_maps
-from veilframe.plans.policy import MAPPED, PSEUDONYMIZING, ColumnRef, Policy, PolicyError, Rule, Strategy
+from veilframe.plans.policy import MAPPED, PERMUTING, PSEUDONYMIZING, ColumnRef, Policy, PolicyError, Rule, Strategy
 from veilframe.session import run_concurrently, union_all
 from veilframe.sources.folders import materialize
 from veilframe.sources.store import Store
@@ -61,6 +62,18 @@ class Masker:
     row_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     _own_secret: Secret = field(default_factory=Secret, init=False, repr=False)
 
+    def verify(self, tables: Tables) -> None:
+        """Raise `PolicyError` if a needed column is absent or a default is no valid expression. Reads no data."""
+        outputs = [ColumnRef(table, name) for table in self.policy.tables for name in self.policy.output_rules(table)]
+        _require_columns(tables, outputs + [self.policy.domain_of(column) for column, _ in self.policy.rules(PERMUTING)])
+        for column, rule in self.policy.rules(frozenset({Strategy.DEFAULT})):
+            source = tables[column.table]
+            try:
+                if rule.default:
+                    source.select(self._default(source, column))
+            except AnalysisException as error:
+                raise PolicyError(f"the default of {column} is not usable: {error.getCondition()}") from error
+
     def extend_maps(self, tables: Tables, admit_children: bool = False) -> None:
         """Add the values of `tables` to every stored map that they feed.
 
@@ -109,6 +122,21 @@ class Masker:
             pairs = pairs.where(F.col(scope) == value)
         return pairs.select("fromvalue", "tovalue")
 
+    def needed_part(self, rows: DataFrame, table: str, also: Sequence[str] = ()) -> DataFrame:
+        """The rows with only the values that masking reads. Spark cannot prune through a cache, a copy or a batch."""
+        rules = self.policy.output_rules(table)
+        domains = {self.policy.domain_of(column) for column, _ in self.policy.rules(PERMUTING)}
+        expressions = " ".join(rule.default for rule in rules.values() if rule.strategy is Strategy.DEFAULT).lower()
+        read = {name for name, rule in rules.items() if rule.strategy in MAPPED or rule.strategy is Strategy.KEEP}
+        read.update(also, self.row_keys.get(table, ()))
+        columns = []
+        for each in rows.schema:
+            if each.name in read or (table, each.name) in domains or each.name.lower() in expressions:
+                columns.append(named(each.name))
+            elif each.name in rules:
+                columns.append(F.lit(None).cast(each.dataType).alias(each.name, metadata=each.metadata))
+        return rows.select(*columns)
+
     def missing_defaults(self, tables: Tables, table: str) -> list[ColumnRef]:
         """The columns that need the catalog's default, where it has none that fits their type."""
         rows = tables[table]
@@ -138,8 +166,7 @@ class Masker:
         rules = {name: rule for name, rule in self.policy.output_rules(table).items() if only is None or name in only}
         if not rules:
             raise PolicyError(f"the policy outputs no column of {table}")
-        if unknown := [name for name in rules if name not in tables[table].columns]:
-            raise PolicyError(f"{table} has no column {', '.join(unknown)}")
+        _require_columns(tables, [ColumnRef(table, name) for name in rules])
         if missing := [column for column in self.missing_defaults(tables, table) if column.column in rules]:
             raise MissingDefaultError(missing)
 
@@ -196,15 +223,11 @@ class Masker:
             secret = self._secret_for(map_name(self.policy, column))
         else:
             return Lookup(key, self.stored_pairs(column))
-        values = self._domain(tables, column)
-        pairs = permutation(values, secret)
-        # A permutation holds its domain twice. Unless that is known to be small, writing it out tells its size.
-        return Lookup(key, pairs, small=True) if fits_broadcast(values, copies=2) else Lookup(key, materialize(pairs))
+        return Lookup(key, sized(permutation(self._domain(tables, column), secret)))
 
     def _domain(self, tables: Tables, column: ColumnRef) -> DataFrame:
         owner = self.policy.domain_of(column)
-        if owner.table not in tables or owner.column not in tables[owner.table].columns:
-            raise PolicyError(f"{column} takes its values from {owner}, which is not among the given tables")
+        _require_columns(tables, [owner])
         return domain(tables[owner.table], owner.column)
 
     def _with_keyed_pseudonym(self, rows: DataFrame, column: ColumnRef, slot: str) -> DataFrame:
@@ -232,7 +255,7 @@ class Masker:
         def pick(name: str) -> Lookup:
             column = ColumnRef(table, name)
             ranked = random_rank(self._domain(tables, column), self._secret_for("members", *column))
-            members = materialize(ranked.toDF("tovalue", "fromvalue"))
+            members = ranked.toDF("tovalue", "fromvalue")
             return Lookup(below(max(members.count(), 1), _column_seed(name)) + 1, members)
 
         lookups = run_concurrently(rows.sparkSession, pick, slots)
@@ -249,10 +272,13 @@ class Masker:
             return F.lit(None).cast(data_type)
         if rule.strategy is Strategy.RANDOM:
             return draw(rule.declared_type, _column_seed(column.column))
-        expression = self._default_text(source, column)
-        if is_new_guid(expression):
+        if is_new_guid(self._default_text(source, column)):
             return draw("uniqueidentifier", _column_seed(column.column)).try_cast(data_type)
-        return default_value(expression, data_type, rule.declared_type, self.run_time)
+        return self._default(source, column)
+
+    def _default(self, source: DataFrame, column: ColumnRef) -> Column:
+        data_type, declared_type = source.schema[column.column].dataType, self.policy.rule_of(column).declared_type
+        return default_value(self._default_text(source, column), data_type, declared_type, self.run_time)
 
     def _default_text(self, source: DataFrame, column: ColumnRef) -> str:
         """The rule's default, else the one listed for the source database, else the Spark table's own."""
@@ -260,11 +286,10 @@ class Masker:
         return self.policy.rule_of(column).default or self.policy.catalog_defaults.get(column) or own
 
     def _has_usable_default(self, source: DataFrame, column: ColumnRef) -> bool:
-        expression, rule = self._default_text(source, column), self.policy.rule_of(column)
-        if expression.strip("() ").upper() in ("", "NULL"):
-            return bool(expression.strip("() ")) and not rule.required
-        value = default_value(expression, source.schema[column.column].dataType, rule.declared_type, self.run_time)
-        return yields_value(source.sparkSession, value)
+        bare = self._default_text(source, column).strip("() ")
+        if bare.upper() == "NULL":
+            return not self.policy.rule_of(column).required
+        return bool(bare) and yields_value(source.sparkSession, self._default(source, column))
 
 
 def mask_rows(rows: DataFrame, rules: Mapping[str, Rule], table: str = "rows", **options) -> DataFrame:
@@ -274,5 +299,11 @@ def mask_rows(rows: DataFrame, rules: Mapping[str, Rule], table: str = "rows", *
     return masker.mask({table: rows}, table)
 
 
+def _require_columns(tables: Tables, columns: Sequence[ColumnRef]) -> None:
+    absent = [str(each) for each in columns if each.table not in tables or each.column not in tables[each.table].columns]
+    if absent:
+        raise PolicyError(f"the policy needs {', '.join(absent)}, which the given tables lack")
+
+
 def _column_seed(column: str) -> Column:
     return F.concat(F.col(_ROW_SEED), F.lit(column))

@@ -1,60 +1,92 @@
 """Random orders and permutations of a domain of any size.
 
-Values are ordered by a keyed hash. Its leading bits split them into even buckets, each bucket is
-numbered on its own, and a running total of bucket sizes turns those numbers into global ones.
-No task sees more than its buckets, and a retried task computes the same numbers again.
+Every value gets a secret position on a line, from a keyed hash. The line is cut into even buckets,
+each bucket is sorted on its own, and one summary row per bucket ties the buckets together. No task
+sees more than its buckets, the result does not depend on their number, and a retried task computes
+the same positions again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.seeds import Secret, keyed_seed
 from veilframe.operators.sizing import shuffle_partitions
+from veilframe.session import local_frame
+from veilframe.sources.folders import materialize
 
-# Enough buckets per partition to even out the tasks, and few enough to bound the table of offsets.
+_POSITION_BITS = 63
+# Enough buckets per partition to even out the tasks, and few enough to bound the summary rows.
 _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKET_BITS = 18
 
-
-def random_rank(values: DataFrame, secret: Secret | None = None) -> DataFrame:
-    """Number a domain from 1 to n in a uniformly random order, as (fromvalue, row_num)."""
-    return _number(values, _secret_order(values, secret)).select("fromvalue", "row_num")
+# A cycle is numbered by the breaks above it. Nearly all values lie above one of the first few.
+_QUICK_BREAKS = 8
+_CYCLE = (
+    "CASE "
+    + " ".join(f"WHEN position >= get(breaks, {at}) THEN {at}" for at in range(_QUICK_BREAKS))
+    + " ELSE int(array_position(sort_array(array_append(breaks, position), false), position)) - 1 END"
+)
 
 
 def permutation(values: DataFrame, secret: Secret | None = None) -> DataFrame:
     """A uniformly random one-to-one mapping of a domain onto itself, as (fromvalue, tovalue).
 
-    The k-th value in a fixed order is paired with the k-th in a secret one. A value may map to
-    itself: ruling that out would give away every value of a two-value domain.
+    The line is broken at a uniform point, what lies below is broken again, and so on. The values
+    on each piece form a cycle: each maps to the next, and the last to the first. Pieces made like
+    this have exactly the cycle lengths of a uniform permutation (Pitman, Combinatorial Stochastic
+    Processes, chapter 3), so one sort does the work of two global rankings and their join.
+
+    A value may map to itself: ruling that out would give away both values of a two-value domain.
     """
-    numbered = _number(values, F.xxhash64("fromvalue"), _secret_order(values, secret))
-    source, target = (F.any_value(F.when(F.col("ordering") == side, F.col("fromvalue")), True) for side in (0, 1))
-    # The two rows of a number meet only after the shuffle, so combining before it would be wasted.
-    return numbered.repartition("row_num").groupBy("row_num").agg(
-        source.alias("fromvalue"), target.alias("tovalue")
-    ).drop("row_num")
+    secret = secret or Secret()
+    placed = _placed(values, secret).withColumn("breaks", _array(values.sparkSession, _breaks(secret)))
+    # Both branches below read this one shuffle.
+    placed = placed.select("fromvalue", "position", "bucket", F.expr(_CYCLE).alias("cycle")).repartition("bucket")
 
+    within = Window.partitionBy("bucket", "cycle").orderBy("position", "fromvalue")
+    inside = placed.select("fromvalue", F.lead("fromvalue").over(within).alias("tovalue"))
 
-def _secret_order(values: DataFrame, secret: Secret | None) -> Column:
-    return F.xxhash64(keyed_seed(secret or Secret(), values, F.col("fromvalue")))
+    entry = F.struct("position", "fromvalue")
+    ends = placed.groupBy("bucket", "cycle").agg(F.min(entry).alias("head"), F.max(entry).alias("tail"))
+    along = Window.partitionBy("cycle").orderBy("bucket")
+    next_head = F.coalesce(F.lead("head.fromvalue").over(along), F.first("head.fromvalue").over(along))
+    across = ends.select("tail.fromvalue", next_head.alias("tovalue"))
+    return inside.where(F.col("tovalue").isNotNull()).union(across)
 
 
-def _number(values: DataFrame, *sort_keys: Column) -> DataFrame:
-    """Number the values once per sort key, which must be spread evenly over all 64-bit numbers."""
+def random_rank(values: DataFrame, secret: Secret | None = None) -> DataFrame:
+    """Number a domain from 1 to n in a uniformly random order, as (fromvalue, row_num).
+
+    The domain is written out first, so that the bucket sizes and the numbering see the same values.
+    """
+    placed = materialize(_placed(values, secret or Secret()))
+    sizes = dict(placed.groupBy("bucket").count().collect())
+    starts = list(accumulate((sizes.get(bucket, 0) for bucket in range(max(sizes, default=0))), initial=0))
+    start = _array(values.sparkSession, starts)[F.col("bucket")]
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("position", "fromvalue"))
+    return placed.withColumn("place", place).select("fromvalue", (start + F.col("place")).alias("row_num"))
+
+
+def _placed(values: DataFrame, secret: Secret) -> DataFrame:
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(values.sparkSession)
-    bits = min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
-    tickets = values.select("fromvalue", F.posexplode(F.array(*sort_keys)).alias("ordering", "sort_key"))
-    tickets = tickets.withColumn("bucket", F.shiftright("sort_key", 64 - bits).cast("int"))
-
-    running_total = F.sum("count").over(Window.partitionBy("ordering").orderBy("bucket"))
-    sizes = tickets.groupBy("ordering", "bucket").count()
-    offsets = sizes.select("ordering", "bucket", (running_total - F.col("count")).alias("offset"))
-
-    place = F.row_number().over(Window.partitionBy("ordering", "bucket").orderBy("sort_key", "fromvalue"))
-    return (
-        tickets.withColumn("place", place)
-        .join(F.broadcast(offsets), ["ordering", "bucket"], "left")
-        .select("ordering", "fromvalue", (F.col("offset") + F.col("place")).alias("row_num"))
-    )
+    bucket_bits = min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
+    position = F.shiftrightunsigned(F.xxhash64(keyed_seed(secret, values, F.col("fromvalue"))), 64 - _POSITION_BITS)
+    placed = values.select("fromvalue", position.alias("position"))
+    return placed.withColumn("bucket", F.shiftright("position", _POSITION_BITS - bucket_bits).cast("int"))
+
+
+def _breaks(secret: Secret) -> list[int]:
+    """About 44 points, each uniform below the one before, until nothing is left to break."""
+    points = [2**_POSITION_BITS]
+    while points[-1]:
+        points.append(secret.derive("break", str(len(points))).below(points[-1]))
+    return points[1:]
+
+
+def _array(spark: SparkSession, numbers: list[int]) -> Column:
+    """A constant array that, unlike a literal, is not printed in query plans."""
+    return local_frame(spark, [(numbers,)], "numbers array<bigint>").scalar()

@@ -13,14 +13,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer derives from the files behind `rows`; huge if it knows none."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """A cautious size: that of all the files behind `rows`, or the optimizer's estimate if that is larger.
+
+    The estimate alone assumes that all texts are short, and so can be far too low after a
+    projection. Data of unknown size counts as huge.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    stored = sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    return max(stored, int(plan.stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether so many copies of `rows` stay within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return copies * size_in_bytes(rows) <= limit
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` stay within `spark.sql.autoBroadcastJoinThreshold`."""
+    return size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def sized(rows: DataFrame) -> DataFrame:

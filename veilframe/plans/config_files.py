@@ -55,6 +55,13 @@ def parse_reference_lines(lines: DataFrame) -> DataFrame:
     return _split_fields(lines, REFERENCE_FIELDS)
 
 
+def tables_named_in(policy_lines: DataFrame, reference_lines: DataFrame) -> list[str]:
+    """The tables that have rules or are parents, which are the ones a run may have to read."""
+    parents = parse_reference_lines(reference_lines).select("parent_table")
+    names = parse_policy_lines(policy_lines).select("table_name").union(parents).dropna().distinct()
+    return sorted(row.table_name for row in names.collect())
+
+
 def load_policy(
     tables: Mapping[str, DataFrame],
     policy_lines: DataFrame,

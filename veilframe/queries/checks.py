@@ -8,17 +8,9 @@ from pyspark.sql import functions as F
 from veilframe.audits.configuration import policy_faults, reference_verdicts
 from veilframe.audits.integrity import lookup_row_loss, null_counts, orphan_counts, overlong_values, surviving_links
 from veilframe.operators.cascades import lost_records
-from veilframe.plans.policy import ColumnRef
 from veilframe.queries.retail import (
-    EMPLOYEES,
-    ENTITIES,
-    ENTITY_ID,
-    LINE_ID,
-    ORDER_LINES,
-    ORDERS,
-    PERSONS,
-    SALES_PERSONS,
-    STORES,
+    BINDING_REFERENCES,
+    RECORD_KEYS,
     drop_schema,
     open_configured,
     open_table,
@@ -26,23 +18,6 @@ from veilframe.queries.retail import (
 )
 from veilframe.queries.sql_fragments import CELLS, LOOKUPS, POLICY_LINES, SPLIT_LINES, configuration
 
-RECORD_KEYS = dict.fromkeys([ENTITIES, PERSONS, EMPLOYEES, SALES_PERSONS, STORES], ENTITY_ID) | {
-    ORDERS: "sales_order_id",
-    ORDER_LINES: LINE_ID,
-}
-# The references that a copy of the database must not leave dangling.
-BINDING_REFERENCES = {
-    ColumnRef(PERSONS, ENTITY_ID): ENTITIES,
-    ColumnRef(STORES, ENTITY_ID): ENTITIES,
-    ColumnRef(EMPLOYEES, ENTITY_ID): PERSONS,
-    ColumnRef(EMPLOYEES, "manager_id"): EMPLOYEES,
-    ColumnRef(SALES_PERSONS, ENTITY_ID): EMPLOYEES,
-    ColumnRef(STORES, "sales_person_id"): SALES_PERSONS,
-    ColumnRef(ORDERS, "customer_id"): PERSONS,
-    ColumnRef(ORDERS, "store_id"): STORES,
-    ColumnRef(ORDER_LINES, "sales_order_id"): ORDERS,
-}
-
 
 def validate_policy_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every line of every policy file, with the fault that must stop a run."""

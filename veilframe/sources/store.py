@@ -128,10 +128,11 @@ class Store:
         return [row.tableName for row in listed if re.fullmatch(name.lower() + "__v[0-9a-f]{8}", row.tableName)]
 
     def _current_table(self, name: str) -> str | None:
-        if not self.exists(name):
-            return None
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
-        return next((table for table in self._tables(name) if table in definition), None)
+        tables = self._tables(name) if self.exists(name) else []
+        if len(tables) > 1:
+            definition = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+            tables = [table for table in tables if table in definition]
+        return tables[0] if tables else None
 
     def _next_load(self, table: str) -> int:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()

@@ -1,14 +1,19 @@
-"""Read arriving files as a stream, and start streaming jobs."""
+"""Read arriving files as a stream, start streaming jobs, and recognize rows that arrive again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from veilframe.functions.columns import named
+from veilframe.operators.lookups import restrict
+from veilframe.sources.store import Store
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, in batches of bounded size, under the table's declared schema."""
@@ -26,10 +31,26 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a job that hands each batch, with its number, to `handle`. After a stop, the last may come again."""
-        return self.writer(stream).foreachBatch(handle).start()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.foreachBatch(handle).start()
+
+
+def first_deliveries(batch: DataFrame, keys: Sequence[str], vault: Store, ledger: str, number: int) -> DataFrame:
+    """One row for each key that no earlier batch delivered. The vault table `ledger` remembers the keys.
+
+    A repeat may come arbitrarily late, so no watermark could ever trim streaming state, and
+    stateful deduplication would shuffle all copies of a row to one task. Only the ledger's files
+    in the batch's range of keys are read, which are few if keys grow with time.
+    """
+    new = batch.select(*map(named, keys)).distinct()
+    if vault.exists(ledger):
+        leading = named(keys[0])
+        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
+        earlier = vault.read(ledger).where((F.col("first_batch") < number) & leading.between(lowest, highest))
+        new = new.join(restrict(earlier, new), list(keys), "left_anti")
+    vault.append(ledger, new.withColumn("first_batch", F.lit(number).cast("long")), ["first_batch"], load=number)
+    delivered_now = vault.read(ledger).where(F.col("first_batch") == number)
+    return batch.dropDuplicates(list(keys)).join(delivered_now, list(keys), "left_semi")

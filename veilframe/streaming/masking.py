@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,43 +19,46 @@ from veilframe.operators.lookups import Unmatched
 from veilframe.operators.masking import Masker
 from veilframe.operators.upserts import CurrentTable
 from veilframe.plans.objects import view_name
-from veilframe.plans.policy import MAPPED, PERMUTING, PolicyError
 from veilframe.session import run_concurrently
 from veilframe.sources.store import Store
-from veilframe.streaming.arrivals import Progress
+from veilframe.streaming.arrivals import Progress, first_deliveries
 
-# State that grows with the table belongs on the executors' disks, with incremental checkpoints.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-
-def mask_streams(masker: Masker, streams: Mapping[str, DataFrame], release: Store, progress: Progress) -> StreamingQuery:
+def mask_streams(
+    masker: Masker,
+    streams: Mapping[str, DataFrame],
+    release: Store,
+    progress: Progress,
+    repeat_keys: Mapping[str, Sequence[str]] | None = None,
+) -> StreamingQuery:
     """Mask one stream per table and append each to its published table, growing the stored maps on the way.
 
     All streams run as one query. A map that they share thus has a single writer, and a child row
     that arrives before its parent gets the pseudonym that the parent will get.
+
+    `repeat_keys` names, for tables that may deliver a row again, the never-null columns that
+    identify it. Repeats are dropped before masking, since fresh draws would disguise them.
     """
-    for table in streams:
-        require_stable(masker, table)
-    lanes = {table: f"lane_{position}" for position, table in enumerate(streams)}
-    merged = None
+    repeat_keys = repeat_keys or {}
+    if repeat_keys and masker.vault is None:
+        raise ValueError("dropping repeats needs a vault in which to remember the keys")
+    lanes, merged = {table: f"lane_{position}" for position, table in enumerate(streams)}, None
     for table, stream in streams.items():
-        lane = stream.select(F.struct("*").alias(lanes[table]))
+        require_stable(masker, table)
+        needed = masker.needed_part(stream, table, also=repeat_keys.get(table, ()))
+        lane = needed.select(F.struct("*").alias(lanes[table]))
         merged = lane if merged is None else merged.unionByName(lane, allowMissingColumns=True)
 
+    def write(table: str, rows: DataFrame, number: int) -> None:
+        if table in repeat_keys:
+            rows = first_deliveries(rows, repeat_keys[table], masker.vault, _side_table(table, "delivered"), number)
+        release.append(view_name(table), masker.mask({table: rows}, table), load=number)
+
     def handle(batch: DataFrame, number: int) -> None:
         with _cached(batch):
             tables = {table: batch.where(F.col(lane).isNotNull()).select(f"{lane}.*") for table, lane in lanes.items()}
             masker.extend_maps(tables, admit_children=True)
-            run_concurrently(
-                release.spark,
-                lambda table: release.append(view_name(table), masker.mask(tables, table), load=number),
-                tables,
-            )
+            run_concurrently(release.spark, lambda table: write(table, tables[table], number), tables)
 
     return progress.for_each_batch(merged, handle)
 
@@ -70,6 +73,7 @@ def mask_with_fixed_maps(
     require_stable(masker, table)
     if masker.vault is None or masker.unmatched is not Unmatched.NULL:
         raise ValueError("a quarantine needs a masker that has a vault and keeps unmatched rows")
+    stream = masker.needed_part(stream, table)
     originals = {f"_veil_source_{position}": column for position, column in enumerate(stream.columns)}
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -85,22 +89,6 @@ def mask_with_fixed_maps(
     return progress.for_each_batch(stream, handle)
 
 
-def mask_without_repeats(
-    masker: Masker, table: str, stream: DataFrame, keys: Sequence[str], folder: str, progress: Progress
-) -> StreamingQuery:
-    """Drop redelivered rows, which fresh draws would disguise, and append the masked rest to a folder.
-
-    A repeat may come arbitrarily late, so no watermark applies and the state keeps every key.
-    The policy must need no lookup: pseudonyms may be used only by secret, without a vault.
-    """
-    joined = MAPPED if masker.vault or not masker.secret else PERMUTING
-    if any(rule.strategy in joined for rule in masker.policy.output_rules(table).values()):
-        raise PolicyError(f"{table} has mapped columns; mask it with mask_streams instead")
-    masked = masker.mask({table: stream.dropDuplicates(list(keys))}, table)
-    with _settings(stream.sparkSession, _DISK_STATE):
-        return progress.writer(masked).format("parquet").start(folder)
-
-
 def mask_into_replica(
     masker: Masker, table: str, stream: DataFrame, replica: CurrentTable, progress: Progress
 ) -> StreamingQuery:
@@ -111,12 +99,16 @@ def mask_into_replica(
         with _cached(batch):
             upsert_batch(masker, table, batch, replica)
 
-    return progress.for_each_batch(stream, handle)
+    return progress.for_each_batch(masker.needed_part(stream, table), handle)
 
 
 def quarantine_name(table: str) -> str:
     """The vault table that holds the rows held back from a masked table."""
-    return f"{view_name(table).removeprefix('vw_')}_quarantine"
+    return _side_table(table, "quarantine")
+
+
+def _side_table(table: str, purpose: str) -> str:
+    return f"{view_name(table).removeprefix('vw_')}_{purpose}"
 
 
 @contextmanager
@@ -127,16 +119,3 @@ def _cached(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -9,7 +9,6 @@ The join is chosen by checked size:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
@@ -20,7 +19,8 @@ from pyspark.sql.types import IntegralType
 
 from veilframe.functions.columns import named
 from veilframe.operators.sizing import fits_broadcast, shuffle_partitions, sized
-from veilframe.session import local_frame
+from veilframe.session import run_concurrently
+from veilframe.sources.folders import materialize
 
 # Hot keys are looked for in this share of the rows. It steers the layout only, never the result.
 _SKEW_SAMPLE = 0.01
@@ -66,9 +66,9 @@ def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
             wanted = restrict(lookup.pairs, rows.select(lookup.key.alias("fromvalue")).distinct())
             joined = _join(joined, name, lookup.key, wanted)
     elif large:
-        spreads = _hot_key_spreads(rows, [lookup.key for lookup in large.values()])
-        for (name, lookup), spread in zip(large.items(), spreads):
-            joined = _salted_join(joined, name, lookup, spread)
+        hot_keys = run_concurrently(rows.sparkSession, lambda lookup: _hot_keys(rows, lookup.key), large.values())
+        for (name, lookup), hot in zip(large.items(), hot_keys):
+            joined = _salted_join(joined, name, lookup, hot)
     # Broadcast lookups come last, so that their values do not travel through the shuffles.
     for name, lookup in small.items():
         joined = _join(joined, name, lookup.key, F.broadcast(lookup.pairs))
@@ -103,41 +103,33 @@ def _join(rows: DataFrame, name: str, key: Column, pairs: DataFrame) -> DataFram
     return rows.join(pairs, key == F.col("_veil_key"), "left").drop("_veil_key")
 
 
-def _hot_key_spreads(rows: DataFrame, keys: list[Column]) -> list[dict[int, int]]:
-    """For each key expression, the hash of each hot value and the number of pieces to cut it into.
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """Each hot key, null included, with the number of pieces to cut it into.
 
-    A hot value holds more than one piece's share of the rows, so fewer values than pieces are
-    collected. Null has a hash too, and is spread like any other value.
+    A hot key holds more than one piece's share of the rows, so there are fewer of them than pieces.
+    They are written out so that both sides of the join see the same ones.
     """
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hashes = rows.sample(_SKEW_SAMPLE).select(F.posexplode(F.array(*map(F.xxhash64, keys))).alias("lookup", "hash"))
-    counts = hashes.groupBy("lookup", "hash").count()
-    sampled_rows = counts.agg(F.sum("count") / len(keys)).scalar()
-    shares = counts.select("lookup", "hash", (F.col("count") * pieces / sampled_rows).alias("spread"))
-    spreads: list[dict[int, int]] = [{} for _ in keys]
-    for hot in shares.where(F.col("spread") > 1).collect():
-        spreads[hot.lookup][hot.hash] = math.ceil(hot.spread)
-    return spreads
+    counts = rows.sample(_SKEW_SAMPLE).groupBy(key.alias("_veil_hot")).count()
+    spread = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar()).cast("int")
+    return materialize(counts.select("_veil_hot", spread.alias("_veil_spread")).where(F.col("_veil_spread") > 1))
 
 
-def _salted_join(rows: DataFrame, name: str, lookup: Lookup, spreads: dict[int, int]) -> DataFrame:
+def _salted_join(rows: DataFrame, name: str, lookup: Lookup, hot: DataFrame) -> DataFrame:
     """Give the rows of each hot key one of several salts, and repeat that key's pair once per salt."""
-    if not spreads:
-        return _join(rows, name, lookup.key, lookup.pairs)
-    hot = F.broadcast(local_frame(rows.sparkSession, spreads.items(), "_veil_hash bigint, _veil_spread int"))
-    spread = F.coalesce("_veil_spread", F.lit(1))
-
-    salts = F.explode(F.sequence(F.lit(0), spread - 1))
-    pairs = lookup.pairs.join(hot, F.xxhash64("fromvalue") == F.col("_veil_hash"), "left").select(
-        F.col("fromvalue").alias("_veil_key"), F.col("tovalue").alias(name), salts.alias("_veil_pair_salt")
+    hot, spread = F.broadcast(hot), F.coalesce("_veil_spread", F.lit(1))
+    pairs = lookup.pairs.join(hot, F.col("fromvalue") == F.col("_veil_hot"), "left").select(
+        F.col("fromvalue").alias("_veil_key"),
+        F.col("tovalue").alias(name),
+        F.explode(F.sequence(F.lit(0), spread - 1)).alias("_veil_pair_salt"),
     )
     # The salt ignores row order, so a retried task sends each row where it went before.
     # The partition number parts rows that are copies of each other.
     numbers = [named(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
     salted = (
-        rows.join(hot, F.xxhash64(lookup.key) == F.col("_veil_hash"), "left")
+        rows.join(hot, lookup.key.eqNullSafe(F.col("_veil_hot")), "left")
         .withColumn("_veil_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), spread))
-        .drop("_veil_hash", "_veil_spread")
+        .drop("_veil_hot", "_veil_spread")
     )
     same_piece = (lookup.key == F.col("_veil_key")) & (F.col("_veil_salt") == F.col("_veil_pair_salt"))
     return salted.join(pairs, same_piece, "left").drop("_veil_key", "_veil_salt", "_veil_pair_salt")

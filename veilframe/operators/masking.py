@@ -174,7 +174,8 @@ class Masker:
         picked = {name: slot for name, slot in slots.items() if rules[name].per_row}
         mapped = {name: slot for name, slot in slots.items() if name not in picked}
 
-        rows = self._with_mapped(tables, table, mapped)
+        rows = self.needed_part(tables[table], table, also=list((carry or {}).values()))
+        rows = self._with_mapped(rows, tables, table, mapped)
         if self.unmatched is Unmatched.DROP:
             for slot in mapped.values():
                 rows = rows.where(F.col(slot).isNotNull())
@@ -200,9 +201,8 @@ class Masker:
     def _secret_for(self, *labels: str) -> Secret:
         return (self.secret or self._own_secret).derive(*labels)
 
-    def _with_mapped(self, tables: Tables, table: str, slots: Mapping[str, str]) -> DataFrame:
-        """The source rows, with the masked value of each mapped column added under the name of its slot."""
-        rows = tables[table]
+    def _with_mapped(self, rows: DataFrame, tables: Tables, table: str, slots: Mapping[str, str]) -> DataFrame:
+        """The rows, with the masked value of each mapped column added under the name of its slot."""
         columns = [ColumnRef(table, name) for name in slots]
         computed = [
             column for column in columns if not self.vault and self.policy.rule_of(column).strategy in PSEUDONYMIZING

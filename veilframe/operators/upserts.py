@@ -72,18 +72,19 @@ class CurrentTable:
     def _current_rows(self, columns: Sequence[str]) -> str:
         """Settled rows without a rival pass straight through; only the others are compared."""
         fields, keys = ", ".join(map(quoted, columns)), ", ".join(map(quoted, self.keys))
+        same_key = " AND ".join(f"settled.{key} <=> appended.{key}" for key in map(quoted, self.keys))
         return f"""
             WITH settled AS (SELECT {fields} FROM {self.store.qualified(self._versions)} WHERE {_SETTLED} = 1),
             appended AS (SELECT {fields} FROM {self.store.qualified(self._versions)} WHERE {_SETTLED} = 0),
             rivals AS (
                 SELECT {fields} FROM appended
                 UNION ALL
-                SELECT {fields} FROM settled LEFT SEMI JOIN appended USING ({keys})
+                SELECT {fields} FROM settled LEFT SEMI JOIN appended ON {same_key}
             ),
             winners AS (
                 SELECT max_by(struct({fields}), struct({quoted(self.version)})) AS best FROM rivals GROUP BY {keys}
             )
-            SELECT {fields} FROM settled LEFT ANTI JOIN appended USING ({keys})
+            SELECT {fields} FROM settled LEFT ANTI JOIN appended ON {same_key}
             UNION ALL
             SELECT best.* FROM winners
         """

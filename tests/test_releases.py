@@ -49,6 +49,9 @@ def test_a_backfill_rewrites_one_year_and_can_be_repeated(spark, site):
     assert len(set(column(published, "code"))) == 1
     assert len(others) == 2 and others < set(stored_files(site.release))
 
+    emptied = backfill_year(Masker(CODES, site.vault), {"t": rows.dropna()}, "t", site.release, "at", "year", None)
+    assert sorted(column(emptied, "id")) == [0, 1, 4]
+
 
 def test_a_table_with_an_unstored_permutation_cannot_be_masked_in_parts(spark, site):
     masker = Masker(Policy({"t": {"id": Rule.from_set()}}), site.vault)

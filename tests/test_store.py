@@ -30,7 +30,7 @@ def test_a_failed_write_is_never_visible(spark, site):
     assert site.release.names() == []
 
     site.release.append("numbers", spark.range(2))
-    for write in (site.release.append, site.release.restart):
+    for write in (site.release.append, site.release.rewrite):
         with pytest.raises(Exception, match="stopped on purpose"):
             write("numbers", doomed)
         assert ids(site.release, "numbers") == [0, 1]
@@ -51,6 +51,14 @@ def test_a_load_that_is_written_again_replaces_itself(spark, site):
     assert fits_broadcast(site.release.read("numbers"))
 
 
+def test_many_loads_can_be_merged_into_one(spark, site):
+    for start in range(3):
+        site.vault.append("numbers", frame(spark, "id int, scope string", (start, "a")), ["scope"])
+    site.vault.rewrite("numbers", site.vault.read("numbers"))
+    assert {path.parts[-3:-1] for path in stored_files(site.vault)} == {("veil_load=0", "scope=a")}
+    assert ids(site.vault, "numbers") == [0, 1, 2]
+
+
 def test_rows_with_other_columns_cannot_be_appended(spark, site):
     site.release.append("numbers", spark.range(1))
     with pytest.raises(ValueError, match="has the columns"):
@@ -63,9 +71,9 @@ def test_one_partition_can_be_replaced_or_emptied(spark, site, year):
     site.release.replace("sales", frame(spark, schema, (1, 2022), (2, year)), ["year"])
     untouched = [path for path in stored_files(site.release) if "year=2022" in str(path)]
 
-    site.release.replace_partition("sales", frame(spark, schema, (3, year), (4, 2022)), "year", year)
+    site.release.replace_partitions("sales", frame(spark, schema, (3, year)))
     assert ids(site.release, "sales") == [1, 3]
-    site.release.replace_partition("sales", frame(spark, schema), "year", year)
+    site.release.drop_partition("sales", "year", year)
     assert ids(site.release, "sales") == [1]
     assert stored_files(site.release) == untouched
 

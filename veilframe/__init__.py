@@ -1,7 +1,5 @@
 """Policy-driven masking and pseudonymization of related tables on Apache Spark."""
 
-import logging
-
 from veilframe.functions.seeds import Secret
 from veilframe.jobs.database import Installation, install, install_from_files, teardown
 from veilframe.operators.lookups import Unmatched
@@ -36,5 +34,3 @@ __all__ = [
     "read_lines",
     "teardown",
 ]
-
-logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -20,7 +20,10 @@ _CHARACTER_PAIRS = [first + second for first in ALPHABET for second in ALPHABET]
 SPAN_START = datetime(2000, 1, 1)
 SPAN_END = datetime(2020, 1, 1)
 
-# Taking this many decimal digits from a 64-bit word leaves no measurable bias.
+# Where each group of a GUID's hex digits starts, and its width.
+_GUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+_NODE_BYTES = 5
+# Taking this many decimal digits from a 64-bit word keeps the bias below one in ten thousand.
 _DIGITS_PER_WORD = 15
 _HASH_BLOCK_BYTES = 64
 # Setting up a cipher costs about as much as hashing this many bytes; after that it is far cheaper.
@@ -63,14 +66,10 @@ def _value_of(declared: DeclaredType, seed: Column) -> Column:
         case Family.BYTES:
             return _bytes(declared.size, seed)
         case Family.GUID:
-            groups = [_hex(below(16**width, seed, stream), width) for stream, width in enumerate((8, 4, 4, 4, 12))]
-            return F.lower(F.concat_ws("-", *groups))
+            digits = F.sha2(seed, 256)
+            return F.concat_ws("-", *[F.substring(digits, start, width) for start, width in _GUID_GROUPS])
         case Family.HIERARCHY_NODE:
-            return F.unhex(_hex(below(declared.size, seed), 10))
-
-
-def _hex(number: Column, width: int) -> Column:
-    return F.lpad(F.hex(number), width, "0")
+            return F.unhex(F.lpad(F.hex(below(declared.size, seed)), 2 * _NODE_BYTES, "0"))
 
 
 def _second(seed: Column) -> Column:

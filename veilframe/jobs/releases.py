@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import named
+from veilframe.functions.columns import in_year, named
 from veilframe.operators.masking import Masker
 from veilframe.operators.upserts import CurrentTable
 from veilframe.plans.objects import view_name
@@ -51,10 +51,12 @@ def backfill_year(
 ) -> DataFrame:
     """Mask one year of a table published by year again, without rewriting the others."""
     require_stable(masker, table)
-    rows = tables[table].where(F.year(named(date)).eqNullSafe(value))
-    masker.extend_maps({**tables, table: rows})
-    masked = _mask_with_year(masker, {**tables, table: rows}, table, date, year)
-    release.replace_partition(view_name(table), masked, year, value)
+    of_year = {**tables, table: in_year(tables[table], date, value)}
+    if of_year[table].isEmpty():
+        release.drop_partition(view_name(table), year, value)
+    else:
+        masker.extend_maps(of_year)
+        release.replace_partitions(view_name(table), _mask_with_year(masker, of_year, table, date, year))
     return release.read(view_name(table))
 
 

@@ -3,22 +3,23 @@
 The join is chosen by checked size:
 
 * a small map is broadcast;
-* for a few rows, such as a micro-batch, a large map is filtered by their keys and not shuffled;
+* for a few rows, such as a micro-batch, a large map is first filtered by their keys;
 * otherwise both sides are shuffled, and each hot key is split over as many tasks as its share needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from veilframe.functions.columns import named
-from veilframe.operators.sizing import fits_broadcast, shuffle_partitions, sized
+from veilframe.operators.sizing import fits_broadcast, shuffle_partitions, size_in_bytes, sized
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 
@@ -26,6 +27,8 @@ from veilframe.sources.folders import materialize
 _SKEW_SAMPLE = 0.01
 # A hot key is cut into pieces of at most this part of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# An extra pass over the keys pays off once the table is this many times as large as their source.
+_WORTH_RESTRICTING = 4
 
 
 class Unmatched(str, Enum):
@@ -58,28 +61,33 @@ def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     Rows may be shuffled by their keys and whole numbers, so these must come out the same when a
     task is retried. If they are fresh draws, write the rows out first.
     """
-    small = {name: lookup for name, lookup in lookups.items() if fits_broadcast(lookup.pairs)}
-    large = {name: lookup for name, lookup in lookups.items() if name not in small}
-    joined = rows
-    if large and fits_broadcast(rows):
-        for name, lookup in large.items():
-            wanted = restrict(lookup.pairs, rows.select(lookup.key.alias("fromvalue")).distinct())
-            joined = _join(joined, name, lookup.key, wanted)
-    elif large:
-        hot_keys = run_concurrently(rows.sparkSession, lambda lookup: _hot_keys(rows, lookup.key), large.values())
-        for (name, lookup), hot in zip(large.items(), hot_keys):
-            joined = _salted_join(joined, name, lookup, hot)
+    # Keys are computed once and up front, so a long value that is matched by its digest is never shuffled.
+    keys = {name: f"_veil_key_{position}" for position, name in enumerate(lookups)}
+    keyed = rows.withColumns({keys[name]: lookup.key for name, lookup in lookups.items()})
+    large = [name for name, lookup in lookups.items() if not fits_broadcast(lookup.pairs)]
+    may_be_skewed = bool(large) and not fits_broadcast(rows)
+
+    def prepare(name: str) -> tuple[DataFrame, DataFrame | None]:
+        values = keyed.select(F.col(keys[name]).alias("fromvalue"))
+        return restrict(lookups[name].pairs, values.distinct()), _hot_keys(values) if may_be_skewed else None
+
+    joined = keyed
+    for name, (pairs, hot) in zip(large, run_concurrently(rows.sparkSession, prepare, large)):
+        join = _join if hot is None else partial(_salted_join, hot=hot)
+        joined = join(joined, keys[name], pairs, name)
     # Broadcast lookups come last, so that their values do not travel through the shuffles.
-    for name, lookup in small.items():
-        joined = _join(joined, name, lookup.key, F.broadcast(lookup.pairs))
+    for name, lookup in lookups.items():
+        if name not in large:
+            joined = _join(joined, keys[name], F.broadcast(lookup.pairs), name)
     return joined
 
 
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to the rows for a few keys as it is scanned. With many keys, leave it whole."""
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    """Cut a large table down to the rows for a few distinct keys as it is scanned. With many, leave it whole."""
+    if fits_broadcast(table) or size_in_bytes(table) < _WORTH_RESTRICTING * size_in_bytes(keys):
         return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    keys = sized(keys)
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table
 
 
 def with_group_size(rows: DataFrame, key: Column, name: str) -> DataFrame:
@@ -98,38 +106,34 @@ def refuse_unmatched(key: Column, found: Column, column: str) -> Column:
     return F.when(key.isNotNull() & found.isNull(), failure).otherwise(found)
 
 
-def _join(rows: DataFrame, name: str, key: Column, pairs: DataFrame) -> DataFrame:
-    pairs = pairs.select(F.col("fromvalue").alias("_veil_key"), F.col("tovalue").alias(name))
-    return rows.join(pairs, key == F.col("_veil_key"), "left").drop("_veil_key")
+def _join(rows: DataFrame, key: str, pairs: DataFrame, name: str, also_on: Sequence[str] = ()) -> DataFrame:
+    pairs = pairs.select(F.col("fromvalue").alias(key), *also_on, F.col("tovalue").alias(name))
+    return rows.join(pairs, [key, *also_on], "left").drop(key, *also_on)
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+def _hot_keys(values: DataFrame) -> DataFrame:
     """Each hot key, null included, with the number of pieces to cut it into.
 
     A hot key holds more than one piece's share of the rows, so there are fewer of them than pieces.
     They are written out so that both sides of the join see the same ones.
     """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.sample(_SKEW_SAMPLE).groupBy(key.alias("_veil_hot")).count()
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(values.sparkSession)
+    counts = values.sample(_SKEW_SAMPLE).groupBy(F.col("fromvalue").alias("_veil_hot")).count()
     spread = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar()).cast("int")
     return materialize(counts.select("_veil_hot", spread.alias("_veil_spread")).where(F.col("_veil_spread") > 1))
 
 
-def _salted_join(rows: DataFrame, name: str, lookup: Lookup, hot: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: DataFrame) -> DataFrame:
     """Give the rows of each hot key one of several salts, and repeat that key's pair once per salt."""
-    hot, spread = F.broadcast(hot), F.coalesce("_veil_spread", F.lit(1))
-    pairs = lookup.pairs.join(hot, F.col("fromvalue") == F.col("_veil_hot"), "left").select(
-        F.col("fromvalue").alias("_veil_key"),
-        F.col("tovalue").alias(name),
-        F.explode(F.sequence(F.lit(0), spread - 1)).alias("_veil_pair_salt"),
-    )
+
+    def salted(side: DataFrame, column: str, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.col(column).eqNullSafe(F.col("_veil_hot")), "left")
+        return marked.withColumn("_veil_salt", salt).drop(*hot.columns)
+
+    spread = F.coalesce("_veil_spread", F.lit(1))
     # The salt ignores row order, so a retried task sends each row where it went before.
     # The partition number parts rows that are copies of each other.
     numbers = [named(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    salted = (
-        rows.join(hot, lookup.key.eqNullSafe(F.col("_veil_hot")), "left")
-        .withColumn("_veil_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), spread))
-        .drop("_veil_hot", "_veil_spread")
-    )
-    same_piece = (lookup.key == F.col("_veil_key")) & (F.col("_veil_salt") == F.col("_veil_pair_salt"))
-    return salted.join(pairs, same_piece, "left").drop("_veil_key", "_veil_salt", "_veil_pair_salt")
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), spread)
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
+    return _join(salted(rows, key, one_salt), key, salted(pairs, "fromvalue", every_salt), name, ["_veil_salt"])

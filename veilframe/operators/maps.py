@@ -97,8 +97,7 @@ def prune_map(vault: Store, name: str, retained: DataFrame) -> None:
     Do not prune a permutation: it would hand out an image twice if an erased value came back.
     """
     pairs = vault.read(name)
-    scopes = [column for column in pairs.columns if column not in ("fromvalue", "tovalue")]
-    vault.restart(name, pairs.join(retained, retained.columns, "left_semi").select(pairs.columns), scopes)
+    vault.rewrite(name, pairs.join(retained, retained.columns, "left_semi").select(pairs.columns))
 
 
 def apply_map(

@@ -56,7 +56,7 @@ class CurrentTable:
 
     def settle(self) -> None:
         """Rewrite the table with its current rows only, which also erases superseded ones."""
-        self.store.restart(self._versions, self.read().withColumn(_SETTLED, F.lit(1)), [_SETTLED])
+        self.store.rewrite(self._versions, self.read().withColumn(_SETTLED, F.lit(1)))
 
     def read(self) -> DataFrame:
         return self.store.read(self.name)

@@ -88,23 +88,23 @@ def load_policy(
         raise PolicyError("faulty configuration:\n" + "\n".join(faults))
 
     known = {ColumnRef(table, column) for table, rows in tables.items() for column in rows.columns}
-
-    def usable(line: Row, *columns: ColumnRef) -> bool:
-        problem = line.fault or next((f"no column {column}" for column in columns if column not in known), None)
-        if problem:
-            log.warning("%s line %d is ignored: %s", line.file_name, line.line_no, problem)
-        return problem is None
-
     rules: dict[str, dict[str, Rule]] = {}
+    foreign_keys, ignored = {}, []
     for line in rule_lines:
-        if usable(line, ColumnRef(line.table_name, line.column_name)):
+        if line.fault or (line.table_name, line.column_name) not in known:
+            ignored.append(line)
+        else:
             rule = Rule(Strategy(line.strategy), line.declared_type, line.required, line.default_text)
             rules.setdefault(line.table_name, {})[line.column_name] = rule
-    foreign_keys = {}
     for line in key_lines:
-        child, parent = ColumnRef(line.child_table, line.child_column), ColumnRef(line.parent_table, line.parent_column)
-        if usable(line, child, parent):
+        child, parent = (line.child_table, line.child_column), (line.parent_table, line.parent_column)
+        if {child, parent} <= known:
             foreign_keys[child] = parent
+        else:
+            ignored.append(line)
+    if ignored:
+        places = ", ".join(f"{line.file_name}:{line.line_no}" for line in ignored)
+        log.warning("ignoring lines that are faulty or name no column of the given tables: %s", places)
     return Policy(rules, foreign_keys, defaults, follow_chains)
 
 

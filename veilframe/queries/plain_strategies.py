@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veilframe.functions.columns import named
 from veilframe.operators.masking import Masker, MissingDefaultError, mask_rows
@@ -31,6 +32,7 @@ def scan_policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the order lines with just the columns that the standard policy needs, in its order."""
     tables = open_tables(spark, data_dir, ORDER_LINES, "config_lines")
     lines = config_file(tables.pop("config_lines"), "policy", "standard")
+    lines = lines.where(F.col("line_text").startswith(f"{ORDER_LINES}\t"))
     needed = load_policy(tables, lines, skip_faulty=True).output_rules(ORDER_LINES)
     return tables[ORDER_LINES].select(*map(named, needed))
 

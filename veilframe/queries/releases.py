@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.functions.columns import in_year
 from veilframe.jobs.database import install, teardown
 from veilframe.jobs.releases import backfill_year, publish_by_year, upsert_batch
 from veilframe.operators.maps import with_original
@@ -122,9 +123,8 @@ def upsert_masked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     masker = Masker(Policy({ORDERS: rules}), site.vault)
     target = CurrentTable(site.release, view_name(ORDERS), ["sales_order_id"], "revision_number")
 
-    arrival = F.year("exported_at")
-    years = sorted(row[0] for row in orders.select(arrival).distinct().collect()) or [None]
+    years = sorted(row[0] for row in orders.select(F.year("exported_at")).distinct().collect()) or [None]
     for year in [*years, years[0]]:
-        upsert_batch(masker, ORDERS, orders.where(arrival.eqNullSafe(year)), target)
+        upsert_batch(masker, ORDERS, in_year(orders, "exported_at", year), target)
     ids = masker.stored_pairs(ColumnRef(ORDERS, "sales_order_id"))
     return with_original(target.read(), "sales_order_id", ids, "source_id")

@@ -84,25 +84,23 @@ class Store:
         """Add `rows` as one load. Giving a `load` number again replaces that load and doubles nothing."""
         table = self._current_table(name)
         if table is None:
-            self.restart(name, rows, partition_by, load or 0)
+            self.replace(name, _as_load(rows, load or 0), [LOAD, *partition_by])
         else:
-            self._overwrite(table, rows.withColumn(LOAD, F.lit(self._next_load(table) if load is None else load)))
+            self._overwrite(table, _as_load(rows, self._next_load(table) if load is None else load))
 
-    def restart(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), load: int = 0) -> None:
-        """`replace` for a table that is appended to: `rows` become its only load."""
-        self.replace(name, rows.withColumn(LOAD, F.lit(load).cast("bigint")), [LOAD, *partition_by])
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """`replace`, keeping the table's partitioning. Rewriting a table with its own rows merges its loads."""
+        columns = self.spark.catalog.listColumns(self.qualified(self._existing_table(name)))
+        partition_by = [column.name for column in columns if column.isPartition]
+        self.replace(name, _as_load(rows, 0) if LOAD in partition_by else rows, partition_by)
 
-    def replace_partition(self, name: str, rows: DataFrame, column: str, value: object) -> None:
-        """Rewrite one folder of a partitioned table from those of `rows` that belong in it."""
-        table = self._current_table(name)
-        if table is None:
-            raise LookupError(f"{self.qualified(name)} does not exist")
-        rows = rows.where(named(column).eqNullSafe(value))
-        if rows.isEmpty():
-            partition = f"PARTITION ({quoted(column)} = :value)"
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partition}", args={"value": value})
-        else:
-            self._overwrite(table, rows)
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace those folders of a partitioned table that `rows` belong in, and no others."""
+        self._overwrite(self._existing_table(name), rows)
+
+    def drop_partition(self, name: str, column: str, value: object) -> None:
+        table, partition = self.qualified(self._existing_table(name)), f"PARTITION ({quoted(column)} = :value)"
+        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}", args={"value": value})
 
     def define_view(self, name: str, query: str) -> None:
         """Create a view, or change its query without a moment in which it is missing."""
@@ -134,6 +132,12 @@ class Store:
             tables = [table for table in tables if table in definition]
         return tables[0] if tables else None
 
+    def _existing_table(self, name: str) -> str:
+        table = self._current_table(name)
+        if table is None:
+            raise LookupError(f"{self.qualified(name)} does not exist")
+        return table
+
     def _next_load(self, table: str) -> int:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return 1 + max((int(re.match(rf"{LOAD}=(\d+)", row.partition)[1]) for row in partitions), default=0)
@@ -144,6 +148,10 @@ class Store:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)} PURGE")
 
 
+def _as_load(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn(LOAD, F.lit(number).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class Site:
     """The two databases of a masking job.

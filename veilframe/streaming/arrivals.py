@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from veilframe.functions.columns import named
 from veilframe.operators.lookups import restrict
@@ -25,7 +25,8 @@ class Progress:
     """Where a streaming job saves its progress, and when it runs.
 
     With an `interval` such as "1 minute" it runs until stopped. Without one, it works through
-    what has arrived and then ends.
+    what has arrived and then ends. Output is stored by batch number, so a new checkpoint needs a
+    new output too.
     """
 
     checkpoint: str
@@ -43,13 +44,14 @@ def first_deliveries(batch: DataFrame, keys: Sequence[str], vault: Store, ledger
 
     A repeat may come arbitrarily late, so no watermark could ever trim streaming state, and
     stateful deduplication would shuffle all copies of a row to one task. Only the ledger's files
-    in the batch's range of keys are read, which are few if keys grow with time.
+    in the batch's range of keys are read, which are few if ids grow with time.
     """
     new = batch.select(*map(named, keys)).distinct()
     if vault.exists(ledger):
-        leading = named(keys[0])
-        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
-        earlier = vault.read(ledger).where((F.col("first_batch") < number) & leading.between(lowest, highest))
+        earlier = vault.read(ledger).where(F.col("first_batch") < number)
+        if isinstance(batch.schema[keys[0]].dataType, IntegralType):
+            leading = named(keys[0])
+            earlier = earlier.where(leading.between(*batch.agg(F.min(leading), F.max(leading)).first()))
         new = new.join(restrict(earlier, new), list(keys), "left_anti")
     vault.append(ledger, new.withColumn("first_batch", F.lit(number).cast("long")), ["first_batch"], load=number)
     delivered_now = vault.read(ledger).where(F.col("first_batch") == number)

@@ -15,7 +15,10 @@ def spark(tmp_path_factory):
         session_builder("veilframe-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
+        .config("spark.driver.extraJavaOptions", f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log")
+        # The tests run thousands of tiny tasks, which need neither large pages nor checksum files.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")

@@ -39,6 +39,11 @@ class DeclaredType:
     scale: int = 0
     unlimited: bool = False
 
+    @property
+    def is_bulky(self) -> bool:
+        """Whether a draw takes far more room than a typical key."""
+        return self.family in (Family.TEXT, Family.BYTES) and self.size > 256
+
 
 # Types whose draw needs no arguments: the Spark type that holds each, and the size of its draws.
 PLAIN_TYPES = {

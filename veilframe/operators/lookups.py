@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from veilframe.functions.columns import named
-from veilframe.operators.sizing import fits_broadcast, shuffle_partitions, size_in_bytes, sized
+from veilframe.operators.sizing import fits_broadcast, fits_hash_join, shuffle_partitions, size_in_bytes, sized
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 
@@ -136,4 +136,8 @@ def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: Da
     numbers = [named(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
     one_salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), spread)
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
-    return _join(salted(rows, key, one_salt), key, salted(pairs, "fromvalue", every_salt), name, ["_veil_salt"])
+    repeated = salted(pairs, "fromvalue", every_salt)
+    if fits_hash_join(pairs):
+        # Pairs are unique, so they spread evenly. Hashing them spares the wide side its sort.
+        repeated = repeated.hint("shuffle_hash")
+    return _join(salted(rows, key, one_salt), key, repeated, name, ["_veil_salt"])

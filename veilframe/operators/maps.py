@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import named
+from veilframe.functions.declared_types import parse_declared_type
 from veilframe.functions.draws import below, draw
 from veilframe.functions.seeds import Secret, fresh_seed, keyed_seed
 from veilframe.operators.domains import domain
@@ -37,11 +38,15 @@ def extend_pseudonyms(
     folder of its own. Without a secret, a pseudonym is no function of its value at all, so the
     stored pair is the only link between the two.
     """
+    pseudonym = draw(declared_type, F.col("seed")).alias("tovalue")
     scopes = [column for column in values.columns if column != "fromvalue"]
     new = _missing(vault, name, values)
+    if parse_declared_type(declared_type).is_bulky:
+        # Adaptive execution would size the tasks by the short values, not by the long draws that follow.
+        new = new.repartition(shuffle_partitions(vault.spark), "fromvalue")
     identity = F.struct(*scopes, "fromvalue") if scopes else F.col("fromvalue")
     seeded = new.withColumn("seed", keyed_seed(secret, new, identity) if secret else fresh_seed())
-    vault.append(name, seeded.select(*scopes, "fromvalue", draw(declared_type, F.col("seed")).alias("tovalue")), scopes)
+    vault.append(name, seeded.select(*scopes, "fromvalue", pseudonym), scopes)
 
 
 def extend_permutation(vault: Store, name: str, values: DataFrame, secret: Secret | None = None) -> None:

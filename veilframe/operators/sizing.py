@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.sources.folders import materialize
 
+# Counted on disk. In memory a partition takes several times as much.
+_HASHED_BYTES_PER_PARTITION = 8 * 2**20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -29,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each shuffle partition of evenly spread `rows` is small enough to be held in a hash table."""
+    return size_in_bytes(rows) <= _HASHED_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """`rows`, written out first unless they are known to be small.
 

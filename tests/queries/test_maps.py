@@ -45,7 +45,7 @@ def test_growing_a_shared_map(db):
 def test_growing_a_scoped_map(db):
     db.run(maps.map_extend_scoped)
     columns = [("order_headers", "sub_total"), ("order_headers", "total_due"), ("order_details", "unit_price")]
-    parts = [f"SELECT '{table}' AS t, '{name}' AS c, {name} AS v, {EARLY} AS early FROM {table}" for table, name in columns]
+    parts = [f"SELECT '{table}' t, '{name}' c, {name} AS v, {EARLY} AS early FROM {table}" for table, name in columns]
     assert_grown(db, " UNION ALL ".join(parts))
     db.assert_unique("(fromvalue, tovalue)")
 

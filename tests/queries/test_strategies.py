@@ -129,7 +129,7 @@ def test_picks_per_row_are_even(db):
     }
     for name, domain in members.items():
         db.assert_all(f"{name} IN ({domain})")
-        picks = f"SELECT count({name}) AS n FROM ({domain}) d(member) LEFT JOIN result ON {name} = member GROUP BY member"
+        picks = f"SELECT count({name}) AS n FROM ({domain}) d(m) LEFT JOIN result ON {name} = m GROUP BY m"
         db.assert_all("abs(n - mean) <= 7 * sqrt(mean) + 7", f"(SELECT n, avg(n) OVER () AS mean FROM ({picks}))")
 
 

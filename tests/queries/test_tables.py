@@ -67,10 +67,14 @@ def test_special_offers(db):
 
 def test_stores(db):
     db.run(tables.anonymize_stores)
-    parents = {ENTITY: f"SELECT {ENTITY} FROM business_entities", "sales_person_id": f"SELECT {ENTITY} FROM sales_persons"}
+    parents = {
+        ENTITY: f"SELECT {ENTITY} FROM business_entities",
+        "sales_person_id": f"SELECT {ENTITY} FROM sales_persons",
+    }
     with_parents = " AND ".join(f"{name} IN ({domain})" for name, domain in parents.items())
     db.assert_same(
-        "SELECT source_id, modified_date FROM result", f"SELECT {ENTITY}, modified_date FROM stores WHERE {with_parents}"
+        "SELECT source_id, modified_date FROM result",
+        f"SELECT {ENTITY}, modified_date FROM stores WHERE {with_parents}",
     )
     for name, domain in parents.items():
         db.assert_permuted(f"s.{name}", f"r.{name}", traced("stores"), domain)

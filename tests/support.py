@@ -9,8 +9,8 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from veilframe.frames import local_frame
 from veilframe.queries.retail import SOURCE_TABLES
-from veilframe.session import local_frame
 from veilframe.sources.tables import without_schema
 
 GUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"

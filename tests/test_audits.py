@@ -88,7 +88,7 @@ def test_only_a_frequency_that_no_other_value_has_is_exposed(spark):
 
 
 def test_small_groups_count_copies_once_and_nulls_as_equal(spark):
-    rows = frame(spark, "id int, town string", *[(0, "a")] * 9, (1, None), (2, None), *[(at, "b") for at in range(3, 8)])
+    rows = frame(spark, "id int, town string", *[(0, "a")] * 9, (1, None), (2, None), *zip(range(3, 8), "bbbbb"))
     report = small_groups({"t": rows}, Policy({"t": {"town": Rule.keep()}}), {"t": ["id"]})
     assert tuple(report.first()) == ("t", 1, 8, 3, 1, 1, 3)
 

@@ -22,7 +22,7 @@ DRAWABLE = {
     "Switch(bit)": "boolean",
     "Name(nvarchar(50))": "string",
 }
-OPAQUE = ["XML(survey)", "XML(int)", "geography", "decimal", "decimal(2,3)", "decimal(39,0)", "point", "char(0)", ""]
+OPAQUE = ["XML(resume)", "XML(int)", "geography", "decimal", "decimal(2,3)", "decimal(39,0)", "point", "char(0)", ""]
 
 
 @pytest.mark.parametrize(("text", "spark_type"), DRAWABLE.items())

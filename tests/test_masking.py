@@ -98,7 +98,8 @@ def test_repeated_rows_get_different_draws(spark):
 
 
 def test_pseudonyms_are_shared_by_type_by_table_or_not_at_all(source, site):
-    variants = [Rule.pseudonym("int"), Rule.pseudonym_per_table("int", whole_table=True), Rule.pseudonym_per_table("int")]
+    by_table = Rule.pseudonym_per_table("int", whole_table=True)
+    variants = [Rule.pseudonym("int"), by_table, Rule.pseudonym_per_table("int")]
     rules = dict(zip(EVERY_DRAW, [rule for rule in variants for _ in range(2)]))
     tables = {"a": source.where("id = 5"), "b": source.where("id = 105")}
     masker = Masker(Policy({"a": rules, "b": rules}), site.vault)

@@ -124,7 +124,8 @@ def test_a_policy_line_gets_the_first_fault_that_applies(spark):
     }
     report = policy_faults(config(spark, *expected).union(config(spark, "t|a|int|NO|None|", name="good")))
     rows = report.orderBy("file_name", "line_no").collect()
-    assert [(row.fault, row.file_ok) for row in rows] == [*[(fault, False) for fault in expected.values()], (None, True)]
+    assert [row.fault for row in rows] == [*expected.values(), None]
+    assert [row.file_ok for row in rows] == [False] * len(expected) + [True]
 
 
 def test_references_are_judged_and_followed_to_their_root(spark):

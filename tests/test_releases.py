@@ -113,7 +113,8 @@ def test_a_relational_table_is_masked_beside_its_unchanged_source(spark):
         mask_relational(spark, masker, database, "staff", "staff_masked", split_by="id")
 
     masked = database.read(spark, "staff_masked", "id")
-    assert masked.dtypes == rows.dtypes[:2] and bag(masked.dropna(subset="bonus").select("id")) == bag(rows.select("id"))
+    assert masked.dtypes == rows.dtypes[:2]
+    assert bag(masked.dropna(subset="bonus").select("id")) == bag(rows.select("id"))
     assert bag(database.read(spark, "staff", "id")) == bag(rows)
     with pytest.raises(ValueError, match="its source"):
         mask_relational(spark, masker, database, "staff", "STAFF", split_by="id")

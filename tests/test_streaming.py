@@ -49,7 +49,8 @@ def run_through_a_crash(tmp_path):
 
 
 def test_repeats_are_dropped_however_late_they_come(site, arriving, run_through_a_crash):
-    stream = arriving("id long, guid string", [(5, "a"), (5, "a")], [(9, "b"), (1, "c")], [], [(5, "a"), (1, "c"), (0, "d")])
+    batches = [[(5, "a"), (5, "a")], [(9, "b"), (1, "c")], [], [(5, "a"), (1, "c"), (0, "d")]]
+    stream = arriving("id long, guid string", *batches)
     masker = Masker(Policy({"t": {"id": Rule.keep(), "guid": Rule.random("uniqueidentifier")}}), site.vault)
     run_through_a_crash(lambda progress: mask_streams(masker, {"t": stream}, site.release, progress, {"t": ["id"]}))
     written = site.release.read(view_name("t"))

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import named, record, total
+from veilframe.frames import gather, summary_rows, union_all
+from veilframe.functions.columns import literal, named, quoted, record, total
 from veilframe.plans.policy import PERMUTING, Policy, Strategy
-from veilframe.session import gather, summary_rows, union_all
 from veilframe.sources.store import Store
 
 # These strategies must leave the number of distinct values as it is.
@@ -29,17 +29,17 @@ def release_profile(release: Store, policy: Policy, views: Mapping[str, str]) ->
         entries = []
         for position, name in enumerate(rows.columns, start=1):
             strategy = policy.tables[table][name].strategy
-            distinct = F.count_distinct(named(name)) if strategy in _VALUE_PRESERVING else F.lit(None).cast("long")
+            distinct = f"count(DISTINCT {quoted(name)})" if strategy in _VALUE_PRESERVING else "bigint(NULL)"
             entries.append(
-                record(
-                    view_name=views[table],
-                    column_name=name,
-                    column_position=position,
-                    strategy=strategy.value,
-                    row_count=F.count("*"),
-                    null_count=F.count_if(named(name).isNull()),
-                    distinct_count=distinct,
-                )
+                {
+                    "view_name": literal(views[table]),
+                    "column_name": literal(name),
+                    "column_position": literal(position),
+                    "strategy": literal(strategy.value),
+                    "row_count": "count(*)",
+                    "null_count": f"count(*) - count({quoted(name)})",
+                    "distinct_count": distinct,
+                }
             )
         return summary_rows(rows, entries)
 

@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.frames import gather
 from veilframe.functions.columns import lower_ascii, named, record, total
 from veilframe.operators.lookups import Lookup, look_up
 from veilframe.operators.sizing import sized
 from veilframe.plans.policy import Policy, Strategy
-from veilframe.session import gather
 from veilframe.sources.tables import Tables, session_of
 
 _TOKEN_SEPARATORS = "[ \t\r\n,;]+"
@@ -43,7 +43,7 @@ def small_groups(
     agree. Copies count once.
     """
     kept: dict[str, list[str]] = {}
-    for column, _ in policy.rules(frozenset({Strategy.KEEP})):
+    for column, _ in policy.rules({Strategy.KEEP}):
         kept.setdefault(column.table, []).append(column.column)
 
     def of_table(table: str) -> DataFrame:

@@ -6,21 +6,21 @@ Rows are counted per value before they are shuffled, so a hot key weighs no more
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import add
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from veilframe.functions.columns import named, record, total
+from veilframe.frames import gather, summary_rows, union_all
+from veilframe.functions.columns import literal, named, quoted, record, total
 from veilframe.functions.declared_types import Family, parse_declared_type
+from veilframe.functions.seeds import Secret
 from veilframe.operators.domains import domain
 from veilframe.operators.lookups import Lookup, look_up
 from veilframe.operators.masking import Masker, MissingDefaultError
 from veilframe.operators.sizing import sized
 from veilframe.plans.policy import MAPPED, PERMUTING, ColumnRef, Policy
-from veilframe.session import gather, summary_rows, union_all
 from veilframe.sources.tables import Tables, session_of
 
 
@@ -28,23 +28,21 @@ def null_counts(tables: Tables, policy: Policy) -> DataFrame:
     """The nulls in every column that has a rule, and whether they violate it. One scan per table."""
 
     def of_table(table: str) -> DataFrame:
-        entries = []
-        for name, rule in policy.tables[table].items():
-            nulls = F.count("*") - F.count(named(name))
-            entries.append(
-                record(
-                    table_name=table,
-                    column_name=name,
-                    required=rule.required,
-                    row_count=F.count("*"),
-                    null_count=nulls,
-                    violated=(nulls > 0) & rule.required,
-                )
-            )
+        entries = [
+            {
+                "table_name": literal(table),
+                "column_name": literal(name),
+                "required": literal(rule.required),
+                "row_count": "count(*)",
+                "null_count": f"count(*) - count({quoted(name)})",
+            }
+            for name, rule in policy.tables[table].items()
+        ]
         return summary_rows(tables[table], entries)
 
-    schema = "table_name string, column_name string, required boolean, row_count long, null_count long, violated boolean"
-    return gather(session_of(tables), of_table, [table for table, rules in policy.tables.items() if rules], schema)
+    schema = "table_name string, column_name string, required boolean, row_count long, null_count long"
+    counts = gather(session_of(tables), of_table, [table for table, rules in policy.tables.items() if rules], schema)
+    return counts.withColumn("violated", F.col("required") & (F.col("null_count") > 0))
 
 
 def overlong_values(tables: Tables, policy: Policy) -> DataFrame:
@@ -68,14 +66,14 @@ def overlong_values(tables: Tables, policy: Policy) -> DataFrame:
             .agg(F.max("length").alias("length"), F.count("overlong").alias("rows"))
         )
         entries = [
-            record(
-                table_name=table,
-                column_name=name,
-                declared_length=limit,
-                longest=F.max(F.when(F.col("at") == at, F.col("length"))),
-                too_long_rows=total("rows", F.col("at") == at),
-                too_long_values=F.count_if((F.col("at") == at) & F.col("overlong").isNotNull()),
-            )
+            {
+                "table_name": literal(table),
+                "column_name": literal(name),
+                "declared_length": literal(limit),
+                "longest": f"max(length) FILTER (WHERE at = {at})",
+                "too_long_rows": f"coalesce(sum(rows) FILTER (WHERE at = {at}), 0)",
+                "too_long_values": f"count(overlong) FILTER (WHERE at = {at})",
+            }
             for at, (name, limit) in enumerate(limits[table].items())
         ]
         return summary_rows(values, entries)
@@ -93,19 +91,19 @@ def orphan_counts(tables: Tables, foreign_keys: Mapping[ColumnRef, ColumnRef]) -
     def of_parent(parent: ColumnRef) -> DataFrame:
         children = [child for child, target in foreign_keys.items() if target == parent]
         counts = _rows_per_value([_values(tables, column) for column in (parent, *children)], ["value"])
-        orphan = F.col("value").isNotNull() & (F.col("rows_0") == 0)
+        orphan = "value IS NOT NULL AND rows_0 = 0"
         entries = [
-            record(
-                child_table=child.table,
-                child_column=child.column,
-                parent_table=parent.table,
-                parent_column=parent.column,
-                child_rows=total(f"rows_{at}"),
-                null_rows=total(f"rows_{at}", F.col("value").isNull()),
-                orphan_rows=total(f"rows_{at}", orphan),
-                orphan_values=F.count_if(orphan & (F.col(f"rows_{at}") > 0)),
-                child_values=F.count_if(F.col("value").isNotNull() & (F.col(f"rows_{at}") > 0)),
-            )
+            {
+                "child_table": literal(child.table),
+                "child_column": literal(child.column),
+                "parent_table": literal(parent.table),
+                "parent_column": literal(parent.column),
+                "child_rows": f"coalesce(sum(rows_{at}), 0)",
+                "null_rows": f"coalesce(sum(rows_{at}) FILTER (WHERE value IS NULL), 0)",
+                "orphan_rows": f"coalesce(sum(rows_{at}) FILTER (WHERE {orphan}), 0)",
+                "orphan_values": f"count_if({orphan} AND rows_{at} > 0)",
+                "child_values": f"count_if(value IS NOT NULL AND rows_{at} > 0)",
+            }
             for at, child in enumerate(children, start=1)
         ]
         return summary_rows(counts, entries)
@@ -128,19 +126,19 @@ def lookup_row_loss(tables: Tables, policy: Policy) -> DataFrame:
             if owner != column:
                 members = sized(domain(tables[owner.table], owner.column))
                 lookups[f"_veil_member_{at}"] = Lookup.into(column.column, members, "fromvalue", F.lit(True))
-            fails.append(named(column.column if owner == column else f"_veil_member_{at}").isNull())
-        failures = reduce(add, [failed.cast("int") for failed in fails])
+            fails.append(f"{quoted(column.column) if owner == column else f'_veil_member_{at}'} IS NULL")
+        failures = " + ".join(f"int({failed})" for failed in fails)
         entries = [
-            record(
-                table_name=table,
-                column_name=column.column,
-                strategy=rule.strategy.value,
-                null_rows=F.count_if(named(column.column).isNull()),
-                unmatched_rows=F.count_if(failed & named(column.column).isNotNull()),
-                sole_cause_rows=F.count_if(failed & (failures == 1)),
-                table_rows=F.count("*"),
-                table_lost_rows=F.count_if(failures > 0),
-            )
+            {
+                "table_name": literal(table),
+                "column_name": literal(column.column),
+                "strategy": literal(rule.strategy.value),
+                "null_rows": f"count(*) - count({quoted(column.column)})",
+                "unmatched_rows": f"count({quoted(column.column)}) FILTER (WHERE {failed})",
+                "sole_cause_rows": f"count_if({failed} AND {failures} = 1)",
+                "table_rows": "count(*)",
+                "table_lost_rows": f"count_if({failures} > 0)",
+            }
             for (column, rule), failed in zip(rules.items(), fails)
         ]
         narrow = tables[table].select(*[named(column.column) for column in rules])
@@ -159,11 +157,12 @@ def surviving_links(tables: Tables, policy: Policy) -> DataFrame:
 
     This is a dry run under a throwaway secret: it stores no map and publishes nothing.
     """
-    masker = Masker(policy)
+    secret, run_time = Secret(), datetime.now()
 
     def masked(column: ColumnRef) -> DataFrame:
+        masker = Masker(policy.narrowed_to(column), secret=secret, run_time=run_time)
         try:
-            both = masker.mask(tables, column.table, carry={"_veil_source": column.column}, only=[column.column])
+            both = masker.mask(tables, column.table, carry={"_veil_source": column.column})
         except MissingDefaultError:
             both = tables[column.table].select(named(column.column), F.lit(None))
         return both.toDF("value", "masked")
@@ -182,15 +181,15 @@ def surviving_links(tables: Tables, policy: Policy) -> DataFrame:
                 total("rows_1", has_parent & F.col("masked").isNotNull()).alias("after"),
             )
         )
-        entry = record(
-            child_table=child.table,
-            child_column=child.column,
-            child_strategy=policy.rule_of(child).strategy.value,
-            parent_strategy=policy.rule_of(parent).strategy.value,
-            linked_before=total("before"),
-            linked_after=total("after"),
-            safe=policy.keeps_join(child),
-        )
+        entry = {
+            "child_table": literal(child.table),
+            "child_column": literal(child.column),
+            "child_strategy": literal(policy.rule_of(child).strategy.value),
+            "parent_strategy": literal(policy.rule_of(parent).strategy.value),
+            "linked_before": "coalesce(sum(before), 0)",
+            "linked_after": "coalesce(sum(after), 0)",
+            "safe": literal(policy.keeps_join(child)),
+        }
         return summary_rows(values, [entry])
 
     schema = (

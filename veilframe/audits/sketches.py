@@ -9,9 +9,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.frames import local_frame, union_all
 from veilframe.functions.columns import named, record
 from veilframe.plans.policy import MAPPED, ColumnRef, Policy
-from veilframe.session import local_frame, union_all
 from veilframe.sources.tables import Tables, session_of
 
 # 2^14 registers or entries give a standard error below 1%.

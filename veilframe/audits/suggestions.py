@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from veilframe.functions.columns import quoted, record
+from veilframe.frames import local_frame, summary_rows, union_all
+from veilframe.functions.columns import literal, quoted, record
 from veilframe.functions.declared_types import has_draw
 from veilframe.plans.policy import DRAWING, ColumnRef, Policy, PolicyError, Strategy
-from veilframe.session import local_frame, summary_rows, union_all
 from veilframe.sources.folders import materialize
-from veilframe.sources.tables import Tables, session_of
+from veilframe.sources.tables import Tables
 
 # LIKE patterns for shapes of text that hint at what a column holds.
 _TEXT_SHAPES = {"email_share": "%@%", "code_share": "%-%", "prose_share": "% %", "markup_share": "<%"}
@@ -25,31 +25,31 @@ _WORD_FEATURES = 256
 def profile_columns(tables: Tables) -> DataFrame:
     """Describe every column by figures between about 0 and 1, in one scan per table."""
 
-    def measures(table: str, field: StructField) -> Column:
+    def measures(table: str, field: StructField) -> dict[str, str]:
         value, is_text = quoted(field.name), isinstance(field.dataType, StringType)
         has_length = is_text or isinstance(field.dataType, BinaryType)
-        shapes = [f"count_if({value} LIKE '{shape}')" if is_text else "0L" for shape in _TEXT_SHAPES.values()]
-        figures = f"""struct(
-            count(*) AS row_count,
-            count({value}) AS filled,
-            hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL))) AS unlike,
-            {f"avg(octet_length({value}))" if has_length else "0D"} AS bytes,
-            array({", ".join(shapes)}) AS shaped
-        )"""
-        return record(table_name=table, column_name=field.name, figures=F.expr(figures))
+        return {
+            "table_name": literal(table),
+            "column_name": literal(field.name),
+            "row_count": "count(*)",
+            "filled": f"count({value})",
+            "unlike": f"hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL)))",
+            "bytes": f"avg(octet_length({value}))" if has_length else "0D",
+            **{name: f"count_if({value} LIKE '{shape}')" if is_text else "0L" for name, shape in _TEXT_SHAPES.items()},
+        }
 
     measured = union_all(
         summary_rows(rows, [measures(table, field) for field in rows.schema]) for table, rows in tables.items()
     )
     filled = F.greatest("filled", F.lit(1))
-    return measured.select("table_name", "column_name", "figures.*").select(
+    return measured.select(
         "table_name",
         "column_name",
         (1 - F.col("filled") / F.greatest("row_count", F.lit(1))).alias("null_share"),
         (F.col("unlike") / filled).alias("distinct_share"),
         (F.log1p("unlike") / F.log1p(filled)).alias("variety"),
         (F.log1p(F.coalesce("bytes", F.lit(0))) / 8).alias("bulk"),
-        *[(F.col("shaped")[at] / filled).alias(name) for at, name in enumerate(_TEXT_SHAPES)],
+        *[(F.col(name) / filled).alias(name) for name in _TEXT_SHAPES],
     )
 
 

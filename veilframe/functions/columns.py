@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | int | bool) -> str:
+    """A constant as SQL text."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
@@ -34,14 +41,6 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def in_year(rows: DataFrame, column: str, year: int | None) -> DataFrame:
-    """The rows whose date or timestamp lies in the year, or is null for None. Unlike `year()`, a range prunes files."""
-    if year is None:
-        return rows.where(named(column).isNull())
-    start, end = (F.lit(f"{each:04}-01-01").cast(rows.schema[column].dataType) for each in (year, year + 1))
-    return rows.where((named(column) >= start) & (named(column) < end))
-
-
 def lower_ascii(text: Column) -> Column:
     """Lower-case the letters A to Z and leave every other character alone."""
     only_ascii = F.octet_length(text) == F.length(text)

@@ -1,12 +1,9 @@
-"""Defaults, written as a source database writes them, as Spark expressions.
-
-A default is trusted configuration: any Spark SQL expression over the source row, in which
-`getdate()` is the time of the run and `newid()` a new GUID.
-"""
+"""Defaults, written as a source database writes them, as Spark expressions."""
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.errors import PySparkException
@@ -14,40 +11,51 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from veilframe.functions.columns import time_of_day
+from veilframe.functions.columns import literal, time_of_day
 from veilframe.functions.declared_types import Family, parse_declared_type
 
 _TEXT_OR_CALL = re.compile(r"(?:\bN)?'(?P<text>(?:[^']|'')*)'|\b(?P<call>getdate|newid)\(\s*\)", re.IGNORECASE)
-_ONLY_NEW_GUID = re.compile(r"[(\s]*newid\(\s*\)[)\s]*", re.IGNORECASE)
-
-
-def is_new_guid(expression: str) -> bool:
-    """Whether the default is nothing but `newid()`."""
-    return _ONLY_NEW_GUID.fullmatch(expression) is not None
-
 
-def default_value(expression: str, data_type: DataType, declared_type: str, run_time: datetime) -> Column:
-    """The default cast to the column's type; null where the result does not fit that type."""
-    value = F.expr(_as_spark_sql(expression, run_time)).try_cast(data_type)
-    declared = parse_declared_type(declared_type)
-    if declared and declared.family is Family.TIME and isinstance(data_type, StringType):
-        return F.when(value.rlike(r"^\d{4}-\d\d-\d\d \d\d:"), time_of_day(value)).otherwise(value)
-    return value
 
-
-def yields_value(spark: SparkSession, constant: Column) -> bool:
-    """Whether an expression that needs no row can be evaluated and is not null."""
-    try:
-        return spark.sql("VALUES (0)").select(constant.isNotNull()).first()[0]
-    except PySparkException:
-        return False
-
-
-def _as_spark_sql(expression: str, run_time: datetime) -> str:
-    def rewrite(found: re.Match) -> str:
+@dataclass(frozen=True)
+class Default:
+    """The default of one column.
+
+    `expression` is trusted configuration: any Spark SQL over the source row, in which `getdate()`
+    is the time of the run and `newid()` a new GUID. It is empty if the column has no default.
+    """
+
+    expression: str
+    data_type: DataType
+    declared_type: str
+    run_time: datetime
+
+    @property
+    def is_new_guid(self) -> bool:
+        return self._is_just(r"newid\(\s*\)")
+
+    def value(self) -> Column:
+        """The default cast to the column's type; null where the result does not fit that type."""
+        value = F.expr(_TEXT_OR_CALL.sub(self._as_spark_sql, self.expression)).try_cast(self.data_type)
+        declared = parse_declared_type(self.declared_type)
+        if declared and declared.family is Family.TIME and isinstance(self.data_type, StringType):
+            return F.when(value.rlike(r"^\d{4}-\d\d-\d\d \d\d:"), time_of_day(value)).otherwise(value)
+        return value
+
+    def is_usable(self, spark: SparkSession, required: bool) -> bool:
+        """Whether a default that needs no row exists and fits the column."""
+        if self._is_just("null"):
+            return not required
+        try:
+            return not self._is_just("") and spark.sql("VALUES (0)").select(self.value().isNotNull()).first()[0]
+        except PySparkException:
+            return False
+
+    def _is_just(self, pattern: str) -> bool:
+        return re.fullmatch(rf"[(\s]*{pattern}[)\s]*", self.expression, re.IGNORECASE) is not None
+
+    def _as_spark_sql(self, found: re.Match) -> str:
         if found["call"] is None:
-            # Standard SQL doubles a quote and takes a backslash literally; Spark escapes both.
-            return "'" + found["text"].replace("\\", "\\\\").replace("''", "\\'") + "'"
-        return "uuid()" if found["call"].lower() == "newid" else f"TIMESTAMP_NTZ'{run_time.isoformat()}'"
-
-    return _TEXT_OR_CALL.sub(rewrite, expression)
+            # Standard SQL doubles a quote and takes a backslash literally.
+            return literal(found["text"].replace("''", "'"))
+        return "uuid()" if found["call"].lower() == "newid" else f"TIMESTAMP_NTZ'{self.run_time.isoformat()}'"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import in_year, named
+from veilframe.frames import in_year
+from veilframe.functions.columns import named
 from veilframe.operators.masking import Masker
 from veilframe.operators.upserts import CurrentTable
 from veilframe.plans.objects import view_name

@@ -14,10 +14,11 @@ from graphlib import TopologicalSorter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.frames import union_all
 from veilframe.functions.columns import named, record
 from veilframe.operators.lookups import Lookup, look_up
 from veilframe.plans.policy import ColumnRef
-from veilframe.session import run_concurrently, union_all
+from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 from veilframe.sources.tables import Tables
 

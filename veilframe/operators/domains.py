@@ -7,8 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import named
-from veilframe.session import union_all
+from veilframe.frames import union_all
+from veilframe.functions.columns import named, record
+from veilframe.plans.objects import MapSpec
+from veilframe.sources.tables import Tables
 
 
 def domain(rows: DataFrame, column: str | Column) -> DataFrame:
@@ -17,11 +19,26 @@ def domain(rows: DataFrame, column: str | Column) -> DataFrame:
 
 
 def union_domain(sources: Iterable[tuple[DataFrame, Sequence[str | Column]]]) -> DataFrame:
-    """The joint domain of columns of one type, with one scan per table and one shuffle in all."""
-    values = union_all(rows.select(_stacked(columns).alias("fromvalue")) for rows, columns in sources)
-    return values.where(F.col("fromvalue").isNotNull()).distinct()
-
-
-def _stacked(columns: Sequence[str | Column]) -> Column:
-    values = [named(column) if isinstance(column, str) else column for column in columns]
-    return values[0] if len(values) == 1 else F.explode(F.array(*values))
+    """The joint domain of columns of one type."""
+    return _distinct_cells(
+        (rows, [record(fromvalue=named(column) if isinstance(column, str) else column) for column in columns])
+        for rows, columns in sources
+    )
+
+
+def map_domain(tables: Tables, spec: MapSpec) -> DataFrame:
+    """The values, with their scopes, that a stored map must hold for those of its tables that are given."""
+    cells: dict[str, list[Column]] = {}
+    for (table, column), scope in spec.feeds.items():
+        if table in tables:
+            cells.setdefault(table, []).append(record(**scope, fromvalue=spec.rule.match.key(named(column))))
+    return _distinct_cells((tables[table], row) for table, row in cells.items())
+
+
+def _distinct_cells(sources: Iterable[tuple[DataFrame, Sequence[Column]]]) -> DataFrame:
+    """One scan per table and one shuffle in all, of values that each task has already made distinct."""
+    stacked = union_all(
+        rows.select((cells[0] if len(cells) == 1 else F.explode(F.array(*cells))).alias("cell")).select("cell.*")
+        for rows, cells in sources
+    )
+    return stacked.where(F.col("fromvalue").isNotNull()).distinct()

@@ -112,6 +112,7 @@ def apply_map(
 
     `outcome` names an extra column that says `mapped`, `unmapped` or `null_input`.
     """
+    unmatched = Unmatched(unmatched)
     require_unique(pairs, "fromvalue")
     # The struct tells a value that is mapped to null from one that is not mapped.
     joined = look_up(rows, {"_veil_found": Lookup.into(column, pairs, "fromvalue", F.struct("tovalue"))})

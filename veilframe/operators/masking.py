@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import named, record
-from veilframe.functions.defaults import default_value, is_new_guid, yields_value
+from veilframe.functions.defaults import Default
 from veilframe.functions.draws import below, draw
 from veilframe.functions.seeds import Secret, fresh_seed, keyed_seed
-from veilframe.operators.domains import domain
+from veilframe.operators.domains import domain, map_domain
 from veilframe.operators.lookups import Lookup, Unmatched, look_up, refuse_unmatched
 from veilframe.operators.maps import MapError, extend_permutation, extend_pseudonyms
 from veilframe.operators.permutations import permutation, random_rank
 from veilframe.operators.sizing import fits_broadcast, sized
 from veilframe.plans.objects import MapSpec, map_name, map_scope, stored_maps
 from veilframe.plans.policy import MAPPED, PERMUTING, PSEUDONYMIZING, ColumnRef, Policy, PolicyError, Rule, Strategy
-from veilframe.session import run_concurrently, union_all
+from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 from veilframe.sources.store import Store
 from veilframe.sources.tables import Tables
@@ -62,15 +62,17 @@ class Masker:
     row_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     _own_secret: Secret = field(default_factory=Secret, init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "unmatched", Unmatched(self.unmatched))
+
     def verify(self, tables: Tables) -> None:
         """Raise `PolicyError` if a needed column is absent or a default is no valid expression. Reads no data."""
-        outputs = [ColumnRef(table, name) for table in self.policy.tables for name in self.policy.output_rules(table)]
-        _require_columns(tables, outputs + [self.policy.domain_of(column) for column, _ in self.policy.rules(PERMUTING)])
-        for column, rule in self.policy.rules(frozenset({Strategy.DEFAULT})):
+        _require_columns(tables, [column for column, rule in self.policy.rules() if rule.strategy is not Strategy.OMIT])
+        _require_columns(tables, [self.policy.domain_of(column) for column, _ in self.policy.rules(PERMUTING)])
+        for column in [column for column, rule in self.policy.rules({Strategy.DEFAULT}) if rule.default]:
             source = tables[column.table]
             try:
-                if rule.default:
-                    source.select(self._default(source, column))
+                source.select(self._default(source, column).value())
             except AnalysisException as error:
                 raise PolicyError(f"the default of {column} is not usable: {error.getCondition()}") from error
 
@@ -80,38 +82,19 @@ class Masker:
         With `admit_children`, the permutation of a given table's key also takes in the values of
         its foreign keys. Streams need that, where a child may arrive before its parent.
         """
-        if self.vault is None:
-            return
-        specs = stored_maps(self.policy)
-        for spec in specs:
-            if admit_children and spec.feeds[0].table in tables:
-                spec.feeds = list(dict.fromkeys(spec.feeds + spec.users))
-        run_concurrently(self.vault.spark, lambda spec: self.extend_map(tables, spec), specs)
+        if self.vault is not None:
+            specs = [spec for spec in stored_maps(self.policy) if spec.fed_by(tables)]
+            specs = [spec.fed_by_all_users() for spec in specs] if admit_children else specs
+            run_concurrently(self.vault.spark, lambda spec: self.extend_map(tables, spec), specs)
 
     def extend_map(self, tables: Tables, spec: MapSpec) -> None:
-        """Add the values of `tables` to one stored map. Tables that are not given are passed over."""
-        values = self.values_for(tables, spec)
-        if values is None:
-            return
-        secret = self.secret and self.secret.derive(spec.name)
-        if spec.rule.strategy is Strategy.PSEUDONYM_FROM_SET:
+        """Add the values of `tables` to one stored map."""
+        values, secret = map_domain(tables, spec), self.secret and self.secret.derive(spec.name)
+        if spec.is_permutation:
             extend_permutation(self.vault, spec.name, values, secret)
         else:
             extend_pseudonyms(self.vault, spec.name, values, spec.rule.declared_type, secret)
 
-    def values_for(self, tables: Tables, spec: MapSpec) -> DataFrame | None:
-        """The distinct values, with their scopes, that `tables` hold for a map; None if none of them feeds it."""
-        entries: dict[str, list[Column]] = {}
-        for feed in spec.feeds:
-            if feed.table in tables:
-                scope = map_scope(self.policy, feed) if spec.rule.strategy is Strategy.PSEUDONYM_PER_TABLE else {}
-                entry = record(**scope, fromvalue=spec.rule.match.key(named(feed.column)))
-                entries.setdefault(feed.table, []).append(entry)
-        if not entries:
-            return None
-        stacked = union_all(tables[table].select(F.inline(F.array(*cells))) for table, cells in entries.items())
-        return stacked.where(F.col("fromvalue").isNotNull()).distinct()
-
     def stored_pairs(self, column: ColumnRef) -> DataFrame:
         """The stored (fromvalue, tovalue) pairs that mask a column."""
         name = map_name(self.policy, column)
@@ -139,21 +122,17 @@ class Masker:
 
     def missing_defaults(self, tables: Tables, table: str) -> list[ColumnRef]:
         """The columns that need the catalog's default, where it has none that fits their type."""
-        rows = tables[table]
-        needing = [
-            ColumnRef(table, name)
-            for name, rule in self.policy.output_rules(table).items()
-            if rule.strategy is Strategy.DEFAULT and not rule.default
+        source = tables[table]
+        return [
+            column
+            for column, rule in self.policy.rules({Strategy.DEFAULT})
+            if column.table == table
+            and not rule.default
+            and not self._default(source, column).is_usable(source.sparkSession, rule.required)
         ]
-        return [column for column in needing if not self._has_usable_default(rows, column)]
 
     def mask(
-        self,
-        tables: Tables,
-        table: str,
-        carry: Mapping[str, str] | None = None,
-        count_unmatched: str | None = None,
-        only: Sequence[str] | None = None,
+        self, tables: Tables, table: str, carry: Mapping[str, str] | None = None, count_unmatched: str | None = None
     ) -> DataFrame:
         """The masked table, with its columns in rule order. Its stored maps must have been filled.
 
@@ -161,20 +140,19 @@ class Masker:
             tables: the table itself, and the parents over which it is permuted without a stored map.
             carry: source columns to pass along unmasked, as {new name: source column}.
             count_unmatched: names an extra column that counts the row's non-null values without a match.
-            only: mask just these columns, and spare the lookups of the others.
         """
-        rules = {name: rule for name, rule in self.policy.output_rules(table).items() if only is None or name in only}
+        rules, carry = self.policy.output_rules(table), carry or {}
         if not rules:
             raise PolicyError(f"the policy outputs no column of {table}")
         _require_columns(tables, [ColumnRef(table, name) for name in rules])
-        if missing := [column for column in self.missing_defaults(tables, table) if column.column in rules]:
+        if missing := self.missing_defaults(tables, table):
             raise MissingDefaultError(missing)
 
         slots = {name: f"_veil_masked_{at}" for at, (name, rule) in enumerate(rules.items()) if rule.strategy in MAPPED}
         picked = {name: slot for name, slot in slots.items() if rules[name].per_row}
         mapped = {name: slot for name, slot in slots.items() if name not in picked}
 
-        rows = self.needed_part(tables[table], table, also=list((carry or {}).values()))
+        rows = self.needed_part(tables[table], table, also=list(carry.values()))
         rows = self._with_mapped(rows, tables, table, mapped)
         if self.unmatched is Unmatched.DROP:
             for slot in mapped.values():
@@ -185,7 +163,7 @@ class Masker:
         if picked:
             rows = self._with_picks(rows, tables, table, picked)
 
-        output = {name: named(source) for name, source in (carry or {}).items()}
+        output = {name: named(source) for name, source in carry.items()}
         for name, rule in rules.items():
             if name in mapped and self.unmatched is Unmatched.ERROR:
                 output[name] = refuse_unmatched(named(name), F.col(slots[name]), f"{table}.{name}")
@@ -241,7 +219,7 @@ class Masker:
     def _draws_per_row(self, source: DataFrame, column: ColumnRef) -> bool:
         rule = self.policy.rule_of(column)
         if rule.strategy is Strategy.DEFAULT:
-            return is_new_guid(self._default_text(source, column))
+            return self._default(source, column).is_new_guid
         return rule.strategy is Strategy.RANDOM or rule.per_row
 
     def _row_seed(self, rows: DataFrame, table: str) -> Column:
@@ -272,24 +250,16 @@ class Masker:
             return F.lit(None).cast(data_type)
         if rule.strategy is Strategy.RANDOM:
             return draw(rule.declared_type, _column_seed(column.column))
-        if is_new_guid(self._default_text(source, column)):
+        default = self._default(source, column)
+        if default.is_new_guid:
             return draw("uniqueidentifier", _column_seed(column.column)).try_cast(data_type)
-        return self._default(source, column)
+        return default.value()
 
-    def _default(self, source: DataFrame, column: ColumnRef) -> Column:
-        data_type, declared_type = source.schema[column.column].dataType, self.policy.rule_of(column).declared_type
-        return default_value(self._default_text(source, column), data_type, declared_type, self.run_time)
-
-    def _default_text(self, source: DataFrame, column: ColumnRef) -> str:
+    def _default(self, source: DataFrame, column: ColumnRef) -> Default:
         """The rule's default, else the one listed for the source database, else the Spark table's own."""
-        own = source.schema[column.column].metadata.get("CURRENT_DEFAULT", "")
-        return self.policy.rule_of(column).default or self.policy.catalog_defaults.get(column) or own
-
-    def _has_usable_default(self, source: DataFrame, column: ColumnRef) -> bool:
-        bare = self._default_text(source, column).strip("() ")
-        if bare.upper() == "NULL":
-            return not self.policy.rule_of(column).required
-        return bool(bare) and yields_value(source.sparkSession, self._default(source, column))
+        rule, held_as = self.policy.rule_of(column), source.schema[column.column]
+        declared = self.policy.catalog_defaults.get(column) or held_as.metadata.get("CURRENT_DEFAULT", "")
+        return Default(rule.default or declared, held_as.dataType, rule.declared_type, self.run_time)
 
 
 def mask_rows(rows: DataFrame, rules: Mapping[str, Rule], table: str = "rows", **options) -> DataFrame:
@@ -300,7 +270,7 @@ def mask_rows(rows: DataFrame, rules: Mapping[str, Rule], table: str = "rows", *
 
 
 def _require_columns(tables: Tables, columns: Sequence[ColumnRef]) -> None:
-    absent = [str(each) for each in columns if each.table not in tables or each.column not in tables[each.table].columns]
+    absent = [f"{table}.{name}" for table, name in columns if table not in tables or name not in tables[table].columns]
     if absent:
         raise PolicyError(f"the policy needs {', '.join(absent)}, which the given tables lack")
 

@@ -13,9 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veilframe.frames import local_frame
 from veilframe.functions.seeds import Secret, keyed_seed
 from veilframe.operators.sizing import shuffle_partitions
-from veilframe.session import local_frame
 from veilframe.sources.folders import materialize
 
 _POSITION_BITS = 63

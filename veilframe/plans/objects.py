@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from dataclasses import dataclass, field
+from collections.abc import Container
+from dataclasses import dataclass, field, replace
 
 from veilframe.plans.policy import STORED, ColumnRef, Match, Policy, PolicyError, Rule, Strategy
 
@@ -12,14 +13,25 @@ from veilframe.plans.policy import STORED, ColumnRef, Match, Policy, PolicyError
 WHOLE_TABLE = "_all_"
 
 
-@dataclass
+@dataclass(frozen=True)
 class MapSpec:
-    """One stored map: a rule that uses it, the columns it masks and the columns that fill it."""
+    """One stored map: a rule that uses it, the columns it masks, and the columns that fill it with their scopes."""
 
     name: str
     rule: Rule
     users: list[ColumnRef] = field(default_factory=list)
-    feeds: list[ColumnRef] = field(default_factory=list)
+    feeds: dict[ColumnRef, dict[str, str]] = field(default_factory=dict)
+
+    @property
+    def is_permutation(self) -> bool:
+        return self.rule.strategy is Strategy.PSEUDONYM_FROM_SET
+
+    def fed_by(self, tables: Container[str]) -> bool:
+        return any(feed.table in tables for feed in self.feeds)
+
+    def fed_by_all_users(self) -> MapSpec:
+        """The same map, but filled from a permutation's foreign keys too, not just from their parent."""
+        return replace(self, feeds=dict.fromkeys(self.users, {}) | self.feeds)
 
 
 def view_name(table: str) -> str:
@@ -54,12 +66,9 @@ def stored_maps(policy: Policy) -> list[MapSpec]:
         name = map_name(policy, column)
         spec = specs.setdefault(name.lower(), MapSpec(name, rule))
         spec.users.append(column)
-        if rule.strategy is not Strategy.PSEUDONYM_FROM_SET:
-            spec.feeds.append(column)
-        elif not spec.feeds:
-            spec.feeds.append(policy.domain_of(column))
-        elif spec.feeds != [policy.domain_of(column)]:
-            raise PolicyError(f"{spec.feeds[0]} and {policy.domain_of(column)} would both be stored as {name}")
+        spec.feeds[policy.domain_of(column) if spec.is_permutation else column] = map_scope(policy, column)
+        if spec.is_permutation and len(spec.feeds) > 1:
+            raise PolicyError(f"{' and '.join(map(str, spec.feeds))} would both be stored as {name}")
     return list(specs.values())
 
 

@@ -5,7 +5,7 @@ A policy is an allow-list. A table or column that it does not name is never outp
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Set
 from dataclasses import dataclass, field
 from enum import Enum
 from typing import NamedTuple
@@ -158,7 +158,7 @@ class Policy:
         for column, _ in self.rules(PERMUTING):
             self.domain_of(column)
 
-    def rules(self, strategies: frozenset[Strategy] = frozenset(Strategy)) -> Iterator[tuple[ColumnRef, Rule]]:
+    def rules(self, strategies: Set[Strategy] = frozenset(Strategy)) -> Iterator[tuple[ColumnRef, Rule]]:
         """Every column that has one of the strategies, with its rule."""
         for table, rules in self.tables.items():
             yield from ((ColumnRef(table, name), rule) for name, rule in rules.items() if rule.strategy in strategies)
@@ -190,6 +190,11 @@ class Policy:
                 raise PolicyError("foreign keys form a cycle: " + " -> ".join(map(str, path)))
         return path[-1]
 
+    def narrowed_to(self, column: ColumnRef) -> Policy:
+        """A policy that masks just this column, in the same way."""
+        rules = {column.table: {column.column: self.rule_of(column)}}
+        return Policy(rules, {column: self.domain_of(column)}, self.catalog_defaults)
+
     def published_keys(self) -> dict[ColumnRef, ColumnRef]:
         """The foreign keys whose two columns are both output."""
         return {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from veilframe.audits.copies import pseudonym_collisions
 from veilframe.audits.exposure import frequency_exposure, leaked_values, small_groups
 from veilframe.audits.sketches import domain_overlap, domain_sizes, hot_values
+from veilframe.frames import union_all
 from veilframe.functions.declared_types import PLAIN_TYPES
 from veilframe.operators.masking import mask_rows
 from veilframe.plans.policy import ColumnRef, Policy, Rule
@@ -28,7 +29,7 @@ from veilframe.queries.retail import (
     start_run,
 )
 from veilframe.queries.sql_fragments import CELLS, configuration
-from veilframe.session import run_concurrently, union_all
+from veilframe.session import run_concurrently
 
 
 def audit_pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ FREQUENCY_EXPOSURE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name,
            count(*) AS distinct_values, coalesce(sum(held), 0)::BIGINT AS non_null_rows,
-           count(*) FILTER (ties = 1) AS exposed_values, coalesce(sum(held) FILTER (ties = 1), 0)::BIGINT AS exposed_rows
+           count(*) FILTER (ties = 1) AS exposed_values,
+           coalesce(sum(held) FILTER (ties = 1), 0)::BIGINT AS exposed_rows
     FROM (
         SELECT count(*) AS held, count(*) OVER (PARTITION BY count(*)) AS ties
         FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}

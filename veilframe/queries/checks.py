@@ -33,7 +33,7 @@ FROM policy_lines
 
 
 def validate_reference_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every line of every references file, and name the column at the top of its chain."""
+    """Give every line of every references file a verdict, and name the column at the top of its chain."""
     lines, catalog = open_tables(spark, data_dir, "config_lines", "column_catalog").values()
     return reference_verdicts(lines.where(F.col("file_kind") == "references"), catalog)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veilframe.audits.inference import predict_flag
 from veilframe.audits.suggestions import profile_columns, suggest_strategies
+from veilframe.frames import union_all
 from veilframe.operators.masking import mask_rows
 from veilframe.operators.upserts import latest_rows
 from veilframe.plans.config_files import load_policy
@@ -23,7 +24,7 @@ from veilframe.queries.retail import (
     open_table,
     open_tables,
 )
-from veilframe.session import run_concurrently, union_all
+from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 
 

@@ -90,7 +90,8 @@ def map_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = materialize(map_inventory(site.vault, masker.policy))
     for spec in stored_maps(masker.policy):
         site.vault.drop(spec.name)
-    return inventory.select("map_name", "pair_count", F.lower("map_name").isin(site.vault.names()).alias("exists_after"))
+    still_there = F.lower("map_name").isin(site.vault.names())
+    return inventory.select("map_name", "pair_count", still_there.alias("exists_after"))
 
 
 STORED_AND_DROPPED_MAPS_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.frames import union_all
 from veilframe.functions.columns import record
 from veilframe.functions.seeds import Secret
 from veilframe.jobs.releases import publish, publish_all
@@ -12,8 +13,17 @@ from veilframe.operators.lookups import with_group_size
 from veilframe.operators.masking import Masker
 from veilframe.operators.sizing import shuffle_partitions
 from veilframe.plans.policy import Match, Policy, Rule
-from veilframe.queries.retail import ENTITY_ID, OFFERS, ORDERS, PERSONS, STORES, keep, open_table, open_tables, start_run
-from veilframe.session import union_all
+from veilframe.queries.retail import (
+    ENTITY_ID,
+    OFFERS,
+    ORDERS,
+    PERSONS,
+    STORES,
+    keep,
+    open_table,
+    open_tables,
+    start_run,
+)
 from veilframe.sources.tables import without_schema
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import in_year
+from veilframe.frames import in_year
 from veilframe.jobs.database import install, teardown
 from veilframe.jobs.releases import backfill_year, publish_by_year, upsert_batch
 from veilframe.operators.maps import with_original

@@ -72,7 +72,8 @@ def configuration(policy_name: str) -> str:
                strategy LIKE 'Random_%' AS is_mapped,
                strategy LIKE '%FromSet' AS is_permuted,
                strategy = 'Default value' AND default_text = '' AND column_default IS NULL AS lacks_default,
-               CASE WHEN strategy = 'RandomPseudonymFromSet' THEN replace(domain_table, '.', '_') || '_' || domain_column
+               CASE WHEN strategy = 'RandomPseudonymFromSet'
+                    THEN replace(domain_table, '.', '_') || '_' || domain_column
                     WHEN strategy LIKE 'RandomPseudonym%' THEN translate(declared_type, '(,) ', '__')
                END || '_' || strategy || 'Map' AS map_name
         FROM rule_lines

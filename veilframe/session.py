@@ -1,18 +1,13 @@
-"""Spark session set-up and small helpers that every layer uses."""
+"""Set up a Spark session, and run several jobs on it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,26 +44,3 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of metadata as a DataFrame that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack one or more DataFrames by column name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def gather(spark: SparkSession, part: Callable[[Item], DataFrame], items: Iterable[Item], schema: str) -> DataFrame:
-    """One report out of a part per item. Without items it is empty, and still has its schema."""
-    parts = run_concurrently(spark, part, items)
-    return union_all(parts) if parts else local_frame(spark, [], schema)
-
-
-def summary_rows(rows: DataFrame, entries: Sequence[Column]) -> DataFrame:
-    """Compute several structs of aggregates in one pass over `rows`, and return each as a row."""
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

@@ -34,9 +34,16 @@ class Progress:
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a job that hands each batch, with its number, to `handle`. After a stop, the last may come again."""
+
+        def handle_cached(batch: DataFrame, number: int) -> None:
+            try:
+                handle(batch.persist(), number)
+            finally:
+                batch.unpersist()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        return writer.foreachBatch(handle).start()
+        return writer.foreachBatch(handle_cached).start()
 
 
 def first_deliveries(batch: DataFrame, keys: Sequence[str], vault: Store, ledger: str, number: int) -> DataFrame:

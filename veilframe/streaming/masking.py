@@ -7,8 +7,7 @@ batch number. A batch that is run again therefore finds its pairs and replaces i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +54,9 @@ def mask_streams(
         release.append(view_name(table), masker.mask({table: rows}, table), load=number)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with _cached(batch):
-            tables = {table: batch.where(F.col(lane).isNotNull()).select(f"{lane}.*") for table, lane in lanes.items()}
-            masker.extend_maps(tables, admit_children=True)
-            run_concurrently(release.spark, lambda table: write(table, tables[table], number), tables)
+        tables = {table: batch.where(F.col(lane).isNotNull()).select(f"{lane}.*") for table, lane in lanes.items()}
+        masker.extend_maps(tables, admit_children=True)
+        run_concurrently(release.spark, lambda table: write(table, tables[table], number), tables)
 
     return progress.for_each_batch(merged, handle)
 
@@ -77,14 +75,13 @@ def mask_with_fixed_maps(
     originals = {f"_veil_source_{position}": column for position, column in enumerate(stream.columns)}
 
     def handle(batch: DataFrame, number: int) -> None:
-        with _cached(batch):
-            rows = masker.mask({table: batch}, table, carry=originals, count_unmatched="_veil_unmatched")
-            matched = F.col("_veil_unmatched") == 0
-            writes = [
-                (release, view_name(table), rows.where(matched).drop("_veil_unmatched", *originals)),
-                (masker.vault, quarantine_name(table), rows.where(~matched).select(*originals).toDF(*stream.columns)),
-            ]
-            run_concurrently(release.spark, lambda write: Store.append(*write, load=number), writes)
+        rows = masker.mask({table: batch}, table, carry=originals, count_unmatched="_veil_unmatched")
+        matched = F.col("_veil_unmatched") == 0
+        writes = [
+            (release, view_name(table), rows.where(matched).drop("_veil_unmatched", *originals)),
+            (masker.vault, quarantine_name(table), rows.where(~matched).select(*originals).toDF(*stream.columns)),
+        ]
+        run_concurrently(release.spark, lambda write: Store.append(*write, load=number), writes)
 
     return progress.for_each_batch(stream, handle)
 
@@ -94,12 +91,8 @@ def mask_into_replica(
 ) -> StreamingQuery:
     """Mask a stream of versions, which may come late, twice or out of order, and merge each batch into a replica."""
     require_stable(masker, table)
-
-    def handle(batch: DataFrame, _number: int) -> None:
-        with _cached(batch):
-            upsert_batch(masker, table, batch, replica)
-
-    return progress.for_each_batch(masker.needed_part(stream, table), handle)
+    needed = masker.needed_part(stream, table)
+    return progress.for_each_batch(needed, lambda batch, _number: upsert_batch(masker, table, batch, replica))
 
 
 def quarantine_name(table: str) -> str:
@@ -109,13 +102,3 @@ def quarantine_name(table: str) -> str:
 
 def _side_table(table: str, purpose: str) -> str:
     return f"{view_name(table).removeprefix('vw_')}_{purpose}"
-
-
-@contextmanager
-def _cached(batch: DataFrame) -> Iterator[None]:
-    """A batch is read for each map and each output."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()

@@ -30,9 +30,8 @@ def monitor_unmapped(
         unmapped = F.when(F.col("mapped").isNull(), key).alias("unmapped")
         vault.append(ledger, marked.groupBy(event_day, key.isNull().alias("is_null"), unmapped).count(), load=number)
 
-        days = [row.event_day for row in batch.select(event_day).distinct().collect()]
-        dated = [each for each in days if each is not None]
-        touched = event_day.isNull() | event_day.isin(dated)
+        days = ["NULL", *[f"DATE'{row.event_day}'" for row in batch.select(event_day).dropna().distinct().collect()]]
+        touched = F.expr(f"event_day IS NULL OR event_day IN ({', '.join(days)})")
         figures = (
             vault.read(ledger)
             .where(touched)
@@ -44,6 +43,8 @@ def monitor_unmapped(
                 F.count_distinct("unmapped").alias("unmapped_values"),
             )
         )
-        vault.replace(report, vault.read(report).where(~touched).union(figures) if vault.exists(report) else figures)
+        if vault.exists(report):
+            figures = figures.union(vault.read(report).where(~touched.eqNullSafe(True)))
+        vault.replace(report, figures)
 
     return progress.for_each_batch(stream.select(day.alias("event_day"), named(column).alias("key")), handle)

@@ -80,11 +80,12 @@ def test_estimated_hot_values(db):
         "order_headers": ["customer_id", "ship_to_id", "sales_person_id"],
     }
     for table, name in [(table, name) for table, names in examined.items() for name in names]:
-        exact = f"SELECT {name} AS hot_value, count(*) AS held, sum(held) OVER () AS n FROM {table} WHERE {name} NOT NULL"
+        exact = f"SELECT {name} AS hot_value, count(*) AS held, sum(held) OVER () AS n FROM {table}"
         db.assert_all(
             "if(approx_rows IS NULL, held < n / 100,"
             " held >= n / 200 AND abs(approx_rows - held) <= n / 200 AND non_null_rows = n)",
-            f"({exact} GROUP BY 1) FULL JOIN (FROM result WHERE column_name = '{name}') USING (hot_value)",
+            f"({exact} WHERE {name} IS NOT NULL GROUP BY 1)"
+            f" FULL JOIN (FROM result WHERE column_name = '{name}') USING (hot_value)",
         )
 
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, failing, frame, stored_files, stored_values
 from veilframe import MapError, Unmatched
+from veilframe.operators import maps
 from veilframe.operators.maps import (
     apply_map,
     extend_permutation,
@@ -13,6 +14,7 @@ from veilframe.operators.maps import (
     prune_map,
     restore,
 )
+from veilframe.operators.permutations import permutation
 
 PAIRS = "fromvalue int, tovalue string"
 EXTENSIONS = {
@@ -52,8 +54,7 @@ def test_growing_a_map_keeps_old_pairs_even_across_a_stop(spark, site, kind):
 
 def test_a_stop_while_pairs_are_written_stores_none_of_them(spark, site, monkeypatch):
     extend_permutation(site.vault, "map", numbers(spark, 10))
-    append = site.vault.append
-    monkeypatch.setattr(site.vault, "append", lambda name, pairs: append(name, failing(pairs, "tovalue = 500")))
+    monkeypatch.setattr(maps, "permutation", lambda *arguments: failing(permutation(*arguments), "tovalue = 500"))
     with pytest.raises(Exception, match="stopped on purpose"):
         extend_permutation(site.vault, "map", numbers(spark, 5000))
     assert len(stored(site)) == 10

@@ -5,6 +5,7 @@ from veilframe import Site, Store
 from veilframe.operators.sizing import fits_broadcast
 from veilframe.operators.upserts import CurrentTable
 from veilframe.sources.folders import new_folder
+from veilframe.sources.store import ConcurrentWriteError
 
 
 def ids(store, name):
@@ -46,11 +47,24 @@ def test_what_a_stopped_run_staged_goes_with_the_next_write(spark, site):
 
 def test_a_load_that_is_written_again_replaces_itself(spark, site):
     for load, start in [(0, 0), (0, 0), (1, 10), (1, 20)]:
-        site.release.append("numbers", spark.range(start, start + 2), load=load)
+        site.release.put_batch("numbers", spark.range(start, start + 2), load)
     assert ids(site.release, "numbers") == [0, 1, 20, 21]
     assert fits_broadcast(site.release.read("numbers"))
 
 
+@pytest.mark.parametrize("present", [0, 1], ids=["creating", "adding"])
+def test_of_two_writers_at_once_the_slower_one_backs_out(spark, site, present):
+    def overtaken(_stored):
+        site.vault.append("numbers", spark.range(5, 6))
+        return spark.range(5, 7)
+
+    if present:
+        site.vault.append("numbers", spark.range(1))
+    with pytest.raises(ConcurrentWriteError):
+        site.vault.extend("numbers", overtaken)
+    assert ids(site.vault, "numbers") == [*range(present), 5]
+
+
 def test_many_loads_can_be_merged_into_one(spark, site):
     for start in range(3):
         site.vault.append("numbers", frame(spark, "id int, scope string", (start, "a")), ["scope"])

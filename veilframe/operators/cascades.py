@@ -39,7 +39,7 @@ def lost_records(tables: Tables, keys: Mapping[str, str], references: Mapping[Co
         found = {}
         for table in group:
             outgoing = [(child.column, parents[parent]) for child, parent in references.items() if child.table == table]
-            found[table] = _records(tables[table], keys[table], outgoing)
+            found[table] = _records(tables[table], keys[table], outgoing, only_lost=table not in references.values())
         if inner:
             return _spread_within(found, _links(tables, keys, inner))
         return {table: materialize(rows) if table in references.values() else rows for table, rows in found.items()}
@@ -77,8 +77,11 @@ def _parents_first(keys: Mapping[str, str], references: Mapping[ColumnRef, str])
         order.done(*level)
 
 
-def _records(rows: DataFrame, key: str, references: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Every record with the round that its references imply, null if they lose nothing."""
+def _records(rows: DataFrame, key: str, references: list[tuple[str, DataFrame]], only_lost: bool = False) -> DataFrame:
+    """Every record with the round that its references imply, null if they lose nothing.
+
+    Nobody looks up the records of a table without children, so its unharmed rows need not be shuffled.
+    """
     lookups = {
         f"_veil_parent_{position}": Lookup.into(column, parents, "record_id", F.struct("lost_in_round"))
         for position, (column, parents) in enumerate(references)
@@ -88,11 +91,10 @@ def _records(rows: DataFrame, key: str, references: list[tuple[str, DataFrame]])
         parent = F.col(name)
         implied.append(F.when(lookup.key.isNotNull() & parent.isNull(), 1).otherwise(parent["lost_in_round"] + 1))
     narrow = rows.select(*map(named, {key, *(column for column, _ in references)}))
-    return (
-        look_up(narrow, lookups)
-        .groupBy(named(key).alias("record_id"))
-        .agg(F.min(F.array_min(F.array(*implied))).alias("lost_in_round"))
-    )
+    fates = look_up(narrow, lookups).select(named(key).alias("record_id"), F.array_min(F.array(*implied)).alias("lost"))
+    if only_lost:
+        fates = fates.where(F.col("lost").isNotNull())
+    return fates.groupBy("record_id").agg(F.min("lost").alias("lost_in_round"))
 
 
 def _links(tables: Tables, keys: Mapping[str, str], references: Mapping[ColumnRef, str]) -> DataFrame:

@@ -40,13 +40,17 @@ def extend_pseudonyms(
     """
     pseudonym = draw(declared_type, F.col("seed")).alias("tovalue")
     scopes = [column for column in values.columns if column != "fromvalue"]
-    new = _missing(vault, name, values)
-    if parse_declared_type(declared_type).is_bulky:
-        # Adaptive execution would size the tasks by the short values, not by the long draws that follow.
-        new = new.repartition(shuffle_partitions(vault.spark), "fromvalue")
     identity = F.struct(*scopes, "fromvalue") if scopes else F.col("fromvalue")
-    seeded = new.withColumn("seed", keyed_seed(secret, new, identity) if secret else fresh_seed())
-    vault.append(name, seeded.select(*scopes, "fromvalue", pseudonym), scopes)
+
+    def new_pairs(stored: DataFrame | None) -> DataFrame:
+        new = _missing(stored, values)
+        if parse_declared_type(declared_type).is_bulky:
+            # Adaptive execution would size the tasks by the short values, not by the long draws that follow.
+            new = new.repartition(shuffle_partitions(vault.spark), "fromvalue")
+        seeded = new.withColumn("seed", keyed_seed(secret, new, identity) if secret else fresh_seed())
+        return seeded.select(*scopes, "fromvalue", pseudonym)
+
+    vault.extend(name, new_pairs, scopes)
 
 
 def extend_permutation(vault: Store, name: str, values: DataFrame, secret: Secret | None = None) -> None:
@@ -54,7 +58,7 @@ def extend_permutation(vault: Store, name: str, values: DataFrame, secret: Secre
 
     A small load hides little: a lone new value maps to itself.
     """
-    vault.append(name, permutation(_missing(vault, name, values), secret))
+    vault.extend(name, lambda stored: permutation(_missing(stored, values), secret))
 
 
 def extend_unique(vault: Store, name: str, values: DataFrame, bound: int) -> None:
@@ -63,10 +67,14 @@ def extend_unique(vault: Store, name: str, values: DataFrame, bound: int) -> Non
     Rather than redraw collisions over many passes, this draws a pool of distinct free numbers
     that is slightly larger than needed and deals it out in random order.
     """
-    new = random_rank(_missing(vault, name, values))
-    taken = vault.read(name).select(F.col("tovalue").alias("fromvalue")) if vault.exists(name) else None
-    pool = _free_numbers(vault.spark, new.count(), bound, taken).withColumnRenamed("fromvalue", "tovalue")
-    vault.append(name, new.join(pool, "row_num").select("fromvalue", "tovalue"))
+
+    def new_pairs(stored: DataFrame | None) -> DataFrame:
+        new = random_rank(_missing(stored, values))
+        taken = None if stored is None else stored.select(F.col("tovalue").alias("fromvalue"))
+        pool = _free_numbers(vault.spark, new.count(), bound, taken).withColumnRenamed("fromvalue", "tovalue")
+        return new.join(pool, "row_num").select("fromvalue", "tovalue")
+
+    vault.extend(name, new_pairs)
 
 
 def merge_map(vault: Store, name: str, incoming: DataFrame) -> DataFrame:
@@ -160,12 +168,12 @@ def require_unique(pairs: DataFrame, *sides: str) -> None:
             raise MapError(f"the map holds a {side} more than once")
 
 
-def _missing(vault: Store, name: str, values: DataFrame) -> DataFrame:
-    if not vault.exists(name):
+def _missing(stored: DataFrame | None, values: DataFrame) -> DataFrame:
+    if stored is None:
         return values
-    known = vault.read(name).select(values.columns)
+    known = stored.select(values.columns)
     if known.union(values).dtypes != known.dtypes:
-        raise MapError(f"{name} holds {known.dtypes}, which is too narrow for {values.dtypes}")
+        raise MapError(f"the map holds {known.dtypes}, which is too narrow for {values.dtypes}")
     return values.join(restrict(known, values), values.columns, "left_anti")
 
 

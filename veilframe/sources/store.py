@@ -2,14 +2,15 @@
 
 Each name is a view over a managed Parquet table. Replacing writes a new table and then points the
 view at it; appending adds a partition, which the catalog lists only once its files are complete.
-Old data goes with `DROP TABLE`, so nothing here deletes a path. Each name has one writer at a time.
+Old data goes with `DROP TABLE`, so nothing here deletes a path.
 """
 
 from __future__ import annotations
 
 import re
+import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ from veilframe.sources.folders import holds_files, new_folder
 LOAD = "veil_load"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one table at the same time, and this one's rows were not kept."""
+
+
 class Store:
     """A database of the Spark catalog, created at `location` if it does not exist yet."""
 
@@ -57,10 +62,7 @@ class Store:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole content, with their schema. They may be computed from the old content."""
         table = self.stage(name, rows, partition_by)
-        columns = ", ".join(quoted(column) for column in rows.columns if column != LOAD)
-        # Only with a partition filter does Spark size a partitioned table by its files.
-        every_load = f" WHERE {LOAD} >= 0" if LOAD in partition_by else ""
-        self.define_view(name, f"SELECT {columns} FROM {self.qualified(table)}{every_load}")
+        self.define_view(name, self._query_over(table, rows.columns))
         self._drop_tables(name, keep=table)
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -80,13 +82,38 @@ class Store:
         rows.select(*map(named, in_table_order)).write.insertInto(self.qualified(table))
         return table
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), load: int | None = None) -> None:
-        """Add `rows` as one load. Giving a `load` number again replaces that load and doubles nothing."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add `rows` as one load."""
+        self.extend(name, lambda _present: rows, partition_by)
+
+    def extend(
+        self, name: str, addition: Callable[[DataFrame | None], DataFrame], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add one load that is computed from the present content, which is None at first.
+
+        If another writer adds a load meanwhile, ours may repeat its rows. Ours is then taken back
+        and `ConcurrentWriteError` is raised; trying again is safe.
+        """
+        table = self._current_table(name)
+        if table is None:
+            self._create(name, _as_load(addition(None), 0), [LOAD, *partition_by])
+            return
+        earlier = self._loads(table)
+        # The random step keeps two writers from taking the same number.
+        ours = max(earlier, default=0) + 1 + secrets.randbelow(2**30)
+        self._overwrite(table, _as_load(addition(self.read(name)), ours))
+        added = self._loads(table) - earlier
+        if ours in added and len(added) > 1:
+            self.drop_partition(name, LOAD, ours)
+            raise ConcurrentWriteError(f"another writer added to {self.qualified(name)}")
+
+    def put_batch(self, name: str, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+        """Add the load with this number. Writing a number again replaces that load and doubles nothing."""
         table = self._current_table(name)
         if table is None:
-            self.replace(name, _as_load(rows, load or 0), [LOAD, *partition_by])
+            self._create(name, _as_load(rows, number), [LOAD, *partition_by])
         else:
-            self._overwrite(table, _as_load(rows, self._next_load(table) if load is None else load))
+            self._overwrite(table, _as_load(rows, number))
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """`replace`, keeping the table's partitioning. Rewriting a table with its own rows merges its loads."""
@@ -111,6 +138,18 @@ class Store:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
         self._drop_tables(name)
 
+    def _create(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        table = self.stage(name, rows, partition_by)
+        if self.exists(name):
+            raise ConcurrentWriteError(f"another writer created {self.qualified(name)}")
+        self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {self._query_over(table, rows.columns)}")
+        self._drop_tables(name, keep=table)
+
+    def _query_over(self, table: str, columns: Sequence[str]) -> str:
+        shown = ", ".join(quoted(column) for column in columns if column != LOAD)
+        # Only with a partition filter does Spark size a partitioned table by its files.
+        return f"SELECT {shown} FROM {self.qualified(table)}" + (f" WHERE {LOAD} >= 0" if LOAD in columns else "")
+
     def _overwrite(self, table: str, rows: DataFrame) -> None:
         columns = self.read(table).columns
         if sorted(columns) != sorted(rows.columns):
@@ -138,9 +177,9 @@ class Store:
             raise LookupError(f"{self.qualified(name)} does not exist")
         return table
 
-    def _next_load(self, table: str) -> int:
+    def _loads(self, table: str) -> set[int]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return 1 + max((int(re.match(rf"{LOAD}=(\d+)", row.partition)[1]) for row in partitions), default=0)
+        return {int(re.match(rf"{LOAD}=(\d+)", row.partition)[1]) for row in partitions}
 
     def _drop_tables(self, name: str, keep: str | None = None) -> None:
         for table in self._tables(name):

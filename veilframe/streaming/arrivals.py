@@ -60,6 +60,6 @@ def first_deliveries(batch: DataFrame, keys: Sequence[str], vault: Store, ledger
             leading = named(keys[0])
             earlier = earlier.where(leading.between(*batch.agg(F.min(leading), F.max(leading)).first()))
         new = new.join(restrict(earlier, new), list(keys), "left_anti")
-    vault.append(ledger, new.withColumn("first_batch", F.lit(number).cast("long")), ["first_batch"], load=number)
+    vault.put_batch(ledger, new.withColumn("first_batch", F.lit(number).cast("long")), number, ["first_batch"])
     delivered_now = vault.read(ledger).where(F.col("first_batch") == number)
     return batch.dropDuplicates(list(keys)).join(delivered_now, list(keys), "left_semi")

@@ -51,7 +51,7 @@ def mask_streams(
     def write(table: str, rows: DataFrame, number: int) -> None:
         if table in repeat_keys:
             rows = first_deliveries(rows, repeat_keys[table], masker.vault, _side_table(table, "delivered"), number)
-        release.append(view_name(table), masker.mask({table: rows}, table), load=number)
+        release.put_batch(view_name(table), masker.mask({table: rows}, table), number)
 
     def handle(batch: DataFrame, number: int) -> None:
         tables = {table: batch.where(F.col(lane).isNotNull()).select(f"{lane}.*") for table, lane in lanes.items()}
@@ -81,7 +81,7 @@ def mask_with_fixed_maps(
             (release, view_name(table), rows.where(matched).drop("_veil_unmatched", *originals)),
             (masker.vault, quarantine_name(table), rows.where(~matched).select(*originals).toDF(*stream.columns)),
         ]
-        run_concurrently(release.spark, lambda write: Store.append(*write, load=number), writes)
+        run_concurrently(release.spark, lambda write: Store.put_batch(*write, number), writes)
 
     return progress.for_each_batch(stream, handle)
 

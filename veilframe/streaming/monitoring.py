@@ -28,7 +28,7 @@ def monitor_unmapped(
         known = Lookup.into("key", vault.read(map_name), "fromvalue", F.lit(True))
         marked = look_up(batch, {"mapped": known})
         unmapped = F.when(F.col("mapped").isNull(), key).alias("unmapped")
-        vault.append(ledger, marked.groupBy(event_day, key.isNull().alias("is_null"), unmapped).count(), load=number)
+        vault.put_batch(ledger, marked.groupBy(event_day, key.isNull().alias("is_null"), unmapped).count(), number)
 
         days = ["NULL", *[f"DATE'{row.event_day}'" for row in batch.select(event_day).dropna().distinct().collect()]]
         touched = F.expr(f"event_day IS NULL OR event_day IN ({', '.join(days)})")

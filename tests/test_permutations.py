@@ -88,6 +88,10 @@ def test_ranks_have_no_gaps_or_ties(spark, count):
     assert sorted(row.row_num for row in random_rank(numbers(spark, count)).collect()) == list(range(1, count + 1))
 
 
+def test_a_permutation_shuffles_its_values_once(spark):
+    assert "ReusedExchange" in executed_plan(permutation(numbers(spark, 1000)))
+
+
 @pytest.mark.parametrize("operator", [permutation, random_rank])
 def test_no_task_gets_the_whole_domain(spark, operator):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -24,12 +24,34 @@ _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKET_BITS = 18
 
 # A cycle is numbered by the breaks above it. Nearly all values lie above one of the first few.
-_QUICK_BREAKS = 8
-_CYCLE = (
-    "CASE "
-    + " ".join(f"WHEN position >= get(breaks, {at}) THEN {at}" for at in range(_QUICK_BREAKS))
-    + " ELSE int(array_position(sort_array(array_append(breaks, position), false), position)) - 1 END"
+_QUICK_CYCLES = " ".join(f"WHEN position >= get(breaks, {at}) THEN {at}" for at in range(8))
+
+# Values are linked inside each bucket, and each bucket's last value across to the next bucket of
+# its cycle. Both halves read the one shuffle by bucket.
+_LINK_CYCLES = f"""
+WITH members AS (
+    SELECT fromvalue, position, bucket,
+           CASE {_QUICK_CYCLES}
+                ELSE int(array_position(sort_array(array_append(breaks, position), false), position)) - 1
+           END AS cycle
+    FROM {{placed}}
+    DISTRIBUTE BY bucket
+),
+inside AS (
+    SELECT fromvalue, lead(fromvalue) OVER (PARTITION BY bucket, cycle ORDER BY position, fromvalue) AS tovalue
+    FROM members
+),
+ends AS (
+    SELECT bucket, cycle, min(struct(position, fromvalue)) AS head, max(struct(position, fromvalue)) AS tail
+    FROM members
+    GROUP BY bucket, cycle
 )
+SELECT fromvalue, tovalue FROM inside WHERE tovalue IS NOT NULL
+UNION ALL
+SELECT tail.fromvalue, coalesce(lead(head.fromvalue) OVER along, first(head.fromvalue) OVER along)
+FROM ends
+WINDOW along AS (PARTITION BY cycle ORDER BY bucket)
+"""
 
 
 def permutation(values: DataFrame, secret: Secret | None = None) -> DataFrame:
@@ -42,20 +64,8 @@ def permutation(values: DataFrame, secret: Secret | None = None) -> DataFrame:
 
     A value may map to itself: ruling that out would give away both values of a two-value domain.
     """
-    secret = secret or Secret()
-    placed = _placed(values, secret).withColumn("breaks", _array(values.sparkSession, _breaks(secret)))
-    # Both branches below read this one shuffle.
-    placed = placed.select("fromvalue", "position", "bucket", F.expr(_CYCLE).alias("cycle")).repartition("bucket")
-
-    within = Window.partitionBy("bucket", "cycle").orderBy("position", "fromvalue")
-    inside = placed.select("fromvalue", F.lead("fromvalue").over(within).alias("tovalue"))
-
-    entry = F.struct("position", "fromvalue")
-    ends = placed.groupBy("bucket", "cycle").agg(F.min(entry).alias("head"), F.max(entry).alias("tail"))
-    along = Window.partitionBy("cycle").orderBy("bucket")
-    next_head = F.coalesce(F.lead("head.fromvalue").over(along), F.first("head.fromvalue").over(along))
-    across = ends.select("tail.fromvalue", next_head.alias("tovalue"))
-    return inside.where(F.col("tovalue").isNotNull()).union(across)
+    spark, secret = values.sparkSession, secret or Secret()
+    return spark.sql(_LINK_CYCLES, placed=_placed(values, secret).withColumn("breaks", _array(spark, _breaks(secret))))
 
 
 def random_rank(values: DataFrame, secret: Secret | None = None) -> DataFrame:
@@ -76,7 +86,7 @@ def _placed(values: DataFrame, secret: Secret) -> DataFrame:
     bucket_bits = min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
     position = F.shiftrightunsigned(F.xxhash64(keyed_seed(secret, values, F.col("fromvalue"))), 64 - _POSITION_BITS)
     placed = values.select("fromvalue", position.alias("position"))
-    return placed.withColumn("bucket", F.shiftright("position", _POSITION_BITS - bucket_bits).cast("int"))
+    return placed.selectExpr("*", f"int(shiftright(position, {_POSITION_BITS - bucket_bits})) AS bucket")
 
 
 def _breaks(secret: Secret) -> list[int]:

@@ -64,6 +64,12 @@ def test_install_forget_and_teardown(spark, source_options, capsys):
     ]
 
 
+def test_nothing_is_forgotten_while_a_pseudonymized_table_is_missing(spark, tmp_path, source_options, capsys):
+    (tmp_path / "config/policy.tsv").write_text(POLICY.replace("Random|", "RandomPseudonym|").replace("|", "\t"))
+    assert main(["forget", "--site=from_shell", *source_options]) == 2
+    assert "shop.gift_cards.code was not found" in capsys.readouterr().err
+
+
 def test_pseudonyms_outlive_the_process(tmp_path, source_options):
     """Two processes share only files: the site, and the metastore that Spark embeds in the working folder."""
 

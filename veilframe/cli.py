@@ -15,8 +15,8 @@ from veilframe.audits.integrity import lookup_row_loss, null_counts, orphan_coun
 from veilframe.functions.seeds import Secret
 from veilframe.jobs.database import DEFAULT_POLICY_PATH, DEFAULT_REFERENCES_PATH, forget_departed, install, teardown
 from veilframe.operators.lookups import Unmatched
-from veilframe.plans.config_files import load_policy, read_lines, tables_named_in
-from veilframe.plans.policy import Policy, PolicyError
+from veilframe.plans.config_files import load_policy, parse_policy_lines, read_lines, tables_named_in
+from veilframe.plans.policy import PSEUDONYMIZING, Policy, PolicyError, Strategy
 from veilframe.session import run_concurrently, session_builder
 from veilframe.sources.store import Site
 from veilframe.sources.tables import Tables, catalog_tables, parquet_tables
@@ -75,7 +75,13 @@ def _install(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _forget(spark: SparkSession, options: argparse.Namespace) -> int:
     """Erase from the pseudonym maps the values that the source no longer holds."""
-    forget_departed(Site.open(spark, options.site), *_open_source(spark, options))
+    tables, policy = _open_source(spark, options)
+    # A column that is merely out of reach must not cost its values their pseudonyms.
+    for line in parse_policy_lines(read_lines(spark, options.policy)).collect():
+        found = line.column_name in policy.tables.get(line.table_name, {})
+        if Strategy(line.strategy) in PSEUDONYMIZING and not found:
+            raise PolicyError(f"{line.table_name}.{line.column_name} was not found, so nothing is erased")
+    forget_departed(Site.open(spark, options.site), tables, policy)
     return DONE
 
 

@@ -88,9 +88,10 @@ def map_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     masker, site = start_run(open_tables(spark, data_dir, ORDERS), Policy({ORDERS: rules}))
     inventory = materialize(map_inventory(site.vault, masker.policy))
-    for spec in stored_maps(masker.policy):
-        site.vault.drop(spec.name)
-    still_there = F.lower("map_name").isin(site.vault.names())
+    names = [spec.name for spec in stored_maps(masker.policy)]
+    for name in names:
+        site.vault.drop(name)
+    still_there = F.col("map_name").isin([name for name in names if site.vault.exists(name)])
     return inventory.select("map_name", "pair_count", still_there.alias("exists_after"))
 
 

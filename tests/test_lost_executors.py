@@ -1,8 +1,11 @@
 """When an executor is lost, Spark recomputes some shuffle outputs and combines them with the ones that remain."""
 
+import pytest
+
 from tests.support import bag, settings
 from veilframe import Rule, mask_rows
 from veilframe.operators.permutations import permutation
+from veilframe.sources.folders import materialize
 
 
 def lose_every_other_shuffle_output(spark, shuffles):
@@ -31,7 +34,9 @@ def test_a_permutation_is_recomputed_alike(spark):
         assert_survives(spark, permutation(spark.range(20000).selectExpr("id % 9000 AS fromvalue").distinct()))
 
 
-def test_salted_lookups_lose_and_double_no_row(spark, nothing_is_small):
+@pytest.mark.parametrize("from_files", [False, True])
+def test_salted_lookups_lose_and_double_no_row(spark, nothing_is_small, from_files):
     rows = spark.range(60000).selectExpr("id", "if(id % 3 = 0, 1, id) AS a", "if(id % 2 = 0, NULL, id) AS b")
+    rows = materialize(rows) if from_files else rows.repartition(5, "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_survives(spark, mask_rows(rows, {"id": Rule.keep(), "a": Rule.from_set(), "b": Rule.from_set()}))

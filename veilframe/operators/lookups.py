@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from veilframe.functions.columns import named
-from veilframe.operators.sizing import fits_broadcast, fits_hash_join, shuffle_partitions, size_in_bytes, sized
+from veilframe.operators.sizing import (
+    fits_broadcast,
+    fits_hash_join,
+    is_plain_file_scan,
+    shuffle_partitions,
+    size_in_bytes,
+    sized,
+)
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 
@@ -71,10 +78,11 @@ def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
         values = keyed.select(F.col(keys[name]).alias("fromvalue"))
         return restrict(lookups[name].pairs, values.distinct()), _hot_keys(values) if may_be_skewed else None
 
-    joined = keyed
+    joined = keyed.withColumn("_veil_ticket", _ticket(rows)) if may_be_skewed else keyed
     for name, (pairs, hot) in zip(large, run_concurrently(rows.sparkSession, prepare, large)):
         join = _join if hot is None else partial(_salted_join, hot=hot)
         joined = join(joined, keys[name], pairs, name)
+    joined = joined.drop("_veil_ticket")
     # Broadcast lookups come last, so that their values do not travel through the shuffles.
     for name, lookup in lookups.items():
         if name not in large:
@@ -123,6 +131,15 @@ def _hot_keys(values: DataFrame) -> DataFrame:
     return materialize(counts.select("_veil_hot", spread.alias("_veil_spread")).where(F.col("_veil_spread") > 1))
 
 
+def _ticket(rows: DataFrame) -> Column:
+    """A number that varies from row to row, and that a retried task must compute alike or rows would be lost."""
+    if is_plain_file_scan(rows):
+        return F.hash(F.monotonically_increasing_id())
+    # After a shuffle, rows may come in another order. Copies of a row can then be parted only by partition.
+    numbers = [named(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    return F.hash(F.spark_partition_id(), *numbers)
+
+
 def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: DataFrame) -> DataFrame:
     """Give the rows of each hot key one of several salts, and repeat that key's pair once per salt."""
 
@@ -131,10 +148,7 @@ def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: Da
         return marked.withColumn("_veil_salt", salt).drop(*hot.columns)
 
     spread = F.coalesce("_veil_spread", F.lit(1))
-    # The salt ignores row order, so a retried task sends each row where it went before.
-    # The partition number parts rows that are copies of each other.
-    numbers = [named(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), spread)
+    one_salt = F.pmod("_veil_ticket", spread)
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
     repeated = salted(pairs, "fromvalue", every_salt)
     if fits_hash_join(pairs):

@@ -1,4 +1,4 @@
-"""Size checks. Every broadcast of data that can grow is decided here."""
+"""What a DataFrame's plan tells about it. Every broadcast of data that can grow is decided here."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from veilframe.sources.folders import materialize
 
 # Counted on disk. In memory a partition takes several times as much.
 _HASHED_BYTES_PER_PARTITION = 8 * 2**20
+_ORDER_KEEPING_STEPS = {"LogicalRelation", "Project", "Filter", "Generate"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,6 +38,16 @@ def fits_hash_join(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= _HASHED_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
+def is_plain_file_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from files without a shuffle, so that a retried task sees them in the same order."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in _ORDER_KEEPING_STEPS:
+        if step.children().isEmpty():
+            return step.relation().getClass().getSimpleName() == "HadoopFsRelation"
+        step = step.children().head()
+    return False
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """`rows`, written out first unless they are known to be small.
 

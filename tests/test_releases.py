@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import bag, column, frame, stored_files
+from tests.support import bag, column, frame, settings, stored_files
 from veilframe import Masker, Policy, PolicyError, Rule
 from veilframe.jobs.exports import mask_delimited, mask_relational
 from veilframe.jobs.releases import (
@@ -74,6 +74,18 @@ def test_a_live_view_follows_its_source_and_its_map(spark, site):
     assert not spark.catalog.tableExists(view) and len(site.vault.names()) == 2
 
 
+@pytest.mark.parametrize("rule", [Rule.pseudonym("bigint"), Rule.from_set()], ids=["large map", "unstored permutation"])
+def test_a_live_view_does_not_rely_on_the_data_as_it_was_when_published(spark, site, rule):
+    site.vault.append("source", spark.range(4000).selectExpr("id % 3 AS code", "hash(id) AS ballast"))
+    masker = Masker(Policy({"t": {"code": rule}}), site.vault)
+    masker.extend_maps({"t": spark.range(50000).toDF("code")})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
+        view = publish_live_view(masker, {"t": site.vault.read("source")}, "t")
+        site.vault.append("source", spark.range(100, 200).selectExpr("id AS code", "0 AS ballast"))
+        assert spark.table(view).dropna().count() == 4100
+    withdraw_live_view(spark, "t")
+
+
 def test_every_short_awkward_text_survives_a_trip_through_delimited_files(spark):
     characters = '\t\n\r"\\ #N\x00﻿😀'
     values = [None, *["".join(text) for length in range(5) for text in product(characters, repeat=length)]]

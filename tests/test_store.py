@@ -4,7 +4,8 @@ from tests.support import bag, column, failing, frame, stored_files, stored_valu
 from veilframe import Site, Store
 from veilframe.operators.sizing import fits_broadcast
 from veilframe.operators.upserts import CurrentTable
-from veilframe.sources.folders import new_folder
+from veilframe.session import run_concurrently
+from veilframe.sources.folders import holds_files, materialize, new_folder, scratch_scope
 from veilframe.sources.store import ConcurrentWriteError
 
 
@@ -17,6 +18,14 @@ def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_removes_the_scratch_data_of_its_own_jobs_only(spark):
+    outside = materialize(spark.range(2))
+    with scratch_scope():
+        inside = run_concurrently(spark, materialize, [spark.range(1), spark.range(3)])
+        assert [rows.count() for rows in inside] == [1, 3]
+    assert [holds_files(spark, rows.inputFiles()[0]) for rows in (outside, *inside)] == [True, False, False]
+
+
 def test_replacing_changes_rows_and_schema_and_leaves_no_old_file(spark, site):
     site.release.replace("people", frame(spark, "id int, name string", (1, "old name")))
     site.release.replace("people", frame(spark, "`group` string, `a.b` int", ("new", 2)))
@@ -108,6 +117,12 @@ def test_a_site_is_found_again_by_name(spark):
         Store(spark, "unaware", f"{location}/vault")
 
 
+def test_a_site_that_an_earlier_application_left_in_the_warehouse_is_not_started_afresh(spark):
+    spark.range(1).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/earlier_vault.db/numbers")
+    with pytest.raises(RuntimeError, match="does not know"):
+        Site.open(spark, "earlier")
+
+
 @pytest.mark.parametrize("settle_at", [0, 100])
 def test_merges_keep_the_highest_version_whatever_the_order(spark, site, settle_at):
     target = CurrentTable(site.release, "orders", ["id"], "version", settle_at)

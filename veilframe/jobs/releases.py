@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def publish_live_view(masker: Masker, tables: Tables, table: str) -> str:
     Over a catalog table it shows rows added later too. Values that the stored maps lack count as
     unmatched until `Masker.extend_maps` is run again.
     """
-    masker.mask(tables, table).createOrReplaceTempView(view_name(table))
+    replace(masker, live=True).mask(tables, table).createOrReplaceTempView(view_name(table))
     return view_name(table)
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,11 +61,14 @@ class Lookup:
         return cls(named(key), pairs)
 
 
-def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+def look_up(rows: DataFrame, lookups: Mapping[str, Lookup], live: bool = False) -> DataFrame:
     """Add one new column per lookup, holding the `tovalue` found or null. Every row is kept, once.
 
     Rows may be shuffled by their keys and whole numbers, so these must come out the same when a
     task is retried. If they are fresh draws, write the rows out first.
+
+    A `live` result is read again after its tables have grown. It may not rely on their present
+    keys or sizes, so Spark picks the kind of join at each read.
     """
     # Keys are computed once and up front, so a long value that is matched by its digest is never shuffled.
     keys = {name: f"_veil_key_{position}" for position, name in enumerate(lookups)}
@@ -76,18 +78,20 @@ def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
 
     def prepare(name: str) -> tuple[DataFrame, DataFrame | None]:
         values = keyed.select(F.col(keys[name]).alias("fromvalue"))
-        return restrict(lookups[name].pairs, values.distinct()), _hot_keys(values) if may_be_skewed else None
+        pairs = lookups[name].pairs if live else restrict(lookups[name].pairs, values.distinct())
+        return pairs, _hot_keys(values) if may_be_skewed else None
 
     joined = keyed.withColumn("_veil_ticket", _ticket(rows)) if may_be_skewed else keyed
     for name, (pairs, hot) in zip(large, run_concurrently(rows.sparkSession, prepare, large)):
-        join = _join if hot is None else partial(_salted_join, hot=hot)
-        joined = join(joined, keys[name], pairs, name)
-    joined = joined.drop("_veil_ticket")
-    # Broadcast lookups come last, so that their values do not travel through the shuffles.
+        if hot is None:
+            joined = _join(joined, keys[name], pairs, name)
+        else:
+            joined = _salted_join(joined, keys[name], pairs, name, hot, hashed=not live and fits_hash_join(pairs))
+    # Small maps come last, so that their values do not travel through the shuffles.
     for name, lookup in lookups.items():
         if name not in large:
-            joined = _join(joined, keys[name], F.broadcast(lookup.pairs), name)
-    return joined
+            joined = _join(joined, keys[name], lookup.pairs if live else F.broadcast(lookup.pairs), name)
+    return joined.drop("_veil_ticket")
 
 
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def _ticket(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *numbers)
 
 
-def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: DataFrame, hashed: bool) -> DataFrame:
     """Give the rows of each hot key one of several salts, and repeat that key's pair once per salt."""
 
     def salted(side: DataFrame, column: str, salt: Column) -> DataFrame:
@@ -151,7 +155,7 @@ def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: Da
     one_salt = F.pmod("_veil_ticket", spread)
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
     repeated = salted(pairs, "fromvalue", every_salt)
-    if fits_hash_join(pairs):
+    if hashed:
         # Pairs are unique, so they spread evenly. Hashing them spares the wide side its sort.
         repeated = repeated.hint("shuffle_hash")
     return _join(salted(rows, key, one_salt), key, repeated, name, ["_veil_salt"])

@@ -52,6 +52,7 @@ class Masker:
         run_time: the value of `getdate()`.
         row_keys: for each table, columns that identify a row. Per-row draws then follow from the
             secret and that key, so they are repeatable too. Otherwise every row draws afresh.
+        live: build results that stay right when they are read again after their tables have grown.
     """
 
     policy: Policy
@@ -60,6 +61,7 @@ class Masker:
     unmatched: Unmatched = Unmatched.NULL
     run_time: datetime = field(default_factory=datetime.now)
     row_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    live: bool = False
     _own_secret: Secret = field(default_factory=Secret, init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -187,7 +189,7 @@ class Masker:
         ]
         joined = [column for column in columns if column not in computed]
         lookups = run_concurrently(rows.sparkSession, lambda column: self._lookup(tables, column), joined)
-        rows = look_up(rows, {slots[column.column]: lookup for column, lookup in zip(joined, lookups)})
+        rows = look_up(rows, {slots[column.column]: lookup for column, lookup in zip(joined, lookups)}, self.live)
         for column in computed:
             rows = self._with_keyed_pseudonym(rows, column, slots[column.column])
         return rows
@@ -201,7 +203,8 @@ class Masker:
             secret = self._secret_for(map_name(self.policy, column))
         else:
             return Lookup(key, self.stored_pairs(column))
-        return Lookup(key, sized(permutation(self._domain(tables, column), secret)))
+        pairs = permutation(self._domain(tables, column), secret)
+        return Lookup(key, pairs if self.live else sized(pairs))
 
     def _domain(self, tables: Tables, column: ColumnRef) -> DataFrame:
         owner = self.policy.domain_of(column)
@@ -229,6 +232,8 @@ class Masker:
 
     def _with_picks(self, rows: DataFrame, tables: Tables, table: str, slots: Mapping[str, str]) -> DataFrame:
         """Number each column's domain, let each row draw a number, and fetch that member."""
+        if self.live:
+            raise PolicyError(f"{table} picks members per row, which needs a set that does not change")
 
         def pick(name: str) -> Lookup:
             column = ColumnRef(table, name)

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_scope: ContextVar[list] = ContextVar("scratch folders made in the current scope")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared folder that the session names in `spark.checkpoint.dir`."""
@@ -25,16 +30,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This fixes their content, cuts their lineage in a way that survives lost executors, and tells
     the optimizer their true size. Scratch data may hold original values, so the folder is removed
-    when the application ends.
+    when the enclosing `scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append((file_system, path))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at its end, the scratch folders that a block made. For work that stores all its results."""
+    made: list = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def holds_files(spark: SparkSession, location: str) -> bool:
     """Whether the location is a file, or a folder with anything in it."""
     file_system, path = _resolve(spark, location)

@@ -29,20 +29,18 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Store:
-    """A database of the Spark catalog, created at `location` if it does not exist yet."""
+    """A database of the Spark catalog, created at `location`, or else in the warehouse, if it does not exist."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
         if spark.catalog.databaseExists(database):
             return
-        if location is None:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        elif holds_files(spark, location):
+        folder = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+        if holds_files(spark, folder):
             # Starting afresh here would silently give every value a new pseudonym.
-            raise RuntimeError(f"{location} holds data that this catalog does not know; use the metastore that does")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", args={"path": location})
+            raise RuntimeError(f"{folder} holds data that this catalog does not know; use the metastore that does")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :folder", args={"folder": folder})
 
     def qualified(self, name: str) -> str:
         """The SQL identifier under which any session can read the name."""
@@ -126,6 +124,7 @@ class Store:
         self._overwrite(self._existing_table(name), rows)
 
     def drop_partition(self, name: str, column: str, value: object) -> None:
+        """Drop the folder of a partitioned table in which the column has this value, if there is one."""
         table, partition = self.qualified(self._existing_table(name)), f"PARTITION ({quoted(column)} = :value)"
         self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}", args={"value": value})
 

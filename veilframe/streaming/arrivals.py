@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from veilframe.functions.columns import named
 from veilframe.operators.lookups import restrict
+from veilframe.sources.folders import scratch_scope
 from veilframe.sources.store import Store
 
 
@@ -35,6 +36,7 @@ class Progress:
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a job that hands each batch, with its number, to `handle`. After a stop, the last may come again."""
 
+        @scratch_scope()
         def handle_cached(batch: DataFrame, number: int) -> None:
             try:
                 handle(batch.persist(), number)

@@ -105,11 +105,13 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
 def with_group_size(rows: DataFrame, key: Column, name: str) -> DataFrame:
     """Add the number of rows that share each row's key, null for a null key.
 
-    A window over the key would send all rows of a hot key to one task.
+    A window over the key would send all rows of a hot key to one task. Only shared keys are looked
+    up, and they are often few enough to broadcast.
     """
     keys = rows.select(key.alias("fromvalue")).where(F.col("fromvalue").isNotNull())
-    sizes = keys.groupBy("fromvalue").agg(F.count("*").alias("tovalue"))
-    return look_up(rows, {name: Lookup(key, sized(sizes))})
+    shared = keys.groupBy("fromvalue").agg(F.count("*").alias("tovalue")).where(F.col("tovalue") > 1)
+    found = look_up(rows, {name: Lookup(key, sized(shared))})
+    return found.withColumn(name, F.coalesce(name, F.when(key.isNotNull(), 1)))
 
 
 def refuse_unmatched(key: Column, found: Column, column: str) -> Column:

@@ -57,7 +57,7 @@ CUTOFF = datetime(2024, 1, 1)
 
 
 def open_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return parquet_tables(spark, data_dir + "/{table}.parquet", names)
+    return parquet_tables(spark, f"{data_dir}/{{table}}.parquet", names)
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from veilframe.functions.columns import named
-from veilframe.operators.sizing import (
-    fits_broadcast,
-    fits_hash_join,
-    is_plain_file_scan,
-    shuffle_partitions,
-    size_in_bytes,
-    sized,
-)
+from veilframe.operators.sizing import fits_broadcast, is_plain_file_scan, shuffle_partitions, size_in_bytes, sized
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 
@@ -86,7 +79,7 @@ def look_up(rows: DataFrame, lookups: Mapping[str, Lookup], live: bool = False)
         if hot is None:
             joined = _join(joined, keys[name], pairs, name)
         else:
-            joined = _salted_join(joined, keys[name], pairs, name, hot, hashed=not live and fits_hash_join(pairs))
+            joined = _salted_join(joined, keys[name], pairs, name, hot)
     # Small maps come last, so that their values do not travel through the shuffles.
     for name, lookup in lookups.items():
         if name not in large:
@@ -146,7 +139,7 @@ def _ticket(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *numbers)
 
 
-def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: DataFrame, hashed: bool) -> DataFrame:
+def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: DataFrame) -> DataFrame:
     """Give the rows of each hot key one of several salts, and repeat that key's pair once per salt."""
 
     def salted(side: DataFrame, column: str, salt: Column) -> DataFrame:
@@ -156,8 +149,4 @@ def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: Da
     spread = F.coalesce("_veil_spread", F.lit(1))
     one_salt = F.pmod("_veil_ticket", spread)
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
-    repeated = salted(pairs, "fromvalue", every_salt)
-    if hashed:
-        # Pairs are unique, so they spread evenly. Hashing them spares the wide side its sort.
-        repeated = repeated.hint("shuffle_hash")
-    return _join(salted(rows, key, one_salt), key, repeated, name, ["_veil_salt"])
+    return _join(salted(rows, key, one_salt), key, salted(pairs, "fromvalue", every_salt), name, ["_veil_salt"])

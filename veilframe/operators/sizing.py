@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.sources.folders import materialize
 
-# Counted on disk. In memory a partition takes several times as much.
-_HASHED_BYTES_PER_PARTITION = 8 * 2**20
 _ORDER_KEEPING_STEPS = {"LogicalRelation", "Project", "Filter", "Generate"}
 
 
@@ -33,11 +31,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_hash_join(rows: DataFrame) -> bool:
-    """Whether each shuffle partition of evenly spread `rows` is small enough to be held in a hash table."""
-    return size_in_bytes(rows) <= _HASHED_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
 def is_plain_file_scan(rows: DataFrame) -> bool:
     """Whether the rows come from files without a shuffle, so that a retried task sees them in the same order."""
     step = rows._jdf.queryExecution().optimizedPlan()

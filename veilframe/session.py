@@ -24,8 +24,6 @@ def session_builder(app_name: str = "veilframe") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # A hash join spares the wide side of a lookup its sort.
-        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         # Every map and batch runs the same few plans, so their generated code is worth reusing.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.codegen.useIdInClassName", "false")

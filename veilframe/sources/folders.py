@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,19 @@ def holds_files(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and authority that Spark would assume for it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file, which must not exist yet, to any storage that Spark can reach."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(bytearray(content))
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -71,7 +71,7 @@ def test_a_live_view_follows_its_source_and_its_map(spark, site):
     assert spark.table(view).where("code IS NULL").isEmpty()
 
     withdraw_live_view(spark, "t")
-    assert not spark.catalog.tableExists(view) and len(site.vault.names()) == 2
+    assert not spark.catalog.tableExists(view) and len(site.vault.names()) == 3
 
 
 @pytest.mark.parametrize("rule", [Rule.pseudonym("bigint"), Rule.from_set()], ids=["large map", "unstored permutation"])

@@ -74,8 +74,11 @@ def publish_live_view(masker: Masker, tables: Tables, table: str) -> str:
     """Publish a session view that masks on every read, and return its name.
 
     Over a catalog table it shows rows added later too. Values that the stored maps lack count as
-    unmatched until `Masker.extend_maps` is run again.
+    unmatched, and new hot keys are shuffled like any other, until `Masker.refresh` is run.
     """
+    if masker.vault is None:
+        raise ValueError("a live view needs a vault in which to keep its hot keys")
+    masker.store_hot_keys(tables, table)
     replace(masker, live=True).mask(tables, table).createOrReplaceTempView(view_name(table))
     return view_name(table)
 

@@ -4,28 +4,36 @@ The join is chosen by checked size:
 
 * a small map is broadcast;
 * for a few rows, such as a micro-batch, a large map is first filtered by their keys;
-* otherwise both sides are shuffled, and each hot key is split over as many tasks as its share needs.
+* otherwise the pairs of the hot keys are broadcast, and only the other keys are joined by a shuffle.
+
+No step depends on chance or on the order of rows, so filters reach the scan and retried tasks agree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from veilframe.functions.columns import named
-from veilframe.operators.sizing import fits_broadcast, is_plain_file_scan, shuffle_partitions, size_in_bytes, sized
+from veilframe.operators.sizing import fits_broadcast, is_cheap_to_reread, shuffle_partitions, size_in_bytes, sized
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 
+# In a table of hot keys, the name of the column that a row's key is from.
+HOT_COLUMN = "veil_column"
+
 # Hot keys are looked for in this share of the rows. It steers the layout only, never the result.
 _SKEW_SAMPLE = 0.01
-# A hot key is cut into pieces of at most this part of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+# A key that the sample holds less often than this has too few rows to hold up a task.
+_FEWEST_SIGHTINGS = 3
+# A key is hot if it has more than one in this many of the rows of an average shuffle partition.
+_KEYS_PER_PARTITION = 4
 # An extra pass over the keys pays off once the table is this many times as large as their source.
 _WORTH_RESTRICTING = 4
 
@@ -54,37 +62,62 @@ class Lookup:
         return cls(named(key), pairs)
 
 
-def look_up(rows: DataFrame, lookups: Mapping[str, Lookup], live: bool = False) -> DataFrame:
+def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     """Add one new column per lookup, holding the `tovalue` found or null. Every row is kept, once.
 
-    Rows may be shuffled by their keys and whole numbers, so these must come out the same when a
-    task is retried. If they are fresh draws, write the rows out first.
-
-    A `live` result is read again after its tables have grown. It may not rely on their present
-    keys or sizes, so Spark picks the kind of join at each read.
+    Keys must come out the same whenever they are computed. If they are fresh draws, write the rows out first.
     """
-    # Keys are computed once and up front, so a long value that is matched by its digest is never shuffled.
-    keys = {name: f"_veil_key_{position}" for position, name in enumerate(lookups)}
-    keyed = rows.withColumns({keys[name]: lookup.key for name, lookup in lookups.items()})
+    spark, keyed = rows.sparkSession, _with_keys(rows, lookups)
     large = [name for name, lookup in lookups.items() if not fits_broadcast(lookup.pairs)]
-    may_be_skewed = bool(large) and not fits_broadcast(rows)
-
-    def prepare(name: str) -> tuple[DataFrame, DataFrame | None]:
-        values = keyed.select(F.col(keys[name]).alias("fromvalue"))
-        pairs = lookups[name].pairs if live else restrict(lookups[name].pairs, values.distinct())
-        return pairs, _hot_keys(values) if may_be_skewed else None
-
-    joined = keyed.withColumn("_veil_ticket", _ticket(rows)) if may_be_skewed else keyed
-    for name, (pairs, hot) in zip(large, run_concurrently(rows.sparkSession, prepare, large)):
-        if hot is None:
-            joined = _join(joined, keys[name], pairs, name)
-        else:
-            joined = _salted_join(joined, keys[name], pairs, name, hot)
+    hot: dict[str, DataFrame] = {}
+    if large and not fits_broadcast(rows):
+        keyed = keyed if is_cheap_to_reread(keyed) else materialize(keyed)
+        probe = hot_keys(keyed.select(*[named(_key(name)).alias(name) for name in large]))
+        found = probe.toArrow()
+        listed = spark.createDataFrame(found, probe.schema)
+        hot = {name: hot_keys_of(listed, name) for name in large if name in found[HOT_COLUMN].to_pylist()}
+
+    def needed_pairs(name: str) -> DataFrame:
+        return restrict(lookups[name].pairs, keyed.select(named(_key(name)).alias("fromvalue")).distinct())
+
+    joined = _join_around_hot_keys(keyed, dict(zip(large, run_concurrently(spark, needed_pairs, large))), hot)
     # Small maps come last, so that their values do not travel through the shuffles.
     for name, lookup in lookups.items():
         if name not in large:
-            joined = _join(joined, keys[name], lookup.pairs if live else F.broadcast(lookup.pairs), name)
-    return joined.drop("_veil_ticket")
+            joined = _join(joined, _key(name), F.broadcast(lookup.pairs), name)
+    return joined.drop(*map(_key, lookups))
+
+
+def look_up_live(rows: DataFrame, lookups: Mapping[str, Lookup], hot: Mapping[str, DataFrame]) -> DataFrame:
+    """`look_up` for a result that is read again after its tables have grown, given each lookup's hot keys.
+
+    The plan relies on no present key or size, and Spark picks the kind of join at each read.
+    """
+    pairs = {name: lookup.pairs for name, lookup in lookups.items()}
+    return _join_around_hot_keys(_with_keys(rows, lookups), pairs, hot).drop(*map(_key, lookups))
+
+
+def hot_keys(keys: DataFrame) -> DataFrame:
+    """The values, null included, that would overload a task, for all columns of `keys` in one pass.
+
+    A row has its value in the column that `HOT_COLUMN` names. No column can have more of them than
+    four times the number of shuffle partitions, so they are safe to collect and to broadcast.
+    """
+
+    def cell(name: str) -> Column:
+        values = [F.when(F.lit(each == name), named(each)).alias(each) for each in keys.columns]
+        return F.struct(F.lit(name).alias(HOT_COLUMN), *values)
+
+    cells = keys.sample(_SKEW_SAMPLE, seed=0).select(F.inline(F.array(*map(cell, keys.columns))))
+    counts = cells.groupBy(*map(named, cells.columns)).agg(F.count("*").alias("veil_count"))
+    shares = len(keys.columns) * _KEYS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    seen = F.col("veil_count")
+    return counts.where((seen >= _FEWEST_SIGHTINGS) & (seen * shares > counts.agg(F.sum(seen)).scalar())).drop(seen)
+
+
+def hot_keys_of(listed: DataFrame, column: str) -> DataFrame:
+    """One column's part of `hot_keys`, as `fromvalue`."""
+    return listed.where(F.col(HOT_COLUMN) == column).select(named(column).alias("fromvalue"))
 
 
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -113,40 +146,46 @@ def refuse_unmatched(key: Column, found: Column, column: str) -> Column:
     return F.when(key.isNotNull() & found.isNull(), failure).otherwise(found)
 
 
-def _join(rows: DataFrame, key: str, pairs: DataFrame, name: str, also_on: Sequence[str] = ()) -> DataFrame:
-    pairs = pairs.select(F.col("fromvalue").alias(key), *also_on, F.col("tovalue").alias(name))
-    return rows.join(pairs, [key, *also_on], "left").drop(key, *also_on)
+def _key(name: str) -> str:
+    return f"_veil_key_{name}"
 
 
-def _hot_keys(values: DataFrame) -> DataFrame:
-    """Each hot key, null included, with the number of pieces to cut it into.
-
-    A hot key holds more than one piece's share of the rows, so there are fewer of them than pieces.
-    They are written out so that both sides of the join see the same ones.
-    """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(values.sparkSession)
-    counts = values.sample(_SKEW_SAMPLE).groupBy(F.col("fromvalue").alias("_veil_hot")).count()
-    spread = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar()).cast("int")
-    return materialize(counts.select("_veil_hot", spread.alias("_veil_spread")).where(F.col("_veil_spread") > 1))
+def _with_keys(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Keys are computed once and up front, so a long value that is matched by its digest is never shuffled."""
+    return rows.withColumns({_key(name): lookup.key for name, lookup in lookups.items()})
 
 
-def _ticket(rows: DataFrame) -> Column:
-    """A number that varies from row to row, and that a retried task must compute alike or rows would be lost."""
-    if is_plain_file_scan(rows):
-        return F.hash(F.monotonically_increasing_id())
-    # After a shuffle, rows may come in another order. Copies of a row can then be parted only by partition.
-    numbers = [named(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    return F.hash(F.spark_partition_id(), *numbers)
+def _join(rows: DataFrame, key: str, pairs: DataFrame, name: str, spread_nulls_by: Column | None = None) -> DataFrame:
+    pairs = pairs.select(F.col("fromvalue").alias("_veil_from"), F.col("tovalue").alias(name))
+    matches = named(key) == F.col("_veil_from")
+    if spread_nulls_by is not None:
+        # Catalyst would turn a literal zero into a filter. This zero stays a part of the shuffle key.
+        matches &= F.when(named(key).isNull(), spread_nulls_by).otherwise(0) == F.hash("_veil_from") % 1
+    return rows.join(pairs, matches, "left").drop("_veil_from")
 
 
-def _salted_join(rows: DataFrame, key: str, pairs: DataFrame, name: str, hot: DataFrame) -> DataFrame:
-    """Give the rows of each hot key one of several salts, and repeat that key's pair once per salt."""
+def _join_around_hot_keys(rows: DataFrame, pairs: Mapping[str, DataFrame], hot: Mapping[str, DataFrame]) -> DataFrame:
+    """Join by the cold keys, which are null in place of a hot one, and then fill in the hot keys by broadcast.
 
-    def salted(side: DataFrame, column: str, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.col(column).eqNullSafe(F.col("_veil_hot")), "left")
-        return marked.withColumn("_veil_salt", salt).drop(*hot.columns)
-
-    spread = F.coalesce("_veil_spread", F.lit(1))
-    one_salt = F.pmod("_veil_ticket", spread)
-    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
-    return _join(salted(rows, key, one_salt), key, salted(pairs, "fromvalue", every_salt), name, ["_veil_salt"])
+    Where a row's cold key is null, its other cold keys decide its task. A row with none is not shuffled at all.
+    """
+    cold = {name: f"_veil_cold_{name}" if name in hot else _key(name) for name in pairs}
+    for name, keys in hot.items():
+        marked = _join(rows, _key(name), F.broadcast(keys.withColumn("tovalue", F.lit(True))), cold[name])
+        rows = marked.withColumn(cold[name], F.when(named(cold[name]).isNull(), named(_key(name))))
+
+    passing = None
+    if hot and len(hot) == len(pairs):
+        has_cold_key = reduce(or_, [named(key).isNotNull() for key in cold.values()])
+        rows, passing = rows.where(has_cold_key), rows.where(~has_cold_key)
+    for name in pairs:
+        other_keys = [named(key) for other, key in cold.items() if other != name and name in hot]
+        rows = _join(rows, cold[name], pairs[name], name, F.hash(*other_keys) if other_keys else None)
+    if passing is not None:
+        rows = rows.unionByName(passing, allowMissingColumns=True)
+
+    for name, keys in hot.items():
+        hot_pairs = pairs[name].join(F.broadcast(keys), "fromvalue", "left_semi")
+        rows = _join(rows, _key(name), F.broadcast(hot_pairs), "_veil_hot")
+        rows = rows.withColumn(name, F.coalesce(named(name), "_veil_hot")).drop("_veil_hot", cold[name])
+    return rows

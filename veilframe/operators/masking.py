@@ -17,11 +17,19 @@ from veilframe.functions.defaults import Default
 from veilframe.functions.draws import below, draw
 from veilframe.functions.seeds import Secret, fresh_seed, keyed_seed
 from veilframe.operators.domains import domain, map_domain
-from veilframe.operators.lookups import Lookup, Unmatched, look_up, refuse_unmatched
+from veilframe.operators.lookups import (
+    Lookup,
+    Unmatched,
+    hot_keys,
+    hot_keys_of,
+    look_up,
+    look_up_live,
+    refuse_unmatched,
+)
 from veilframe.operators.maps import MapError, extend_permutation, extend_pseudonyms
 from veilframe.operators.permutations import permutation, random_rank
 from veilframe.operators.sizing import fits_broadcast, sized
-from veilframe.plans.objects import MapSpec, map_name, map_scope, stored_maps
+from veilframe.plans.objects import MapSpec, hot_keys_name, map_name, map_scope, stored_maps
 from veilframe.plans.policy import MAPPED, PERMUTING, PSEUDONYMIZING, ColumnRef, Policy, PolicyError, Rule, Strategy
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
@@ -53,6 +61,7 @@ class Masker:
         row_keys: for each table, columns that identify a row. Per-row draws then follow from the
             secret and that key, so they are repeatable too. Otherwise every row draws afresh.
         live: build results that stay right when they are read again after their tables have grown.
+            They need a vault, and `store_hot_keys` first.
     """
 
     policy: Policy
@@ -89,6 +98,19 @@ class Masker:
             specs = [spec.fed_by_all_users() for spec in specs] if admit_children else specs
             run_concurrently(self.vault.spark, lambda spec: self.extend_map(tables, spec), specs)
 
+    def refresh(self, tables: Tables) -> None:
+        """Bring the maps, and the hot keys of any live views, up to date with whole tables."""
+        self.extend_maps(tables)
+        for table in self.policy.output_tables():
+            if table in tables and self.vault and self.vault.exists(hot_keys_name(table)):
+                self.store_hot_keys(tables, table)
+
+    def store_hot_keys(self, tables: Tables, table: str) -> None:
+        """Note in the vault which keys the table's live views must keep out of their shuffles."""
+        rules = self.policy.output_rules(table).items()
+        if keys := [rule.match.key(named(name)).alias(name) for name, rule in rules if rule.strategy in MAPPED]:
+            self.vault.replace(hot_keys_name(table), hot_keys(tables[table].select(*keys)))
+
     def extend_map(self, tables: Tables, spec: MapSpec) -> None:
         """Add the values of `tables` to one stored map."""
         values, secret = map_domain(tables, spec), self.secret and self.secret.derive(spec.name)
@@ -189,7 +211,12 @@ class Masker:
         ]
         joined = [column for column in columns if column not in computed]
         lookups = run_concurrently(rows.sparkSession, lambda column: self._lookup(tables, column), joined)
-        rows = look_up(rows, {slots[column.column]: lookup for column, lookup in zip(joined, lookups)}, self.live)
+        by_slot = {slots[column.column]: lookup for column, lookup in zip(joined, lookups)}
+        if self.live and joined:
+            listed = self.vault.read(hot_keys_name(table))
+            rows = look_up_live(rows, by_slot, {slots[name]: hot_keys_of(listed, name) for _, name in joined})
+        else:
+            rows = look_up(rows, by_slot)
         for column in computed:
             rows = self._with_keyed_pseudonym(rows, column, slots[column.column])
         return rows

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.sources.folders import materialize
 
-_ORDER_KEEPING_STEPS = {"LogicalRelation", "Project", "Filter", "Generate"}
+_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union"}
+_FILES = "HadoopFsRelation"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,12 +34,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def is_plain_file_scan(rows: DataFrame) -> bool:
     """Whether the rows come from files without a shuffle, so that a retried task sees them in the same order."""
-    step = rows._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() in _ORDER_KEEPING_STEPS:
-        if step.children().isEmpty():
-            return step.relation().getClass().getSimpleName() == "HadoopFsRelation"
-        step = step.children().head()
-    return False
+    return _sources(rows._jdf.queryExecution().optimizedPlan()) == {_FILES}
+
+
+def is_cheap_to_reread(rows: DataFrame) -> bool:
+    """Whether reading the rows again repeats no join, aggregate or call to another system."""
+    return _sources(rows._jdf.queryExecution().optimizedPlan()) <= {_FILES, "InMemoryRelation", "LocalRelation", "Range"}
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -48,3 +49,11 @@ def sized(rows: DataFrame) -> DataFrame:
     join is planned, is what saves the other side of that join a needless shuffle.
     """
     return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def _sources(step) -> set[str]:
+    """The kinds of step that lie beneath a plan's row-by-row steps."""
+    if step.nodeName() in _ROW_BY_ROW_STEPS:
+        children = step.children()
+        return {source for at in range(children.size()) for source in _sources(children.apply(at))}
+    return {step.relation().getClass().getSimpleName() if step.nodeName() == "LogicalRelation" else step.nodeName()}

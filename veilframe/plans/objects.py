@@ -39,6 +39,16 @@ def view_name(table: str) -> str:
     return _identifier(f"vw_{table.replace('.', '_')}_Anonymized")
 
 
+def side_table(table: str, purpose: str) -> str:
+    """The name of a vault table that serves one masked table, such as its quarantine."""
+    return f"{view_name(table).removeprefix('vw_')}_{purpose}"
+
+
+def hot_keys_name(table: str) -> str:
+    """The vault table that tells a table's live views which keys to keep out of their shuffles."""
+    return side_table(table, "hot_keys")
+
+
 def map_name(policy: Policy, column: ColumnRef) -> str:
     """A pseudonym map is named after its declared type, a permutation after its domain."""
     rule = policy.rule_of(column)

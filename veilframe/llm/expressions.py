@@ -36,15 +36,13 @@ def text_digest(text: Column | str) -> Column:
     return let(F.sha2(or_empty(text), 256), lambda d: F.struct(number(d, 1).alias("high"), number(d, 16).alias("low")))
 
 
-def without_spans(items: Column, spans: Column) -> Column:
-    """An array less the items in `spans`: sorted, disjoint structs of a `start` and an exclusive `end`, from 0."""
+def corpus_place() -> Column:
+    """A struct that orders documents by `doc_id`, null last, and then by a 32-bit hash of `text`.
 
-    def gaps(items: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), spans["end"])
-        ends = F.concat(spans["start"], F.array(F.size(items)))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(items, start + 1, end - start)))
-
-    return let(items, gaps)
+    Only repeated rows share a place, so neither of them comes before the other.
+    """
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return F.struct(number.alias("number"), F.shiftrightunsigned(F.xxhash64(or_empty("text")), 32).alias("variant"))
 
 
 def free_name(rows: DataFrame, wanted: str) -> str:
@@ -56,11 +54,13 @@ def free_name(rows: DataFrame, wanted: str) -> str:
     return name
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of a struct as a column, in place of any column of that name.
+def computed_once(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column through a generator, which keeps Catalyst from copying its expression into later steps."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
-    The struct passes through a generator, which filters cannot be pushed below, so it is computed once per row.
-    """
+
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Compute a struct once per row, and add each field as a column, in place of any column of that name."""
     slot = free_name(rows, "result")
-    computed = rows.select("*", F.explode(F.array(result)).alias(slot))
+    computed = computed_once(rows, result, slot)
     return computed.withColumns({name: F.col(slot)[name] for name in computed.schema[slot].dataType.names}).drop(slot)

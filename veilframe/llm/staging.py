@@ -47,8 +47,14 @@ def stores_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, Da
     return run
 
 
-def fetch(rows: DataFrame, key: Column | str, table: DataFrame, name: str) -> DataFrame:
-    """Add, as the struct `name`, the row of `table` whose unique first column equals the key. Keys may be hot."""
+def fetch(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
+    """Add, for each key, a struct of the row of `table` whose unique first column equals it. Keys may be hot."""
     unique, *values = table.columns
     pairs = table.select(F.col(unique).alias("fromvalue"), F.struct(*values).alias("tovalue"))
-    return look_up(rows, {name: Lookup(F.col(key) if isinstance(key, str) else key, pairs)})
+    return look_up(rows, {name: Lookup(key, pairs) for name, key in keys.items()})
+
+
+def matched(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The inner join of `rows` with `table` on its unique first column, which may be hot in `rows`."""
+    found = fetch(rows, table, _found=F.col(table.columns[0]))
+    return found.where(F.col("_found").isNotNull()).select(*rows.columns, "_found.*")

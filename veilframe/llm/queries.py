@@ -7,12 +7,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.frames import local_frame
 from veilframe.functions.seeds import Secret
+from veilframe.llm.embedding_dedup import link_embeddings
+from veilframe.llm.expressions import words_of
+from veilframe.llm.jaccard_join import Similarity, jaccard_components
+from veilframe.llm.line_chunks import remove_repeated_chunks
 from veilframe.llm.packing import Limits, conversations_as_examples, cut_examples, documents_as_examples, pack
 from veilframe.llm.pii import pseudonymize
 from veilframe.llm.quality import judge_quality, learn_quality_rules
+from veilframe.llm.sentence_pieces import PieceModel, encode_pieces
+from veilframe.llm.substring_dedup import remove_repeated_passages
 from veilframe.llm.token_files import read_token_files, write_token_files
 from veilframe.llm.tokenizing import TokenizerFile, vocabulary_file
+from veilframe.llm.url_filters import ALLOW, BLOCK, judge_urls
 from veilframe.sources.folders import new_folder
 
 log = logging.getLogger(__name__)
@@ -21,6 +29,15 @@ log = logging.getLogger(__name__)
 SECRET_SETTING = "spark.veilframe.pii.secret"
 _SAMPLE_SECRET = "for sample data only"
 
+# The (host, path, verdict) of the sample crawl's rules.
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -64,6 +81,29 @@ def pack_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(described.withColumnRenamed("example_id", "conv_id"), limits)
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.read(vocabulary_file("piece_bpe_32k.model"))
+    encoded = encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text"), model, verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trips")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of `URL_RULES` that fits them, and whether the page is allowed."""
+    rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links need a Jaccard similarity of 0.85 between sets of four-word shingles."""
+    return jaccard_components(table(spark, data_dir, "documents"), Similarity(shingle_words=4, threshold=0.85))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text less the chunks of lines that the corpus holds earlier, and where those were."""
+    return remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed token files, and report each one's place and checksum as read back."""
     folder, tokenizer = new_folder(spark, "tokens"), TokenizerFile.read(vocabulary_file("byte_bpe_50k.json"))
@@ -83,3 +123,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(docs, learn_quality_rules(docs, table(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of neighbours with a cosine of 0.9 or more, its group, and whether it leads the group."""
+    return link_embeddings(table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in runs of 20 that also start earlier, and a digest of the rest."""
+    cleaned = remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"), min_words=20)
+    return cleaned.withColumn("kept", words_of("text")).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilframe.llm.expressions import free_name
 from veilframe.llm.staging import stored
 from veilframe.llm.tokenizing import ID_TYPE, TokenizerFile
 from veilframe.llm.workers import binary_runs, map_slices, offsets_of, ship_library
@@ -102,23 +101,23 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) ->
     A piece that exceeds a limit by itself, or lacks a size, fails the job.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
-    serial, pool = free_name(pieces, "serial"), free_name(pieces, "pool")
-    numbered = stored(pieces.withColumn(serial, F.monotonically_increasing_id()))
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = stored(pieces.select(F.struct("*").alias("piece"), serial))
     pools = max(1, math.ceil(numbered.count() / pool_size))
 
     def pack_pool(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(serial)
-        demands = np.stack([rows["length"].to_numpy(), np.ones(len(rows)), rows["loss_tokens"].to_numpy()])
+        members = rows.sort_by("serial")["piece"].combine_chunks()
+        demands = np.stack([members.field("length"), np.ones(len(rows)), members.field("loss_tokens")])
         bins, offsets = place_by_dot_product(demands, np.array(astuple(limits), float))
-        sequence_ids = pa.array(bins * pools + rows[pool][0].as_py())
-        return rows.drop([serial, pool]).append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
+        return pa.table({"piece": members, "sequence_id": bins * pools + rows["pool"][0].as_py(), "offset": offsets})
 
     ship_library(spark)
-    dealt = numbered.withColumn(pool, F.pmod(F.xxhash64(serial), F.lit(pools)))
-    schema = StructType([*numbered.drop(serial).schema]).add("sequence_id", "long").add("offset", "long")
+    dealt = numbered.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
+    schema = StructType([numbered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     # Packing costs far more than the bytes of a pool suggest, so the number of tasks is not left to their size.
     tasks = max(pools // 32, min(pools, 2 * spark.sparkContext.defaultParallelism))
-    return dealt.repartition(tasks, pool).groupBy(pool).applyInArrow(lambda rows: pack_pool(rows), schema)
+    placed = dealt.repartition(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:

@@ -168,7 +168,7 @@ FORMATS = (
     Format("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+[.]){1,8}[A-Za-z]{2,24}", _email),
     Format("credential", rf"""{_SECRET_LABEL}[!-~&&[^"']]{{6,}}+|AKIA[A-Z0-9]{{16}}(?![0-9A-Za-z])""", _credential),
     Format("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
-    Format("card", _number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
+    Format("card", _number(r"\d{4}(?:[ -]?\d{4}){3}|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format("date", _number(r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d[.]\d\d[.]\d{4}", then=r"(?![.]?\d)"), _date),
     Format("ipv4", _number(r"\d{1,3}(?:[.]\d{1,3}){3}"), _ipv4),

@@ -16,7 +16,7 @@ TWENTY_YEARS = (datetime(2020, 1, 1) - datetime(2000, 1, 1)).total_seconds()
 
 def draws(spark, declared_type, count=5000):
     seeds = spark.range(count).select(fresh_seed().alias("seed"))
-    return seeds.select(draw(declared_type, F.col("seed"))).toArrow().column(0).to_pylist()
+    return seeds.select(draw(declared_type, "seed")).toArrow().column(0).to_pylist()
 
 
 def assert_even(symbols, kinds):
@@ -110,13 +110,13 @@ def test_hierarchy_nodes_are_five_bytes_of_a_small_number(spark):
 
 def test_similar_seeds_give_unrelated_draws(spark):
     seeds = spark.range(5000).select("id", F.col("id").cast("string").alias("seed"))
-    drawn = seeds.select("id", draw("int", F.col("seed")), draw("int", F.concat("seed", F.lit("x")))).collect()
+    drawn = seeds.select("id", draw("int", "seed"), draw("int", "seed || 'x'")).collect()
     assert np.abs(np.corrcoef(np.array(drawn).T) - np.eye(3)).max() < 0.08
 
 
 def test_an_opaque_type_cannot_be_drawn(spark):
     with pytest.raises(ValueError, match="geography"):
-        draw("geography", F.lit("seed"))
+        draw("geography", "seed")
 
 
 def seeds_of(rows, value, secret="made-up secret"):

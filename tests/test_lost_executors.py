@@ -35,7 +35,7 @@ def test_a_permutation_is_recomputed_alike(spark):
 
 
 @pytest.mark.parametrize("from_files", [False, True])
-def test_salted_lookups_lose_and_double_no_row(spark, nothing_is_small, from_files):
+def test_large_lookups_lose_and_double_no_row(spark, nothing_is_small, from_files):
     rows = spark.range(60000).selectExpr("id", "if(id % 3 = 0, 1, id) AS a", "if(id % 2 = 0, NULL, id) AS b")
     rows = materialize(rows) if from_files else rows.repartition(5, "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -6,7 +6,7 @@ from veilframe.operators.sizing import fits_broadcast
 from veilframe.operators.upserts import CurrentTable
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import holds_files, materialize, new_folder, scratch_scope
-from veilframe.sources.store import ConcurrentWriteError
+from veilframe.sources.store import ConcurrentWriteError, Load
 
 
 def ids(store, name):
@@ -56,7 +56,7 @@ def test_what_a_stopped_run_staged_goes_with_the_next_write(spark, site):
 
 def test_a_load_that_is_written_again_replaces_itself(spark, site):
     for load, start in [(0, 0), (0, 0), (1, 10), (1, 20)]:
-        site.release.put_batch("numbers", spark.range(start, start + 2), load)
+        site.release.put_batch("numbers", spark.range(start, start + 2), Load("stream", load))
     assert ids(site.release, "numbers") == [0, 1, 20, 21]
     assert fits_broadcast(site.release.read("numbers"))
 
@@ -82,6 +82,26 @@ def test_many_loads_can_be_merged_into_one(spark, site):
     assert ids(site.vault, "numbers") == [0, 1, 2]
 
 
+def test_loads_are_merged_as_they_pile_up_and_a_stopped_merge_changes_no_row(spark, site, monkeypatch):
+    def put(number):
+        site.release.put_batch("numbers", spark.range(number, number + 1, 1, 1), Load("stream", number))
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr("veilframe.sources.store.LOADS_PER_MERGE", 2)
+    for number in range(3):
+        put(number)
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stopping.setattr(Store, "drop_partition", stop)
+        put(3)
+    assert ids(site.release, "numbers") == [0, 1, 2]
+    for number in [*range(3, 10), 9]:
+        put(number)
+    assert ids(site.release, "numbers") == list(range(10))
+    assert len({path.parent for path in stored_files(site.release)}) == 3
+
+
 def test_rows_with_other_columns_cannot_be_appended(spark, site):
     site.release.append("numbers", spark.range(1))
     with pytest.raises(ValueError, match="has the columns"):
@@ -125,7 +145,7 @@ def test_a_site_that_an_earlier_application_left_in_the_warehouse_is_not_started
 
 @pytest.mark.parametrize("settle_at", [0, 100])
 def test_merges_keep_the_highest_version_whatever_the_order(spark, site, settle_at):
-    target = CurrentTable(site.release, "orders", ["id"], "version", settle_at)
+    target = CurrentTable(site, "orders", ["id"], "version", settle_at)
     batches = [
         [(1, 1, "a"), (1, 0, "b"), (2, 0, "c"), (2, 0, "c"), (None, 0, "d")],
         [],
@@ -135,16 +155,17 @@ def test_merges_keep_the_highest_version_whatever_the_order(spark, site, settle_
     for batch in [*batches, batches[0]]:
         target.merge(frame(spark, "id int, version int, note string", *batch))
     assert bag(target.read()) == {(1, 1, "a"): 1, (2, 5, None): 1, (3, None, "e"): 1, (None, 1, "f"): 1}
+    assert site.release.names() == ["orders"] and stored_files(site.release) == []
     target.drop()
-    assert stored_files(site.release) == []
+    assert stored_files(site.vault) == []
 
 
 def test_a_small_merge_does_not_rewrite_the_table_and_a_failed_one_leaves_it_readable(spark, site):
-    target = CurrentTable(site.release, "orders", ["id"], "version")
+    target = CurrentTable(site, "orders", ["id"], "version")
     target.merge(spark.range(5000).selectExpr("id", "0 AS version"))
-    files = set(stored_files(site.release))
+    files = set(stored_files(site.vault))
     with pytest.raises(Exception, match="stopped on purpose"):
         target.merge(failing(spark.range(9).selectExpr("id", "2 AS version"), "id = 8"))
     target.merge(spark.range(3).selectExpr("id", "1 AS version"))
-    assert files < set(stored_files(site.release))
+    assert files < set(stored_files(site.vault))
     assert bag(target.read().select("version")) == {(0,): 4997, (1,): 3}

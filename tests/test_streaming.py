@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import bag, column, frame, stored_files
-from veilframe import ColumnRef, Masker, Policy, Rule
+from veilframe import ColumnRef, Masker, Policy, Rule, Store, install, teardown
 from veilframe.operators.upserts import CurrentTable
 from veilframe.plans.objects import view_name
 from veilframe.streaming.arrivals import Progress, read_arrivals
-from veilframe.streaming.masking import mask_into_replica, mask_streams, mask_with_fixed_maps, quarantine_name
+from veilframe.streaming.masking import (
+    mask_into_replica,
+    mask_streams,
+    mask_with_fixed_maps,
+    quarantine_name,
+    release_quarantine,
+)
 from veilframe.streaming.monitoring import monitor_unmapped
 
 
@@ -17,9 +23,9 @@ class CrashingProgress(Progress):
     """Dies after the second batch has been written, but before that is recorded."""
 
     def for_each_batch(self, stream, handle):
-        def handle_and_crash(batch, number):
-            handle(batch, number)
-            if number == 1:
+        def handle_and_crash(batch, load):
+            handle(batch, load)
+            if load.number == 1:
                 raise RuntimeError("stopped on purpose")
 
         return super().for_each_batch(stream, handle_and_crash)
@@ -91,10 +97,44 @@ def test_rows_that_a_fixed_map_lacks_are_held_back(spark, site, arriving, run_th
     assert [path for path in stored_files(site.vault) if "quarantine" not in str(path)] == map_files
 
 
+def test_streams_with_new_checkpoints_continue_an_installed_table_and_teardown_finds_all(spark, site, arriving, tmp_path):
+    schema, policy = "id long, name string", Policy({"t": {"id": Rule.keep(), "name": Rule.pseudonym("char(9)")}})
+    install(site, {"t": frame(spark, schema, (1, "a"))}, policy)
+    for checkpoint, rows in {"first": [(2, "a"), (3, "b")], "second": [(3, "b"), (4, "b")]}.items():
+        streams, progress = {"t": arriving(schema, rows)}, Progress(str(tmp_path / checkpoint))
+        mask_streams(Masker(policy, site.vault), streams, site.release, progress, {"t": ["id"]}).awaitTermination()
+    written = site.release.read(view_name("t"))
+    assert sorted(column(written, "id")) == [1, 2, 3, 4] and len(set(column(written, "name"))) == 2
+    assert sorted(each.kind for each in teardown(site)) == ["map", "table", "view"]
+    assert stored_files(site.vault) == stored_files(site.release) == []
+
+
+def test_a_replay_that_stops_after_publishing_doubles_nothing(spark, site, arriving, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    masker = Masker(Policy({"t": {"id": Rule.keep(), "name": Rule.pseudonym("char(9)")}}), site.vault)
+    masker.extend_maps({"t": frame(spark, "name string", "a")})
+    stream = arriving("id int, name string", [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (4, "d")])
+    mask_with_fixed_maps(masker, "t", stream, site.release, Progress(str(tmp_path))).awaitTermination()
+
+    masker.extend_maps({"t": frame(spark, "name string", "b")})
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stopping.setattr(Store, "drop_partition", stop)
+        release_quarantine(masker, "t", site.release)
+    masker.extend_maps({"t": frame(spark, "name string", "c")})
+    release_quarantine(masker, "t", site.release)
+    assert sorted(column(site.release.read(view_name("t")).dropna(), "id")) == [1, 2, 2, 3]
+    assert bag(site.vault.read(quarantine_name("t"))) == {(4, "d"): 1}
+
+    teardown(site)
+    assert stored_files(site.vault) == stored_files(site.release) == []
+
+
 def test_a_replica_ends_with_the_highest_versions(site, arriving, run_through_a_crash):
     stream = arriving("id int, version int, note string", [(1, 2, None), (2, 0, "a")], [(1, 1, "b")], [(2, 1, "c")] * 2)
     masker = Masker(Policy({"t": dict.fromkeys(stream.columns, Rule.keep())}), site.vault)
-    replica = CurrentTable(site.release, "replica", ["id"], "version")
+    replica = CurrentTable(site, "replica", ["id"], "version")
     run_through_a_crash(lambda progress: mask_into_replica(masker, "t", stream, replica, progress))
     assert bag(replica.read()) == {(1, 2, None): 1, (2, 1, "c"): 1}
 

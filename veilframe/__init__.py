@@ -5,7 +5,7 @@ from veilframe.jobs.database import Installation, install, install_from_files, t
 from veilframe.operators.lookups import Unmatched
 from veilframe.operators.maps import MapError
 from veilframe.operators.masking import Masker, MissingDefaultError, mask_rows
-from veilframe.plans.config_files import load_policy, read_lines
+from veilframe.plans.config_files import Meanings, load_policy, read_lines
 from veilframe.plans.policy import ColumnRef, Match, Policy, PolicyError, Rule, Strategy
 from veilframe.sources.store import Site, Store
 from veilframe.sources.tables import catalog_tables, parquet_tables
@@ -16,6 +16,7 @@ __all__ = [
     "MapError",
     "Masker",
     "Match",
+    "Meanings",
     "MissingDefaultError",
     "Policy",
     "PolicyError",

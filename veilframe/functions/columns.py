@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, StructField, StructType
 
 
 def quoted(name: str) -> str:
@@ -21,6 +22,13 @@ def literal(value: str | int | bool) -> str:
     return str(value)
 
 
+def type_sql(data_type: DataType) -> str:
+    """A type as SQL text, with any field names quoted."""
+    if isinstance(data_type, AtomicType):
+        return data_type.simpleString()
+    return StructType([StructField("value", data_type)]).toNullable().toDDL().removeprefix("value ")
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
@@ -54,6 +62,6 @@ def digest(value: Column) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def time_of_day(moment: Column) -> Column:
-    """The HH:mm:ss part of a timestamp. `date_format` would move times in a daylight-saving gap."""
-    return F.substring(moment.cast("string"), 12, 8)
+def time_of_day(moment: str) -> str:
+    """SQL for the HH:mm:ss part of a timestamp. `date_format` would move times in a daylight-saving gap."""
+    return f"substring(string({moment}), 12, 8)"

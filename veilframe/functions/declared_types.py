@@ -74,6 +74,7 @@ MAX_BINARY_LENGTH = 8000
 _ALIAS = r"(?!(?:XML|xml)\()\w+\((?!max\))([a-z].*)\)"
 _PLAIN = "(" + "|".join(PLAIN_TYPES) + ")"
 _WITH_IGNORED_PRECISION = r"(float|datetime2|datetimeoffset|time)\([0-9]+\)"
+_VARIANT = r"smalldatetime|datetime2|time|(?:float|datetime2|datetimeoffset)\([0-9]+\)"
 _DECIMAL = r"(?:decimal|numeric)\( *([1-9]|[12][0-9]|3[0-8]) *, *([0-9]{1,2}) *\)"
 _SIZED = r"(n?(?:var)?char|(?:var)?binary)\(([1-9][0-9]{0,8}|max)\)"
 
@@ -98,9 +99,12 @@ def parse_declared_type(text: str) -> DeclaredType | None:
     return None
 
 
-def has_draw(text: Column) -> Column:
-    """Whether `parse_declared_type` accepts each value of a column."""
+def has_draw(text: Column, variants: bool = True) -> Column:
+    """Whether `parse_declared_type` accepts each value of a column.
+
+    Without `variants`, other spellings of the basic types, such as `datetime2` or `float(24)`, do not count.
+    """
     base = F.regexp_replace(text, rf"\A{_ALIAS}\z", "$1")
     precision, scale = (F.regexp_extract(base, rf"\A{_DECIMAL}\z", group).try_cast("int") for group in (1, 2))
-    other = base.rlike(rf"\A(?:{_PLAIN}|{_WITH_IGNORED_PRECISION}|{_SIZED})\z")
-    return F.coalesce(scale <= precision, other)
+    accepted = F.coalesce(scale <= precision, base.rlike(rf"\A(?:{_PLAIN}|{_WITH_IGNORED_PRECISION}|{_SIZED})\z"))
+    return accepted if variants else accepted & ~base.rlike(rf"\A(?:{_VARIANT})\z")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from veilframe.functions.columns import literal, time_of_day
+from veilframe.functions.columns import literal, time_of_day, type_sql
 from veilframe.functions.declared_types import Family, parse_declared_type
 
 _TEXT_OR_CALL = re.compile(r"(?:\bN)?'(?P<text>(?:[^']|'')*)'|\b(?P<call>getdate|newid)\(\s*\)", re.IGNORECASE)
@@ -22,13 +22,14 @@ class Default:
     """The default of one column.
 
     `expression` is trusted configuration: any Spark SQL over the source row, in which `getdate()`
-    is the time of the run and `newid()` a new GUID. It is empty if the column has no default.
+    is the `run_time`, or without one the time of each read, and `newid()` a new GUID. It is empty if the
+    column has no default.
     """
 
     expression: str
     data_type: DataType
     declared_type: str
-    run_time: datetime
+    run_time: datetime | None
 
     @property
     def is_new_guid(self) -> bool:
@@ -36,10 +37,14 @@ class Default:
 
     def value(self) -> Column:
         """The default cast to the column's type; null where the result does not fit that type."""
-        value = F.expr(_TEXT_OR_CALL.sub(self._as_spark_sql, self.expression)).try_cast(self.data_type)
+        return F.expr(self.sql())
+
+    def sql(self) -> str:
+        """`value` as SQL."""
+        value = f"try_cast(({_TEXT_OR_CALL.sub(self._as_spark_sql, self.expression)}) AS {type_sql(self.data_type)})"
         declared = parse_declared_type(self.declared_type)
         if declared and declared.family is Family.TIME and isinstance(self.data_type, StringType):
-            return F.when(value.rlike(r"^\d{4}-\d\d-\d\d \d\d:"), time_of_day(value)).otherwise(value)
+            return f"if({value} LIKE '____-__-__ __:%', {time_of_day(value)}, {value})"
         return value
 
     def is_usable(self, spark: SparkSession, required: bool) -> bool:
@@ -58,4 +63,6 @@ class Default:
         if found["call"] is None:
             # Standard SQL doubles a quote and takes a backslash literally.
             return literal(found["text"].replace("''", "'"))
-        return "uuid()" if found["call"].lower() == "newid" else f"TIMESTAMP_NTZ'{self.run_time.isoformat()}'"
+        if found["call"].lower() == "newid":
+            return "uuid()"
+        return f"TIMESTAMP_NTZ'{self.run_time.isoformat()}'" if self.run_time else "localtimestamp()"

@@ -1,15 +1,17 @@
-"""Uniform random values of every declared type, expanded from a seed column."""
+"""Uniform random values of every declared type, expanded from a seed.
+
+Draws are built as SQL text, so that the definition of a view can hold them too.
+"""
 
 from __future__ import annotations
 
 import math
 from datetime import datetime, timezone
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import time_of_day, wall_clock
+from veilframe.functions.columns import time_of_day
 from veilframe.functions.declared_types import DeclaredType, Family, parse_declared_type
 
 # The 69 characters of a drawn text.
@@ -29,86 +31,96 @@ _HASH_BLOCK_BYTES = 64
 # Setting up a cipher costs about as much as hashing this many bytes; after that it is far cheaper.
 _CIPHER_FROM_BYTES = 768
 _CIPHER_BLOCK_BYTES = 16
+# Up to this length a text is one flat expression, which stays in whole-stage code generation.
+_LONGEST_FLAT_TEXT = 16
 
 
-def draw(declared_type: str, seed: Column) -> Column:
+def draw(declared_type: str, seed: str) -> Column:
     """One value of the declared type per seed: equal for equal seeds, independent otherwise.
 
-    `seed` is evaluated more than once, so a fresh seed must already be a column of the DataFrame.
+    `seed` is SQL for a text. It is evaluated more than once, so a fresh seed must already be a column.
     """
+    return F.expr(draw_sql(declared_type, seed))
+
+
+def draw_sql(declared_type: str, seed: str) -> str:
+    """`draw` as SQL."""
     declared = parse_declared_type(declared_type)
     if declared is None:
         raise ValueError(f"no values can be drawn for the type {declared_type!r}")
-    return _value_of(declared, seed).cast(declared.spark_type)
+    return f"CAST({_value_of(declared, seed)} AS {declared.spark_type})"
+
+
+def below(bound: int, seed: Column) -> Column:
+    """A whole number in [0, bound)."""
+    return F.pmod(F.xxhash64(F.lit(0), seed), F.lit(bound))
 
 
-def below(bound: int, seed: Column, stream: int | Column = 0) -> Column:
-    """A whole number in [0, bound). Different streams of one seed are independent."""
-    return F.pmod(F.xxhash64(F.lit(stream), seed), F.lit(bound))
+def _below(bound: int, seed: str, stream: int | str = 0) -> str:
+    """Different streams of one seed are independent."""
+    return f"pmod(xxhash64({stream}, {seed}), {bound}L)"
 
 
-def _value_of(declared: DeclaredType, seed: Column) -> Column:
+def _value_of(declared: DeclaredType, seed: str) -> str:
     match declared.family:
         case Family.INTEGER | Family.BOOLEAN:
-            return below(declared.size, seed)
+            return _below(declared.size, seed)
         case Family.DECIMAL:
             return _decimal(declared.size, declared.scale, seed)
         case Family.FLOATING:
-            return below(2**52, seed) * (declared.size / 2**52)
+            return f"{_below(2**52, seed)} * {declared.size / 2**52!r}D"
         case Family.DATETIME | Family.DATE:
             return _moment(seed)
         case Family.TIME:
             return time_of_day(_moment(seed))
         case Family.INSTANT:
-            return F.timestamp_seconds(_second(seed) + int(SPAN_START.replace(tzinfo=timezone.utc).timestamp()))
+            return f"timestamp_seconds({_second(seed)} + {int(SPAN_START.replace(tzinfo=timezone.utc).timestamp())})"
         case Family.TEXT:
             return _text(declared.size, seed)
         case Family.BYTES:
             return _bytes(declared.size, seed)
         case Family.GUID:
-            digits = F.sha2(seed, 256)
-            return F.concat_ws("-", *[F.substring(digits, start, width) for start, width in _GUID_GROUPS])
+            groups = [f"substring(sha2({seed}, 256), {start}, {width})" for start, width in _GUID_GROUPS]
+            return f"concat_ws('-', {', '.join(groups)})"
         case Family.HIERARCHY_NODE:
-            return F.unhex(F.lpad(F.hex(below(declared.size, seed)), 2 * _NODE_BYTES, "0"))
+            return f"unhex(lpad(hex({_below(declared.size, seed)}), {2 * _NODE_BYTES}, '0'))"
 
 
-def _second(seed: Column) -> Column:
-    return below(int((SPAN_END - SPAN_START).total_seconds()), seed)
+def _second(seed: str) -> str:
+    return _below(int((SPAN_END - SPAN_START).total_seconds()), seed)
 
 
-def _moment(seed: Column) -> Column:
-    return F.timestamp_add("SECOND", _second(seed), wall_clock(SPAN_START))
+def _moment(seed: str) -> str:
+    return f"timestampadd(SECOND, {_second(seed)}, TIMESTAMP_NTZ'{SPAN_START}')"
 
 
-def _decimal(digits: int, scale: int, seed: Column) -> Column:
+def _decimal(digits: int, scale: int, seed: str) -> str:
     """Draw the digits themselves, so that all are random and no value rounds up to its bound."""
     if digits <= _DIGITS_PER_WORD:
-        return below(10**digits, seed).cast(f"decimal({digits},0)") * F.lit(Decimal(1).scaleb(-scale))
+        return f"CAST({_below(10**digits, seed)} AS decimal({digits},0)) * 1E-{scale}BD"
     words = [
-        F.lpad(below(10**_DIGITS_PER_WORD, seed, stream).cast("string"), _DIGITS_PER_WORD, "0")
+        f"lpad(string({_below(10**_DIGITS_PER_WORD, seed, stream)}), {_DIGITS_PER_WORD}, '0')"
         for stream in range(math.ceil(digits / _DIGITS_PER_WORD))
     ]
-    return F.concat(F.substring(F.concat(*words), 1, digits), F.lit(f"E-{scale}"))
+    return f"substring(concat({', '.join(words)}), 1, {digits}) || 'E-{scale}'"
 
 
-def _bytes(length: int, seed: Column) -> Column:
+def _bytes(length: int, seed: str) -> str:
     """Short values are hash blocks in counter mode; long ones are an AES key stream."""
     if length < _CIPHER_FROM_BYTES:
-        counters = range(math.ceil(length / _HASH_BLOCK_BYTES))
-        blocks = [F.sha2(F.concat(F.lit(f"{counter}:"), seed), 512) for counter in counters]
-        return F.substring(F.unhex(F.concat(*blocks)), 1, length)
-    filler = F.repeat(F.lit("0"), length)
-    start = F.lit(bytes(_CIPHER_BLOCK_BYTES))
-    stream = F.aes_encrypt(filler, F.unhex(F.sha2(seed, 256)), F.lit("CBC"), F.lit("PKCS"), start)
-    return F.substring(stream, _CIPHER_BLOCK_BYTES + 1, length)
-
-
-def _text(length: int, seed: Column) -> Column:
-    """Two characters per hash. The loop keeps the expression, and its generated code, small for any length."""
-    choices = F.split(F.lit(" ".join(_CHARACTER_PAIRS)), " ")
-    pairs = F.transform(
-        F.array_repeat(seed, math.ceil(length / 2)),
-        lambda copy, place: F.get(choices, below(len(_CHARACTER_PAIRS), copy, place).cast("int")),
-    )
-    text = F.array_join(pairs, "")
-    return F.substring(text, 1, length) if length % 2 else text
+        blocks = [f"sha2('{counter}:' || {seed}, 512)" for counter in range(math.ceil(length / _HASH_BLOCK_BYTES))]
+        return f"substring(unhex(concat({', '.join(blocks)})), 1, {length})"
+    start = f"X'{bytes(_CIPHER_BLOCK_BYTES).hex()}'"
+    stream = f"aes_encrypt(repeat('0', {length}), unhex(sha2({seed}, 256)), 'CBC', 'PKCS', {start})"
+    return f"substring({stream}, {_CIPHER_BLOCK_BYTES + 1}, {length})"
+
+
+def _text(length: int, seed: str) -> str:
+    """Two characters per hash. For a long text, a loop keeps the expression and its generated code small."""
+    size, pairs = len(ALPHABET), len(_CHARACTER_PAIRS)
+    if length <= _LONGEST_FLAT_TEXT:
+        picks = [f"{_below(pairs, seed, at // 2)} {'%' if at % 2 else 'div'} {size}" for at in range(length)]
+        return "concat(" + ", ".join(f"substring(binary('{ALPHABET}'), int({pick}) + 1, 1)" for pick in picks) + ")"
+    pair = f"get(split('{' '.join(_CHARACTER_PAIRS)}', ' '), int({_below(pairs, 'veil_copy', 'veil_place')}))"
+    drawn = f"transform(array_repeat({seed}, {math.ceil(length / 2)}), (veil_copy, veil_place) -> {pair})"
+    return f"substring(array_join({drawn}, ''), 1, {length})" if length % 2 else f"array_join({drawn}, '')"

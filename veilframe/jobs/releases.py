@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.frames import in_year
 from veilframe.functions.columns import named
+from veilframe.operators.live_views import masking_query, store_hot_keys
 from veilframe.operators.masking import Masker
 from veilframe.operators.upserts import CurrentTable
 from veilframe.plans.objects import view_name
-from veilframe.plans.policy import PolicyError, Strategy
+from veilframe.plans.policy import ColumnRef, PolicyError, Strategy
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
-from veilframe.sources.store import Store
+from veilframe.sources.store import FOLDER, VIEW, Store
 from veilframe.sources.tables import Tables
 
 
 def publish(masker: Masker, tables: Tables, table: str, release: Store) -> DataFrame:
     """Write the masked table under its view name, replacing any earlier one, and return it as published."""
-    release.replace(view_name(table), masker.mask(tables, table))
+    release.creating(VIEW).replace(view_name(table), masker.mask(tables, table))
     return release.read(view_name(table))
 
 
@@ -38,28 +39,33 @@ def publish_traced(masker: Masker, tables: Tables, table: str, release: Store, *
     data check a release row by row.
     """
     traced = materialize(masker.mask(tables, table, **extras))
-    release.replace(view_name(table), traced.select(*map(named, masker.policy.output_rules(table))))
+    release.creating(VIEW).replace(view_name(table), traced.select(*map(named, masker.policy.output_rules(table))))
     return traced
 
 
-def publish_by_year(masker: Masker, tables: Tables, table: str, release: Store, date: str, year: str) -> DataFrame:
-    """`publish` in one folder per year of the source column `date`. That year is published as the column `year`."""
-    masked = _mask_with_year(masker, tables, table, date, year)
-    release.replace(view_name(table), masked, partition_by=[year])
+def publish_by_year(
+    masker: Masker, tables: Tables, table: str, release: Store, date: str, *, reveal_year: bool = False
+) -> DataFrame:
+    """`publish` in one folder per year of the source column `date`. The view shows only the policy's columns.
+
+    Folder names tell that year to anyone who can list the files. So unless the policy keeps the date,
+    this must be asked for with `reveal_year`.
+    """
+    if not reveal_year and masker.policy.rule_of(ColumnRef(table, date)).strategy is not Strategy.KEEP:
+        raise PolicyError(f"yearly folders would reveal the year of {table}.{date}, which the policy does not keep")
+    release.creating(VIEW).replace(view_name(table), _mask_with_year(masker, tables, table, date), [FOLDER])
     return release.read(view_name(table))
 
 
-def backfill_year(
-    masker: Masker, tables: Tables, table: str, release: Store, date: str, year: str, value: int | None
-) -> DataFrame:
+def backfill_year(masker: Masker, tables: Tables, table: str, release: Store, date: str, year: int | None) -> DataFrame:
     """Mask one year of a table published by year again, without rewriting the others."""
     require_stable(masker, table)
-    of_year = {**tables, table: in_year(tables[table], date, value)}
+    of_year = {**tables, table: in_year(tables[table], date, year)}
     if of_year[table].isEmpty():
-        release.drop_partition(view_name(table), year, value)
+        release.drop_partition(view_name(table), FOLDER, year)
     else:
         masker.extend_maps(of_year)
-        release.replace_partitions(view_name(table), _mask_with_year(masker, of_year, table, date, year))
+        release.replace_partitions(view_name(table), _mask_with_year(masker, of_year, table, date))
     return release.read(view_name(table))
 
 
@@ -70,22 +76,24 @@ def upsert_batch(masker: Masker, table: str, batch: DataFrame, target: CurrentTa
     target.merge(masker.mask({table: batch}, table))
 
 
-def publish_live_view(masker: Masker, tables: Tables, table: str) -> str:
-    """Publish a session view that masks on every read, and return its name.
+def publish_live_view(masker: Masker, sources: Mapping[str, str], table: str, release: Store) -> str:
+    """Publish a permanent view that masks on every read, and return the name by which any session can read it.
 
-    Over a catalog table it shows rows added later too. Values that the stored maps lack count as
-    unmatched, and new hot keys are shuffled like any other, until `Masker.refresh` is run.
+    `sources` has the SQL name of each catalog table that is needed. Rows added later show too, and per-row
+    draws and unstored permutations are new on every read. Values that the stored maps lack count as unmatched
+    until the maps are extended. Publishing again brings the list of hot keys up to date.
     """
     if masker.vault is None:
-        raise ValueError("a live view needs a vault in which to keep its hot keys")
-    masker.store_hot_keys(tables, table)
-    replace(masker, live=True).mask(tables, table).createOrReplaceTempView(view_name(table))
-    return view_name(table)
+        raise ValueError("a live view needs a vault, since its definition must hold no secret")
+    query = masking_query(masker, sources, table)
+    store_hot_keys(masker.vault, masker.policy, table, release.spark.table(sources[table]))
+    release.creating(VIEW).define_view(view_name(table), query)
+    return release.qualified(view_name(table))
 
 
-def withdraw_live_view(spark: SparkSession, table: str) -> None:
-    """Remove the session view of a table. Its source and its maps stay."""
-    spark.catalog.dropTempView(view_name(table))
+def withdraw(table: str, release: Store) -> None:
+    """Remove the published copy or view of a table. Its source and its maps stay."""
+    release.drop(view_name(table))
 
 
 def require_stable(masker: Masker, table: str) -> None:
@@ -96,6 +104,6 @@ def require_stable(masker: Masker, table: str) -> None:
             raise PolicyError(f"{table}.{name} needs a stored permutation, since the table is masked in parts")
 
 
-def _mask_with_year(masker: Masker, tables: Tables, table: str, date: str, year: str) -> DataFrame:
-    dated = tables[table].withColumn("_veil_year", F.year(named(date)))
-    return masker.mask({**tables, table: dated}, table, carry={year: "_veil_year"})
+def _mask_with_year(masker: Masker, tables: Tables, table: str, date: str) -> DataFrame:
+    dated = tables[table].withColumn(FOLDER, F.year(named(date)))
+    return masker.mask({**tables, table: dated}, table, carry={FOLDER: FOLDER})

@@ -31,7 +31,7 @@ def map_domain(tables: Tables, spec: MapSpec) -> DataFrame:
     cells: dict[str, list[Column]] = {}
     for (table, column), scope in spec.feeds.items():
         if table in tables:
-            cells.setdefault(table, []).append(record(**scope, fromvalue=spec.rule.match.key(named(column))))
+            cells.setdefault(table, []).append(record(**scope, fromvalue=spec.rule.match.key(column)))
     return _distinct_cells((tables[table], row) for table, row in cells.items())
 
 

@@ -75,7 +75,8 @@ def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
         probe = hot_keys(keyed.select(*[named(_key(name)).alias(name) for name in large]))
         found = probe.toArrow()
         listed = spark.createDataFrame(found, probe.schema)
-        hot = {name: hot_keys_of(listed, name) for name in large if name in found[HOT_COLUMN].to_pylist()}
+        for name in sorted(found[HOT_COLUMN].unique().to_pylist()):
+            hot[name] = listed.where(F.col(HOT_COLUMN) == name).select(named(name).alias("fromvalue"))
 
     def needed_pairs(name: str) -> DataFrame:
         return restrict(lookups[name].pairs, keyed.select(named(_key(name)).alias("fromvalue")).distinct())
@@ -88,15 +89,6 @@ def look_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     return joined.drop(*map(_key, lookups))
 
 
-def look_up_live(rows: DataFrame, lookups: Mapping[str, Lookup], hot: Mapping[str, DataFrame]) -> DataFrame:
-    """`look_up` for a result that is read again after its tables have grown, given each lookup's hot keys.
-
-    The plan relies on no present key or size, and Spark picks the kind of join at each read.
-    """
-    pairs = {name: lookup.pairs for name, lookup in lookups.items()}
-    return _join_around_hot_keys(_with_keys(rows, lookups), pairs, hot).drop(*map(_key, lookups))
-
-
 def hot_keys(keys: DataFrame) -> DataFrame:
     """The values, null included, that would overload a task, for all columns of `keys` in one pass.
 
@@ -115,11 +107,6 @@ def hot_keys(keys: DataFrame) -> DataFrame:
     return counts.where((seen >= _FEWEST_SIGHTINGS) & (seen * shares > counts.agg(F.sum(seen)).scalar())).drop(seen)
 
 
-def hot_keys_of(listed: DataFrame, column: str) -> DataFrame:
-    """One column's part of `hot_keys`, as `fromvalue`."""
-    return listed.where(F.col(HOT_COLUMN) == column).select(named(column).alias("fromvalue"))
-
-
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to the rows for a few distinct keys as it is scanned. With many, leave it whole."""
     if fits_broadcast(table) or size_in_bytes(table) < _WORTH_RESTRICTING * size_in_bytes(keys):

@@ -22,7 +22,7 @@ from veilframe.operators.permutations import permutation, random_rank
 from veilframe.operators.sizing import shuffle_partitions
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
-from veilframe.sources.store import Store
+from veilframe.sources.store import MAP, SIDE_TABLE, Store
 
 
 class MapError(ValueError):
@@ -38,7 +38,7 @@ def extend_pseudonyms(
     folder of its own. Without a secret, a pseudonym is no function of its value at all, so the
     stored pair is the only link between the two.
     """
-    pseudonym = draw(declared_type, F.col("seed")).alias("tovalue")
+    pseudonym = draw(declared_type, "seed").alias("tovalue")
     scopes = [column for column in values.columns if column != "fromvalue"]
     identity = F.struct(*scopes, "fromvalue") if scopes else F.col("fromvalue")
 
@@ -50,7 +50,7 @@ def extend_pseudonyms(
         seeded = new.withColumn("seed", keyed_seed(secret, new, identity) if secret else fresh_seed())
         return seeded.select(*scopes, "fromvalue", pseudonym)
 
-    vault.extend(name, new_pairs, scopes)
+    vault.creating(MAP).extend(name, new_pairs, scopes)
 
 
 def extend_permutation(vault: Store, name: str, values: DataFrame, secret: Secret | None = None) -> None:
@@ -58,7 +58,7 @@ def extend_permutation(vault: Store, name: str, values: DataFrame, secret: Secre
 
     A small load hides little: a lone new value maps to itself.
     """
-    vault.extend(name, lambda stored: permutation(_missing(stored, values), secret))
+    vault.creating(MAP).extend(name, lambda stored: permutation(_missing(stored, values), secret))
 
 
 def extend_unique(vault: Store, name: str, values: DataFrame, bound: int) -> None:
@@ -74,7 +74,7 @@ def extend_unique(vault: Store, name: str, values: DataFrame, bound: int) -> Non
         pool = _free_numbers(vault.spark, new.count(), bound, taken).withColumnRenamed("fromvalue", "tovalue")
         return new.join(pool, "row_num").select("fromvalue", "tovalue")
 
-    vault.extend(name, new_pairs)
+    vault.creating(MAP).extend(name, new_pairs)
 
 
 def merge_map(vault: Store, name: str, incoming: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def merge_map(vault: Store, name: str, incoming: DataFrame) -> DataFrame:
             rejected.alias("rejected_tovalue"),
         )
     )
-    vault.replace(f"{name}_conflicts", merged.where(F.col("outcome") == "conflict").drop("outcome"))
+    conflicts = merged.where(F.col("outcome") == "conflict").drop("outcome")
+    vault.creating(SIDE_TABLE).replace(f"{name}_conflicts", conflicts)
     vault.append(name, merged.where(F.col("outcome") == "added").select("fromvalue", "tovalue"))
     return merged
 
@@ -107,12 +108,28 @@ def prune_map(vault: Store, name: str, retained: DataFrame) -> None:
     """Erase every pair of a pseudonym map whose value is not in the domain `retained`.
 
     The kept pairs are written anew before the old files are dropped, so a stop loses none of them.
-    Do not prune a permutation: it would hand out an image twice if an erased value came back.
+    A permutation needs `prune_permutation`.
     """
     pairs = vault.read(name)
     vault.rewrite(name, pairs.join(retained, retained.columns, "left_semi").select(pairs.columns))
 
 
+def prune_permutation(vault: Store, name: str, retained: DataFrame) -> None:
+    """Erase every value outside the domain `retained` from both sides of a permutation, keeping it one-to-one.
+
+    As many values lose their image as images lose their value. The two are paired at random, and no other pair changes.
+    """
+    pairs = vault.read(name)
+    for side in ("fromvalue", "tovalue"):
+        pairs = pairs.join(retained.toDF(side).withColumn(f"{side}_stays", F.lit(True)), side, "left")
+    pairs = materialize(pairs)
+    value_stays, image_stays = (F.col(f"{side}_stays").isNotNull() for side in ("fromvalue", "tovalue"))
+    bereft = random_rank(pairs.where(value_stays & ~image_stays).select("fromvalue"))
+    freed = random_rank(pairs.where(image_stays & ~value_stays).select("tovalue").toDF("fromvalue"))
+    reassigned = bereft.join(freed.toDF("tovalue", "row_num"), "row_num").drop("row_num")
+    vault.rewrite(name, pairs.where(value_stays & image_stays).select("fromvalue", "tovalue").union(reassigned))
+
+
 def apply_map(
     rows: DataFrame, column: str, pairs: DataFrame, unmatched: Unmatched = Unmatched.NULL, outcome: str | None = None
 ) -> DataFrame:

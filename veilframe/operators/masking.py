@@ -12,24 +12,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import named, record
+from veilframe.functions.columns import literal, named, record
 from veilframe.functions.defaults import Default
 from veilframe.functions.draws import below, draw
 from veilframe.functions.seeds import Secret, fresh_seed, keyed_seed
 from veilframe.operators.domains import domain, map_domain
-from veilframe.operators.lookups import (
-    Lookup,
-    Unmatched,
-    hot_keys,
-    hot_keys_of,
-    look_up,
-    look_up_live,
-    refuse_unmatched,
-)
+from veilframe.operators.lookups import Lookup, Unmatched, look_up, refuse_unmatched
 from veilframe.operators.maps import MapError, extend_permutation, extend_pseudonyms
 from veilframe.operators.permutations import permutation, random_rank
 from veilframe.operators.sizing import fits_broadcast, sized
-from veilframe.plans.objects import MapSpec, hot_keys_name, map_name, map_scope, stored_maps
+from veilframe.plans.objects import MapSpec, map_name, map_scope, stored_maps
 from veilframe.plans.policy import MAPPED, PERMUTING, PSEUDONYMIZING, ColumnRef, Policy, PolicyError, Rule, Strategy
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
@@ -60,8 +52,6 @@ class Masker:
         run_time: the value of `getdate()`.
         row_keys: for each table, columns that identify a row. Per-row draws then follow from the
             secret and that key, so they are repeatable too. Otherwise every row draws afresh.
-        live: build results that stay right when they are read again after their tables have grown.
-            They need a vault, and `store_hot_keys` first.
     """
 
     policy: Policy
@@ -70,7 +60,6 @@ class Masker:
     unmatched: Unmatched = Unmatched.NULL
     run_time: datetime = field(default_factory=datetime.now)
     row_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    live: bool = False
     _own_secret: Secret = field(default_factory=Secret, init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -83,7 +72,7 @@ class Masker:
         for column in [column for column, rule in self.policy.rules({Strategy.DEFAULT}) if rule.default]:
             source = tables[column.table]
             try:
-                source.select(self._default(source, column).value())
+                source.select(self.default_of(source, column).value())
             except AnalysisException as error:
                 raise PolicyError(f"the default of {column} is not usable: {error.getCondition()}") from error
 
@@ -98,19 +87,6 @@ class Masker:
             specs = [spec.fed_by_all_users() for spec in specs] if admit_children else specs
             run_concurrently(self.vault.spark, lambda spec: self.extend_map(tables, spec), specs)
 
-    def refresh(self, tables: Tables) -> None:
-        """Bring the maps, and the hot keys of any live views, up to date with whole tables."""
-        self.extend_maps(tables)
-        for table in self.policy.output_tables():
-            if table in tables and self.vault and self.vault.exists(hot_keys_name(table)):
-                self.store_hot_keys(tables, table)
-
-    def store_hot_keys(self, tables: Tables, table: str) -> None:
-        """Note in the vault which keys the table's live views must keep out of their shuffles."""
-        rules = self.policy.output_rules(table).items()
-        if keys := [rule.match.key(named(name)).alias(name) for name, rule in rules if rule.strategy in MAPPED]:
-            self.vault.replace(hot_keys_name(table), hot_keys(tables[table].select(*keys)))
-
     def extend_map(self, tables: Tables, spec: MapSpec) -> None:
         """Add the values of `tables` to one stored map."""
         values, secret = map_domain(tables, spec), self.secret and self.secret.derive(spec.name)
@@ -129,21 +105,33 @@ class Masker:
             pairs = pairs.where(F.col(scope) == value)
         return pairs.select("fromvalue", "tovalue")
 
-    def needed_part(self, rows: DataFrame, table: str, also: Sequence[str] = ()) -> DataFrame:
-        """The rows with only the values that masking reads. Spark cannot prune through a cache, a copy or a batch."""
+    def columns_read(self, rows: DataFrame, table: str) -> list[str]:
+        """The columns whose values masking needs: those with a rule in its order, and then any others."""
         rules = self.policy.output_rules(table)
         domains = {self.policy.domain_of(column) for column, _ in self.policy.rules(PERMUTING)}
         expressions = " ".join(rule.default for rule in rules.values() if rule.strategy is Strategy.DEFAULT).lower()
-        read = {name for name, rule in rules.items() if rule.strategy in MAPPED or rule.strategy is Strategy.KEEP}
-        read.update(also, self.row_keys.get(table, ()))
+        read = [name for name, rule in rules.items() if rule.strategy in MAPPED or rule.strategy is Strategy.KEEP]
+        read += self.row_keys.get(table, ())
+        read += [name for name in rows.columns if (table, name) in domains or name.lower() in expressions]
+        return list(dict.fromkeys(read))
+
+    def needed_part(self, rows: DataFrame, table: str, also: Sequence[str] = ()) -> DataFrame:
+        """The rows with only the values that masking reads. Spark cannot prune through a cache, a copy or a batch."""
+        rules, read = self.policy.output_rules(table), {*self.columns_read(rows, table), *also}
         columns = []
         for each in rows.schema:
-            if each.name in read or (table, each.name) in domains or each.name.lower() in expressions:
+            if each.name in read:
                 columns.append(named(each.name))
             elif each.name in rules:
                 columns.append(F.lit(None).cast(each.dataType).alias(each.name, metadata=each.metadata))
         return rows.select(*columns)
 
+    def default_of(self, source: DataFrame, column: ColumnRef) -> Default:
+        """The rule's default, else the one listed for the source database, else the Spark table's own."""
+        rule, held_as = self.policy.rule_of(column), source.schema[column.column]
+        declared = self.policy.catalog_defaults.get(column) or held_as.metadata.get("CURRENT_DEFAULT", "")
+        return Default(rule.default or declared, held_as.dataType, rule.declared_type, self.run_time)
+
     def missing_defaults(self, tables: Tables, table: str) -> list[ColumnRef]:
         """The columns that need the catalog's default, where it has none that fits their type."""
         source = tables[table]
@@ -152,7 +140,7 @@ class Masker:
             for column, rule in self.policy.rules({Strategy.DEFAULT})
             if column.table == table
             and not rule.default
-            and not self._default(source, column).is_usable(source.sparkSession, rule.required)
+            and not self.default_of(source, column).is_usable(source.sparkSession, rule.required)
         ]
 
     def mask(
@@ -211,27 +199,21 @@ class Masker:
         ]
         joined = [column for column in columns if column not in computed]
         lookups = run_concurrently(rows.sparkSession, lambda column: self._lookup(tables, column), joined)
-        by_slot = {slots[column.column]: lookup for column, lookup in zip(joined, lookups)}
-        if self.live and joined:
-            listed = self.vault.read(hot_keys_name(table))
-            rows = look_up_live(rows, by_slot, {slots[name]: hot_keys_of(listed, name) for _, name in joined})
-        else:
-            rows = look_up(rows, by_slot)
+        rows = look_up(rows, {slots[column.column]: lookup for column, lookup in zip(joined, lookups)})
         for column in computed:
             rows = self._with_keyed_pseudonym(rows, column, slots[column.column])
         return rows
 
     def _lookup(self, tables: Tables, column: ColumnRef) -> Lookup:
         rule = self.policy.rule_of(column)
-        key = rule.match.key(named(column.column))
+        key = rule.match.key(column.column)
         if rule.strategy is Strategy.FROM_SET:
             secret = self._secret_for(rule.strategy.value, *column)
         elif self.vault is None:
             secret = self._secret_for(map_name(self.policy, column))
         else:
             return Lookup(key, self.stored_pairs(column))
-        pairs = permutation(self._domain(tables, column), secret)
-        return Lookup(key, pairs if self.live else sized(pairs))
+        return Lookup(key, sized(permutation(self._domain(tables, column), secret)))
 
     def _domain(self, tables: Tables, column: ColumnRef) -> DataFrame:
         owner = self.policy.domain_of(column)
@@ -241,7 +223,7 @@ class Masker:
     def _with_keyed_pseudonym(self, rows: DataFrame, column: ColumnRef, slot: str) -> DataFrame:
         """The pseudonym that `extend_pseudonyms` would store under the same secret, computed in place."""
         rule, scope = self.policy.rule_of(column), map_scope(self.policy, column)
-        key = rule.match.key(named(column.column))
+        key = rule.match.key(column.column)
         identity = record(**scope, fromvalue=key) if scope else key
         seeded = rows.withColumn(slot, keyed_seed(self._secret_for(map_name(self.policy, column)), rows, identity))
         return seeded.withColumn(slot, F.when(named(column.column).isNotNull(), draw(rule.declared_type, F.col(slot))))
@@ -249,7 +231,7 @@ class Masker:
     def _draws_per_row(self, source: DataFrame, column: ColumnRef) -> bool:
         rule = self.policy.rule_of(column)
         if rule.strategy is Strategy.DEFAULT:
-            return self._default(source, column).is_new_guid
+            return self.default_of(source, column).is_new_guid
         return rule.strategy is Strategy.RANDOM or rule.per_row
 
     def _row_seed(self, rows: DataFrame, table: str) -> Column:
@@ -259,14 +241,12 @@ class Masker:
 
     def _with_picks(self, rows: DataFrame, tables: Tables, table: str, slots: Mapping[str, str]) -> DataFrame:
         """Number each column's domain, let each row draw a number, and fetch that member."""
-        if self.live:
-            raise PolicyError(f"{table} picks members per row, which needs a set that does not change")
 
         def pick(name: str) -> Lookup:
             column = ColumnRef(table, name)
             ranked = random_rank(self._domain(tables, column), self._secret_for("members", *column))
             members = ranked.toDF("tovalue", "fromvalue")
-            return Lookup(below(max(members.count(), 1), _column_seed(name)) + 1, members)
+            return Lookup(below(max(members.count(), 1), F.expr(_column_seed(name))) + 1, members)
 
         lookups = run_concurrently(rows.sparkSession, pick, slots)
         if table not in self.row_keys and not all(fits_broadcast(lookup.pairs) for lookup in lookups):
@@ -282,17 +262,11 @@ class Masker:
             return F.lit(None).cast(data_type)
         if rule.strategy is Strategy.RANDOM:
             return draw(rule.declared_type, _column_seed(column.column))
-        default = self._default(source, column)
+        default = self.default_of(source, column)
         if default.is_new_guid:
             return draw("uniqueidentifier", _column_seed(column.column)).try_cast(data_type)
         return default.value()
 
-    def _default(self, source: DataFrame, column: ColumnRef) -> Default:
-        """The rule's default, else the one listed for the source database, else the Spark table's own."""
-        rule, held_as = self.policy.rule_of(column), source.schema[column.column]
-        declared = self.policy.catalog_defaults.get(column) or held_as.metadata.get("CURRENT_DEFAULT", "")
-        return Default(rule.default or declared, held_as.dataType, rule.declared_type, self.run_time)
-
 
 def mask_rows(rows: DataFrame, rules: Mapping[str, Rule], table: str = "rows", **options) -> DataFrame:
     """Mask one DataFrame that needs no other. `options` are those of `Masker`; stored maps are extended first."""
@@ -307,5 +281,5 @@ def _require_columns(tables: Tables, columns: Sequence[ColumnRef]) -> None:
         raise PolicyError(f"the policy needs {', '.join(absent)}, which the given tables lack")
 
 
-def _column_seed(column: str) -> Column:
-    return F.concat(F.col(_ROW_SEED), F.lit(column))
+def _column_seed(column: str) -> str:
+    return f"concat({_ROW_SEED}, {literal(column)})"

@@ -68,6 +68,23 @@ def permutation(values: DataFrame, secret: Secret | None = None) -> DataFrame:
     return spark.sql(_LINK_CYCLES, placed=_placed(values, secret).withColumn("breaks", _array(spark, _breaks(secret))))
 
 
+def fresh_permutation_sql(spark: SparkSession, values: str) -> str:
+    """SQL for a `permutation` of the query `values` under a key that each execution draws anew and never stores."""
+    last = "element_at(points, -1)"
+    lower = f"array_append(points, pmod(xxhash64(sha2(secret || step, 256)), greatest({last}, 1)))"
+    points = f"aggregate(sequence(1, 128), array({2**_POSITION_BITS - 1}L), (points, step) -> {lower})"
+    placed = f"SELECT *, {_bucket(spark)} AS bucket, (SELECT slice({points}, 2, 128) FROM drawn) AS breaks FROM positions"
+    return f"""
+        WITH drawn AS (SELECT uuid() AS secret),
+        positions AS (
+            SELECT fromvalue,
+                   shiftrightunsigned(xxhash64(sha2((SELECT secret FROM drawn) || xxhash64(fromvalue), 256)), 1) AS position
+            FROM ({values})
+        )
+        SELECT * FROM ({_LINK_CYCLES.format(placed=f"({placed})")})
+    """
+
+
 def random_rank(values: DataFrame, secret: Secret | None = None) -> DataFrame:
     """Number a domain from 1 to n in a uniformly random order, as (fromvalue, row_num).
 
@@ -82,11 +99,14 @@ def random_rank(values: DataFrame, secret: Secret | None = None) -> DataFrame:
 
 
 def _placed(values: DataFrame, secret: Secret) -> DataFrame:
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(values.sparkSession)
-    bucket_bits = min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
     position = F.shiftrightunsigned(F.xxhash64(keyed_seed(secret, values, F.col("fromvalue"))), 64 - _POSITION_BITS)
     placed = values.select("fromvalue", position.alias("position"))
-    return placed.selectExpr("*", f"int(shiftright(position, {_POSITION_BITS - bucket_bits})) AS bucket")
+    return placed.selectExpr("*", f"{_bucket(values.sparkSession)} AS bucket")
+
+
+def _bucket(spark: SparkSession) -> str:
+    bits = min((_BUCKETS_PER_PARTITION * shuffle_partitions(spark) - 1).bit_length(), _MAX_BUCKET_BITS)
+    return f"int(shiftright(position, {_POSITION_BITS - bits}))"
 
 
 def _breaks(secret: Secret) -> list[int]:

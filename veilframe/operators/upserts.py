@@ -1,9 +1,10 @@
 """A stored table that holds the highest version of each key.
 
 Masked keys are scattered, so a batch touches every file of the table, and rewriting it for each
-batch would cost as much as a full load. A merge therefore only appends the batch's best rows, and
-the table's view lets them compete with the settled ones. Once the appended rows are a fair part
-of the whole, everything is settled again; the cost per merged row stays constant.
+batch would cost as much as a full load. A merge therefore only appends the rows that beat the
+settled ones to a log in the vault, and the published view shows the log's current rows. Once the
+appended rows are a fair part of the whole, everything is settled again, which changes nothing that a
+recipient can see.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import named, quoted
+from veilframe.operators.lookups import restrict
 from veilframe.operators.sizing import size_in_bytes
-from veilframe.sources.store import Store
+from veilframe.sources.store import SIDE_TABLE, VIEW, Site
 
 _SETTLED = "veil_settled"
 
@@ -31,12 +33,12 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """The table `name` of `store`, with one row per `keys`: the one with the highest `version` ever merged.
+    """The published table `name`, with one row per `keys`: the one with the highest `version` ever merged.
 
     `settle_at` is the size of the appended rows, relative to the settled ones, at which all are settled.
     """
 
-    store: Store
+    site: Site
     name: str
     keys: Sequence[str]
     version: str
@@ -44,45 +46,55 @@ class CurrentTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys and raise versions. Repeated, late and replayed rows change nothing."""
-        first = not self.store.exists(self._versions)
-        best = latest_rows(batch, self.keys, self.version)
-        self.store.append(self._versions, best.withColumn(_SETTLED, F.lit(int(first))), [_SETTLED])
-        if not self.store.exists(self.name):
-            self.store.define_view(self.name, self._current_rows(batch.columns))
-        versions = self.store.read(self._versions)
-        appended, settled = (size_in_bytes(versions.where(F.col(_SETTLED) == state)) for state in (0, 1))
+        vault, best = self.site.vault.creating(SIDE_TABLE), latest_rows(batch, self.keys, self.version)
+        is_published = self.site.release.exists(self.name)
+        if is_published and not vault.exists(self._versions):
+            raise ValueError(f"{self.name} was not published by merges; withdraw it and merge its rows instead")
+
+        def addition(log: DataFrame | None) -> DataFrame:
+            rows = best if log is None else self._beating(best, log.where(F.col(_SETTLED) == 1))
+            return rows.withColumn(_SETTLED, F.lit(int(log is None)))
+
+        vault.extend(self._versions, addition, [_SETTLED])
+        if not is_published:
+            self.site.release.creating(VIEW).define_view(self.name, self._current_rows(batch.columns))
+        log = vault.read(self._versions)
+        appended, settled = (size_in_bytes(log.where(F.col(_SETTLED) == state)) for state in (0, 1))
         if appended > settled * self.settle_at:
             self.settle()
 
     def settle(self) -> None:
-        """Rewrite the table with its current rows only, which also erases superseded ones."""
-        self.store.rewrite(self._versions, self.read().withColumn(_SETTLED, F.lit(1)))
+        """Rewrite the log with its current rows only, which also erases superseded ones from the vault."""
+        self.site.vault.rewrite(self._versions, self.read().withColumn(_SETTLED, F.lit(1)))
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name)
+        return self.site.release.read(self.name)
 
     def drop(self) -> None:
-        self.store.drop(self.name)
-        self.store.drop(self._versions)
+        self.site.release.drop(self.name)
+        self.site.vault.drop(self._versions)
 
     @property
     def _versions(self) -> str:
         return f"{self.name}_versions"
 
+    def _beating(self, rows: DataFrame, settled: DataFrame) -> DataFrame:
+        """The rows whose key is new or whose version is higher. Only keys and versions of `settled` are read."""
+        key, version = F.struct(*map(named, self.keys)), F.struct(named(self.version))
+        held = settled.select(key.alias("_veil_key"), version.alias("_veil_version"))
+        held = restrict(held, rows.select(key.alias("_veil_key")))
+        return rows.join(held, (key == F.col("_veil_key")) & (version <= F.col("_veil_version")), "left_anti")
+
     def _current_rows(self, columns: Sequence[str]) -> str:
-        """Settled rows without a rival pass straight through; only the others are compared."""
+        """An appended row always beats its settled one, so the settled rows are read once and never compared."""
         fields, keys = ", ".join(map(quoted, columns)), ", ".join(map(quoted, self.keys))
         same_key = " AND ".join(f"settled.{key} <=> appended.{key}" for key in map(quoted, self.keys))
+        log = self.site.vault.qualified(self._versions)
         return f"""
-            WITH settled AS (SELECT {fields} FROM {self.store.qualified(self._versions)} WHERE {_SETTLED} = 1),
-            appended AS (SELECT {fields} FROM {self.store.qualified(self._versions)} WHERE {_SETTLED} = 0),
-            rivals AS (
-                SELECT {fields} FROM appended
-                UNION ALL
-                SELECT {fields} FROM settled LEFT SEMI JOIN appended ON {same_key}
-            ),
+            WITH settled AS (SELECT {fields} FROM {log} WHERE {_SETTLED} = 1),
+            appended AS (SELECT {fields} FROM {log} WHERE {_SETTLED} = 0),
             winners AS (
-                SELECT max_by(struct({fields}), struct({quoted(self.version)})) AS best FROM rivals GROUP BY {keys}
+                SELECT max_by(struct({fields}), struct({quoted(self.version)})) AS best FROM appended GROUP BY {keys}
             )
             SELECT {fields} FROM settled LEFT ANTI JOIN appended ON {same_key}
             UNION ALL

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.functions.declared_types import has_draw
-from veilframe.plans.policy import DRAWING, ColumnRef, Policy, PolicyError, Rule, Strategy
+from veilframe.functions.declared_types import Family, has_draw, parse_declared_type
+from veilframe.plans.policy import DRAWING, PERMUTING, PSEUDONYMIZING, ColumnRef, Match, Policy, PolicyError, Rule, Strategy
 from veilframe.session import run_concurrently
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,36 @@ POLICY_FIELDS = ("table_name", "column_name", "declared_type", "nullability", "s
 REFERENCE_FIELDS = ("child_table", "child_column", "parent_table", "parent_column")
 
 
+@dataclass(frozen=True)
+class Meanings:
+    """What the strategies of a policy file mean, where there is a choice.
+
+    Attributes:
+        whole_table: RandomPseudonymPerTable keeps one mapping per table and declared type, not one per column.
+        per_row: RandomFromSet picks any member of the domain for each row, instead of permuting it.
+        ignore_case: pseudonyms of texts disregard the case of A to Z and trailing spaces.
+        digest_long: pseudonyms of `max` types are looked up by a digest, so the values are never shuffled or stored.
+    """
+
+    whole_table: bool = False
+    per_row: bool = False
+    ignore_case: bool = False
+    digest_long: bool = False
+
+    def rule(self, line: Row) -> Rule:
+        """The rule of a sound line of `parse_policy_lines`."""
+        strategy, match = Strategy(line.strategy), Match.EXACT
+        if strategy in PSEUDONYMIZING:
+            declared = parse_declared_type(line.declared_type)
+            if self.digest_long and declared.unlimited:
+                match = Match.DIGEST
+            elif self.ignore_case and declared.family is Family.TEXT:
+                match = Match.IGNORE_CASE
+        whole_table = self.whole_table and strategy is Strategy.PSEUDONYM_PER_TABLE
+        per_row = self.per_row and strategy is Strategy.FROM_SET
+        return Rule(strategy, line.declared_type, line.required, line.default_text, match, whole_table, per_row)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a configuration file."""
     lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
@@ -36,15 +67,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_policy_lines(lines: DataFrame) -> DataFrame:
-    """The fields of each policy line, and as `fault` the first reason why it must stop a run."""
+def parse_policy_lines(lines: DataFrame, type_variants: bool = True) -> DataFrame:
+    """The fields of each policy line, and as `fault` the first reason why it must stop a run.
+
+    `type_variants` is the `variants` of `has_draw`.
+    """
+    drawable = has_draw(F.col("declared_type"), type_variants)
     strategy, required = F.col("strategy"), F.col("required")
     fault = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(~strategy.isin([known.value for known in Strategy]), "unknown_strategy")
         .when(required & F.col("default_text").contains("NULL"), "null_default")
         .when(required & (strategy == Strategy.SET_NULL.value), "set_null")
-        .when(strategy.isin(sorted(each.value for each in DRAWING)) & ~has_draw(F.col("declared_type")), "no_draw")
+        .when(strategy.isin(sorted(each.value for each in DRAWING)) & ~drawable, "no_draw")
     )
     readable = {"declared_type": F.translate("declared_type", '"', ""), "required": F.col("nullability").contains("NO")}
     return _split_fields(lines, POLICY_FIELDS).withColumns(readable).withColumn("fault", fault)
@@ -70,12 +105,17 @@ def load_policy(
     *,
     follow_chains: bool = False,
     skip_faulty: bool = False,
+    complete: bool = False,
+    meanings: Meanings = Meanings(),
 ) -> Policy:
     """Build the policy for `tables`. Configuration has about one line per column, so it is collected.
 
     Lines that name no single column of `tables` are logged and ignored. Of several lines for one
     column the last counts, at the place of the first. Faulty lines are raised together as a
     `PolicyError`, unless `skip_faulty` is set. For `catalog`, see `catalog_defaults`.
+
+    With `complete`, it is also an error if a table with output is missing, or the parent of a permuted
+    column. Ignoring those would withdraw the one's release and give the other different masked keys.
     """
     readers = [
         lambda: _in_order(parse_policy_lines(policy_lines)),
@@ -94,24 +134,35 @@ def load_policy(
         if line.fault or (line.table_name, line.column_name) not in known:
             ignored.append(line)
         else:
-            rule = Rule(Strategy(line.strategy), line.declared_type, line.required, line.default_text)
-            rules.setdefault(line.table_name, {})[line.column_name] = rule
+            rules.setdefault(line.table_name, {})[line.column_name] = meanings.rule(line)
     for line in key_lines:
         child, parent = (line.child_table, line.child_column), (line.parent_table, line.parent_column)
         if {child, parent} <= known:
             foreign_keys[child] = parent
         else:
             ignored.append(line)
+    policy = Policy(rules, foreign_keys, defaults, follow_chains)
+    if complete:
+        _require_sources(policy, known, rule_lines, key_lines)
     if ignored:
         places = ", ".join(f"{line.file_name}:{line.line_no}" for line in ignored)
         log.warning("ignoring lines that are faulty or name no column of the given tables: %s", places)
-    return Policy(rules, foreign_keys, defaults, follow_chains)
+    return policy
 
 
 def catalog_defaults(catalog: DataFrame) -> dict[ColumnRef, str]:
     """The defaults in a database's list of its own columns: (table_name, column_name, column_default)."""
     declared = catalog.select("table_name", "column_name", "column_default").dropna().collect()
-    return {ColumnRef(table, column): default for table, column, default in declared}
+    return {ColumnRef(table, column): default for table, column, default in sorted(declared)}
+
+
+def _require_sources(policy: Policy, known: set[ColumnRef], rule_lines: list[Row], key_lines: list[Row]) -> None:
+    with_output = {line.table_name for line in rule_lines if not line.fault and line.strategy != Strategy.OMIT.value}
+    parents = {(line.child_table, line.child_column): (line.parent_table, line.parent_column) for line in key_lines}
+    needed = {parents.get(column, column) for column, _ in policy.rules(PERMUTING)}
+    absent = with_output - {column.table for column in known} | {".".join(column) for column in needed - known}
+    if absent:
+        raise PolicyError(f"the configuration needs {', '.join(sorted(absent))}, which the source lacks")
 
 
 def _in_order(parsed: DataFrame) -> list[Row]:

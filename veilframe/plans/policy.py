@@ -5,6 +5,7 @@ A policy is an allow-list. A table or column that it does not name is never outp
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Mapping, Set
 from dataclasses import dataclass, field
 from enum import Enum
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import digest, lower_ascii
+from veilframe.functions.columns import quoted
 from veilframe.functions.declared_types import parse_declared_type
 
 
@@ -51,11 +52,17 @@ class Match(str, Enum):
     # Exact, but through a digest of the whole value, so that long values are never shuffled or stored.
     DIGEST = "Digest"
 
-    def key(self, value: Column) -> Column:
-        """The form of a value that a map holds."""
+    def key(self, column: str) -> Column:
+        """The form of a column's value that a map holds."""
+        return F.expr(self.key_sql(column))
+
+    def key_sql(self, column: str) -> str:
+        """`key` as SQL."""
+        value = quoted(column)
         if self is Match.IGNORE_CASE:
-            return lower_ascii(F.rtrim(value))
-        return digest(value) if self is Match.DIGEST else value
+            by_letter = f"translate({value}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+            return f"rtrim(if(octet_length({value}) = length({value}), lower({value}), {by_letter}))"
+        return f"unhex(sha2({value}, 256))" if self is Match.DIGEST else value
 
 
 class ColumnRef(NamedTuple):

@@ -30,7 +30,7 @@ from veilframe.queries.retail import (
     start_run,
 )
 from veilframe.sources.folders import materialize
-from veilframe.sources.store import Site
+from veilframe.sources.store import FOLDER, Site
 
 
 def compare_two_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +100,15 @@ def backfill_masked_year(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = open_table(spark, data_dir, ORDER_LINES)
     tracking = {"carrier_tracking_number": Rule.pseudonym("nvarchar(25)")}
     policy = Policy({ORDER_LINES: keep(LINE_ID) | tracking | keep("line_total", "written_in")})
-    layout = {"date": "modified_date", "year": "modified_year"}
 
     early = {ORDER_LINES: lines.where(before(datetime(2023, 12, 1), "exported_at")).withColumn("written_in", F.lit(1))}
     masker, site = start_run(early, policy)
-    publish_by_year(masker, early, ORDER_LINES, site.release, **layout)
+    publish_by_year(masker, early, ORDER_LINES, site.release, "modified_date", reveal_year=True)
 
     whole = {ORDER_LINES: lines.withColumn("written_in", F.lit(2))}
-    published = backfill_year(Masker(policy, site.vault), whole, ORDER_LINES, site.release, value=2023, **layout)
-    return published.select(LINE_ID, *tracking, "line_total", "modified_year", "written_in")
+    backfill_year(Masker(policy, site.vault), whole, ORDER_LINES, site.release, "modified_date", 2023)
+    published = site.release.read_with_layout(view_name(ORDER_LINES))
+    return published.select(LINE_ID, *tracking, "line_total", F.col(FOLDER).alias("modified_year"), "written_in")
 
 
 def upsert_masked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def upsert_masked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         | keep("total_due")
     )
     masker = Masker(Policy({ORDERS: rules}), site.vault)
-    target = CurrentTable(site.release, view_name(ORDERS), ["sales_order_id"], "revision_number")
+    target = CurrentTable(site, view_name(ORDERS), ["sales_order_id"], "revision_number")
 
     years = sorted(row[0] for row in orders.select(F.year("exported_at")).distinct().collect()) or [None]
     for year in [*years, years[0]]:

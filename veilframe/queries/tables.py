@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.columns import digest
 from veilframe.jobs.releases import publish, publish_by_year, publish_traced
-from veilframe.operators.lookups import Unmatched, with_group_size
+from veilframe.operators.lookups import Lookup, Unmatched, look_up, with_group_size
+from veilframe.operators.sizing import sized
 from veilframe.plans.policy import Match, Policy, Rule
 from veilframe.queries.retail import (
     DOCUMENTS,
@@ -147,7 +148,7 @@ def anonymize_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     parents = {(ORDERS, "customer_id"): (PERSONS, ENTITY_ID), (ORDERS, "store_id"): (STORES, ENTITY_ID)}
     masker, site = start_run(tables, Policy({ORDERS: rules}, parents))
-    return publish_by_year(masker, tables, ORDERS, site.release, "order_date", "order_year").drop("order_year")
+    return publish_by_year(masker, tables, ORDERS, site.release, "order_date")
 
 
 def anonymize_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,13 @@ def anonymize_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
         (ORDER_LINES, "special_offer_id"): (OFFERS, "special_offer_id"),
     }
     masker, site = start_run(tables, Policy({ORDER_LINES: rules}, parents))
-    return publish_traced(masker, tables, ORDER_LINES, site.release, count_unmatched="unmatched")
+    published = publish(masker, tables, ORDER_LINES, site.release)
+
+    # A reference without a parent is one that is null as published, but not in the source.
+    nulls = sum(F.col(column).isNull().cast("int") for _, column in parents)
+    in_source = sized(tables[ORDER_LINES].where(nulls > 0).groupBy(LINE_ID).agg(F.max(nulls)).toDF("fromvalue", "tovalue"))
+    both = look_up(published, {"unmatched": Lookup(F.when(nulls > 0, F.col(LINE_ID)), in_source)})
+    return both.withColumn("unmatched", nulls - F.coalesce("unmatched", F.lit(0)))
 
 
 def anonymize_document_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,47 @@
 """Catalog databases for maps and masked tables, in which a reader never sees half a write.
 
 Each name is a view over a managed Parquet table. Replacing writes a new table and then points the
-view at it; appending adds a partition, which the catalog lists only once its files are complete.
-Old data goes with `DROP TABLE`, so nothing here deletes a path.
+view at it; appending adds a partition, a *load*, which the catalog lists only once its files are complete.
+Loads of like age are merged as they pile up, so a table has a few dozen however long it has grown.
+Old data goes with `DROP TABLE` and `DROP PARTITION`, so nothing here deletes a path.
 """
 
 from __future__ import annotations
 
 import re
-import secrets
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from copy import copy
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from veilframe.functions.columns import named, quoted
+from veilframe.functions.columns import literal, named, quoted
 from veilframe.sources.folders import holds_files, new_folder
 
-# The partition column that numbers the appends to a table. Views hide it.
-LOAD = "veil_load"
+# Partition columns that views hide: the one that names the loads, and one that writers may lay out folders by.
+LOAD, FOLDER = "veil_load", "veil_folder"
+# What masking jobs create: maps, published tables or views, and private tables such as quarantines.
+MAP, VIEW, SIDE_TABLE = "map", "view", "table"
+# This many loads of one generation are merged into one of the next.
+LOADS_PER_MERGE = 16
+
+_FIRST_LOAD = "0"
+_OWNER = "veilframe "
+
+
+class Load(NamedTuple):
+    """One batch of one writer, such as a streaming query. Only a writer's latest batch may be written again."""
+
+    writer: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"batch-{self.writer}-{self.number}"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -34,6 +54,7 @@ class Store:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self._comment = ""
         if spark.catalog.databaseExists(database):
             return
         folder = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
@@ -42,6 +63,18 @@ class Store:
             raise RuntimeError(f"{folder} holds data that this catalog does not know; use the metastore that does")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :folder", args={"folder": folder})
 
+    def creating(self, kind: str) -> Store:
+        """This store, marking whatever it creates as a masking job's object of that kind, for teardown to find."""
+        marking = copy(self)
+        marking._comment = f"COMMENT {literal(_OWNER + kind)}"
+        return marking
+
+    def created(self) -> dict[str, str]:
+        """The kind of each name, in lower case, that was marked by `creating`, even if it was never finished."""
+        marked = [each for each in self.spark.catalog.listTables(self.database) if each.description]
+        names = {re.sub("__v[0-9a-f]{8}$", "", each.name.lower()): each.description for each in marked}
+        return {name: mark.removeprefix(_OWNER) for name, mark in names.items() if mark.startswith(_OWNER)}
+
     def qualified(self, name: str) -> str:
         """The SQL identifier under which any session can read the name."""
         return f"{quoted(self.database)}.{quoted(name)}"
@@ -57,27 +90,37 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def read_with_layout(self, name: str) -> DataFrame:
+        """The rows with the partition columns that the view hides."""
+        rows = self.read(self._existing_table(name))
+        return rows.where(_shown(self._hidden_loads(name))) if LOAD in rows.columns else rows
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (LOAD,)) -> None:
         """Make `rows` the whole content, with their schema. They may be computed from the old content."""
         table = self.stage(name, rows, partition_by)
-        self.define_view(name, self._query_over(table, rows.columns))
-        self._drop_tables(name, keep=table)
+        self.define_view(name, self._query_over(table, rows.columns), keep=table)
 
-    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (LOAD,)) -> str:
         """The first half of `replace`: write a table that no view shows yet.
 
         It is registered before it is written, so whatever a stopped run leaves behind is found
         and dropped by the next `replace` or `drop`.
         """
         table = f"{name.lower()}__v{uuid.uuid4().hex[:8]}"
+        is_one_load = LOAD in partition_by and LOAD not in rows.columns
         schema = StructType([StructField(field.name, field.dataType) for field in rows.schema]).toNullable()
+        columns = schema.toDDL() + (f", {LOAD} string" if is_one_load else "")
         layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
+            f"CREATE TABLE {self.qualified(table)} ({columns}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} {self._comment}"
         )
-        in_table_order = [column for column in rows.columns if column not in partition_by] + list(partition_by)
-        rows.select(*map(named, in_table_order)).write.insertInto(self.qualified(table))
+        if is_one_load and len(partition_by) == 1:
+            # Naming the partition spares a whole table the sort by partition that Spark would otherwise add.
+            target = f"{self.qualified(table)} PARTITION ({LOAD} = '{_FIRST_LOAD}')"
+            rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
+        else:
+            self._insert(table, rows, _FIRST_LOAD if is_one_load else None, overwrite=False)
         return table
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -94,43 +137,54 @@ class Store:
         """
         table = self._current_table(name)
         if table is None:
-            self._create(name, _as_load(addition(None), 0), [LOAD, *partition_by])
+            self._create(name, addition(None), [LOAD, *partition_by])
             return
-        earlier = self._loads(table)
-        # The random step keeps two writers from taking the same number.
-        ours = max(earlier, default=0) + 1 + secrets.randbelow(2**30)
-        self._overwrite(table, _as_load(addition(self.read(name)), ours))
+        earlier, ours = self._compact(name, table), _new_load(0)
+        self._insert(table, addition(self.read(name)), ours)
         added = self._loads(table) - earlier
         if ours in added and len(added) > 1:
             self.drop_partition(name, LOAD, ours)
             raise ConcurrentWriteError(f"another writer added to {self.qualified(name)}")
 
-    def put_batch(self, name: str, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
-        """Add the load with this number. Writing a number again replaces that load and doubles nothing."""
+    def put_batch(self, name: str, rows: DataFrame, load: Load, partition_by: Sequence[str] = ()) -> None:
+        """Add this load. Writing it again replaces it and doubles nothing, and other writers' loads stay."""
         table = self._current_table(name)
         if table is None:
-            self._create(name, _as_load(rows, number), [LOAD, *partition_by])
-        else:
-            self._overwrite(table, _as_load(rows, number))
+            self._create(name, rows.withColumn(LOAD, F.lit(str(load))), [LOAD, *partition_by])
+            return
+        if str(load) in self._compact(name, table):
+            self.drop_partition(name, LOAD, str(load))
+        self._insert(table, rows, str(load))
+
+    def latest_batch(self, name: str, writer: str) -> Load | None:
+        """The writer's last load that had rows, if there is one."""
+        table = self._current_table(name)
+        return _latest_batches(self._loads(table)).get(writer) if table else None
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
-        """`replace`, keeping the table's partitioning. Rewriting a table with its own rows merges its loads."""
+        """`replace`, keeping the table's partitioning. The rows become one load, unless they name their own."""
         columns = self.spark.catalog.listColumns(self.qualified(self._existing_table(name)))
-        partition_by = [column.name for column in columns if column.isPartition]
-        self.replace(name, _as_load(rows, 0) if LOAD in partition_by else rows, partition_by)
+        self.replace(name, rows, [column.name for column in columns if column.isPartition])
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace those folders of a partitioned table that `rows` belong in, and no others."""
-        self._overwrite(self._existing_table(name), rows)
+        self._insert(self._existing_table(name), rows)
 
     def drop_partition(self, name: str, column: str, value: object) -> None:
         """Drop the folder of a partitioned table in which the column has this value, if there is one."""
         table, partition = self.qualified(self._existing_table(name)), f"PARTITION ({quoted(column)} = :value)"
         self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}", args={"value": value})
 
-    def define_view(self, name: str, query: str) -> None:
-        """Create a view, or change its query without a moment in which it is missing."""
-        self.spark.sql(f"{'ALTER' if self.exists(name) else 'CREATE'} VIEW {self.qualified(name)} AS {query}")
+    def define_view(self, name: str, query: str, keep: str | None = None) -> None:
+        """Create a view, or change its query without a moment in which it is missing.
+
+        Of the tables that were stored under the name, only `keep` stays.
+        """
+        if self.exists(name):
+            self.spark.sql(f"ALTER VIEW {self.qualified(name)} AS {query}")
+        else:
+            self.spark.sql(f"CREATE VIEW {self.qualified(name)} {self._comment} AS {query}")
+        self._drop_tables(name, keep)
 
     def drop(self, name: str) -> None:
         """Withdraw the name and drop its data. Does nothing if it is gone already."""
@@ -141,22 +195,52 @@ class Store:
         table = self.stage(name, rows, partition_by)
         if self.exists(name):
             raise ConcurrentWriteError(f"another writer created {self.qualified(name)}")
-        self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {self._query_over(table, rows.columns)}")
+        query = self._query_over(table, rows.columns)
+        self.spark.sql(f"CREATE VIEW {self.qualified(name)} {self._comment} AS {query}")
         self._drop_tables(name, keep=table)
 
-    def _query_over(self, table: str, columns: Sequence[str]) -> str:
-        shown = ", ".join(quoted(column) for column in columns if column != LOAD)
-        # Only with a partition filter does Spark size a partitioned table by its files.
-        return f"SELECT {shown} FROM {self.qualified(table)}" + (f" WHERE {LOAD} >= 0" if LOAD in columns else "")
+    def _query_over(self, table: str, columns: Sequence[str], hidden: Collection[str] = ()) -> str:
+        shown = ", ".join(quoted(column) for column in columns if column not in (LOAD, FOLDER))
+        condition = f" WHERE {_shown(hidden)}" if LOAD in self.read(table).columns else ""
+        return f"SELECT {shown} FROM {self.qualified(table)}{condition}"
 
-    def _overwrite(self, table: str, rows: DataFrame) -> None:
-        columns = self.read(table).columns
+    def _insert(self, table: str, rows: DataFrame, load: str | None = None, overwrite: bool = True) -> None:
+        rows, columns = rows.withColumn(LOAD, F.lit(load)) if load else rows, self.read(table).columns
         if sorted(columns) != sorted(rows.columns):
             raise ValueError(f"{self.qualified(table)} has the columns {columns}, not {rows.columns}")
-        rows.select(*map(named, columns)).write.insertInto(self.qualified(table), overwrite=True)
+        rows.select(*map(named, columns)).write.insertInto(self.qualified(table), overwrite)
         # Micro-batches are written by a session of their own, which refreshes only its own file lists.
         self.spark.catalog.refreshTable(self.qualified(table))
 
+    def _compact(self, name: str, table: str) -> set[str]:
+        """Merge each full generation of loads, and return those that remain.
+
+        The view hides a merged load until it is whole, and from then on the loads that it replaces.
+        Whatever is still hidden was left by a run that stopped between these steps.
+        """
+        loads = self._loads(table)
+        if len(loads) < LOADS_PER_MERGE:
+            return loads
+        columns, hidden = self.read(name).columns, self._hidden_loads(name)
+        for generation in count():
+            for load in loads & hidden:
+                self.drop_partition(name, LOAD, load)
+            loads = self._loads(table)
+            closed = loads - set(map(str, _latest_batches(loads).values()))
+            hidden = {load for load in closed if _generation(load) == generation}
+            if len(hidden) < LOADS_PER_MERGE:
+                return loads
+            merged = _new_load(generation + 1)
+            self.define_view(name, self._query_over(table, columns, [merged]), keep=table)
+            self._insert(table, self.read(table).where(F.col(LOAD).isin(*hidden)).drop(LOAD), merged)
+            self.define_view(name, self._query_over(table, columns, hidden), keep=table)
+
+    def _definition(self, name: str) -> str:
+        return self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+
+    def _hidden_loads(self, name: str) -> set[str]:
+        return set(re.findall(rf"{LOAD} != '([\w-]+)'", self._definition(name)))
+
     def _tables(self, name: str) -> list[str]:
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"{name!r} may hold only letters, digits and underscores")
@@ -166,7 +250,7 @@ class Store:
     def _current_table(self, name: str) -> str | None:
         tables = self._tables(name) if self.exists(name) else []
         if len(tables) > 1:
-            definition = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+            definition = self._definition(name)
             tables = [table for table in tables if table in definition]
         return tables[0] if tables else None
 
@@ -176,9 +260,9 @@ class Store:
             raise LookupError(f"{self.qualified(name)} does not exist")
         return table
 
-    def _loads(self, table: str) -> set[int]:
+    def _loads(self, table: str) -> set[str]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return {int(re.match(rf"{LOAD}=(\d+)", row.partition)[1]) for row in partitions}
+        return {re.match(f"{LOAD}=([^/]+)", row.partition)[1] for row in partitions}
 
     def _drop_tables(self, name: str, keep: str | None = None) -> None:
         for table in self._tables(name):
@@ -186,8 +270,25 @@ class Store:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)} PURGE")
 
 
-def _as_load(rows: DataFrame, number: int) -> DataFrame:
-    return rows.withColumn(LOAD, F.lit(number).cast("bigint"))
+def _shown(hidden: Collection[str]) -> str:
+    """Even with nothing to hide there is a partition filter, since only then does Spark size a table by its files."""
+    return " AND ".join(f"{LOAD} != '{load}'" for load in sorted(hidden) or [""])
+
+
+def _new_load(generation: int) -> str:
+    return f"load-{generation}-{uuid.uuid4().hex[:12]}"
+
+
+def _generation(load: str) -> int | None:
+    """How often a load's rows have been merged. A table's first load, often most of it, is never merged."""
+    if load == _FIRST_LOAD:
+        return None
+    return int(load.split("-")[1]) if load.startswith("load-") else 0
+
+
+def _latest_batches(loads: Collection[str]) -> dict[str, Load]:
+    matches = filter(None, (re.fullmatch(r"batch-(.+)-(\d+)", load) for load in loads))
+    return {batch.writer: batch for batch in sorted(Load(match[1], int(match[2])) for match in matches)}
 
 
 @dataclass(frozen=True)

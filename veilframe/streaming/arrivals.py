@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType, StructType
 from veilframe.functions.columns import named
 from veilframe.operators.lookups import restrict
 from veilframe.sources.folders import scratch_scope
-from veilframe.sources.store import Store
+from veilframe.sources.store import LOAD, SIDE_TABLE, Load, Store
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -26,20 +26,21 @@ class Progress:
     """Where a streaming job saves its progress, and when it runs.
 
     With an `interval` such as "1 minute" it runs until stopped. Without one, it works through
-    what has arrived and then ends. Output is stored by batch number, so a new checkpoint needs a
-    new output too.
+    what has arrived and then ends. A new checkpoint is a new query: it leaves all earlier output
+    as it is, and adds whatever its source delivers.
     """
 
     checkpoint: str
     interval: str | None = None
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start a job that hands each batch, with its number, to `handle`. After a stop, the last may come again."""
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, Load], None]) -> StreamingQuery:
+        """Start a job that hands each batch, with its load, to `handle`. After a stop, the last may come again."""
 
         @scratch_scope()
         def handle_cached(batch: DataFrame, number: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             try:
-                handle(batch.persist(), number)
+                handle(batch.persist(), Load(query_id.replace("-", ""), number))
             finally:
                 batch.unpersist()
 
@@ -48,7 +49,7 @@ class Progress:
         return writer.foreachBatch(handle_cached).start()
 
 
-def first_deliveries(batch: DataFrame, keys: Sequence[str], vault: Store, ledger: str, number: int) -> DataFrame:
+def first_deliveries(batch: DataFrame, keys: Sequence[str], vault: Store, ledger: str, load: Load) -> DataFrame:
     """One row for each key that no earlier batch delivered. The vault table `ledger` remembers the keys.
 
     A repeat may come arbitrarily late, so no watermark could ever trim streaming state, and
@@ -57,11 +58,11 @@ def first_deliveries(batch: DataFrame, keys: Sequence[str], vault: Store, ledger
     """
     new = batch.select(*map(named, keys)).distinct()
     if vault.exists(ledger):
-        earlier = vault.read(ledger).where(F.col("first_batch") < number)
+        earlier = vault.read_with_layout(ledger).where(F.col(LOAD) != str(load))
         if isinstance(batch.schema[keys[0]].dataType, IntegralType):
             leading = named(keys[0])
             earlier = earlier.where(leading.between(*batch.agg(F.min(leading), F.max(leading)).first()))
         new = new.join(restrict(earlier, new), list(keys), "left_anti")
-    vault.put_batch(ledger, new.withColumn("first_batch", F.lit(number).cast("long")), number, ["first_batch"])
-    delivered_now = vault.read(ledger).where(F.col("first_batch") == number)
+    vault.creating(SIDE_TABLE).put_batch(ledger, new, load)
+    delivered_now = vault.read_with_layout(ledger).where(F.col(LOAD) == str(load))
     return batch.dropDuplicates(list(keys)).join(delivered_now, list(keys), "left_semi")

@@ -1,8 +1,8 @@
 """Mask streams.
 
 Maps live in the vault, not in streaming state, so batch jobs and streams share their pseudonyms.
-A batch stores its new pairs before any row that uses them, and its rows are stored under its
-batch number. A batch that is run again therefore finds its pairs and replaces its own rows.
+A batch stores its new pairs before any row that uses them, and its rows are stored under its query's
+id and its number. A batch that is run again therefore finds its pairs and replaces its own rows.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ from veilframe.jobs.releases import require_stable, upsert_batch
 from veilframe.operators.lookups import Unmatched
 from veilframe.operators.masking import Masker
 from veilframe.operators.upserts import CurrentTable
-from veilframe.plans.objects import view_name
+from veilframe.plans.objects import side_table, view_name
 from veilframe.session import run_concurrently
-from veilframe.sources.store import Store
+from veilframe.sources.folders import scratch_scope
+from veilframe.sources.store import LOAD, SIDE_TABLE, VIEW, Load, Store
 from veilframe.streaming.arrivals import Progress, first_deliveries
 
+# The writer of the loads that come out of a quarantine.
+REPLAY = "replay"
+
 
 def mask_streams(
     masker: Masker,
@@ -48,15 +52,15 @@ def mask_streams(
         lane = needed.select(F.struct("*").alias(lanes[table]))
         merged = lane if merged is None else merged.unionByName(lane, allowMissingColumns=True)
 
-    def write(table: str, rows: DataFrame, number: int) -> None:
+    def write(table: str, rows: DataFrame, load: Load) -> None:
         if table in repeat_keys:
-            rows = first_deliveries(rows, repeat_keys[table], masker.vault, _side_table(table, "delivered"), number)
-        release.put_batch(view_name(table), masker.mask({table: rows}, table), number)
+            rows = first_deliveries(rows, repeat_keys[table], masker.vault, side_table(table, "delivered"), load)
+        release.creating(VIEW).put_batch(view_name(table), masker.mask({table: rows}, table), load)
 
-    def handle(batch: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, load: Load) -> None:
         tables = {table: batch.where(F.col(lane).isNotNull()).select(f"{lane}.*") for table, lane in lanes.items()}
         masker.extend_maps(tables, admit_children=True)
-        run_concurrently(release.spark, lambda table: write(table, tables[table], number), tables)
+        run_concurrently(release.spark, lambda table: write(table, tables[table], load), tables)
 
     return progress.for_each_batch(merged, handle)
 
@@ -66,39 +70,74 @@ def mask_with_fixed_maps(
 ) -> StreamingQuery:
     """Mask a stream without changing any map, holding back the rows with a value that a map lacks.
 
-    Those rows go, unmasked, to the vault's `quarantine_name(table)`, to be masked once the maps have grown.
+    Those rows go, unmasked, to the vault's `quarantine_name(table)`, for `release_quarantine` once the maps have grown.
     """
-    require_stable(masker, table)
-    if masker.vault is None or masker.unmatched is not Unmatched.NULL:
-        raise ValueError("a quarantine needs a masker that has a vault and keeps unmatched rows")
+    _require_quarantining(masker, table)
     stream = masker.needed_part(stream, table)
-    originals = {f"_veil_source_{position}": column for position, column in enumerate(stream.columns)}
+    originals = _carried(stream)
 
-    def handle(batch: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, load: Load) -> None:
         rows = masker.mask({table: batch}, table, carry=originals, count_unmatched="_veil_unmatched")
         matched = F.col("_veil_unmatched") == 0
+        held = rows.where(~matched).select(*originals).toDF(*stream.columns)
         writes = [
-            (release, view_name(table), rows.where(matched).drop("_veil_unmatched", *originals)),
-            (masker.vault, quarantine_name(table), rows.where(~matched).select(*originals).toDF(*stream.columns)),
+            (release.creating(VIEW), view_name(table), rows.where(matched).drop("_veil_unmatched", *originals)),
+            (masker.vault.creating(SIDE_TABLE), quarantine_name(table), held),
         ]
-        run_concurrently(release.spark, lambda write: Store.put_batch(*write, number), writes)
+        run_concurrently(release.spark, lambda write: Store.put_batch(*write, load), writes)
 
     return progress.for_each_batch(stream, handle)
 
 
+@scratch_scope()
+def release_quarantine(masker: Masker, table: str, release: Store) -> None:
+    """Publish the held rows that the maps now cover, and take them out of the quarantine.
+
+    Those rows first move, in one step, to a load of their own within the quarantine. That load is published
+    under the same name and then dropped, so a replay that stops at any point is finished by the next one.
+    Run it while the stream is at rest after a finished batch.
+    """
+    _require_quarantining(masker, table)
+    vault, quarantine = masker.vault, quarantine_name(table)
+
+    def publish_moved_rows() -> None:
+        if load := vault.latest_batch(quarantine, REPLAY):
+            moved = vault.read_with_layout(quarantine).where(F.col(LOAD) == str(load))
+            release.creating(VIEW).put_batch(view_name(table), masker.mask({table: moved}, table), load)
+            vault.drop_partition(quarantine, LOAD, str(load))
+
+    if not vault.exists(quarantine):
+        return
+    publish_moved_rows()
+    held, last = vault.read_with_layout(quarantine), release.latest_batch(view_name(table), REPLAY)
+    originals = _carried(held)
+    judged = masker.mask({table: held}, table, carry=originals, count_unmatched="_veil_unmatched")
+    judged = judged.select(*originals, "_veil_unmatched").toDF(*held.columns, "_veil_unmatched")
+    home = F.when(F.col("_veil_unmatched") == 0, str(Load(REPLAY, last.number + 1 if last else 0))).otherwise(F.col(LOAD))
+    vault.rewrite(quarantine, judged.withColumn(LOAD, home).drop("_veil_unmatched"))
+    publish_moved_rows()
+
+
 def mask_into_replica(
     masker: Masker, table: str, stream: DataFrame, replica: CurrentTable, progress: Progress
 ) -> StreamingQuery:
     """Mask a stream of versions, which may come late, twice or out of order, and merge each batch into a replica."""
     require_stable(masker, table)
     needed = masker.needed_part(stream, table)
-    return progress.for_each_batch(needed, lambda batch, _number: upsert_batch(masker, table, batch, replica))
+    return progress.for_each_batch(needed, lambda batch, _load: upsert_batch(masker, table, batch, replica))
 
 
 def quarantine_name(table: str) -> str:
     """The vault table that holds the rows held back from a masked table."""
-    return _side_table(table, "quarantine")
+    return side_table(table, "quarantine")
+
+
+def _require_quarantining(masker: Masker, table: str) -> None:
+    require_stable(masker, table)
+    if masker.vault is None or masker.unmatched is not Unmatched.NULL:
+        raise ValueError("a quarantine needs a masker that has a vault and keeps unmatched rows")
 
 
-def _side_table(table: str, purpose: str) -> str:
-    return f"{view_name(table).removeprefix('vw_')}_{purpose}"
+def _carried(rows: DataFrame) -> dict[str, str]:
+    """A private name for each column, under which it can pass through masking unchanged."""
+    return {f"_veil_source_{position}": column for position, column in enumerate(rows.columns)}

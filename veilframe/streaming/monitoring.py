@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilframe.functions.columns import named
-from veilframe.operators.lookups import Lookup, look_up
-from veilframe.sources.store import Store
+from veilframe.operators.lookups import restrict
+from veilframe.sources.store import SIDE_TABLE, Load, Store
 from veilframe.streaming.arrivals import Progress
 
 
@@ -17,24 +20,26 @@ def monitor_unmapped(
 ) -> StreamingQuery:
     """Keep the vault table `report` at (event_day, row_count, null_rows, unmapped_rows, unmapped_values).
 
-    Each batch adds its counts per day and unmapped key to a ledger, and the days that it touches
-    are summed up again from there. Distinct counts thus stay exact however late a row comes, no
-    streaming state grows, and a batch that is run again changes nothing.
+    Each batch adds its counts per day and unmapped key to a ledger in monthly folders, and the
+    days that it touches are summed up again from theirs. Distinct counts thus stay exact however late a
+    row comes, no streaming state grows, and a batch that is run again changes nothing.
     """
-    ledger = f"{report}_ledger"
+    vault, ledger = vault.creating(SIDE_TABLE), f"{report}_ledger"
     event_day, key, rows = F.col("event_day"), F.col("key"), F.col("count")
 
-    def handle(batch: DataFrame, number: int) -> None:
-        known = Lookup.into("key", vault.read(map_name), "fromvalue", F.lit(True))
-        marked = look_up(batch, {"mapped": known})
-        unmapped = F.when(F.col("mapped").isNull(), key).alias("unmapped")
-        vault.put_batch(ledger, marked.groupBy(event_day, key.isNull().alias("is_null"), unmapped).count(), number)
+    def handle(batch: DataFrame, load: Load) -> None:
+        counts = batch.groupBy(event_day, key).count()
+        known = vault.read(map_name).select(F.col("fromvalue").alias("key"), F.lit(True).alias("mapped"))
+        marked = counts.join(restrict(known, batch.select(key).distinct()), "key", "left")
+        unmapped, month = F.when(F.col("mapped").isNull(), key), F.trunc(event_day, "month").alias("month")
+        entries = marked.groupBy(month, event_day, key.isNull().alias("is_null"), unmapped.alias("unmapped"))
+        vault.put_batch(ledger, entries.agg(F.sum(rows).alias("count")), load, ["month"])
 
-        days = ["NULL", *[f"DATE'{row.event_day}'" for row in batch.select(event_day).dropna().distinct().collect()]]
-        touched = F.expr(f"event_day IS NULL OR event_day IN ({', '.join(days)})")
+        days = [row.event_day for row in batch.select(event_day).dropna().distinct().collect()]
+        touched = _null_or_among("event_day", days)
         figures = (
             vault.read(ledger)
-            .where(touched)
+            .where(touched & _null_or_among("month", {each.replace(day=1) for each in days}))
             .groupBy(event_day)
             .agg(
                 F.sum(rows).alias("row_count"),
@@ -48,3 +53,8 @@ def monitor_unmapped(
         vault.replace(report, figures)
 
     return progress.for_each_batch(stream.select(day.alias("event_day"), named(column).alias("key")), handle)
+
+
+def _null_or_among(column: str, days: Iterable[date]) -> Column:
+    listed = ", ".join(["NULL", *[f"DATE'{day}'" for day in days]])
+    return F.expr(f"{column} IS NULL OR {column} IN ({listed})")

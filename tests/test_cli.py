@@ -15,7 +15,7 @@ POLICY = """table|column|type|nullable|strategy|default
 shop.people|id|bigint|NOT NULL|RandomPseudonymFromSet|
 shop.people|name|nvarchar(8)|NOT NULL|RandomPseudonymPerTable|
 shop.people|Joined|datetime|NULL|None|
-shop.gift_cards|code|char(16)|NULL|Random|
+shop.gift_cards|code|char(16)|NULL|Omit|
 """
 REFERENCES = "child table|child column|parent table|parent column\n"
 
@@ -64,10 +64,29 @@ def test_install_forget_and_teardown(spark, source_options, capsys):
     ]
 
 
-def test_nothing_is_forgotten_while_a_pseudonymized_table_is_missing(spark, tmp_path, source_options, capsys):
-    (tmp_path / "config/policy.tsv").write_text(POLICY.replace("Random|", "RandomPseudonym|").replace("|", "\t"))
-    assert main(["forget", "--site=from_shell", *source_options]) == 2
-    assert "shop.gift_cards.code was not found" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "file", "line", "absent"),
+    [
+        ("install", "policy", "shop.gift_cards|code|char(16)|NULL|Random|", "shop.gift_cards"),
+        ("install", "references", "shop.people|id|shop.parties|id", "shop.parties.id"),
+        ("forget", "policy", "shop.gift_cards|code|char(16)|NULL|RandomPseudonym|", "shop.gift_cards"),
+        ("forget", "policy", "shop.people|nickname|char(16)|NULL|RandomPseudonym|", "shop.people.nickname"),
+    ],
+)
+def test_nothing_is_written_while_a_source_is_missing(spark, tmp_path, source_options, capsys, command, file, line, absent):
+    with (tmp_path / f"config/{file}.tsv").open("a") as lines:
+        lines.write(line.replace("|", "\t"))
+    assert main([command, "--site=incomplete", *source_options]) == 2
+    assert absent in capsys.readouterr().err and not spark.catalog.databaseExists("incomplete_vault")
+
+
+def test_live_views_with_one_mapping_per_table(spark, tmp_path, source_options):
+    spark.sql("CREATE DATABASE shop")
+    spark.read.parquet(str(tmp_path / "shop_people.parquet")).write.saveAsTable("shop.people")
+    assert main(["install", "--site=live", "--live", "--whole-table", *source_options[1:]]) == 0
+    spark.sql("INSERT INTO shop.people VALUES (1, 'Ann', NULL)")
+    assert spark.table("live_release.vw_shop_people_Anonymized").dropna(subset=["id", "name"]).count() == 3
+    assert spark.table("live_vault.nvarchar_8_RandomPseudonymPerTableMap").first().columnname == "_all_"
 
 
 def test_pseudonyms_outlive_the_process(tmp_path, source_options):

@@ -1,4 +1,7 @@
+import re
 import uuid
+from collections import Counter
+from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -6,19 +9,14 @@ from itertools import product
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import bag, column, frame, settings, stored_files
-from veilframe import Masker, Policy, PolicyError, Rule
-from veilframe.jobs.exports import mask_delimited, mask_relational
-from veilframe.jobs.releases import (
-    backfill_year,
-    publish_by_year,
-    publish_live_view,
-    publish_traced,
-    withdraw_live_view,
-)
-from veilframe.sources.delimited import read_delimited, write_delimited
+from tests.support import bag, column, executed_plan, frame, settings, stored_files
+from veilframe import Masker, Policy, PolicyError, Rule, install, teardown
+from veilframe.jobs.exports import mask_delimited, mask_relational, mask_relational_tables
+from veilframe.jobs.releases import backfill_year, publish_by_year, publish_live_view, publish_traced, withdraw
+from veilframe.sources.delimited import Dialect, read_delimited, sort_out_delimited, write_delimited
 from veilframe.sources.folders import new_folder
 from veilframe.sources.relational import Connection
+from veilframe.sources.store import FOLDER
 
 CODES = Policy({"t": {"id": Rule.keep(), "code": Rule.pseudonym("char(12)")}})
 
@@ -40,59 +38,98 @@ def test_a_backfill_rewrites_one_year_and_can_be_repeated(spark, site):
     rows = frame(spark, "id int, code string, at timestamp_ntz", *zip(range(6), "aaabab", years))
     early = rows.where("id < 3")
     for _ in range(2):
-        publish_by_year(filled(site, early), {"t": early}, "t", site.release, "at", "year")
-    others = {path for path in stored_files(site.release) if "year=2023" not in str(path)}
+        publish_by_year(filled(site, early), {"t": early}, "t", site.release, "at", reveal_year=True)
+    others = {path for path in stored_files(site.release) if "=2023" not in str(path)}
 
     for _ in range(2):
-        published = backfill_year(Masker(CODES, site.vault), {"t": rows}, "t", site.release, "at", "year", 2023)
-    assert bag(published.select("id", "year")) == {(0, 2022): 1, (1, 2023): 1, (2, None): 1, (4, 2023): 1}
+        published = backfill_year(Masker(CODES, site.vault), {"t": rows}, "t", site.release, "at", 2023)
+    assert published.columns == ["id", "code"]
+    in_folders = site.release.read_with_layout("vw_t_Anonymized").select("id", FOLDER)
+    assert bag(in_folders) == {(0, 2022): 1, (1, 2023): 1, (2, None): 1, (4, 2023): 1}
     assert len(set(column(published, "code"))) == 1
     assert len(others) == 2 and others < set(stored_files(site.release))
 
-    emptied = backfill_year(Masker(CODES, site.vault), {"t": rows.dropna()}, "t", site.release, "at", "year", None)
+    emptied = backfill_year(Masker(CODES, site.vault), {"t": rows.dropna()}, "t", site.release, "at", None)
     assert sorted(column(emptied, "id")) == [0, 1, 4]
 
 
 def test_a_table_with_an_unstored_permutation_cannot_be_masked_in_parts(spark, site):
     masker = Masker(Policy({"t": {"id": Rule.from_set()}}), site.vault)
     with pytest.raises(PolicyError, match="stored permutation"):
-        backfill_year(masker, {"t": spark.range(1)}, "t", site.release, "at", "year", 2023)
+        backfill_year(masker, {"t": spark.range(1)}, "t", site.release, "at", 2023)
 
 
-def test_a_live_view_follows_its_source_and_its_map(spark, site):
+def test_yearly_folders_do_not_reveal_a_masked_date_unasked(spark, site):
+    with pytest.raises(PolicyError, match="reveal the year"):
+        publish_by_year(Masker(CODES, site.vault), {"t": spark.range(1)}, "t", site.release, "at")
+
+
+def test_a_live_view_follows_its_source_and_its_map_in_other_sessions(spark, site):
     site.vault.append("source", frame(spark, "id int, code string", (1, "a")))
     masker = filled(site, site.vault.read("source"))
-    view = publish_live_view(masker, {"t": site.vault.read("source")}, "t")
-    (pseudonym,) = column(spark.table(view), "code")
+    view = publish_live_view(masker, {"t": site.vault.qualified("source")}, "t", site.release)
+    (pseudonym,) = column(spark.newSession().table(view), "code")
 
     site.vault.append("source", frame(spark, "id int, code string", (2, "a"), (3, "b")))
-    assert set(bag(spark.table(view))) == {(1, pseudonym), (2, pseudonym), (3, None)}
+    assert set(bag(spark.newSession().table(view))) == {(1, pseudonym), (2, pseudonym), (3, None)}
     filled(site, site.vault.read("source"))
-    assert spark.table(view).where("code IS NULL").isEmpty()
+    assert spark.table(view).where("code IS NULL").isEmpty() and stored_files(site.release) == []
 
-    withdraw_live_view(spark, "t")
+    withdraw("t", site.release)
     assert not spark.catalog.tableExists(view) and len(site.vault.names()) == 3
 
 
-@pytest.mark.parametrize("rule", [Rule.pseudonym("bigint"), Rule.from_set()], ids=["large map", "unstored permutation"])
-def test_a_live_view_does_not_rely_on_the_data_as_it_was_when_published(spark, site, rule):
-    site.vault.append("source", spark.range(4000).selectExpr("id % 3 AS code", "hash(id) AS ballast"))
-    masker = Masker(Policy({"t": {"code": rule}}), site.vault)
-    masker.extend_maps({"t": spark.range(50000).toDF("code")})
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
-        view = publish_live_view(masker, {"t": site.vault.read("source")}, "t")
-        site.vault.append("source", spark.range(100, 200).selectExpr("id AS code", "0 AS ballast"))
-        assert spark.table(view).dropna().count() == 4100
-    withdraw_live_view(spark, "t")
-
-
-def test_every_short_awkward_text_survives_a_trip_through_delimited_files(spark):
-    characters = '\t\n\r"\\ #N\x00﻿😀'
+def test_a_live_view_draws_anew_on_every_read_and_its_definition_holds_no_secret(spark, site):
+    site.vault.append("source", spark.range(3000).selectExpr("id", "'name ' || if(id < 2000, 0, id) AS a", "'x' AS b"))
+    masker = Masker(Policy({"t": {"id": Rule.keep(), "a": Rule.from_set(), "b": Rule.random("char(20)")}}), site.vault)
+    view = publish_live_view(masker, {"t": site.vault.qualified("source")}, "t", site.release)
+    site.vault.append("source", frame(spark, "id long, a string, b string", (3000, "late", None)))
+    first, second = (sorted(spark.table(view).collect()) for _ in range(2))
+    for rows in (first, second):
+        assert {row.a for row in rows} == set(column(site.vault.read("source"), "a"))
+        assert len({row.a for row in rows[:2000]}) == 1 and len({row.b for row in rows}) == 3001
+    assert sum(one.a == other.a or one.b == other.b for one, other in zip(first[1999:], second[1999:])) < 13
+    assert not re.search(r"name \d|[0-9A-Fa-f]{32}", spark.sql(f"SHOW CREATE TABLE {view}").first()[0])
+    teardown(site)
+    assert site.release.names() == [] and site.vault.names() == ["source"]
+
+
+def test_a_view_published_small_stays_balanced_and_lets_filters_through(spark, site, nothing_is_small):
+    sources = {"t": site.vault.qualified("source")}
+    site.vault.append("source", frame(spark, "id long, code string", (-1, "a")))
+    view = publish_live_view(filled(site, site.vault.read("source")), sources, "t", site.release)
+    definition = spark.sql(f"SHOW CREATE TABLE {view}").first()
+
+    grown = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS code")
+    site.vault.append("source", grown)
+    install(site, {"t": site.vault.read("source")}, CODES, maps_only=True)
+    assert spark.sql(f"SHOW CREATE TABLE {view}").first() == definition
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = spark.table(view).selectExpr("code", "spark_partition_id() AS task").collect()
+    shuffled = Counter(row.task for row in placed if row.task < 8)
+    assert len(placed) == 60_001 and max(shuffled.values()) < 3000 and len({row.code for row in placed}) == 20_003
+    assert "EqualTo(id,5)" in executed_plan(spark.table(view).where("id = 5"))
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect("\r\n", splittable=True)], ids=["quoted", "splittable"])
+def test_every_short_awkward_text_survives_a_trip_through_delimited_files(spark, dialect):
+    characters = '\t\n\r"\\ #Nn\x00﻿😀'
     values = [None, *["".join(text) for length in range(5) for text in product(characters, repeat=length)]]
     texts = [row for value in values for row in ((value, value), (value, None), (None, value))]
     rows, folder = frame(spark, "first string, last string", *texts), new_folder(spark, "test")
-    write_delimited(rows, folder)
-    assert bag(read_delimited(spark, folder, rows.schema)) == bag(rows)
+    write_delimited(rows.coalesce(1), folder, dialect)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        read = read_delimited(spark, folder, rows.schema, dialect)
+        assert bag(read) == bag(rows)
+        assert (len(bag(read.selectExpr("spark_partition_id()"))) > 1) == dialect.splittable
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+def test_a_file_with_carriage_returns_is_read_and_a_decimal_comma_is_no_number(spark, tmp_path, splittable):
+    (tmp_path / "part.tsv").write_bytes(b"price\tnote\r\n2.5\ta\r\n2,5\tb\r\n")
+    schema = StructType.fromDDL("price decimal(9,4), note string")
+    readable, unreadable = sort_out_delimited(spark, str(tmp_path), schema, Dialect("\r\n", splittable))
+    assert bag(readable) == {(Decimal("2.5"), "a"): 1} and bag(unreadable) == {("2,5\tb",): 1}
 
 
 def test_unreadable_records_are_quarantined(spark, site, tmp_path):
@@ -130,3 +167,17 @@ def test_a_relational_table_is_masked_beside_its_unchanged_source(spark):
     assert bag(database.read(spark, "staff", "id")) == bag(rows)
     with pytest.raises(ValueError, match="its source"):
         mask_relational(spark, masker, database, "staff", "STAFF", split_by="id")
+
+
+def test_related_relational_tables_take_their_parents_keys_and_declared_defaults(spark, site):
+    database = Connection(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    database.replace(spark.range(30), "people")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as link:
+        link.createStatement().execute("""CREATE TABLE sales ("buyer" BIGINT, "note" VARCHAR(9) DEFAULT 'none')""")
+        link.createStatement().execute("INSERT INTO sales VALUES (1, 'a'), (1, 'b'), (2, 'c'), (99, 'd')")
+    rules = {"sales": {"buyer": Rule.pseudonym_from_set(), "note": Rule.default_value()}}
+    masker = Masker(Policy(rules, {("sales", "buyer"): ("people", "id")}), site.vault)
+    mask_relational_tables(spark, masker, database, {"sales": "sales_masked"})
+    ids = dict(site.vault.read("people_id_RandomPseudonymFromSetMap").collect())
+    assert len(ids) == 30
+    assert bag(database.read(spark, "sales_masked")) == {(ids[1], "none"): 2, (ids[2], "none"): 1, (None, "none"): 1}

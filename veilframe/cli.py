@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from veilframe.audits.integrity import lookup_row_loss, null_counts, orphan_counts, overlong_values
 from veilframe.functions.seeds import Secret
 from veilframe.jobs.database import DEFAULT_POLICY_PATH, DEFAULT_REFERENCES_PATH, forget_departed, install, teardown
+from veilframe.jobs.exports import snapshot
 from veilframe.operators.lookups import Unmatched
-from veilframe.plans.config_files import load_policy, parse_policy_lines, read_lines, tables_named_in
+from veilframe.operators.masking import Masker
+from veilframe.plans.config_files import Meanings, load_policy, parse_policy_lines, read_lines, tables_named_in
 from veilframe.plans.policy import PSEUDONYMIZING, Policy, PolicyError, Strategy
 from veilframe.session import run_concurrently, session_builder
+from veilframe.sources.relational import Connection
 from veilframe.sources.store import Site
-from veilframe.sources.tables import Tables, catalog_tables, parquet_tables
+from veilframe.sources.tables import Tables, catalog_name, catalog_tables, parquet_tables
 
 DONE, INCOMPLETE, REFUSED = 0, 1, 2
 
@@ -41,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the configuration, and the source data against it, without writing a site."""
-    tables, policy = _open_source(spark, options)
+    tables, policy = _open_source(spark, options, complete=False)
     reports = {
         "nulls in a required column": null_counts(tables, policy).where("violated"),
         "values too long": overlong_values(tables, policy).where("too_long_rows > 0"),
@@ -56,6 +59,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _install(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fill the maps and publish the masked tables, or bring both up to date."""
+    if options.live and options.source:
+        raise PolicyError("live views need their source tables in the Spark catalog")
     tables, policy = _open_source(spark, options)
     done = install(
         Site.open(spark, options.site, options.location),
@@ -63,6 +68,7 @@ def _install(spark: SparkSession, options: argparse.Namespace) -> int:
         policy,
         run_id=options.run_id,
         maps_only=options.maps_only,
+        live_over={table: catalog_name(table) for table in tables} if options.live else None,
         unmatched=Unmatched(options.unmatched),
         secret=options.secret_file and Secret(options.secret_file.read_bytes().rstrip(b"\r\n")),
     )
@@ -74,7 +80,7 @@ def _install(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _forget(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Erase from the pseudonym maps the values that the source no longer holds."""
+    """Erase from all maps the values that the source no longer holds."""
     tables, policy = _open_source(spark, options)
     # A column that is merely out of reach must not cost its values their pseudonyms.
     for line in parse_policy_lines(read_lines(spark, options.policy)).collect():
@@ -86,14 +92,18 @@ def _forget(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _teardown(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Remove every view and map that installs have created in the site."""
+    """Remove every view, map and side table that masking jobs have created in the site."""
     for each in teardown(Site.open(spark, options.site)):
         print(f"removed {each.kind} {each.name}")
     return DONE
 
 
-def _open_source(spark: SparkSession, options: argparse.Namespace) -> tuple[Tables, Policy]:
+def _open_source(spark: SparkSession, options: argparse.Namespace, complete: bool = True) -> tuple[Tables, Policy]:
+    database = Connection(options.source) if (options.source or "").startswith("jdbc:") else None
+
     def open_if_present(name: str) -> dict[str, DataFrame]:
+        if database:
+            return {name: database.read(spark, name)}
         try:
             return parquet_tables(spark, options.source, [name]) if options.source else catalog_tables(spark, [name])
         except AnalysisException as error:
@@ -106,17 +116,25 @@ def _open_source(spark: SparkSession, options: argparse.Namespace) -> tuple[Tabl
     tables = {name: rows for opened in found for name, rows in opened.items()}
     if not tables:
         raise PolicyError("none of the tables that the configuration names was found")
-    catalog = spark.read.parquet(options.defaults) if options.defaults else None
-    return tables, load_policy(tables, *files, catalog, follow_chains=options.follow_chains)
+    catalog = spark.read.parquet(options.defaults) if options.defaults else database and database.defaults(spark, tables)
+    meanings = Meanings(options.whole_table, options.per_row, options.ignore_case, options.digest_long)
+    policy = load_policy(
+        tables, *files, catalog, follow_chains=options.follow_chains, meanings=meanings, complete=complete
+    )
+    return snapshot(Masker(policy), tables) if database and complete else tables, policy
 
 
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--policy", default=DEFAULT_POLICY_PATH, help="policy file (default: %(default)s)")
     source.add_argument("--references", default=DEFAULT_REFERENCES_PATH, help="foreign keys (default: %(default)s)")
-    source.add_argument("--source", help="Parquet path with {schema} and {table}; without it, the Spark catalog")
+    source.add_argument("--source", help="Parquet path with {schema} and {table}, or JDBC URL; else the Spark catalog")
     source.add_argument("--defaults", help="Parquet table of table_name, column_name and column_default")
     source.add_argument("--follow-chains", action="store_true", help="keep joins along whole chains of foreign keys")
+    source.add_argument("--whole-table", action="store_true", help="RandomPseudonymPerTable: one mapping per table")
+    source.add_argument("--per-row", action="store_true", help="RandomFromSet: pick any member for each row")
+    source.add_argument("--ignore-case", action="store_true", help="texts that differ in case share a pseudonym")
+    source.add_argument("--digest-long", action="store_true", help="match pseudonymized max types by a digest")
     site = argparse.ArgumentParser(add_help=False)
     site.add_argument("--site", required=True, help="use the databases SITE_vault and SITE_release")
     run = argparse.ArgumentParser(add_help=False)
@@ -124,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--unmatched", choices=[mode.value for mode in Unmatched], default=Unmatched.NULL.value)
     run.add_argument("--run-id", help="give the same id again to resume a run that stopped")
     run.add_argument("--maps-only", action="store_true", help="fill the maps and publish nothing")
+    run.add_argument("--live", action="store_true", help="publish views that mask on every read, not copies")
     run.add_argument("--secret-file", type=Path, help="local file with a secret that makes maps repeatable")
 
     parser = argparse.ArgumentParser(prog="veilframe", description=__doc__)

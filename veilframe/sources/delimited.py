@@ -1,57 +1,105 @@
-"""Tab-separated text files with a header, in a dialect that loses nothing.
+"""Tab-separated text files with a header, in two dialects that lose nothing.
 
-Fields are quoted where needed and a quote is doubled. Null is an empty field and the empty string
-is `""`. Tabs, line breaks, backslashes and outer spaces survive a round trip. Because a record may
-span lines, files are not split: deliver a large table as many files.
+Tabs, line breaks, backslashes and outer spaces survive a round trip, and null stays apart from the empty
+string. Fields are read as text and then cast, so a number in another notation is an error and not another number.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from veilframe.functions.columns import named
 from veilframe.sources.folders import materialize
 
 RAW_RECORD = "raw_record"
 
-_DIALECT = {
+_UNREADABLE = "_veil_unreadable"
+_QUOTING = {
     "sep": "\t",
     "header": True,
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITTEN_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# How the splittable dialect writes null, a backslash and the line breaks.
+_NULL, _BACKSLASH, _BREAKS = r"\N", r"\\", {"\n": r"\n", "\r": r"\r"}
 
 
-def write_delimited(rows: DataFrame, folder: str) -> None:
+@dataclass(frozen=True)
+class Dialect:
+    r"""How records are written. Fields may be quoted, and a quote inside is doubled.
+
+    Attributes:
+        line_end: what ends a record.
+        splittable: each record is one line, so that many tasks can read one file. Texts then have
+            `\n`, `\r` and `\\` for line breaks and backslashes, and null is `\N` or an empty field.
+            Otherwise null is an empty field, a quoted field may span lines, and a file is read by one task.
+    """
+
+    line_end: str = "\n"
+    splittable: bool = False
+
+
+def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = Dialect()) -> None:
     """Write a new folder of text files. An existing folder is an error and is left alone."""
-    formats = {"timestampNTZFormat": _WRITTEN_TIMESTAMP, "timestampFormat": _WRITTEN_TIMESTAMP + "XXX"}
-    rows.write.options(**_DIALECT, **formats).csv(folder)
+    options = {"timestampNTZFormat": _WRITTEN_TIMESTAMP, "timestampFormat": _WRITTEN_TIMESTAMP + "XXX"}
+    if dialect.splittable:
+        # Unquoted, a record of nothing but white space would be skipped as a blank line.
+        options |= {"quoteAll": True, "nullValue": _NULL, "emptyValue": ""}
+        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+        rows = rows.withColumns({name: _escaped(named(name)) for name in texts})
+    rows.write.options(**_QUOTING, **options, lineSep=dialect.line_end).csv(folder)
 
 
-def read_delimited(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read text files under a declared schema, failing on a field that does not parse."""
-    return _reader(spark, schema).csv(folder, mode="FAILFAST")
+def read_delimited(spark: SparkSession, folder: str, schema: StructType, dialect: Dialect = Dialect()) -> DataFrame:
+    """Read text files under a declared schema, failing on a record that does not parse."""
+    is_sound = F.assert_true(F.col(_UNREADABLE).isNull(), f"a record in {folder} does not fit its schema").isNull()
+    return _records(spark, folder, schema, dialect).where(is_sound).drop(_UNREADABLE)
 
 
-def sort_out_delimited(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The records that parse under `schema`, and the raw text of those that do not."""
-    with_raw = StructType([*schema, StructField(RAW_RECORD, StringType())])
-    records = _reader(spark, with_raw).csv(folder, mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_RECORD)
+def sort_out_delimited(
+    spark: SparkSession, folder: str, schema: StructType, dialect: Dialect = Dialect()
+) -> tuple[DataFrame, DataFrame]:
+    """The records that parse under `schema`, and the text of those that do not."""
     # Spark parses only the fields a query uses, so a record is judged once, with all of them.
-    records = materialize(records)
-    unreadable = F.col(RAW_RECORD).isNotNull()
-    return records.where(~unreadable).drop(RAW_RECORD), records.where(unreadable).select(RAW_RECORD)
+    records = materialize(_records(spark, folder, schema, dialect))
+    unreadable = F.col(_UNREADABLE).isNotNull()
+    return records.where(~unreadable).drop(_UNREADABLE), records.where(unreadable).select(_UNREADABLE).toDF(RAW_RECORD)
 
 
-def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+def _records(spark: SparkSession, folder: str, schema: StructType, dialect: Dialect) -> DataFrame:
+    """The typed fields, and `_UNREADABLE` for a record with too many, too few, or one that does not parse."""
+    as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _UNREADABLE)])
+    lines = {} if dialect.splittable else {"multiLine": True, "lineSep": dialect.line_end}
     # Left at its default, the null marker would also swallow a quoted empty string.
-    unused_text = uuid.uuid4().hex
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=unused_text)
+    reader = spark.read.schema(as_text).options(**_QUOTING, **lines, enforceSchema=False, nullValue=uuid.uuid4().hex)
+    texts = {name: _unescaped(named(name)) if dialect.splittable else named(name) for name in schema.names}
+    values = {name: text.try_cast(schema[name].dataType) for name, text in texts.items()}
+    misfits = F.array(*[texts[name].isNotNull() & values[name].isNull() for name in schema.names])
+    fields = F.array_join(F.array(*map(named, schema.names)), "\t", "")
+    raw = F.coalesce(_UNREADABLE, F.when(F.array_contains(misfits, True), fields))
+    return reader.csv(folder, columnNameOfCorruptRecord=_UNREADABLE).withColumns(values | {_UNREADABLE: raw})
+
+
+def _escaped(text: Column) -> Column:
+    for character, written in {"\\": _BACKSLASH, **_BREAKS}.items():
+        text = F.replace(text, F.lit(character), F.lit(written))
+    return text
+
+
+def _unescaped(field: Column) -> Column:
+    def with_breaks(part: Column) -> Column:
+        for character, written in _BREAKS.items():
+            part = F.replace(part, F.lit(written), F.lit(character))
+        return part
+
+    decoded = F.array_join(F.transform(F.split(field, r"\\\\"), with_breaks), "\\")
+    return F.when(~field.contains("\\"), field).when(field != _NULL, decoded)

@@ -51,5 +51,13 @@ def data_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def db(spark, data_dir):
+def verifier(spark, data_dir):
     return Verifier(spark, data_dir)
+
+
+@pytest.fixture(params=os.environ.get("TEST_PLANS", "small").split(","))
+def db(verifier, request):
+    """Checks jobs on the plans for small tables, for large ones, or with TEST_PLANS=small,large on both."""
+    if request.param == "large":
+        request.getfixturevalue("nothing_is_small")
+    return verifier

@@ -21,6 +21,7 @@ STATED_IN_SQL = [
     (reports.masked_revenue_by_offer, reports.REVENUE_BY_OFFER_TYPE_SQL),
     (checks.validate_policy_files, checks.POLICY_FAULTS_SQL),
     (checks.validate_reference_files, checks.REFERENCE_VERDICTS_SQL),
+    (checks.check_policy_drift, checks.POLICY_DRIFT_SQL),
     (checks.check_not_null, checks.NULL_COUNTS_SQL),
     (checks.check_foreign_keys, checks.ORPHAN_COUNTS_SQL),
     (checks.check_declared_lengths, checks.OVERLONG_VALUES_SQL),

@@ -6,8 +6,10 @@ import duckdb
 import pytest
 
 from tests.queries.phrases import ENTITY, LINE, LINES, ORDER, ORDERS, RUN_TIME, below, texts
+from tests.support import executed_plan, frame, settings
 from veilframe.queries import checks, databases, plain_strategies, releases, tables
-from veilframe.queries.retail import RECORD_KEYS
+from veilframe.queries.retail import SOURCE_TABLES
+from veilframe.queries.sql_fragments import CELLS, MAPPED_VALUES, configuration
 from veilframe.sources.tables import without_schema
 
 
@@ -125,14 +127,71 @@ def test_document_files(db):
     db.assert_all("file_content IS NULL OR octet_length(file_content) = 8000")
 
 
+def record_links(db):
+    """The foreign keys, and each (table, id) with the records that it refers to, read row by row."""
+    keys = db.rows(f"WITH {configuration('linked')} SELECT child_table, child_column, parent_table FROM foreign_keys")
+    links = {(table, row[0]): set() for table in SOURCE_TABLES for row in db.rows(f"SELECT #1 FROM {without_schema(table)}")}
+    for table, name, parent in keys:
+        for own, other in db.rows(f"SELECT #1, {name} FROM {without_schema(table)} WHERE {name} IS NOT NULL"):
+            links[table, own].add((parent, other))
+    return keys, links
+
+
 def test_a_copy_without_orphans_nulls_no_reference_and_loses_only_the_lost_records(db):
+    keys, links = record_links(db)
+    while lost := [record for record, parents in links.items() if not all(parent in links for parent in parents)]:
+        for record in lost:
+            del links[record]
+    expected = []
+    for table, name, _ in keys:
+        values = [value for own, value in db.rows(f"SELECT #1, {name} FROM {without_schema(table)}") if (table, own) in links]
+        expected.append((table, name, len(values), values.count(None), 0))
     db.run(databases.anonymize_without_orphans)
-    assert db.value("SELECT count(*) FROM result") == 9
-    db.connection.execute(f"CREATE OR REPLACE TEMP TABLE lost_records AS {checks.LOST_RECORDS_SQL}")
-    for table, name, *counts in db.rows("FROM result"):
-        plain = without_schema(table)
-        kept = f"{RECORD_KEYS[table]} NOT IN (SELECT record_id FROM lost_records WHERE table_name = '{plain}')"
-        assert [tuple(counts)] == db.rows(f"SELECT count(*), count(*) - count({name}), 0 FROM {plain} WHERE {kept}")
+    assert len(expected) == 14 and sorted(db.rows("FROM result")) == sorted(expected)
+
+
+def test_an_extract_holds_what_a_breadth_first_search_reaches(db):
+    links, distances = record_links(db)[1], {}
+    orders = "SELECT sales_order_id FROM order_headers WHERE order_date >= '2024-10-01'"
+    lines = f"SELECT {LINE} FROM order_details WHERE sales_order_id IN ({orders})"
+    frontier = set(db.rows(f"SELECT 'trade.order_headers', * FROM ({orders}) UNION SELECT 'trade.order_details', * FROM ({lines})"))
+    while frontier:
+        distances |= dict.fromkeys(frontier, max(distances.values(), default=-1) + 1)
+        frontier = {parent for record in frontier for parent in links[record] if parent in links} - set(distances)
+    db.run(databases.extract_masked_test_database)
+    assert sorted(db.rows("SELECT table_name, source_id, distance FROM result")) == sorted((*at, n) for at, n in distances.items())
+    for table in SOURCE_TABLES:
+        sizes = f"(SELECT #1 AS source_id, count(*) AS size FROM {without_schema(table)} GROUP BY 1)"
+        published = f"(FROM result JOIN {sizes} USING (source_id) WHERE table_name = '{table}' AND masked_id IS NOT NULL)"
+        db.assert_all("published_rows = size AND masked_id IN (SELECT source_id FROM result)", published)
+    assert db.value("SELECT avg((masked_id <> source_id)::INT) FROM result WHERE table_name = 'crm.persons'") > 0.9
+
+
+def test_departed_values_leave_every_map(db):
+    db.run(databases.forget_departed_values)
+    cells = CELLS.replace("< '2024-01-01'", ">= '2022-01-01'")
+    db.assert_same(
+        "SELECT strategy, map_scope, first_pairs, kept_pairs FROM result",
+        f"""WITH {configuration("standard")}, {cells}, {MAPPED_VALUES}
+            SELECT strategy, map_scope, count(value), count(value) FILTER (is_early) FROM mapped_values GROUP BY ALL""",
+    )
+    db.assert_all("changed_pairs = 0 AND departed_left = 0")
+    db.assert_all("reassigned_pairs <= if(strategy = 'RandomPseudonymFromSet', first_pairs - kept_pairs, 0)")
+    assert db.value("SELECT sum(reassigned_pairs) FROM result") > 0
+
+
+def test_the_scan_leaves_out_the_columns_that_are_nulled_or_drawn(db):
+    with settings(db.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        read = executed_plan(db.run(plain_strategies.scan_policy_table)).partition("ReadSchema")[2]
+    assert "line_total" in read and "carrier_tracking_number" not in read and "unit_weight" not in read
+
+
+@pytest.mark.parametrize("declared", ["datetime2", "smalldatetime", "time", "float(24)", "datetimeoffset(7)", "time(7)"])
+def test_the_policy_report_accepts_only_the_basic_types(spark, tmp_path, declared):
+    line = ("draft", "policy", 2, f"t\tc\t{declared}\tNULL\tRandom\t")
+    lines = frame(spark, "file_name string, file_kind string, line_no int, line_text string", line)
+    lines.write.parquet(f"{tmp_path}/config_lines.parquet")
+    assert checks.validate_policy_files(spark, str(tmp_path)).first().fault == (None if declared == "time(7)" else "no_draw")
 
 
 def test_two_releases(db):

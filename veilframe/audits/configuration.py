@@ -9,16 +9,48 @@ from veilframe.functions.columns import record
 from veilframe.operators.hierarchies import climb
 from veilframe.operators.lookups import Lookup, look_up
 from veilframe.plans.config_files import parse_policy_lines, parse_reference_lines
+from veilframe.plans.policy import Strategy
 from veilframe.sources.folders import materialize
 
+_LINE, _COLUMN = ["file_name", "line_no"], ["table_name", "column_name"]
 
-def policy_faults(lines: DataFrame) -> DataFrame:
+
+def policy_faults(lines: DataFrame, type_variants: bool = True) -> DataFrame:
     """Each policy line with its `fault`, if any, and `file_ok`: whether its file is fit to run."""
-    parsed = parse_policy_lines(lines).select("file_name", "line_no", "table_name", "column_name", "fault")
+    parsed = parse_policy_lines(lines, type_variants).select(*_LINE, *_COLUMN, "fault")
     files = parsed.groupBy("file_name").agg((F.count("fault") == 0).alias("file_ok"))
     return parsed.join(files, "file_name")
 
 
+def policy_drift(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Hold each policy file against the database's list of its columns: one row per column that either has.
+
+    `presence` says which side has it. Where both do, three flags say whether the types differ, whether
+    the nullability does, and whether the column must take a default that neither side gives.
+    """
+    last = F.max_by(F.struct("strategy", "declared_type", "required", "default_text"), "line_no").alias("rule")
+    listed = parse_policy_lines(lines).dropna(subset="table_name").groupBy("file_name", *_COLUMN).agg(last)
+    files = lines.agg(F.collect_set("file_name")).scalar()
+    entry = F.struct("data_type", "is_nullable", "column_default").alias("entry")
+    held = catalog.select(*_COLUMN, entry, files.alias("files")).withColumn("file_name", F.explode("files"))
+    rule, entry = F.col("rule"), F.col("entry")
+    takes_default = (rule["strategy"] == Strategy.DEFAULT.value) & (rule["default_text"] == "")
+    flags = {
+        "type_differs": rule["declared_type"] != entry["data_type"],
+        "nullability_differs": rule["required"] != entry["is_nullable"].contains("NO"),
+        "default_missing": takes_default & entry["column_default"].isNull(),
+    }
+    return listed.join(held, ["file_name", *_COLUMN], "full").select(
+        "file_name",
+        *_COLUMN,
+        F.when(rule.isNull(), "catalog_only").when(entry.isNull(), "policy_only").otherwise("both").alias("presence"),
+        "rule.strategy",
+        "rule.declared_type",
+        entry["data_type"].alias("catalog_type"),
+        *[F.when(rule.isNotNull() & entry.isNotNull(), flag).alias(name) for name, flag in flags.items()],
+    )
+
+
 def reference_verdicts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each references line with its `verdict`, and for usable lines the `root_column` at the top of its chain.
 

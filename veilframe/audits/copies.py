@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from veilframe.frames import gather, summary_rows, union_all
 from veilframe.functions.columns import literal, named, quoted, record, total
-from veilframe.plans.policy import PERMUTING, Policy, Strategy
-from veilframe.sources.store import Store
+from veilframe.operators.domains import domain
+from veilframe.operators.masking import Masker
+from veilframe.plans.objects import view_name
+from veilframe.plans.policy import PERMUTING, ColumnRef, Policy, Strategy
+from veilframe.sources.store import Site, Store
+from veilframe.sources.tables import Tables
 
 # These strategies must leave the number of distinct values as it is.
 _VALUE_PRESERVING = PERMUTING | {Strategy.KEEP}
@@ -19,6 +23,10 @@ RELEASE_PROFILE = (
     "view_name string, column_name string, column_position int, strategy string, "
     "row_count long, null_count long, distinct_count long"
 )
+SET_USAGE = (
+    "table_name string, column_name string, strategy string, row_count long, null_count long, "
+    "set_size long, outside_rows long, top_rows long"
+)
 
 
 def release_profile(release: Store, policy: Policy, views: Mapping[str, str]) -> DataFrame:
@@ -46,6 +54,37 @@ def release_profile(release: Store, policy: Policy, views: Mapping[str, str]) ->
     return gather(release.spark, of_table, views, RELEASE_PROFILE)
 
 
+def set_usage(site: Site, tables: Tables, policy: Policy) -> DataFrame:
+    """How the published columns that draw from a per-table mapping or from a domain use that set.
+
+    `outside_rows` hold a value that is not in it, and `top_rows` hold the commonest value.
+    """
+
+    def of_column(column: ColumnRef) -> DataFrame:
+        strategy = policy.rule_of(column).strategy
+        if strategy is Strategy.FROM_SET:
+            owner = policy.domain_of(column)
+            members = domain(tables[owner.table], owner.column)
+        else:
+            members = Masker(policy, site.vault).stored_pairs(column).select("tovalue")
+        offered = members.toDF("value").groupBy("value").agg(F.count("*").alias("members"))
+        used = site.release.read(view_name(column.table)).groupBy(named(column.column).alias("value")).count()
+        is_value = F.col("value").isNotNull()
+        return used.join(offered, "value", "full").agg(
+            F.lit(column.table).alias("table_name"),
+            F.lit(column.column).alias("column_name"),
+            F.lit(strategy.value).alias("strategy"),
+            total("count").alias("row_count"),
+            total("count", ~is_value).alias("null_count"),
+            total("members").alias("set_size"),
+            total("count", is_value & F.col("members").isNull()).alias("outside_rows"),
+            F.coalesce(F.max(F.when(is_value, F.col("count"))), F.lit(0)).alias("top_rows"),
+        )
+
+    columns = [column for column, _ in policy.rules({Strategy.PSEUDONYM_PER_TABLE, Strategy.FROM_SET})]
+    return gather(site.vault.spark, of_column, columns, SET_USAGE)
+
+
 def compare_with_source(rows: DataFrame, masked_columns: Mapping[str, str]) -> DataFrame:
     """Look for signs of poor masking in rows that hold both a source column and its masked version.
 

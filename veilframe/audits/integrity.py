@@ -19,8 +19,9 @@ from veilframe.functions.seeds import Secret
 from veilframe.operators.domains import domain
 from veilframe.operators.lookups import Lookup, look_up
 from veilframe.operators.masking import Masker, MissingDefaultError
+from veilframe.operators.permutations import permutation
 from veilframe.operators.sizing import sized
-from veilframe.plans.policy import MAPPED, PERMUTING, ColumnRef, Policy
+from veilframe.plans.policy import MAPPED, PERMUTING, ColumnRef, Policy, Strategy
 from veilframe.sources.tables import Tables, session_of
 
 
@@ -157,28 +158,23 @@ def surviving_links(tables: Tables, policy: Policy) -> DataFrame:
 
     This is a dry run under a throwaway secret: it stores no map and publishes nothing.
     """
-    secret, run_time = Secret(), datetime.now()
-
-    def masked(column: ColumnRef) -> DataFrame:
-        masker = Masker(policy.narrowed_to(column), secret=secret, run_time=run_time)
-        try:
-            both = masker.mask(tables, column.table, carry={"_veil_source": column.column})
-        except MissingDefaultError:
-            both = tables[column.table].select(named(column.column), F.lit(None))
-        return both.toDF("value", "masked")
+    spark, keys = session_of(tables), policy.published_keys()
+    counts = _masked_counts(tables, policy, list(dict.fromkeys([*keys, *keys.values()])))
 
     def of_key(child: ColumnRef) -> DataFrame:
         parent = policy.foreign_keys[child]
-        sides = [masked(parent), masked(child)]
+        sides = [counts[parent].withColumn("count", F.lit(None).cast("long")), counts[child]]
         if sides[0].dtypes[1] != sides[1].dtypes[1]:
             sides = [side.withColumn("masked", F.col("masked").cast("string")) for side in sides]
-        has_parent = F.col("rows_0") > 0
+        has_parent = F.col("has_parent")
         values = (
-            _rows_per_value([side.where(F.col("value").isNotNull()) for side in sides], ["value", "masked"])
+            union_all(sides)
+            .groupBy("value", "masked")
+            .agg(F.bool_or(F.col("count").isNull()).alias("has_parent"), total("count").alias("children"))
             .groupBy("value")
             .agg(
-                F.when(F.bool_or(has_parent), F.sum("rows_1")).alias("before"),
-                total("rows_1", has_parent & F.col("masked").isNotNull()).alias("after"),
+                F.when(F.bool_or(has_parent), F.sum("children")).alias("before"),
+                total("children", has_parent & F.col("masked").isNotNull()).alias("after"),
             )
         )
         entry = {
@@ -196,7 +192,36 @@ def surviving_links(tables: Tables, policy: Policy) -> DataFrame:
         "child_table string, child_column string, child_strategy string, parent_strategy string, "
         "linked_before long, linked_after long, safe boolean"
     )
-    return gather(session_of(tables), of_key, policy.published_keys(), schema)
+    return gather(spark, of_key, keys, schema)
+
+
+def _masked_counts(tables: Tables, policy: Policy, columns: list[ColumnRef]) -> dict[ColumnRef, DataFrame]:
+    """Each column's non-null rows, counted by (value, masked). A permutation is built once, and meets only counts."""
+    spark, secret, run_time = session_of(tables), Secret(), datetime.now()
+    permuted = {
+        column: (policy.domain_of(column), column if rule.strategy is Strategy.FROM_SET else None)
+        for column, rule in policy.rules(PERMUTING)
+        if column in columns and not rule.per_row
+    }
+
+    def pairs_of(identity: tuple[ColumnRef, ColumnRef | None]) -> DataFrame:
+        table, name = identity[0]
+        return sized(permutation(domain(tables[table], name))).toDF("value", "masked")
+
+    def counts_of(column: ColumnRef) -> DataFrame:
+        if column in permuted:
+            counts = _values(tables, column).where("value IS NOT NULL").groupBy("value").count()
+            return counts.join(pairs[permuted[column]], "value", "left").select("value", "masked", "count")
+        masker = Masker(policy.narrowed_to(column), secret=secret, run_time=run_time)
+        try:
+            both = masker.mask(tables, column.table, carry={"_veil_source": column.column})
+        except MissingDefaultError:
+            both = tables[column.table].select(named(column.column), F.lit(None))
+        return both.toDF("value", "masked").where("value IS NOT NULL").groupBy("value", "masked").count()
+
+    identities = list(dict.fromkeys(permuted.values()))
+    pairs = dict(zip(identities, run_concurrently(spark, pairs_of, identities)))
+    return dict(zip(columns, run_concurrently(spark, counts_of, columns)))
 
 
 def _values(tables: Tables, column: ColumnRef) -> DataFrame:

@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 from veilframe.frames import union_all
 from veilframe.functions.columns import named, record
 from veilframe.operators.lookups import Lookup, look_up
-from veilframe.plans.policy import ColumnRef
+from veilframe.plans.policy import ColumnRef, PolicyError
 from veilframe.session import run_concurrently
 from veilframe.sources.folders import materialize
 from veilframe.sources.tables import Tables
 
 
+def record_references(
+    tables: Tables, foreign_keys: Mapping[ColumnRef, ColumnRef]
+) -> tuple[dict[str, str], dict[ColumnRef, str]]:
+    """The `keys` and `references` of `lost_records`, where each table's first column is its key."""
+    keys = {table: rows.columns[0] for table, rows in tables.items()}
+    if others := sorted(str(parent) for parent in foreign_keys.values() if parent.column != keys[parent.table]):
+        raise PolicyError(f"foreign keys refer to {', '.join(others)} instead of a table's first column")
+    return keys, {child: parent.table for child, parent in foreign_keys.items()}
+
+
 def lost_records(tables: Tables, keys: Mapping[str, str], references: Mapping[ColumnRef, str]) -> DataFrame:
     """Every lost record, as (table_name, record_id, lost_in_round).
 
@@ -41,10 +51,10 @@ def lost_records(tables: Tables, keys: Mapping[str, str], references: Mapping[Co
             outgoing = [(child.column, parents[parent]) for child, parent in references.items() if child.table == table]
             found[table] = _records(tables[table], keys[table], outgoing, only_lost=table not in references.values())
         if inner:
-            return _spread_within(found, _links(tables, keys, inner))
+            return _spread_within(found, record_links(tables, keys, inner))
         return {table: materialize(rows) if table in references.values() else rows for table, rows in found.items()}
 
-    for level in _parents_first(keys, references):
+    for level in parents_first(keys, references):
         for records in run_concurrently(spark, settle, level):
             settled.update(records)
     lost = union_all(rows.select(F.lit(table).alias("table_name"), "*") for table, rows in settled.items())
@@ -61,7 +71,7 @@ def without_lost(tables: Tables, keys: Mapping[str, str], lost: DataFrame) -> di
     return kept
 
 
-def _parents_first(keys: Mapping[str, str], references: Mapping[ColumnRef, str]) -> Iterator[list[frozenset[str]]]:
+def parents_first(keys: Mapping[str, str], references: Mapping[ColumnRef, str]) -> Iterator[list[frozenset[str]]]:
     """Groups of tables that refer to each other, level by level."""
     above = {table: {parent for child, parent in references.items() if child.table == table} for table in keys}
     for middle in keys:
@@ -97,7 +107,8 @@ def _records(rows: DataFrame, key: str, references: list[tuple[str, DataFrame]],
     return fates.groupBy("record_id").agg(F.min("lost").alias("lost_in_round"))
 
 
-def _links(tables: Tables, keys: Mapping[str, str], references: Mapping[ColumnRef, str]) -> DataFrame:
+def record_links(tables: Tables, keys: Mapping[str, str], references: Mapping[ColumnRef, str]) -> DataFrame:
+    """The distinct (node, ancestor) of the references, each a struct of a table and the id of a record."""
     return union_all(
         tables[child.table]
         .where(named(child.column).isNotNull())

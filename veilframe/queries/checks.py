@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.audits.configuration import policy_faults, reference_verdicts
+from veilframe.audits.configuration import policy_drift, policy_faults, reference_verdicts
 from veilframe.audits.integrity import lookup_row_loss, null_counts, orphan_counts, overlong_values, surviving_links
 from veilframe.operators.cascades import lost_records
 from veilframe.queries.retail import (
@@ -20,8 +20,9 @@ from veilframe.queries.sql_fragments import CELLS, LOOKUPS, POLICY_LINES, SPLIT_
 
 
 def validate_policy_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every line of every policy file, with the fault that must stop a run."""
-    return policy_faults(open_table(spark, data_dir, "config_lines").where(F.col("file_kind") == "policy"))
+    """Report every line of every policy file, with the fault that must stop a run. Only basic types may be drawn."""
+    lines = open_table(spark, data_dir, "config_lines").where(F.col("file_kind") == "policy")
+    return policy_faults(lines, type_variants=False)
 
 
 POLICY_FAULTS_SQL = f"""
@@ -32,6 +33,29 @@ FROM policy_lines
 """
 
 
+def check_policy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, before a run, where each policy no longer fits the database's columns, types, nullability or defaults."""
+    tables = open_tables(spark, data_dir, "config_lines", "column_catalog")
+    return policy_drift(tables["config_lines"].where(F.col("file_kind") == "policy"), tables["column_catalog"])
+
+
+POLICY_DRIFT_SQL = f"""
+WITH {SPLIT_LINES},
+listed AS (
+    SELECT file_name, f[1] AS table_name, f[2] AS column_name, arg_max(f, line_no) AS rule
+    FROM split_lines WHERE file_kind = 'policy' AND len(f) = 6 GROUP BY ALL
+),
+held AS (FROM column_catalog, (SELECT DISTINCT file_name FROM config_lines WHERE file_kind = 'policy'))
+SELECT file_name, table_name, column_name,
+       CASE WHEN rule IS NULL THEN 'catalog_only' WHEN data_type IS NULL THEN 'policy_only' ELSE 'both' END AS presence,
+       rule[5] AS strategy, replace(rule[3], '"', '') AS declared_type, data_type AS catalog_type,
+       declared_type <> data_type AS type_differs,
+       contains(rule[4], 'NO') <> contains(is_nullable, 'NO') AS nullability_differs,
+       if(presence = 'both', rule[5:6] = ['Default value', ''] AND column_default IS NULL, NULL) AS default_missing
+FROM listed FULL JOIN held USING (file_name, table_name, column_name)
+"""
+
+
 def validate_reference_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every line of every references file a verdict, and name the column at the top of its chain."""
     lines, catalog = open_tables(spark, data_dir, "config_lines", "column_catalog").values()

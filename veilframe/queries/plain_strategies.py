@@ -29,17 +29,16 @@ log = logging.getLogger(__name__)
 
 
 def scan_policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the order lines with just the columns that the standard policy needs, in its order."""
+    """Read the order lines with just the columns whose values the standard policy needs, in its order."""
     tables = open_tables(spark, data_dir, ORDER_LINES, "config_lines")
     lines = config_file(tables.pop("config_lines"), "policy", "standard")
     lines = lines.where(F.col("line_text").startswith(f"{ORDER_LINES}\t"))
-    needed = load_policy(tables, lines, skip_faulty=True).output_rules(ORDER_LINES)
+    needed = Masker(load_policy(tables, lines, skip_faulty=True)).columns_read(tables[ORDER_LINES], ORDER_LINES)
     return tables[ORDER_LINES].select(*map(named, needed))
 
 
 NEEDED_LINE_COLUMNS_SQL = """
-SELECT sales_order_id, sales_order_detail_id, carrier_tracking_number, order_qty, product_id, special_offer_id,
-       unit_price, line_total, unit_weight
+SELECT sales_order_id, sales_order_detail_id, order_qty, product_id, special_offer_id, unit_price, line_total
 FROM order_details
 """
 

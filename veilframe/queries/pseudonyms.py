@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from veilframe.frames import union_all
 from veilframe.functions.columns import record
 from veilframe.functions.seeds import Secret
-from veilframe.jobs.releases import publish, publish_all
+from veilframe.jobs.releases import publish, publish_traced
 from veilframe.operators.lookups import with_group_size
 from veilframe.operators.masking import Masker
 from veilframe.operators.sizing import shuffle_partitions
@@ -24,6 +24,7 @@ from veilframe.queries.retail import (
     open_tables,
     start_run,
 )
+from veilframe.session import run_concurrently
 from veilframe.sources.tables import without_schema
 
 
@@ -85,10 +86,9 @@ def mask_pseudonym_by_secret(spark: SparkSession, data_dir: str, secret: Secret
 
 
 def _replacements(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
-    """Publish the policy's tables, and count each column's rows by source value and pseudonym."""
+    """Publish the policy's tables, and count each column's published rows by source value and pseudonym."""
     tables = open_tables(spark, data_dir, *policy.tables)
     masker, site = start_run(tables, policy)
-    publish_all(masker, tables, site.release)
 
     def cells(table: str) -> DataFrame:
         sources = {f"source_{column}": column for column in policy.tables[table]}
@@ -96,7 +96,7 @@ def _replacements(spark: SparkSession, data_dir: str, policy: Policy) -> DataFra
             record(table_name=without_schema(table), column_name=name, fromvalue=F.col(source), tovalue=F.col(name))
             for source, name in sources.items()
         ]
-        return masker.mask(tables, table, carry=sources).select(F.inline(F.array(*entries)))
+        return publish_traced(masker, tables, table, site.release, carry=sources).select(F.inline(F.array(*entries)))
 
-    replaced = union_all(map(cells, policy.tables)).where(F.col("fromvalue").isNotNull())
+    replaced = union_all(run_concurrently(spark, cells, policy.tables)).where(F.col("fromvalue").isNotNull())
     return replaced.groupBy(replaced.columns).agg(F.count("*").alias("row_count"))

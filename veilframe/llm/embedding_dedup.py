@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from veilframe.functions.columns import record
 from veilframe.llm.cap_filters import CapFilters, design_filters
 from veilframe.llm.graphs import candidate_pairs, every_tile, own_tile, with_component_id
-from veilframe.llm.staging import fetch, matched, rereadable, stored, stores_result
+from veilframe.llm.staging import fetch, matched, rereadable, stored, stores_result, with_group
 from veilframe.llm.workers import map_slices, offsets_of
 
 # Bounds on angles are widened by this much, which is more than rounding can move them.
@@ -125,7 +125,7 @@ def _sharing_a_filter(members: DataFrame) -> DataFrame:
     passes = members.select(F.col("ball").alias("node"), F.explode("filters").alias("group"), "crowd")
     passes = stored(passes.where("crowd > 1").distinct()).union(passes.where("crowd = 1")).drop("crowd")
     shared = passes.groupBy("group").agg(F.count("*").alias("n_left")).where("n_left > 1")
-    passes = stored(matched(passes, stored(shared))).withColumn("n_right", F.col("n_left"))
+    passes = stored(with_group(passes, shared, "n_left")).withColumn("n_right", F.col("n_left"))
     return stored(candidate_pairs(passes, passes, F.col("a.node") < F.col("b.node")))
 
 

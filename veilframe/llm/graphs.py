@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.llm.staging import fetch, stored, stores_result
+from veilframe.llm.staging import fetch, rereadable, stored, stores_result, with_group
 from veilframe.llm.workers import ship_library
 
 TILE_ROWS = 512
@@ -51,7 +51,7 @@ def connected_components(links: DataFrame, max_task_links: int = 1 << 19) -> Dat
     constant factor (Bögeholz et al., "In-database connected component analysis", 2020). Once at most
     `max_task_links` links are left, one task on an executor finishes them.
     """
-    links, merges = _simplified(links), []
+    links, merges = rereadable(links), []
     while links.count() > max_task_links:
         merges.append(_leaders(links, seed=len(merges)))
         ends = fetch(links, merges[-1], of_a=F.col("a"), of_b=F.col("b"))
@@ -73,9 +73,8 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add `component_id`: the smallest `first_id` among the rows whose `node` the links reach from the row's own."""
     placed = stored(with_component(nodes, connected_components(links)))
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("id"), F.count("*").alias("members"))
-    named = fetch(placed, stored(smallest.where("members > 1").drop("members")), _smallest=F.col("component"))
-    return named.withColumn("component_id", F.coalesce("_smallest.id", "first_id")).drop("_smallest")
+    components = placed.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    return with_group(placed, components, "members").drop("members")
 
 
 def _simplified(links: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.operators.lookups import Lookup, look_up
-from veilframe.operators.sizing import is_plain_file_scan
+from veilframe.operators.sizing import fits_broadcast, is_plain_file_scan, shuffle_partitions
 from veilframe.sources.folders import materialize, scratch_scope
 
 Arguments = ParamSpec("Arguments")
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A key is hot above this many rows, if they are also a quarter of an average shuffle partition.
+_FEWEST_HOT_ROWS = 100
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -58,3 +60,20 @@ def matched(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The inner join of `rows` with `table` on its unique first column, which may be hot in `rows`."""
     found = fetch(rows, table, _found=F.col(table.columns[0]))
     return found.where(F.col("_found").isNotNull()).select(*rows.columns, "_found.*")
+
+
+def with_group(rows: DataFrame, groups: DataFrame, size: str) -> DataFrame:
+    """Join rows back to an aggregate over their key, its first column. Rows whose group it lacks are left out.
+
+    The column `size` counts each group's rows, so the hot groups are known without a probe. They are broadcast,
+    and cannot be more than four times the number of shuffle partitions.
+    """
+    key, groups = groups.columns[0], rereadable(groups)
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), key)
+    total, largest = groups.agg(F.sum(size), F.max(size)).fillna(0).first()
+    most_cold = max(_FEWEST_HOT_ROWS, total // (4 * shuffle_partitions(rows.sparkSession)))
+    if largest <= most_cold:
+        return rows.join(groups, key)
+    hot = F.broadcast(groups.where(F.col(size) > most_cold))
+    return rows.join(hot.select(key), key, "left_anti").join(groups, key).union(rows.join(hot, key))

@@ -49,7 +49,7 @@ def test_odd_long_and_self_repeating_texts(spark):
     assert bag(result) == brute_force(spark, rows)
 
 
-def test_other_columns_and_odd_ids_have_their_stated_results(spark):
+def test_other_columns_and_odd_ids_have_their_stated_results(spark, nothing_is_small):
     rows = [(None, "a\nb"), (7, "a\nb"), (5, "a\nb"), (5, "a\nb"), (7, "a\nB"), (8, "a"), (9, "a")]
     docs = with_clashing_columns(documents(spark, rows), "hash", "lines", "start", "_found", "N_REMOVED")
     cleaned = remove_repeated_chunks(docs).where("hash = 'hash' AND `a.b` = 'a.b'")

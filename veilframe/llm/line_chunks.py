@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import record
-from veilframe.llm.expressions import WORD, corpus_place, let
+from veilframe.llm.expressions import WORD, computed_once, corpus_place, let
 from veilframe.llm.spans import with_spans, without_spans
-from veilframe.llm.staging import matched, rereadable, stored, stores_result
+from veilframe.llm.sparse_joins import may_be_in
+from veilframe.llm.staging import rereadable, stored, stores_result, with_group
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
@@ -79,9 +80,11 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
 def _later_copies(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
     chunks = docs.select(corpus_place().alias("place"), F.inline(line_chunks("text", min_lines, window)))
     worded = F.size(F.filter("lines", lambda line: line.rlike(WORD)))
-    chunks = chunks.where(worded >= min_lines).withColumn("hash", F.xxhash64("lines"))
-    suspects = stored(matched(chunks, stored(chunks.groupBy("hash").count().where("count > 1"))))
-    firsts = suspects.groupBy("hash").agg(F.min(F.struct("place", "start", "lines")).alias("first"))
+    chunks = computed_once(chunks.where(worded >= min_lines), F.xxhash64("lines"), "hash")
+    repeated = stored(chunks.groupBy("hash").count().where("count > 1"))
+    suspects = stored(with_group(chunks.where(may_be_in(repeated)), repeated, "count"))
+    firsts = suspects.groupBy("hash", "count").agg(F.min(F.struct("place", "start", "lines")).alias("first"))
     is_later = F.struct("place", "start") > F.struct("first.place", "first.start")
-    copies = matched(suspects, stored(firsts)).where(is_later & (F.col("lines") == F.col("first.lines")))
+    compared = with_group(suspects.drop("count"), firsts, "count")
+    copies = compared.where(is_later & (F.col("lines") == F.col("first.lines")))
     return copies.groupBy("place").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.llm.expressions import corpus_place, free_name, let
-from veilframe.llm.staging import fetch
+from veilframe.llm.expressions import computed_once, corpus_place, free_name, let
+from veilframe.llm.sparse_joins import sparse_join
 
 
 def without_spans(items: Column, spans: Column) -> Column:
@@ -24,11 +24,12 @@ def without_spans(items: Column, spans: Column) -> Column:
 
 def with_spans(docs: DataFrame, found: DataFrame, remove: Callable[[Column, Column], Column]) -> DataFrame:
     """Apply `remove` to each text that has a row of (place, spans), and add `removed_spans` and `n_removed` to all."""
-    slot = free_name(docs, "found")
-    spans = F.coalesce(F.col(slot)["spans"], F.array().cast("array<struct<start: int, end: int>>"))
+    place, slot = free_name(docs, "place"), free_name(docs, "found")
+    spans = F.coalesce(slot, F.array().cast("array<struct<start: int, end: int>>"))
     results = {
         "text": F.when(F.col(slot).isNull(), F.col("text")).otherwise(remove(F.col("text"), spans)),
         "removed_spans": spans,
         "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
     }
-    return fetch(docs, found, **{slot: corpus_place()}).withColumns(results).drop(slot)
+    joined = sparse_join(computed_once(docs, corpus_place(), place), found.toDF(place, slot), "left")
+    return joined.withColumns(results).drop(place, slot)

@@ -36,15 +36,6 @@ def text_digest(text: Column | str) -> Column:
     return let(F.sha2(or_empty(text), 256), lambda d: F.struct(number(d, 1).alias("high"), number(d, 16).alias("low")))
 
 
-def corpus_place() -> Column:
-    """A struct that orders documents by `doc_id`, null last, and then by a 32-bit hash of `text`.
-
-    Only repeated rows share a place, so neither of them comes before the other.
-    """
-    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return F.struct(number.alias("number"), F.shiftrightunsigned(F.xxhash64(or_empty("text")), 32).alias("variant"))
-
-
 def free_name(rows: DataFrame, wanted: str) -> str:
     """A column name that `rows` do not use, in any letter case."""
     taken = {name.lower() for name in rows.columns}

@@ -7,14 +7,16 @@ out equal in every document. Chunks are counted by hash, and one goes only if it
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import record
-from veilframe.llm.expressions import WORD, computed_once, corpus_place, let
-from veilframe.llm.spans import with_spans, without_spans
+from veilframe.llm.expressions import WORD, computed_once, let
+from veilframe.llm.spans import remove_spans, without_spans
 from veilframe.llm.sparse_joins import may_be_in
-from veilframe.llm.staging import rereadable, stored, stores_result, with_group
+from veilframe.llm.staging import stored, with_group
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
@@ -30,12 +32,11 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     """
     if min(min_lines, window) < 1:
         raise ValueError("min_lines and window must be positive")
-    docs = rereadable(docs)
 
     def remove(text: Column, spans: Column) -> Column:
         return F.array_join(without_spans(F.split(text, "\n"), spans), "\n")
 
-    return with_spans(docs, _later_copies(docs, min_lines, window), remove)
+    return remove_spans(docs, partial(_later_copies, min_lines, window), remove)
 
 
 def line_chunks(text: Column | str, min_lines: int = 2, window: int = 2) -> Column:
@@ -76,9 +77,8 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
     return F.array_compact(F.transform(rolling, cut))
 
 
-@stores_result
-def _later_copies(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
-    chunks = docs.select(corpus_place().alias("place"), F.inline(line_chunks("text", min_lines, window)))
+def _later_copies(min_lines: int, window: int, docs: DataFrame) -> DataFrame:
+    chunks = docs.select("place", F.inline(line_chunks("text", min_lines, window)))
     worded = F.size(F.filter("lines", lambda line: line.rlike(WORD)))
     chunks = computed_once(chunks.where(worded >= min_lines), F.xxhash64("lines"), "hash")
     repeated = stored(chunks.groupBy("hash").count().where("count > 1"))

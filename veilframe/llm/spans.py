@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.llm.expressions import computed_once, corpus_place, free_name, let
-from veilframe.llm.sparse_joins import sparse_join
+from veilframe.llm.expressions import computed_once, free_name, let, or_empty
+from veilframe.llm.sparse_joins import may_be_in, sparse_join
+from veilframe.llm.staging import rereadable, stores_result
 
 
 def without_spans(items: Column, spans: Column) -> Column:
@@ -22,14 +23,32 @@ def without_spans(items: Column, spans: Column) -> Column:
     return let(items, gaps)
 
 
-def with_spans(docs: DataFrame, found: DataFrame, remove: Callable[[Column, Column], Column]) -> DataFrame:
-    """Apply `remove` to each text that has a row of (place, spans), and add `removed_spans` and `n_removed` to all."""
+def remove_spans(
+    docs: DataFrame, find: Callable[[DataFrame], DataFrame], remove: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Cut spans out of the texts, and add `removed_spans` and `n_removed` to every row.
+
+    Args:
+        find: turns rows of (place, text) into one row of (place, spans) for each document that loses any.
+            Places sort by doc_id, null last, and only rows that repeat both doc_id and text share one.
+        remove: gives a text without its spans.
+    """
+    docs = rereadable(docs)
     place, slot = free_name(docs, "place"), free_name(docs, "found")
+    placed = computed_once(docs, _place(docs), place)
+    found = stores_result(find)(placed.select(F.col(place).alias("place"), "text"))
     spans = F.coalesce(slot, F.array().cast("array<struct<start: int, end: int>>"))
     results = {
         "text": F.when(F.col(slot).isNull(), F.col("text")).otherwise(remove(F.col("text"), spans)),
         "removed_spans": spans,
         "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
     }
-    joined = sparse_join(computed_once(docs, corpus_place(), place), found.toDF(place, slot), "left")
-    return joined.withColumns(results).drop(place, slot)
+    return sparse_join(placed, found.toDF(place, slot), "left").withColumns(results).drop(place, slot)
+
+
+def _place(docs: DataFrame) -> Column:
+    """A doc_id as `number`, and as `variant` a 32-bit hash of the text where the id may be shared, or else 0."""
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    variant = F.when(may_be_in(ids.where("rows > 1")), F.shiftrightunsigned(F.xxhash64(or_empty("text")), 32))
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return F.struct(number.alias("number"), variant.otherwise(0).alias("variant"))

@@ -34,7 +34,9 @@ def sparse_join(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFr
 
 def may_be_in(table: DataFrame) -> Column:
     """A test of the column that is named and typed as the table's first. It holds for all its keys, and few others."""
-    n_words = min(_MAX_WORDS, math.ceil((table.count() + 1) / _KEYS_PER_WORD))
+    n_words = min(_MAX_WORDS, math.ceil(table.count() / _KEYS_PER_WORD))
+    if not n_words:
+        return F.lit(False)
     code = F.xxhash64(table.columns[0])
     word = F.pmod(F.shiftright(code, 32), F.lit(n_words)).cast("int")
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(code, at)) for at in range(_BITS_PER_KEY)]

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import record
-from veilframe.llm.expressions import SPACE, WORD, corpus_place, let, words_of
+from veilframe.llm.expressions import SPACE, WORD, let, words_of
 from veilframe.llm.parcels import distinct_columns, match_keys, run_starts
 from veilframe.llm.shingles import shingles
-from veilframe.llm.spans import with_spans, without_spans
-from veilframe.llm.staging import fetch, matched, rereadable, stored, stores_result
+from veilframe.llm.spans import remove_spans, without_spans
+from veilframe.llm.staging import fetch, matched, stored
 from veilframe.llm.workers import map_slices
 
 # In the index a block is two numbers: its document's, and the document's variant above these bits of block number.
@@ -44,14 +44,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, block_words:
     """
     if min(min_words, block_words) < 1:
         raise ValueError("min_words and block_words must be positive")
-    docs = rereadable(docs)
 
     def remove(text: Column, spans: Column) -> Column:
         spaced_words = F.regexp_extract_all(text, F.lit(f"{SPACE}*+(?:{WORD}|\\z)"), 0)
         return F.array_join(without_spans(spaced_words, spans), "")
 
-    placed = docs.select(corpus_place().alias("place"), "text")
-    return with_spans(docs, _duplicate_spans(placed, min_words, block_words), remove)
+    return remove_spans(docs, partial(_duplicate_spans, min_words, block_words), remove)
 
 
 def repeated_spans(words: Sequence[str], references: Sequence[Sequence[str]], width: int) -> Iterator[tuple[int, int]]:
@@ -82,8 +80,7 @@ def repeated_spans(words: Sequence[str], references: Sequence[Sequence[str]], wi
         previous, boundary = boundary, max(end, boundary + 1)
 
 
-@stores_result
-def _duplicate_spans(docs: DataFrame, width: int, block_words: int) -> DataFrame:
+def _duplicate_spans(width: int, block_words: int, docs: DataFrame) -> DataFrame:
     columns = ["number", "part", "earlier_number", "earlier_part"]
     found = match_keys(docs, partial(_index, width, block_words), _earliest_holders, columns).distinct()
     pairs = stored(found.select(_block(*columns[:2]).alias("block"), _block(*columns[2:]).alias("reference")))

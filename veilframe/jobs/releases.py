@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from veilframe.frames import in_year
 from veilframe.functions.columns import named
-from veilframe.operators.live_views import masking_query, store_hot_keys
+from veilframe.operators.live_views import masking_query, store_hot_keys, store_secret
 from veilframe.operators.masking import Masker
 from veilframe.operators.upserts import CurrentTable
 from veilframe.plans.objects import view_name
@@ -87,6 +87,7 @@ def publish_live_view(masker: Masker, sources: Mapping[str, str], table: str, re
         raise ValueError("a live view needs a vault, since its definition must hold no secret")
     query = masking_query(masker, sources, table)
     store_hot_keys(masker.vault, masker.policy, table, release.spark.table(sources[table]))
+    store_secret(masker.vault, masker.policy, table)
     release.creating(VIEW).define_view(view_name(table), query)
     return release.qualified(view_name(table))
 

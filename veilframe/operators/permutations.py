@@ -22,6 +22,8 @@ _POSITION_BITS = 63
 # Enough buckets per partition to even out the tasks, and few enough to bound the summary rows.
 _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKET_BITS = 18
+# About 44 breaks use up the line; this many do so beyond any doubt.
+_MOST_BREAKS = 128
 
 # A cycle is numbered by the breaks above it. Nearly all values lie above one of the first few.
 _QUICK_CYCLES = " ".join(f"WHEN position >= get(breaks, {at}) THEN {at}" for at in range(8))
@@ -68,21 +70,16 @@ def permutation(values: DataFrame, secret: Secret | None = None) -> DataFrame:
     return spark.sql(_LINK_CYCLES, placed=_placed(values, secret).withColumn("breaks", _array(spark, _breaks(secret))))
 
 
-def fresh_permutation_sql(spark: SparkSession, values: str) -> str:
-    """SQL for a `permutation` of the query `values` under a key that each execution draws anew and never stores."""
-    last = "element_at(points, -1)"
-    lower = f"array_append(points, pmod(xxhash64(sha2(secret || step, 256)), greatest({last}, 1)))"
-    points = f"aggregate(sequence(1, 128), array({2**_POSITION_BITS - 1}L), (points, step) -> {lower})"
-    placed = f"SELECT *, {_bucket(spark)} AS bucket, (SELECT slice({points}, 2, 128) FROM drawn) AS breaks FROM positions"
-    return f"""
-        WITH drawn AS (SELECT uuid() AS secret),
-        positions AS (
-            SELECT fromvalue,
-                   shiftrightunsigned(xxhash64(sha2((SELECT secret FROM drawn) || xxhash64(fromvalue), 256)), 1) AS position
-            FROM ({values})
-        )
-        SELECT * FROM ({_LINK_CYCLES.format(placed=f"({placed})")})
-    """
+def permutation_sql(spark: SparkSession, values: str, key: str) -> str:
+    """SQL for a `permutation` of the query `values`, under the text `secret` in the one row of the query `key`."""
+    lower = "array_append(points, pmod(xxhash64(sha2(secret || step, 256)), greatest(element_at(points, -1), 1)))"
+    points = f"aggregate(sequence(1, {_MOST_BREAKS}), array({2**_POSITION_BITS - 1}L), (points, step) -> {lower})"
+    position = f"shiftrightunsigned(xxhash64(sha2(({key}) || ':' || xxhash64(fromvalue), 256)), {64 - _POSITION_BITS})"
+    placed = f"""(
+        SELECT *, {_bucket(spark)} AS bucket, (SELECT slice({points}, 2, {_MOST_BREAKS}) FROM ({key})) AS breaks
+        FROM (SELECT fromvalue, {position} AS position FROM ({values}))
+    )"""
+    return _LINK_CYCLES.format(placed=placed)
 
 
 def random_rank(values: DataFrame, secret: Secret | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ def sample_dir():
 
 
 def sample_rows(table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{sample_dir()}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{sample_dir()}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def documents(spark, rows):

@@ -33,7 +33,8 @@ def brute_force(rows, width, percent):
     sets = {}
     for doc_id, text in rows:
         lowered = words(re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
-        sets[doc_id] = {" ".join(lowered[at : at + width]) for at in range(max(bool(lowered), len(lowered) - width + 1))}
+        starts = range(max(bool(lowered), len(lowered) - width + 1))
+        sets[doc_id] = {" ".join(lowered[at : at + width]) for at in starts}
     smallest = smallest_reachable(sets, similar_pairs(sets, percent))
     return Counter((doc_id, len(sets[doc_id]), smallest[doc_id]) for doc_id, _ in rows)
 
@@ -57,7 +58,8 @@ def test_chains_crowds_ties_and_odd_texts_are_grouped_as_by_comparing_all_pairs(
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other, third = (" ".join(prose(seed, 80)) for seed in range(3))
-    rows = [(4, text), (4, text), (9, text + " x"), (None, text), (9, other), (None, third), (1, None), (2, ""), (3, "")]
+    rows = [(4, text), (4, text), (9, text + " x"), (None, text), (9, other), (None, third)]
+    rows += [(1, None), (2, ""), (3, "")]
     docs = with_clashing_columns(documents(spark, rows), "digest", "_row", "component_id", "node")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -76,7 +78,8 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
     links += [(luck.randrange(1000, 1300), luck.randrange(1300, 1600)) for _ in range(200)]
     found = dict(connected_components(frame(spark, "a long, b long", *links), max_task_links=100).collect())
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert smallest_reachable(found, found.items()) == expected and len(set(found.values())) == len(set(expected.values()))
+    assert smallest_reachable(found, found.items()) == expected
+    assert len(set(found.values())) == len(set(expected.values()))
 
 
 def test_a_threshold_of_zero_is_refused():

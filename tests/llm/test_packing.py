@@ -44,7 +44,8 @@ def checked_sequences(pieces, limits):
 
 def test_the_dot_product_pairs_pieces_that_complement_each_other():
     mostly_prompt, mostly_answer = [60, 1, 5], [40, 1, 40]
-    bins, offsets = place_by_dot_product(np.array([mostly_answer] * 20 + [mostly_prompt] * 20).T, np.array([100.0, 4, 45]))
+    demands = np.array([mostly_answer] * 20 + [mostly_prompt] * 20).T
+    bins, offsets = place_by_dot_product(demands, np.array([100.0, 4, 45]))
     assert Counter(bins.tolist()) == dict.fromkeys(range(20), 2) and (offsets == 0).sum() == 20
     with pytest.raises(ValueError, match="exceeds"):
         place_by_dot_product(np.array([[101], [1], [0]]), np.array([100.0, 4, 45]))
@@ -83,7 +84,7 @@ def test_odd_and_repeated_rows_are_assembled_into_padded_sequences(spark):
 
 def test_only_the_answers_of_a_conversation_bear_loss(spark):
     # Made up for the test: a chat out of order, with a repeated turn and turns that lack a place or a role.
-    turns = [(1, 1, "assistant", "b c"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 2, None, None), (None, 0, "user", "d")]
+    turns = [(1, 1, "assistant", "b c"), *[(1, 0, "user", "a")] * 2, (1, 2, None, None), (None, 0, "user", "d")]
     examples = conversations_as_examples(frame(spark, "conv_id long, turn long, role string, text string", *turns))
     pieces = cut_examples(examples, tokenizer_file(WORD_BPE), 2).collect()
     assert {piece.example_id: list(piece.loss_mask) for piece in pieces} == {1: [0, 0, 1, 1, 1, 0], None: [0, 0]}

@@ -21,7 +21,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     # The address is made up for the test.
     texts[5] += " write to jo@example.com\n" + texts[4]
     rows = [(number, text, None, None, len(text or "")) for number, text in [*texts.items(), *enumerate(ODD_TEXTS, 50)]]
-    frame(spark, LABELS, *[(number, int(number < 200), 0) for number in texts]).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = frame(spark, LABELS, *[(number, int(number < 200), 0) for number in texts])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     docs = with_clashing_columns(frame(spark, DOCUMENTS, *rows, rows[1]), "others", "n_removed", "kept", "pii_kinds")
     columns, kept = docs.dtypes, []

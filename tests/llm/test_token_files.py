@@ -83,7 +83,8 @@ def test_odd_rows_round_trip_through_many_shards_and_stray_files_are_ignored(spa
     (folder / "tokens-of-a-lost-task.bin").write_bytes(b"half a shard")
     read = read_token_files(spark, str(folder)).orderBy("start").collect()
     assert len(manifest) > 8 and {shard.bits for shard in manifest} == {17}
-    assert [(row.doc_id, as_ids(row.ids)) for row in read] == [(n, library_ids(BYTE_BPE, t) + [70_000]) for n, t in rows]
+    expected = [(doc_id, library_ids(BYTE_BPE, text) + [70_000]) for doc_id, text in rows]
+    assert [(row.doc_id, as_ids(row.ids)) for row in read] == expected
     assert [row.start for row in read[1:]] == np.cumsum([row.n_tokens for row in read[:-1]]).tolist()
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(folder), tokenizer_file(BYTE_BPE), 0)

@@ -34,7 +34,11 @@ ODD_URLS = [
 def brute_force(page_id, url, rules):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda match: match[0].lower(), host)
-    fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(end + start), len(end), end + start, verdict)
+        for end, start, verdict in rules
+        if f".{host}".endswith(f".{end}") and path.startswith(start)
+    ]
     return page_id, host, path, *max(fitting, default=(None, "allow"))[-2:]
 
 
@@ -53,11 +57,13 @@ def test_many_rules_with_ties_and_contradictions(spark):
     def place():
         return ".".join(luck.choices("abcd", k=luck.randint(1, 4))), "/" + "".join(luck.choices("xy/", k=3))
 
-    rules = [(host, path[: luck.randint(0, 4)], luck.choice(["allow", "block"])) for host, path in (place() for _ in range(300))]
+    places = [place() for _ in range(300)]
+    rules = [(host, path[: luck.randint(0, 4)], luck.choice(["allow", "block"])) for host, path in places]
     rows = [(number, "https://" + "".join(place())) for number in range(2000)]
     pages = with_clashing_columns(frame(spark, PAGES, *rows), "host", "Verdict", "key", "_found")
     judged = judge_urls(pages, frame(spark, RULES, *rules)).where("_found = '_found'")
-    assert bag(judged.select("page_id", "host", "path", "rule", "verdict")) == Counter(brute_force(*row, rules) for row in rows)
+    expected = Counter(brute_force(*row, rules) for row in rows)
+    assert bag(judged.select("page_id", "host", "path", "rule", "verdict")) == expected
 
 
 def test_a_cascade_of_several_levels_is_exact_over_its_universe_and_small(spark):

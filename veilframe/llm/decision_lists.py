@@ -98,7 +98,7 @@ def _grow(examples: np.ndarray, is_target: np.ndarray, max_conditions: int) -> C
     """Add the condition of greatest gain until only targets are covered. Ties go to the earlier statistic."""
     rule: Conjunction = ()
     while len(rule) < max_conditions and is_target.any() and not is_target.all():
-        options = [_best_cut(examples, is_target, name, side) for name in examples.dtype.names for side in (True, False)]
+        options = [_best_cut(examples, is_target, name, up) for name in examples.dtype.names for up in (True, False)]
         gain, condition = max(options, key=lambda option: option[0])
         if gain <= 0:
             break

@@ -121,7 +121,7 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) ->
 
 
 def assemble(packed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
-    """One row per sequence: sequence_id, its padded ids and loss_mask, and the example_ids and lengths of its pieces."""
+    """One row per sequence: sequence_id, its padded ids and loss_mask, and its pieces' example_ids and lengths."""
 
     def padded(field: str, filler: bytes) -> Column:
         joined = F.aggregate(F.col("pieces")[field], F.lit(b""), lambda head, tail: F.concat(head, tail))

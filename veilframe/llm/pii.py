@@ -6,6 +6,8 @@ runs, with no map to store and nothing to shuffle. All of it is one projection o
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,15 @@ def reidentify(docs: DataFrame, secret: Secret) -> DataFrame:
 
 
 def _rewrite(docs: DataFrame, secret: Secret, kinds_column: str | None, inverse: bool) -> DataFrame:
-    text, key = F.col("text"), free_name(docs, "key")
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, secret.derive("text pseudonyms").as_column(docs.sparkSession))
+    return with_fields(keyed, _rewritten(key, kinds_column, inverse)).drop(key)
+
+
+@lru_cache(maxsize=8)
+def _rewritten(key: str, kinds_column: str | None, inverse: bool) -> Column:
+    """The new columns as a struct. Building it takes thousands of calls to the JVM, so it is kept."""
+    text = F.col("text")
 
     def judged(value: Column) -> Column:
         options = [
@@ -58,5 +68,4 @@ def _rewrite(docs: DataFrame, secret: Secret, kinds_column: str | None, inverse:
 
     candidates = F.transform(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), judged)
     untouched = result(text, F.array().cast("array<string>"))
-    keyed = docs.withColumn(key, secret.derive("text pseudonyms").as_column(docs.sparkSession))
-    return with_fields(keyed, F.when(text.rlike(TELLTALES), let(candidates, spliced)).otherwise(untouched)).drop(key)
+    return F.when(text.rlike(TELLTALES), let(candidates, spliced)).otherwise(untouched)

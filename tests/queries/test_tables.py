@@ -130,7 +130,7 @@ def test_document_files(db):
 def record_links(db):
     """The foreign keys, and each (table, id) with the records that it refers to, read row by row."""
     keys = db.rows(f"WITH {configuration('linked')} SELECT child_table, child_column, parent_table FROM foreign_keys")
-    links = {(table, row[0]): set() for table in SOURCE_TABLES for row in db.rows(f"SELECT #1 FROM {without_schema(table)}")}
+    links = {(table, own): set() for table in SOURCE_TABLES for own, *_ in db.rows(f"FROM {without_schema(table)}")}
     for table, name, parent in keys:
         for own, other in db.rows(f"SELECT #1, {name} FROM {without_schema(table)} WHERE {name} IS NOT NULL"):
             links[table, own].add((parent, other))
@@ -144,7 +144,8 @@ def test_a_copy_without_orphans_nulls_no_reference_and_loses_only_the_lost_recor
             del links[record]
     expected = []
     for table, name, _ in keys:
-        values = [value for own, value in db.rows(f"SELECT #1, {name} FROM {without_schema(table)}") if (table, own) in links]
+        rows = db.rows(f"SELECT #1, {name} FROM {without_schema(table)}")
+        values = [value for own, value in rows if (table, own) in links]
         expected.append((table, name, len(values), values.count(None), 0))
     db.run(databases.anonymize_without_orphans)
     assert len(expected) == 14 and sorted(db.rows("FROM result")) == sorted(expected)
@@ -154,15 +155,17 @@ def test_an_extract_holds_what_a_breadth_first_search_reaches(db):
     links, distances = record_links(db)[1], {}
     orders = "SELECT sales_order_id FROM order_headers WHERE order_date >= '2024-10-01'"
     lines = f"SELECT {LINE} FROM order_details WHERE sales_order_id IN ({orders})"
-    frontier = set(db.rows(f"SELECT 'trade.order_headers', * FROM ({orders}) UNION SELECT 'trade.order_details', * FROM ({lines})"))
+    starts = {"trade.order_headers": orders, "trade.order_details": lines}
+    frontier = {(table, own) for table, query in starts.items() for (own,) in db.rows(query)}
     while frontier:
         distances |= dict.fromkeys(frontier, max(distances.values(), default=-1) + 1)
         frontier = {parent for record in frontier for parent in links[record] if parent in links} - set(distances)
     db.run(databases.extract_masked_test_database)
-    assert sorted(db.rows("SELECT table_name, source_id, distance FROM result")) == sorted((*at, n) for at, n in distances.items())
+    expected = [(*record, distance) for record, distance in distances.items()]
+    assert sorted(db.rows("SELECT table_name, source_id, distance FROM result")) == sorted(expected)
     for table in SOURCE_TABLES:
         sizes = f"(SELECT #1 AS source_id, count(*) AS size FROM {without_schema(table)} GROUP BY 1)"
-        published = f"(FROM result JOIN {sizes} USING (source_id) WHERE table_name = '{table}' AND masked_id IS NOT NULL)"
+        published = f"(FROM result JOIN {sizes} USING (source_id) WHERE table_name = '{table}' AND masked_id NOT NULL)"
         db.assert_all("published_rows = size AND masked_id IN (SELECT source_id FROM result)", published)
     assert db.value("SELECT avg((masked_id <> source_id)::INT) FROM result WHERE table_name = 'crm.persons'") > 0.9
 
@@ -186,12 +189,13 @@ def test_the_scan_leaves_out_the_columns_that_are_nulled_or_drawn(db):
     assert "line_total" in read and "carrier_tracking_number" not in read and "unit_weight" not in read
 
 
-@pytest.mark.parametrize("declared", ["datetime2", "smalldatetime", "time", "float(24)", "datetimeoffset(7)", "time(7)"])
+@pytest.mark.parametrize("declared", "datetime2 smalldatetime time float(24) datetimeoffset(7) time(7)".split())
 def test_the_policy_report_accepts_only_the_basic_types(spark, tmp_path, declared):
     line = ("draft", "policy", 2, f"t\tc\t{declared}\tNULL\tRandom\t")
     lines = frame(spark, "file_name string, file_kind string, line_no int, line_text string", line)
     lines.write.parquet(f"{tmp_path}/config_lines.parquet")
-    assert checks.validate_policy_files(spark, str(tmp_path)).first().fault == (None if declared == "time(7)" else "no_draw")
+    fault = checks.validate_policy_files(spark, str(tmp_path)).first().fault
+    assert fault == (None if declared == "time(7)" else "no_draw")
 
 
 def test_two_releases(db):

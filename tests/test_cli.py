@@ -73,7 +73,7 @@ def test_install_forget_and_teardown(spark, source_options, capsys):
         ("forget", "policy", "shop.people|nickname|char(16)|NULL|RandomPseudonym|", "shop.people.nickname"),
     ],
 )
-def test_nothing_is_written_while_a_source_is_missing(spark, tmp_path, source_options, capsys, command, file, line, absent):
+def test_a_missing_source_stops_all_writes(spark, tmp_path, source_options, capsys, command, file, line, absent):
     with (tmp_path / f"config/{file}.tsv").open("a") as lines:
         lines.write(line.replace("|", "\t"))
     assert main([command, "--site=incomplete", *source_options]) == 2

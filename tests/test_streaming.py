@@ -97,7 +97,7 @@ def test_rows_that_a_fixed_map_lacks_are_held_back(spark, site, arriving, run_th
     assert [path for path in stored_files(site.vault) if "quarantine" not in str(path)] == map_files
 
 
-def test_streams_with_new_checkpoints_continue_an_installed_table_and_teardown_finds_all(spark, site, arriving, tmp_path):
+def test_new_checkpoints_continue_an_installed_table_and_teardown_finds_all(spark, site, arriving, tmp_path):
     schema, policy = "id long, name string", Policy({"t": {"id": Rule.keep(), "name": Rule.pseudonym("char(9)")}})
     install(site, {"t": frame(spark, schema, (1, "a"))}, policy)
     for checkpoint, rows in {"first": [(2, "a"), (3, "b")], "second": [(3, "b"), (4, "b")]}.items():

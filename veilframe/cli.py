@@ -116,7 +116,9 @@ def _open_source(spark: SparkSession, options: argparse.Namespace, complete: boo
     tables = {name: rows for opened in found for name, rows in opened.items()}
     if not tables:
         raise PolicyError("none of the tables that the configuration names was found")
-    catalog = spark.read.parquet(options.defaults) if options.defaults else database and database.defaults(spark, tables)
+    catalog = spark.read.parquet(options.defaults) if options.defaults else None
+    if database and catalog is None:
+        catalog = database.defaults(spark, tables)
     meanings = Meanings(options.whole_table, options.per_row, options.ignore_case, options.digest_long)
     policy = load_policy(
         tables, *files, catalog, follow_chains=options.follow_chains, meanings=meanings, complete=complete

@@ -46,7 +46,8 @@ def extract(
         reached = materialize(union_all(nodes).groupBy("node").agg(F.min(DISTANCE).alias(DISTANCE)))
         if inner := {child: parent for child, parent in references.items() if {child.table, parent} <= group}:
             reached = _climb(reached, materialize(record_links(tables, keys, inner)))
-        return {table: _rows_of(tables[table], keys[table], reached.where(F.col("node.table") == table)) for table in group}
+        own = {table: reached.where(F.col("node.table") == table) for table in group}
+        return {table: _rows_of(tables[table], keys[table], own[table]) for table in group}
 
     extracted: dict[str, DataFrame] = {}
     for level in reversed(list(parents_first(keys, references))):
@@ -71,7 +72,7 @@ def _climb(reached: DataFrame, links: DataFrame) -> DataFrame:
     """Pass distances up the links until none falls. If no record has two links, each pass doubles their reach."""
     doubling, reach = links.groupBy("node").count().where(F.col("count") > 1).isEmpty(), 1
     while True:
-        onward = reached.join(links, "node").select(F.col("ancestor").alias("node"), (F.col(DISTANCE) + reach).alias("new"))
+        onward = reached.join(links, "node").selectExpr("ancestor AS node", f"{DISTANCE} + {reach} AS new")
         both = reached.unionByName(onward, allowMissingColumns=True).groupBy("node")
         state = materialize(both.agg(F.min(DISTANCE).alias("old"), F.min(F.least(DISTANCE, "new")).alias(DISTANCE)))
         if state.where(~F.col("old").eqNullSafe(F.col(DISTANCE))).isEmpty():

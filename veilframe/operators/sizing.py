@@ -8,6 +8,7 @@ from veilframe.sources.folders import materialize
 
 _ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union"}
 _FILES = "HadoopFsRelation"
+_CHEAP_SOURCES = {_FILES, "InMemoryRelation", "LocalRelation", "Range"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,7 +40,7 @@ def is_plain_file_scan(rows: DataFrame) -> bool:
 
 def is_cheap_to_reread(rows: DataFrame) -> bool:
     """Whether reading the rows again repeats no join, aggregate or call to another system."""
-    return _sources(rows._jdf.queryExecution().optimizedPlan()) <= {_FILES, "InMemoryRelation", "LocalRelation", "Range"}
+    return _sources(rows._jdf.queryExecution().optimizedPlan()) <= _CHEAP_SOURCES
 
 
 def sized(rows: DataFrame) -> DataFrame:

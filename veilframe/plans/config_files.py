@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.functions.declared_types import Family, has_draw, parse_declared_type
-from veilframe.plans.policy import DRAWING, PERMUTING, PSEUDONYMIZING, ColumnRef, Match, Policy, PolicyError, Rule, Strategy
+from veilframe.plans.policy import (
+    DRAWING,
+    PERMUTING,
+    PSEUDONYMIZING,
+    ColumnRef,
+    Match,
+    Policy,
+    PolicyError,
+    Rule,
+    Strategy,
+)
 from veilframe.session import run_concurrently
 
 log = logging.getLogger(__name__)

@@ -171,7 +171,8 @@ def anonymize_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A reference without a parent is one that is null as published, but not in the source.
     nulls = sum(F.col(column).isNull().cast("int") for _, column in parents)
-    in_source = sized(tables[ORDER_LINES].where(nulls > 0).groupBy(LINE_ID).agg(F.max(nulls)).toDF("fromvalue", "tovalue"))
+    incomplete = tables[ORDER_LINES].where(nulls > 0).groupBy(LINE_ID).agg(F.max(nulls))
+    in_source = sized(incomplete.toDF("fromvalue", "tovalue"))
     both = look_up(published, {"unmatched": Lookup(F.when(nulls > 0, F.col(LINE_ID)), in_source)})
     return both.withColumn("unmatched", nulls - F.coalesce("unmatched", F.lit(0)))
 

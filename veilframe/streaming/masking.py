@@ -113,7 +113,8 @@ def release_quarantine(masker: Masker, table: str, release: Store) -> None:
     originals = _carried(held)
     judged = masker.mask({table: held}, table, carry=originals, count_unmatched="_veil_unmatched")
     judged = judged.select(*originals, "_veil_unmatched").toDF(*held.columns, "_veil_unmatched")
-    home = F.when(F.col("_veil_unmatched") == 0, str(Load(REPLAY, last.number + 1 if last else 0))).otherwise(F.col(LOAD))
+    ready = Load(REPLAY, last.number + 1 if last else 0)
+    home = F.when(F.col("_veil_unmatched") == 0, str(ready)).otherwise(F.col(LOAD))
     vault.rewrite(quarantine, judged.withColumn(LOAD, home).drop("_veil_unmatched"))
     publish_moved_rows()
 

@@ -226,7 +226,7 @@ class Masker:
         key = rule.match.key(column.column)
         identity = record(**scope, fromvalue=key) if scope else key
         seeded = rows.withColumn(slot, keyed_seed(self._secret_for(map_name(self.policy, column)), rows, identity))
-        return seeded.withColumn(slot, F.when(named(column.column).isNotNull(), draw(rule.declared_type, F.col(slot))))
+        return seeded.withColumn(slot, F.when(named(column.column).isNotNull(), draw(rule.declared_type, slot)))
 
     def _draws_per_row(self, source: DataFrame, column: ColumnRef) -> bool:
         rule = self.policy.rule_of(column)

@@ -48,7 +48,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
         transducer, encoder = _compiled(model)
         originals = texts.fill_null("").to_pylist()
         normalized = pa.array(map(transducer.normalize, originals), pa.large_string())
-        ids = _as_lists(*encoder.encode(normalized), transducer.unknown_id)
+        flat, offsets = encoder.encode(normalized)
+        ids = pa.ListArray.from_arrays(offsets.astype(np.int32), flat.view(np.int32))
         if not verify:
             return {"ids": ids}
         return {"ids": ids, "round_trips": pa.array(map(str.__eq__, _decoded(transducer, ids), originals), pa.bool_())}
@@ -88,15 +89,9 @@ def _compiled(model: PieceModel) -> tuple[PieceTransducer, WordEncoder]:
     def encode_words(words: list[str]) -> list[bytes]:
         return [np.array(transducer.shortest_path(word), ID_TYPE).tobytes() for word in words]
 
-    return transducer, WordEncoder(encode_words, by_word=len(cuts_inside_pieces) == 0)
-
-
-def _as_lists(ids: np.ndarray, offsets: np.ndarray, unknown_id: int) -> pa.Array:
-    """One list per text. Without byte fallback, a run of unknown characters is a single unknown piece."""
-    stays = np.ones(len(ids) + 1, bool)
-    stays[1:-1] = (ids[1:] != unknown_id) | (ids[:-1] != unknown_id)
-    stays[offsets] = True
-    return pa.ListArray.from_arrays(offsets_of(stays)[offsets].astype(np.int32), ids[stays[:-1]].view(np.int32))
+    # A word starts with one of these, so if they are pieces, no run of unknown characters spans two words.
+    by_word = len(cuts_inside_pieces) == 0 and set(" ,.") <= transducer.scores.keys()
+    return transducer, WordEncoder(encode_words, by_word)
 
 
 def _decoded(transducer: PieceTransducer, lists: pa.Array) -> list[str]:

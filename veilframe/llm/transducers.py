@@ -120,7 +120,9 @@ class PieceTransducer:
                     costs[end], arrivals[end] = so_far + emission.cost, emission
         backwards, place = [], len(text)
         while place:
-            backwards += reversed(arrivals[place].ids)
+            # Without byte fallback, a run of unknown characters is a single unknown piece.
+            if not (backwards and backwards[-1] == arrivals[place].ids[0] == self.unknown_id):
+                backwards += reversed(arrivals[place].ids)
             place -= len(arrivals[place].text)
         return backwards[::-1]
 

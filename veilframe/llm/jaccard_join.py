@@ -23,7 +23,7 @@ from veilframe.llm.graphs import with_component_id
 from veilframe.llm.parcels import distinct_columns, is_alone, match_keys, run_starts
 from veilframe.llm.prefix_filters import least_shared, similar_set_links
 from veilframe.llm.shingles import shingles
-from veilframe.llm.staging import matched, rereadable, stored, stores_result
+from veilframe.llm.staging import matched, rereadable, stored, stores_result, with_group
 from veilframe.llm.workers import map_slices, offsets_of
 
 # The halves of a digest are never negative, so this stands for no text in particular.
@@ -80,33 +80,36 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     docs = rereadable(docs.select("doc_id", "text")).withColumn("digest", text_digest("text"))
     rows = stored(docs.select("doc_id", "digest"))
-    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    texts = texts.join(_shingle_counts(docs, similarity.shingle_words), "digest")
-    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()))
+    texts = stored(_texts(docs, rows, similarity.shingle_words).withColumn("node", F.monotonically_increasing_id()))
 
     has_words = F.col("n_shingles") > 0
     hopeful = texts.where(has_words & (F.col("most_shared") >= least_shared(F.col("n_shingles"), threshold)))
     wanted = hopeful.select(_identity(F.col("first_id"), F.col("digest")).alias("row"), "node")
     chosen = matched(docs.select(_identity(F.col("doc_id"), F.col("digest")).alias("row"), "text"), stored(wanted))
     as_sets = partial(_shingle_sets, similarity.shingle_words)
-    sets = map_slices(chosen.select("node", "text").distinct(), as_sets, "node long, elements array<long>")
+    sets = map_slices(chosen.select("node", "text"), as_sets, "node long, elements array<long>")
     links = similar_set_links(stored(sets), threshold, similarity.orders)
 
-    named = with_component_id(texts, links).select("digest", "n_shingles", "component", "component_id")
+    named = with_component_id(texts, links).select("digest", "copies", "n_shingles", "component", "component_id")
     own_or_linked = F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id"))
-    return matched(rows, stored(named)).withColumn("component_id", own_or_linked)
+    return with_group(rows, named, "copies").drop("copies").withColumn("component_id", own_or_linked)
 
 
-def _shingle_counts(docs: DataFrame, width: int) -> DataFrame:
-    """Per digest: n_shingles, and most_shared, which is no less than the number of them that another text has too."""
+def _texts(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """Per digest: its copies, first_id, n_shingles, and most_shared, at least the number that another text has too."""
     columns = ["high", "low", "size", "shared_nearby", "shared_afar"]
     findings = match_keys(docs.select("digest", "text"), partial(_count_nearby, width), _count_afar, columns)
-    totals = findings.groupBy("high", "low").agg(
-        F.max("size").alias("n_shingles"), F.min("shared_nearby").alias("nearby"), F.sum("shared_afar").alias("afar")
+    facts = findings.unionByName(rows.selectExpr("digest.*", "doc_id", "1 AS copy"), allowMissingColumns=True)
+    totals = facts.groupBy("high", "low").agg(
+        F.count("copy").alias("copies"),
+        F.min("doc_id").alias("first_id"),
+        F.max("size").alias("n_shingles"),
+        F.min("shared_nearby").alias("nearby"),
+        F.sum("shared_afar").alias("afar"),
     )
-    most_shared = F.col("nearby") + F.sum("afar").over(Window.partitionBy("high"))
-    counted = totals.select(F.struct("high", "low").alias("digest"), "n_shingles", most_shared.alias("most_shared"))
-    return counted.where(F.col("digest.low") != _NO_TEXT)
+    counted = totals.withColumn("most_shared", F.col("nearby") + F.sum("afar").over(Window.partitionBy("high")))
+    digest = F.struct("high", "low").alias("digest")
+    return counted.where("copies > 0").select(digest, "copies", "first_id", "n_shingles", "most_shared")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> np.ndarray:

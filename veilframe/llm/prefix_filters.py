@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from veilframe.functions.columns import record
 from veilframe.llm.expressions import let
 from veilframe.llm.graphs import candidate_pairs, connected_components, with_component
-from veilframe.llm.staging import fetch, matched, stored, stores_result
+from veilframe.llm.staging import stored, stores_result, with_group
 
 
 @stores_result
 def similar_set_links(sets: DataFrame, threshold: Fraction, orders: int = 3) -> DataFrame:
-    """Links (a, b) between stored rows of (node, elements), enough to connect every pair that reaches the threshold."""
+    """Links (a, b) between stored rows of (node, elements), enough to connect every pair that reaches the threshold.
+
+    A row may be repeated.
+    """
     profiles = _profiles(sets, threshold, orders)
     entries = profiles.select("node", "size", F.inline("groups"))
     centrality = F.struct(F.col("reach") / F.col("size"), -F.col("node"))
@@ -34,13 +37,13 @@ def similar_set_links(sets: DataFrame, threshold: Fraction, orders: int = 3) ->
         F.count("*").alias("members"),
     )
     could_match = F.col("reach") >= _needed_overlap(F.col("size") + F.col("smallest"), threshold)
-    entries = stored(matched(entries, stored(groups.where("members > 1").drop("members"))).where(could_match))
+    entries = stored(with_group(entries, groups.where("members > 1"), "members").where(could_match))
 
     spokes = entries.select(F.struct("node", "size", "reach").alias("a"), F.col("hub").alias("b"))
     spokes = spokes.where(_within_reach(threshold)).selectExpr("a.node AS a", "b.node AS b").where("a != b")
     first_links = _verified(spokes.distinct(), profiles, threshold)
 
-    entries = with_component(entries.drop("hub", "smallest"), connected_components(first_links))
+    entries = with_component(entries.drop("hub", "smallest", "members"), connected_components(first_links))
     return first_links.union(_verified(_across_components(stored(entries), threshold), profiles, threshold))
 
 
@@ -73,8 +76,8 @@ def _profiles(sets: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
     """
     members = sets.select("node", F.size("elements").alias("size"), F.explode("elements").alias("element"))
     holders = members.groupBy("element").agg(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("group"))
-    ranked = matched(members, stored(holders.where("frequency > 1")))
-    gathered = ranked.groupBy("node", "size").agg(F.collect_list(F.struct("frequency", "group", "element")).alias("all"))
+    ranked = with_group(members, holders.where("frequency > 1"), "frequency")
+    gathered = ranked.groupBy("node", "size").agg(F.collect_set(F.struct("frequency", "group", "element")).alias("all"))
     shared = F.col("all")
     prefix_length = (F.size(shared) - least_shared(F.col("size"), threshold) + 1).cast("int")
 
@@ -107,24 +110,29 @@ def _across_components(entries: DataFrame, threshold: Fraction) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("n_left"),
         F.sum("count").alias("n_right"),
     )
-    members = stored(matched(entries, stored(mixed.where("n_left > 0"))))
+    members = with_group(entries, mixed.where("n_left > 0"), "n_right")
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component"))
     return candidate_pairs(members.where("component != largest"), members, once & _within_reach(threshold))
 
 
 @stores_result
 def _verified(candidates: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates that pass the filter of every further order, and then the comparison of their sets."""
-    ends = {"x": F.col("a"), "y": F.col("b")}
+    """The candidates that pass the filter of every further order, and then the comparison of their sets.
+
+    A hub may be one end of most candidates. Each join here is between two plain shuffles, which Spark can split.
+    """
     needed = _needed_overlap(F.col("x.size") + F.col("y.size"), threshold)
 
     def cut(prefix: Column, end: str) -> Column:
         return F.slice(prefix, 1, F.greatest(F.col(f"{end}.n_shared") - needed + 1, F.lit(0)).cast("int"))
 
+    def with_both_ends(pairs: DataFrame, *fields: str) -> DataFrame:
+        described = profiles.select("node", F.struct(*fields))
+        return pairs.join(described.toDF("a", "x"), "a").join(described.toDF("b", "y"), "b")
+
     meetings = F.zip_with("x.prefixes", "y.prefixes", lambda of_x, of_y: _overlap(cut(of_x, "x"), cut(of_y, "y")))
-    described = fetch(stored(candidates), profiles.select("node", "size", "n_shared", "prefixes"), **ends)
-    survivors = stored(described.where(~F.array_contains(meetings, 0)).select("a", "b"))
-    compared = fetch(survivors, profiles.select("node", "size", "shared"), **ends)
+    survivors = with_both_ends(candidates, "size", "n_shared", "prefixes").where(~F.array_contains(meetings, 0))
+    compared = with_both_ends(survivors.select("a", "b"), "size", "shared")
     return compared.where(_overlap(F.col("x.shared"), F.col("y.shared")) >= needed).select("a", "b")
 
 

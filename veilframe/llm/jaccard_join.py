@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import record
@@ -97,19 +97,10 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _texts(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     """Per digest: its copies, first_id, n_shingles, and most_shared, at least the number that another text has too."""
-    columns = ["high", "low", "size", "shared_nearby", "shared_afar"]
-    findings = match_keys(docs.select("digest", "text"), partial(_count_nearby, width), _count_afar, columns)
-    facts = findings.unionByName(rows.selectExpr("digest.*", "doc_id", "1 AS copy"), allowMissingColumns=True)
-    totals = facts.groupBy("high", "low").agg(
-        F.count("copy").alias("copies"),
-        F.min("doc_id").alias("first_id"),
-        F.max("size").alias("n_shingles"),
-        F.min("shared_nearby").alias("nearby"),
-        F.sum("shared_afar").alias("afar"),
-    )
-    counted = totals.withColumn("most_shared", F.col("nearby") + F.sum("afar").over(Window.partitionBy("high")))
-    digest = F.struct("high", "low").alias("digest")
-    return counted.where("copies > 0").select(digest, "copies", "first_id", "n_shingles", "most_shared")
+    steps = partial(_count_nearby, width), _count_afar, _add_counts
+    counts = match_keys(docs.select("digest", "text"), *steps, ["high", "low", "n_shingles", "most_shared"])
+    counts = counts.select(F.struct("high", "low").alias("digest"), "n_shingles", "most_shared")
+    return rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")).join(counts, "digest")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> np.ndarray:
@@ -142,6 +133,14 @@ def _count_afar(entries: np.ndarray) -> np.ndarray:
     return np.stack([holders, nothing + _NO_TEXT, nothing, nothing, counts])
 
 
+def _add_counts(findings: np.ndarray) -> np.ndarray:
+    """Per text, what it shares within the slice where that is least, and all that it was found to share afar."""
+    high, low, size, nearby, afar = findings[:, np.lexsort(findings[[3, 1, 0]])]
+    holder = np.cumsum(run_starts(high)) - 1
+    shared = nearby + np.bincount(holder, afar).astype(np.int64)[holder]
+    return np.stack([high, low, size, shared])[:, run_starts(np.stack([high, low])) & (low != _NO_TEXT)]
+
+
 def _shingle_sets(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     hashes, rows = _distinct_shingles(batch["text"], width)
     offsets = offsets_of(np.bincount(rows, minlength=batch.num_rows)).astype(np.int32)

@@ -2,9 +2,10 @@
 
 As rows, such keys would cost Spark several times their own size. Each slice of texts therefore first settles
 the keys that repeat within it, and then sends one entry per distinct key, packed into one parcel per bucket of
-keys. However many texts hold a key, its bucket gets it once per slice.
+keys. However many texts hold a key, its bucket gets it once per slice. What the slices and the buckets
+find out travels on in parcels too, to meet the other findings about the same text.
 
-Entries and findings are matrices of 64-bit integers with one column each. An entry's first number is its key.
+Entries and findings are matrices of 64-bit integers with one column each. The first number is the key.
 """
 
 from __future__ import annotations
@@ -17,52 +18,50 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from veilframe.llm.workers import map_slices
 
 # A bucket gets the keys of this much text, which bounds the memory of the task that matches them.
 _TEXT_BYTES_PER_BUCKET = 10 << 20
+# Multiplying by a large odd number spreads keys that follow a pattern, such as ids.
+_SCATTER = np.uint64(0xD6E8FEB86659FD93)
+_PARCEL = pa.schema({"bucket": pa.int64(), "is_finding": pa.bool_(), "width": pa.int64(), "content": pa.binary()})
 
 
 def match_keys(
     texts: DataFrame,
     split: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     match: Callable[[np.ndarray], np.ndarray],
+    merge: Callable[[np.ndarray], np.ndarray],
     columns: Sequence[str],
 ) -> DataFrame:
-    """All findings of both steps, as rows with the given columns.
+    """The merged findings, as rows with the given columns.
 
     Args:
         texts: rows with a `text`, straight from files, so that a retried task cuts the same slices.
         split: gives the entries and the findings of one slice.
         match: gives the findings among those entries of one bucket whose key occurs more than once.
+        merge: gives the result for one bucket of findings, which has all that share a key.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         entries, findings = split(batch)
-        bucket = (entries[0] % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts = np.flatnonzero(run_starts(bucket[order]))
-        parcels = np.split(entries[:, order], starts, axis=1)[1:] + [findings]
-        return pa.record_batch(
-            {
-                "bucket": [*bucket[order[starts]].tolist(), int(findings.sum()) % buckets],
-                "is_finding": [False] * len(starts) + [True],
-                "height": [len(parcel) for parcel in parcels],
-                "content": [parcel.tobytes() for parcel in parcels],
-            }
-        )
-
-    def receive(parcels: pa.Table) -> pa.Table:
-        findings = _unpacked(parcels.filter(parcels["is_finding"]))
-        if entries := _unpacked(parcels.filter(pc.invert(parcels["is_finding"]))):
-            findings.append(match(_with_repeated_key(np.hstack(entries))))
-        return pa.table(list(np.hstack(findings)), names=list(columns))
-
-    parcels = map_slices(texts, send, "bucket long, is_finding boolean, height long, content binary")
-    return parcels.groupBy("bucket").applyInArrow(receive, ", ".join(f"{name} long" for name in columns))
+        return pa.concat_batches([_parcels(entries, buckets, False), _parcels(findings, buckets, True)])
+
+    def compare(parcels: pa.Table) -> pa.Table:
+        passing, entries = (parcels.filter(pc.field("is_finding") == kind) for kind in (True, False))
+        found = [_parcels(match(_with_repeated_key(_unpacked(entries))), buckets, True)] if len(entries) else []
+        return pa.Table.from_batches([*passing.cast(_PARCEL).to_batches(), *found], _PARCEL)
+
+    def conclude(parcels: pa.Table) -> pa.Table:
+        return pa.table(list(merge(_unpacked(parcels))), names=list(columns))
+
+    schema = from_arrow_schema(_PARCEL)
+    findings = map_slices(texts, send, schema).groupBy("bucket").applyInArrow(compare, schema)
+    return findings.groupBy("bucket").applyInArrow(conclude, ", ".join(f"{name} long" for name in columns))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -85,9 +84,19 @@ def distinct_columns(matrix: np.ndarray) -> np.ndarray:
     return ordered[:, run_starts(ordered)]
 
 
-def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
+def _parcels(matrix: np.ndarray, buckets: int, is_finding: bool) -> pa.RecordBatch:
+    scattered = matrix[0].view(np.uint64) * _SCATTER >> np.uint64(32)
+    bucket = (scattered % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(run_starts(bucket[order]))
+    parts = np.split(order, starts)[1:]
+    contents = [matrix[:, part].tobytes() for part in parts]
+    return pa.record_batch([bucket[order[starts]], [is_finding] * len(parts), [*map(len, parts)], contents], _PARCEL)
+
+
+def _unpacked(parcels: pa.Table) -> np.ndarray:
     contents = (np.frombuffer(content.as_buffer(), np.int64) for content in parcels["content"])
-    return [content.reshape(height, -1) for content, height in zip(contents, parcels["height"].to_pylist())]
+    return np.hstack([content.reshape(-1, width) for content, width in zip(contents, parcels["width"].to_pylist())])
 
 
 def _with_repeated_key(entries: np.ndarray) -> np.ndarray:

@@ -98,7 +98,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _texts(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     """Per digest: its copies, first_id, n_shingles, and most_shared, at least the number that another text has too."""
     steps = partial(_count_nearby, width), _count_afar, _add_counts
-    counts = match_keys(docs.select("digest", "text"), *steps, ["high", "low", "n_shingles", "most_shared"])
+    # Mistaking a private shingle for a shared one only sends a text on to the exact join, so short keys will do.
+    counts = match_keys(docs.select("digest", "text"), *steps, ["high", "low", "n_shingles", "most_shared"], key_bits=32)
     counts = counts.select(F.struct("high", "low").alias("digest"), "n_shingles", "most_shared")
     return rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")).join(counts, "digest")
 

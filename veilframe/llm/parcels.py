@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -35,6 +36,7 @@ def match_keys(
     match: Callable[[np.ndarray], np.ndarray],
     merge: Callable[[np.ndarray], np.ndarray],
     columns: Sequence[str],
+    key_bits: int,
 ) -> DataFrame:
     """The merged findings, as rows with the given columns.
 
@@ -43,13 +45,15 @@ def match_keys(
         split: gives the entries and the findings of one slice.
         match: gives the findings among those entries of one bucket whose key occurs more than once.
         merge: gives the result for one bucket of findings, which has all that share a key.
+        key_bits: how much of an entry's key is sent. Its bucket is chosen by all of it and has some two
+            million entries, so at any size two keys are mistaken for one at a rate of 2^(21 - key_bits).
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         entries, findings = split(batch)
-        return pa.concat_batches([_parcels(entries, buckets, False), _parcels(findings, buckets, True)])
+        return pa.concat_batches([_parcels(entries, buckets, False, key_bits), _parcels(findings, buckets, True)])
 
     def compare(parcels: pa.Table) -> pa.Table:
         passing, entries = (parcels.filter(pc.field("is_finding") == kind) for kind in (True, False))
@@ -84,19 +88,31 @@ def distinct_columns(matrix: np.ndarray) -> np.ndarray:
     return ordered[:, run_starts(ordered)]
 
 
-def _parcels(matrix: np.ndarray, buckets: int, is_finding: bool) -> pa.RecordBatch:
+def _parcels(matrix: np.ndarray, buckets: int, is_finding: bool, key_bits: int = 64) -> pa.RecordBatch:
     scattered = matrix[0].view(np.uint64) * _SCATTER >> np.uint64(32)
     bucket = (scattered % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(run_starts(bucket[order]))
     parts = np.split(order, starts)[1:]
-    contents = [matrix[:, part].tobytes() for part in parts]
+    contents = [_compressed(matrix[:, part], key_bits) for part in parts]
     return pa.record_batch([bucket[order[starts]], [is_finding] * len(parts), [*map(len, parts)], contents], _PARCEL)
 
 
+def _compressed(matrix: np.ndarray, key_bits: int) -> bytes:
+    """Each number's difference in bits from its left neighbour, byte by byte, which is mostly zeros beside the keys."""
+    changes = np.array(matrix, order="C")
+    changes[0] = changes[0].view(np.uint64) & np.uint64(2**key_bits - 1)
+    changes[:, 1:] ^= changes[:, :-1].copy()
+    return zstandard.compress(changes.view(np.uint8).reshape(len(matrix), -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _expanded(content: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(-1, 8, width)
+    return np.bitwise_xor.accumulate(planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0], axis=1)
+
+
 def _unpacked(parcels: pa.Table) -> np.ndarray:
-    contents = (np.frombuffer(content.as_buffer(), np.int64) for content in parcels["content"])
-    return np.hstack([content.reshape(-1, width) for content, width in zip(contents, parcels["width"].to_pylist())])
+    return np.hstack([*map(_expanded, parcels["content"].to_pylist(), parcels["width"].to_pylist())])
 
 
 def _with_repeated_key(entries: np.ndarray) -> np.ndarray:

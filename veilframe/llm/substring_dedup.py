@@ -82,7 +82,8 @@ def repeated_spans(words: Sequence[str], references: Sequence[Sequence[str]], wi
 
 def _duplicate_spans(width: int, block_words: int, docs: DataFrame) -> DataFrame:
     columns = ["number", "part", "earlier_number", "earlier_part"]
-    found = match_keys(docs, partial(_index, width, block_words), _earliest_holders, distinct_columns, columns)
+    steps = partial(_index, width, block_words), _earliest_holders, distinct_columns
+    found = match_keys(docs, *steps, columns, key_bits=48)
     pairs = stored(found.select(_block(*columns[:2]).alias("block"), _block(*columns[2:]).alias("reference")))
     blocks = _block_texts(docs, pairs.select(F.inline(F.array("block", "reference"))), width, block_words)
 

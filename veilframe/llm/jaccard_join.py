@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import record
-from veilframe.llm.expressions import free_name, text_digest
+from veilframe.llm.expressions import computed_once, free_name, text_digest
 from veilframe.llm.graphs import with_component_id
 from veilframe.llm.parcels import distinct_columns, is_alone, match_keys, run_starts
 from veilframe.llm.prefix_filters import least_shared, similar_set_links
 from veilframe.llm.shingles import shingles
-from veilframe.llm.staging import matched, rereadable, stored, stores_result, with_group
+from veilframe.llm.sparse_joins import sparse_join
+from veilframe.llm.staging import rereadable, stored, stores_result, with_group
 from veilframe.llm.workers import map_slices, offsets_of
 
 # The halves of a digest are never negative, so this stands for no text in particular.
@@ -85,7 +86,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     has_words = F.col("n_shingles") > 0
     hopeful = texts.where(has_words & (F.col("most_shared") >= least_shared(F.col("n_shingles"), threshold)))
     wanted = hopeful.select(_identity(F.col("first_id"), F.col("digest")).alias("row"), "node")
-    chosen = matched(docs.select(_identity(F.col("doc_id"), F.col("digest")).alias("row"), "text"), stored(wanted))
+    chosen = sparse_join(computed_once(docs, _identity(F.col("doc_id"), F.col("digest")), "row"), stored(wanted))
     as_sets = partial(_shingle_sets, similarity.shingle_words)
     sets = map_slices(chosen.select("node", "text"), as_sets, "node long, elements array<long>")
     links = similar_set_links(stored(sets), threshold, similarity.orders)
@@ -98,10 +99,12 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _texts(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     """Per digest: its copies, first_id, n_shingles, and most_shared, at least the number that another text has too."""
     steps = partial(_count_nearby, width), _count_afar, _add_counts
+    columns = ["high", "low", "n_shingles", "most_shared"]
     # Mistaking a private shingle for a shared one only sends a text on to the exact join, so short keys will do.
-    counts = match_keys(docs.select("digest", "text"), *steps, ["high", "low", "n_shingles", "most_shared"], key_bits=32)
+    counts = match_keys(docs.select("digest", "text"), *steps, columns, key_bits=32)
     counts = counts.select(F.struct("high", "low").alias("digest"), "n_shingles", "most_shared")
-    return rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")).join(counts, "digest")
+    texts = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    return texts.join(counts, "digest")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> np.ndarray:

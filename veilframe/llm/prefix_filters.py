@@ -75,7 +75,8 @@ def _profiles(sets: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
     of them. The others go by ever coarser bands of frequency, and within a band by a hash of their own.
     """
     members = sets.select("node", F.size("elements").alias("size"), F.explode("elements").alias("element"))
-    holders = members.groupBy("element").agg(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("group"))
+    group = F.bit_xor(F.xxhash64("node")).alias("group")
+    holders = members.groupBy("element").agg(F.count("*").alias("frequency"), group)
     ranked = with_group(members, holders.where("frequency > 1"), "frequency")
     gathered = ranked.groupBy("node", "size").agg(F.collect_set(F.struct("frequency", "group", "element")).alias("all"))
     shared = F.col("all")

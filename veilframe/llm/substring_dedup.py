@@ -24,7 +24,8 @@ from veilframe.llm.expressions import SPACE, WORD, let, words_of
 from veilframe.llm.parcels import distinct_columns, match_keys, run_starts
 from veilframe.llm.shingles import shingles
 from veilframe.llm.spans import remove_spans, without_spans
-from veilframe.llm.staging import fetch, matched, stored
+from veilframe.llm.sparse_joins import sparse_join
+from veilframe.llm.staging import fetch, stored
 from veilframe.llm.workers import map_slices
 
 # In the index a block is two numbers: its document's, and the document's variant above these bits of block number.
@@ -129,7 +130,7 @@ def _block_texts(docs: DataFrame, wanted: DataFrame, width: int, block_words: in
         own = F.slice(words, index * block_words + 1, block_words + width - 1)
         return record(block=record(place=F.col("place"), index=index), words=F.array_join(own, " "))
 
-    holders = matched(docs, stored(wanted.groupBy("place").agg(F.collect_set("index").alias("indexes"))))
+    holders = sparse_join(docs, stored(wanted.groupBy("place").agg(F.collect_set("index").alias("indexes"))))
     blocks = let(words_of("text"), lambda words: F.transform("indexes", lambda index: cut(words, index)))
     return stored(holders.select(F.inline(blocks)).distinct())
 

@@ -47,7 +47,9 @@ def test_the_sample_loses_what_a_set_of_all_windows_says(spark):
     assert bag(repeated_passage_report(spark, sample_dir())) == Counter(expected)
 
 
-def test_small_blocks_and_odd_texts_change_nothing(spark, nothing_is_small):
+def test_small_blocks_several_hops_and_odd_texts_change_nothing(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("veilframe.llm.parcels._TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr("veilframe.llm.parcels._MAX_FAN_OUT", 3)
     texts = [" ".join(prose(seed, 5 * seed, vocabulary=5)) for seed in range(40)] + ODD_TEXTS * 2
     texts += [" ".join(prose(0, 15_000) * 2), "again " * 100]
     random.Random(0).shuffle(texts)

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,11 +26,48 @@ from veilframe.llm.workers import map_slices
 
 # A bucket gets the keys of this much text, which bounds the memory of the task that matches them.
 _TEXT_BYTES_PER_BUCKET = 10 << 20
+# A task fills at most this many parcels, so that each has a hundred entries or more.
+_MAX_FAN_OUT = 4096
 # Multiplying by a large odd number spreads keys that follow a pattern, such as ids.
 _SCATTER = np.uint64(0xD6E8FEB86659FD93)
 _PARCEL = pa.schema({"bucket": pa.int64(), "is_finding": pa.bool_(), "width": pa.int64(), "content": pa.binary()})
 
 
+@dataclass(frozen=True)
+class _Route:
+    """The way to the buckets. A bucket's number has `hops` digits below `fan_out`, and each shuffle settles one."""
+
+    fan_out: int
+    hops: int
+    key_bits: int
+
+    @classmethod
+    def to(cls, buckets: int, key_bits: int) -> _Route:
+        hops = max(1, math.ceil(math.log(buckets, _MAX_FAN_OUT)))
+        return cls(math.ceil(buckets ** (1 / hops)), hops, key_bits)
+
+    def parcels(self, matrix: np.ndarray, is_finding: bool, here: int, hop: int = 0) -> pa.RecordBatch:
+        """Send each column to the bucket that differs from `here` in this hop's digit, which its key decides."""
+        unit, scattered = self.fan_out**hop, (matrix[0].view(np.uint64) * _SCATTER >> np.uint64(24)).view(np.int64)
+        digits = (scattered // unit % self.fan_out).astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        parts = np.split(order, np.flatnonzero(run_starts(digits[order])))[1:]
+        buckets = [here + (int(digits[part[0]]) - here // unit % self.fan_out) * unit for part in parts]
+        key_bits = 64 if is_finding or hop < self.hops - 1 else self.key_bits
+        contents = [_compressed(matrix[:, part], key_bits) for part in parts]
+        return pa.record_batch([buckets, [is_finding] * len(parts), [*map(len, parts)], contents], _PARCEL)
+
+    def deliver(self, parcels: DataFrame, hop: int = 1) -> GroupedData:
+        """Take parcels through the remaining hops, and group them by their bucket."""
+
+        def relay(held: pa.Table) -> pa.Table:
+            here, kinds = held["bucket"][0].as_py(), held["is_finding"].unique().to_pylist()
+            return pa.Table.from_batches([self.parcels(_unpacked(held, kind), kind, here, hop) for kind in kinds])
+
+        grouped = parcels.groupBy("bucket")
+        return grouped if hop == self.hops else self.deliver(grouped.applyInArrow(relay, parcels.schema), hop + 1)
+
+
 def match_keys(
     texts: DataFrame,
     split: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
@@ -50,22 +88,24 @@ def match_keys(
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
+    route = _Route.to(buckets, key_bits)
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         entries, findings = split(batch)
-        return pa.concat_batches([_parcels(entries, buckets, False, key_bits), _parcels(findings, buckets, True)])
+        here = int(entries.sum()) % route.fan_out**route.hops
+        return pa.concat_batches([route.parcels(entries, False, here), route.parcels(findings, True, here)])
 
-    def compare(parcels: pa.Table) -> pa.Table:
-        passing, entries = (parcels.filter(pc.field("is_finding") == kind) for kind in (True, False))
-        found = [_parcels(match(_with_repeated_key(_unpacked(entries))), buckets, True)] if len(entries) else []
-        return pa.Table.from_batches([*passing.cast(_PARCEL).to_batches(), *found], _PARCEL)
+    def compare(held: pa.Table) -> pa.Table:
+        kinds = held["is_finding"].unique().to_pylist()
+        found = [_unpacked(held, kind) if kind else match(_with_repeated_key(_unpacked(held, kind))) for kind in kinds]
+        return pa.Table.from_batches([route.parcels(np.hstack(found), True, held["bucket"][0].as_py())])
 
-    def conclude(parcels: pa.Table) -> pa.Table:
-        return pa.table(list(merge(_unpacked(parcels))), names=list(columns))
+    def conclude(held: pa.Table) -> pa.Table:
+        return pa.table(list(merge(_unpacked(held, is_finding=True))), names=list(columns))
 
     schema = from_arrow_schema(_PARCEL)
-    findings = map_slices(texts, send, schema).groupBy("bucket").applyInArrow(compare, schema)
-    return findings.groupBy("bucket").applyInArrow(conclude, ", ".join(f"{name} long" for name in columns))
+    findings = route.deliver(map_slices(texts, send, schema)).applyInArrow(compare, schema)
+    return route.deliver(findings).applyInArrow(conclude, ", ".join(f"{name} long" for name in columns))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -88,16 +128,6 @@ def distinct_columns(matrix: np.ndarray) -> np.ndarray:
     return ordered[:, run_starts(ordered)]
 
 
-def _parcels(matrix: np.ndarray, buckets: int, is_finding: bool, key_bits: int = 64) -> pa.RecordBatch:
-    scattered = matrix[0].view(np.uint64) * _SCATTER >> np.uint64(32)
-    bucket = (scattered % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(run_starts(bucket[order]))
-    parts = np.split(order, starts)[1:]
-    contents = [_compressed(matrix[:, part], key_bits) for part in parts]
-    return pa.record_batch([bucket[order[starts]], [is_finding] * len(parts), [*map(len, parts)], contents], _PARCEL)
-
-
 def _compressed(matrix: np.ndarray, key_bits: int) -> bytes:
     """Each number's difference in bits from its left neighbour, byte by byte, which is mostly zeros beside the keys."""
     changes = np.array(matrix, order="C")
@@ -111,7 +141,8 @@ def _expanded(content: bytes, width: int) -> np.ndarray:
     return np.bitwise_xor.accumulate(planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0], axis=1)
 
 
-def _unpacked(parcels: pa.Table) -> np.ndarray:
+def _unpacked(parcels: pa.Table, is_finding: bool) -> np.ndarray:
+    parcels = parcels.filter(pc.field("is_finding") == is_finding)
     return np.hstack([*map(_expanded, parcels["content"].to_pylist(), parcels["width"].to_pylist())])
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from veilframe.sources.folders import new_folder, write_file
 
@@ -37,7 +38,9 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
+) -> DataFrame:
     """Turn each bounded slice of the rows into a batch of the given schema."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, slices(batches)), schema)

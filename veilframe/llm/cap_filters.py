@@ -75,6 +75,11 @@ class CapFilters:
     labels: np.ndarray
     height: float
 
+    @property
+    def batch_size(self) -> int:
+        """How many vectors to decode at once, so that their inner products take a few megabytes."""
+        return max(1, 2**20 // self.codes[0].words.shape[1])
+
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each (row, filter) in which the vector passes the filter."""
         units = _unit(vectors)

@@ -94,11 +94,12 @@ def _decode(design: Callable[[int], CapFilters], batch: pa.RecordBatch) -> pa.Re
     dimensions = batch["vector"].value_lengths().to_numpy()
     cells, found = np.zeros(batch.num_rows, np.int64), []
     for dimension in np.unique(dimensions).tolist():
-        alike = np.flatnonzero(dimensions == dimension)
-        filters, vectors = design(dimension), _matrix(batch["vector"].take(alike))
-        cells[alike] = filters.cell(vectors)
-        rows, passed = filters.passed(vectors)
-        found.append([alike[rows], passed])
+        filters, alike = design(dimension), np.flatnonzero(dimensions == dimension)
+        for part in np.array_split(alike, math.ceil(len(alike) / filters.batch_size)):
+            vectors = _matrix(batch["vector"].take(part))
+            cells[part] = filters.cell(vectors)
+            rows, passed = filters.passed(vectors)
+            found.append([part[rows], passed])
     rows, passed = np.hstack(found)
     offsets = offsets_of(np.bincount(rows, minlength=batch.num_rows)).astype(np.int32)
     lists = pa.ListArray.from_arrays(offsets, passed[np.argsort(rows, kind="stable")])

@@ -1,6 +1,7 @@
 """Jobs that build, grow, prune and invert maps, checked against their sources."""
 
 from tests.queries.phrases import LINE, below
+from tests.support import on_both_plans
 from veilframe.queries import maps
 
 EARLY = "modified_date < '2024-01-01'"
@@ -80,6 +81,7 @@ def test_pruning(db):
     db.assert_all("if(kept, tovalue = first_tovalue, tovalue IS NULL)")
 
 
+@on_both_plans
 def test_restoring_is_an_exact_inverse(db):
     db.run(maps.restore_original_keys)
     db.assert_same(

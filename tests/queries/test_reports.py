@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from tests.queries.phrases import ENTITY
+from tests.support import on_both_plans
 from veilframe.audits.suggestions import profile_columns, suggest_strategies
 from veilframe.queries import audits, checks, learning, reports
 from veilframe.queries.retail import open_configured, open_table
@@ -43,6 +44,7 @@ def test_the_reporting_tree_survives(db):
     db.assert_permuted("x", "y", both, f"SELECT {ENTITY} FROM employees")
 
 
+@on_both_plans
 def test_links_after_masking(db):
     db.run(checks.check_joins_after_masking)
     db.assert_same(

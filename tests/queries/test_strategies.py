@@ -3,7 +3,7 @@
 import pytest
 
 from tests.queries.phrases import ENTITY, LINE, LINES, ORDER, ORDERS, PERSONS, RUN_TIME, below, texts
-from tests.support import GUID
+from tests.support import GUID, on_both_plans
 from veilframe.queries import draws, permuted_columns, plain_strategies, pseudonyms
 
 REDRAWN = {
@@ -62,6 +62,7 @@ def assert_lists_every_value(db, *columns):
     db.assert_same("SELECT * EXCLUDE tovalue FROM result", " UNION ALL ".join(counts))
 
 
+@on_both_plans
 def test_pseudonyms_shared_by_type(db):
     db.run(pseudonyms.mask_pseudonym_global)
     assert_lists_every_value(db, "persons.first_name", "persons.last_name", "persons.middle_name", "stores.store_name")
@@ -69,12 +70,14 @@ def test_pseudonyms_shared_by_type(db):
     db.assert_all(f"if(column_name = 'middle_name', {texts(tovalue=30)}, {texts(tovalue=50)})")
 
 
+@on_both_plans
 def test_pseudonyms_private_to_a_column(db):
     db.run(pseudonyms.mask_pseudonym_per_table)
     assert_lists_every_value(db, f"persons.{ENTITY}", "order_headers.customer_id", "order_headers.ship_to_id")
     db.assert_unique("(fromvalue, tovalue)")
 
 
+@on_both_plans
 def test_pseudonyms_shared_within_a_table(db):
     db.run(pseudonyms.mask_pseudonym_table_scope)
     assert_lists_every_value(
@@ -83,6 +86,7 @@ def test_pseudonyms_shared_within_a_table(db):
     db.assert_one_to_one("(table_name, fromvalue)", "(fromvalue, tovalue)", "result")
 
 
+@on_both_plans
 def test_pseudonyms_that_ignore_case(db):
     db.run(pseudonyms.mask_pseudonym_ignoring_case)
     value = "translate(rtrim(s.email_address, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -100,6 +104,7 @@ def test_pseudonyms_by_secret(db):
     db.assert_unique("pseudonym_a")
 
 
+@on_both_plans
 def test_permuting_a_column_over_its_own_values(db):
     db.run(permuted_columns.mask_from_set)
     db.assert_keeps(LINE, "order_details")
@@ -107,12 +112,14 @@ def test_permuting_a_column_over_its_own_values(db):
         db.assert_permuted(f"s.{name}", f"r.{name}", LINES, f"SELECT {name} FROM order_details")
 
 
+@on_both_plans
 def test_permuting_a_foreign_key_over_its_parent(db):
     db.run(permuted_columns.mask_from_set_fk)
     db.assert_keeps(LINE, "order_details")
     db.assert_permuted("s.special_offer_id", "r.special_offer_id", LINES, "SELECT special_offer_id FROM special_offers")
 
 
+@on_both_plans
 def test_stored_permutations_of_names(db):
     db.run(permuted_columns.mask_pseudonym_from_set)
     db.assert_keeps(ENTITY, "persons")
@@ -120,6 +127,7 @@ def test_stored_permutations_of_names(db):
         db.assert_permuted(f"s.{name}", f"r.{name}", PERSONS, f"SELECT {name} FROM persons")
 
 
+@on_both_plans
 def test_picks_per_row_are_even(db):
     db.run(permuted_columns.mask_from_set_per_row)
     db.assert_keeps(ORDER, "order_headers")
@@ -133,6 +141,7 @@ def test_picks_per_row_are_even(db):
         db.assert_all("abs(n - mean) <= 7 * sqrt(mean) + 7", f"(SELECT n, avg(n) OVER () AS mean FROM ({picks}))")
 
 
+@on_both_plans
 def test_two_foreign_keys_share_their_parents_permutation(db):
     db.run(permuted_columns.mask_pseudonym_from_set_fk)
     db.assert_same(
@@ -144,6 +153,7 @@ def test_two_foreign_keys_share_their_parents_permutation(db):
     db.assert_permuted("x", "y", both, f"SELECT {ENTITY} FROM persons")
 
 
+@on_both_plans
 def test_a_chain_of_five_tables_still_joins(db):
     db.run(permuted_columns.mask_key_chain)
     db.assert_same(
@@ -155,6 +165,7 @@ def test_a_chain_of_five_tables_still_joins(db):
     db.assert_permuted("s.sales_person_id", "r.sales_person_id", ORDERS, f"SELECT {ENTITY} FROM business_entities")
 
 
+@on_both_plans
 def test_a_composite_key(db):
     db.run(permuted_columns.mask_composite_key)
     source, masked = (f"{side}.special_offer_id || '/' || {side}.product_id" for side in "sr")

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.queries.phrases import ENTITY, LINE, LINES, ORDER, ORDERS, RUN_TIME, below, texts
-from tests.support import executed_plan, frame, settings
+from tests.support import executed_plan, frame, on_both_plans, settings
 from veilframe.queries import checks, databases, plain_strategies, releases, tables
 from veilframe.queries.retail import SOURCE_TABLES
 from veilframe.queries.sql_fragments import CELLS, MAPPED_VALUES, configuration
@@ -95,6 +95,7 @@ def test_persons(db):
     db.assert_all(f"{texts(phone_number=25)} AND name_style IS NOT NULL")
 
 
+@on_both_plans
 def test_order_headers(db):
     db.run(tables.anonymize_order_headers)
     db.assert_keeps(f"{ORDER}, order_date", "order_headers")
@@ -104,9 +105,8 @@ def test_order_headers(db):
     db.assert_all(f"order_comment IS NULL AND freight = 0 AND {texts(card_approval_code=15)}")
 
 
-@pytest.mark.parametrize("plans", ["spark", "nothing_is_small"], ids=["broadcast", "shuffled"])
-def test_order_details(db, request, plans):
-    request.getfixturevalue(plans)
+@on_both_plans
+def test_order_details(db):
     db.run(tables.anonymize_order_details)
     db.assert_keeps(f"{LINE}, order_qty", "order_details")
     assert_pseudonyms(db, LINES, "carrier_tracking_number")
@@ -118,6 +118,7 @@ def test_order_details(db, request, plans):
     db.assert_all(f"unmatched = {misses}", LINES)
 
 
+@on_both_plans
 def test_document_files(db):
     db.run(tables.anonymize_document_files)
     copies = "(SELECT *, nullif(count(file_content) OVER (PARTITION BY file_content), 0) AS copies FROM document_files)"
@@ -235,6 +236,7 @@ def test_backfilling_a_year(db):
     db.assert_one_to_one("s.carrier_tracking_number", "r.carrier_tracking_number", LINES)
 
 
+@on_both_plans
 def test_upserting_orders(db):
     db.run(releases.upsert_masked_orders)
     db.assert_same(

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from veilframe.frames import local_frame
@@ -15,6 +16,9 @@ from veilframe.sources.tables import without_schema
 
 GUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
+# Runs a test of a job with lookups also on the plans that huge tables get.
+on_both_plans = pytest.mark.parametrize("db", ["small", "large"], indirect=True)
+
 _NEVER_NULL = {
     "order_headers": ["sales_order_id", "revision_number", "exported_at"],
     "order_details": ["sales_order_detail_id", "sales_order_id", "exported_at"],

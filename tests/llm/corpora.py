@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from functools import cache
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.support import frame
+from tests.support import Verifier, frame
 from veilframe.llm.tokenizing import TokenizerFile, vocabulary_file
 
 # Made up for the tests: texts that tend to break text code.
@@ -40,6 +41,11 @@ def sample_rows(table, *columns):
     return [tuple(row.values()) for row in rows.to_pylist()]
 
 
+def sample_answer(sql):
+    """The rows that DuckDB gives for a statement over the sample tables."""
+    return Counter(Verifier(None, sample_dir()).rows(sql))
+
+
 def documents(spark, rows):
     return frame(spark, "doc_id long, text string", *rows)
 

@@ -10,6 +10,7 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
     prose,
+    sample_answer,
     sample_dir,
     sample_rows,
     smallest_reachable,
@@ -20,7 +21,7 @@ from tests.support import bag, frame
 from veilframe.llm.graphs import connected_components
 from veilframe.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from veilframe.llm.prefix_filters import similar_set_links
-from veilframe.llm.queries import near_duplicate_groups
+from veilframe.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from veilframe.llm.staging import stored
 
 
@@ -41,7 +42,7 @@ def brute_force(rows, width, percent):
 
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark):
     expected = brute_force(sample_rows("documents", "doc_id", "text"), 4, 85)
-    assert bag(near_duplicate_groups(spark, sample_dir())) == expected
+    assert bag(near_duplicate_groups(spark, sample_dir())) == expected == sample_answer(NEAR_DUPLICATE_GROUPS_SQL)
 
 
 def test_chains_crowds_ties_and_odd_texts_are_grouped_as_by_comparing_all_pairs(spark):

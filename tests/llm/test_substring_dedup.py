@@ -5,9 +5,18 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_dir, sample_rows, with_clashing_columns, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_answer,
+    sample_dir,
+    sample_rows,
+    with_clashing_columns,
+    words,
+)
 from tests.support import bag
-from veilframe.llm.queries import repeated_passage_report
+from veilframe.llm.queries import REPEATED_PASSAGES_SQL, repeated_passage_report
 from veilframe.llm.substring_dedup import remove_repeated_passages, repeated_spans
 
 
@@ -44,7 +53,8 @@ def test_the_sample_loses_what_a_set_of_all_windows_says(spark):
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, kept in kept_words(rows, 20).items()
     ]
-    assert bag(repeated_passage_report(spark, sample_dir())) == Counter(expected)
+    report = bag(repeated_passage_report(spark, sample_dir()))
+    assert report == Counter(expected) == sample_answer(REPEATED_PASSAGES_SQL)
 
 
 def test_small_blocks_several_hops_and_odd_texts_change_nothing(spark, nothing_is_small, monkeypatch):

@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import sample_rows, with_clashing_columns
+from tests.llm.corpora import sample_answer, sample_rows, with_clashing_columns
 from tests.support import bag, executed_plan, frame
 from veilframe.llm.bloom_cascade import build_cascade, fingerprint_matrix, fingerprints
-from veilframe.llm.queries import URL_RULES, url_verdicts
+from veilframe.llm.queries import URL_RULES, URL_VERDICTS_SQL, url_verdicts
 from veilframe.llm.url_filters import judge_urls
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
@@ -48,6 +48,7 @@ def test_sample_and_odd_urls_are_judged_as_by_trying_every_rule(spark, tmp_path)
     judged = url_verdicts(spark, str(tmp_path))
     assert judged.columns == ["page_id", "host", "path", "rule", "verdict"]
     assert bag(judged) == Counter(brute_force(*row, URL_RULES) for row in rows)
+    assert bag(judged.dropna(subset="page_id")) == sample_answer(URL_VERDICTS_SQL)
     assert not re.search("Join|Exchange", executed_plan(judged))
 
 

@@ -1,8 +1,12 @@
-"""Ready-made corpus jobs. Each takes a session and a folder that holds one `<table>.parquet` per table."""
+"""Ready-made corpus jobs. Each takes a session and a folder that holds one `<table>.parquet` per table.
+
+Where a job's result can be stated in SQL, that statement follows it, in DuckDB's dialect.
+"""
 
 from __future__ import annotations
 
 import logging
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from veilframe.frames import local_frame
 from veilframe.functions.seeds import Secret
 from veilframe.llm.embedding_dedup import link_embeddings
-from veilframe.llm.expressions import words_of
+from veilframe.llm.expressions import WORD, words_of
 from veilframe.llm.jaccard_join import Similarity, jaccard_components
 from veilframe.llm.line_chunks import remove_repeated_chunks
 from veilframe.llm.packing import Limits, conversations_as_examples, cut_examples, documents_as_examples, pack
@@ -28,6 +32,7 @@ log = logging.getLogger(__name__)
 # Spark hides settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.veilframe.pii.secret"
 _SAMPLE_SECRET = "for sample data only"
+_TO_LOWER = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
 
 # The (host, path, verdict) of the sample crawl's rules.
 URL_RULES = [
@@ -94,11 +99,47 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(rule_host, rule_path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+urls AS (
+    SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_TO_LOWER}) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links need a Jaccard similarity of 0.85 between sets of four-word shingles."""
     return jaccard_components(table(spark, data_dir, "documents"), Similarity(shingle_words=4, threshold=0.85))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_TO_LOWER}), '{WORD}') AS words FROM documents
+),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[start:start + 3], ' ') FOR start IN generate_series(1, greatest(len(words) - 3, 1))
+        IF len(words) > 0
+    ]) AS shingles
+    FROM texts
+),
+members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+),
+reached(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(one) AS component_id FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text less the chunks of lines that the corpus holds earlier, and where those were."""
     return remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -139,3 +180,20 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
     )
+
+
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+runs AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead AS run_words FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+),
+repeats AS (
+    SELECT *, run_words = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_repeat FROM runs
+),
+fates AS (SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN fates USING (doc_id) GROUP BY doc_id
+"""

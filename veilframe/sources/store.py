@@ -71,7 +71,7 @@ class Store:
 
     def created(self) -> dict[str, str]:
         """The kind of each name, in lower case, that was marked by `creating`, even if it was never finished."""
-        marked = [each for each in self.spark.catalog.listTables(self.database) if each.description]
+        marked = [each for each in self.spark.catalog.listTables(quoted(self.database)) if each.description]
         names = {re.sub("__v[0-9a-f]{8}$", "", each.name.lower()): each.description for each in marked}
         return {name: mark.removeprefix(_OWNER) for name, mark in names.items() if mark.startswith(_OWNER)}
 

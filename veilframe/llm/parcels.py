@@ -26,8 +26,8 @@ from veilframe.llm.workers import map_slices
 
 # A bucket gets the keys of this much text, which bounds the memory of the task that matches them.
 _TEXT_BYTES_PER_BUCKET = 10 << 20
-# A task fills at most this many parcels, so that each has a hundred entries or more.
-_MAX_FAN_OUT = 4096
+# A task fills at most this many parcels, so that each has some fifty entries or more.
+_MAX_FAN_OUT = 8192
 # Multiplying by a large odd number spreads keys that follow a pattern, such as ids.
 _SCATTER = np.uint64(0xD6E8FEB86659FD93)
 _PARCEL = pa.schema({"bucket": pa.int64(), "is_finding": pa.bool_(), "width": pa.int64(), "content": pa.binary()})

@@ -24,7 +24,7 @@ from veilframe.llm.expressions import SPACE, WORD, let, words_of
 from veilframe.llm.parcels import distinct_columns, match_keys, run_starts
 from veilframe.llm.shingles import shingles
 from veilframe.llm.spans import remove_spans, without_spans
-from veilframe.llm.sparse_joins import sparse_join
+from veilframe.llm.sparse_joins import may_be_in
 from veilframe.llm.staging import fetch, stored
 from veilframe.llm.workers import map_slices
 
@@ -86,7 +86,8 @@ def _duplicate_spans(width: int, block_words: int, docs: DataFrame) -> DataFrame
     steps = partial(_index, width, block_words), _earliest_holders, distinct_columns
     found = match_keys(docs, *steps, columns, key_bits=48)
     pairs = stored(found.select(_block(*columns[:2]).alias("block"), _block(*columns[2:]).alias("reference")))
-    blocks = _block_texts(docs, pairs.select(F.inline(F.array("block", "reference"))), width, block_words)
+    wanted = pairs.select(F.explode(F.array("block", "reference")).alias("block"))
+    blocks = _block_texts(docs, wanted, width, block_words)
 
     # A block has at most one reference per window, so these lists are bounded.
     supplied = fetch(pairs, blocks, earlier=F.when(F.col("reference") != F.col("block"), F.col("reference")))
@@ -124,15 +125,17 @@ def _paired_with_first(sorted_entries: np.ndarray) -> np.ndarray:
 
 
 def _block_texts(docs: DataFrame, wanted: DataFrame, width: int, block_words: int) -> DataFrame:
-    """The (block, words) of the wanted (place, index), with single spaces between the words."""
+    """The (block, words) of the wanted blocks, and of a few others, with single spaces between the words."""
 
-    def cut(words: Column, index: Column) -> Column:
-        own = F.slice(words, index * block_words + 1, block_words + width - 1)
-        return record(block=record(place=F.col("place"), index=index), words=F.array_join(own, " "))
+    def blocks(words: Column) -> Column:
+        def block(index: Column) -> Column:
+            own = F.slice(words, index * block_words + 1, block_words + width - 1)
+            return record(block=record(place=F.col("place"), index=index), words=F.array_join(own, " "))
 
-    holders = sparse_join(docs, stored(wanted.groupBy("place").agg(F.collect_set("index").alias("indexes"))))
-    blocks = let(words_of("text"), lambda words: F.transform("indexes", lambda index: cut(words, index)))
-    return stored(holders.select(F.inline(blocks)).distinct())
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / block_words).cast("int")), block)
+
+    holders = docs.where(may_be_in(wanted.select("block.place")))
+    return stored(holders.select(F.inline(let(words_of("text"), blocks))).where(may_be_in(wanted)).distinct())
 
 
 def _parse(width: int, block_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:

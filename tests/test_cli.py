@@ -1,6 +1,8 @@
 import os
 import subprocess
 import sys
+import uuid
+from contextlib import closing
 from datetime import datetime
 from pathlib import Path
 
@@ -89,6 +91,26 @@ def test_live_views_with_one_mapping_per_table(spark, tmp_path, source_options):
     assert spark.table("live_vault.nvarchar_8_RandomPseudonymPerTableMap").first().columnname == "_all_"
 
 
+def test_a_relational_source_supplies_rows_and_defaults(spark, tmp_path, source_options, capsys):
+    # Derby runs inside this process; no server is involved.
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as link:
+        columns = """"id" BIGINT, "name" VARCHAR(8), "note" VARCHAR(9) DEFAULT 'none'"""
+        link.createStatement().execute(f"CREATE TABLE shop.people ({columns})")
+        link.createStatement().execute("INSERT INTO shop.people VALUES (1, 'Ann', 'a'), (2, 'Bo', 'b')")
+
+    def install_with(line, site):
+        (tmp_path / "config/policy.tsv").write_text((POLICY + line).replace("|", "\t"))
+        return main(["install", f"--site={site}", f"--source={url}", *source_options[1:]])
+
+    assert install_with("shop.people|note|varchar(9)|NULL|Default value|", "relational") == 0
+    rows = spark.table("relational_release.vw_shop_people_Anonymized").collect()
+    assert sorted((row.id, len(row.name), row.note) for row in rows) == [(1, 8, "none"), (2, 8, "none")]
+
+    assert install_with("shop.gift_cards|code|char(16)|NULL|Random|", "lacking") == 2
+    assert "shop.gift_cards" in capsys.readouterr().err and not spark.catalog.databaseExists("lacking_vault")
+
+
 def test_pseudonyms_outlive_the_process(tmp_path, source_options):
     """Two processes share only files: the site, and the metastore that Spark embeds in the working folder."""
 

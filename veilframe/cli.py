@@ -103,7 +103,7 @@ def _open_source(spark: SparkSession, options: argparse.Namespace, complete: boo
 
     def open_if_present(name: str) -> dict[str, DataFrame]:
         if database:
-            return {name: database.read(spark, name)}
+            return {name: database.read(spark, name)} if database.has_table(spark, name) else {}
         try:
             return parquet_tables(spark, options.source, [name]) if options.source else catalog_tables(spark, [name])
         except AnalysisException as error:

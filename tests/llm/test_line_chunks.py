@@ -1,4 +1,8 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import groupby
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_dir, sample_rows, with_clashing_columns, words
 from tests.support import bag
@@ -11,20 +15,33 @@ def lines(label, count):
 
 
 def chunked(spark, rows):
-    found = documents(spark, rows).select("doc_id", line_chunks("text")).collect()
+    found = documents(spark, rows).select("doc_id", line_chunks(F.split("text", "\n"))).collect()
     return {doc_id: [tuple(chunk.lines) for chunk in chunks or []] for doc_id, chunks in found}
 
 
+def repeated_stretches(texts):
+    counts = Counter(line for text in texts.values() for line in text)
+    for doc_id, text in sorted(texts.items()):
+        for is_repeated, run in groupby(enumerate(text), lambda each: counts[each[1]] > 1):
+            if is_repeated and (worded := [number for number, line in run if words(line)]):
+                yield doc_id, worded[0], "\n".join(text[worded[0] : worded[-1] + 1])
+
+
 def brute_force(spark, rows):
-    seen, texts, expected = set(), dict(rows), []
-    for doc_id, chunks in sorted(chunked(spark, rows).items()):
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
-                kept += chunk
+    texts = {doc_id: [] if text is None else text.split("\n") for doc_id, text in rows}
+    stretches, seen, removed = list(repeated_stretches(texts)), set(), defaultdict(set)
+    chunks = chunked(spark, [(at, stretch) for at, (_, _, stretch) in enumerate(stretches)])
+    for at, (doc_id, start, _) in enumerate(stretches):
+        for chunk in chunks[at]:
+            if chunk in seen and sum(bool(words(line)) for line in chunk) >= 2:
+                removed[doc_id].update(range(start, start + len(chunk)))
             seen.add(chunk)
-        expected.append((doc_id, texts[doc_id] and "\n".join(kept), sum(map(len, chunks)) - len(kept)))
-    return Counter(expected)
+            start += len(chunk)
+
+    def kept(doc_id):
+        return "\n".join(line for number, line in enumerate(texts[doc_id]) if number not in removed[doc_id])
+
+    return Counter((doc_id, text and kept(doc_id), len(removed[doc_id])) for doc_id, text in rows)
 
 
 def test_chunks_have_several_lines_and_survive_a_shift(spark):
@@ -36,6 +53,24 @@ def test_chunks_have_several_lines_and_survive_a_shift(spark):
     assert sum(map(len, set.intersection(*map(set, chunks.values())))) >= 188
 
 
+def test_a_passage_among_private_lines_goes_whole(spark):
+    rows, expected = [], {}
+    for length in (2, 3, 5, 8, 30):
+        for shift in range(4):
+            doc_id = 10 * length + shift
+            before, after = lines(f"before {doc_id}", shift) + [""] * (shift % 2), lines(f"after {doc_id}", 3 - shift)
+            rows.append((doc_id, "\n".join(before + lines(f"shared {length}", length) + after)))
+            expected[doc_id] = "\n".join(before + after) if shift else rows[-1][1]
+    assert dict(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect()) == expected
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_one_line_over_and_over_is_cut_down(spark, min_lines):
+    cleaned = remove_repeated_chunks(documents(spark, [(1, "\n".join(["buy now"] * 500))]), min_lines).first()
+    left = cleaned.text.split("\n")
+    assert set(left) == {"buy now"} and len(left) == 500 - cleaned.n_removed < 5 * min_lines
+
+
 def test_the_sample_keeps_the_first_copy_of_every_chunk(spark):
     result = without_repeated_lines(spark, sample_dir()).drop("removed_spans")
     assert bag(result) == brute_force(spark, sample_rows("documents", "doc_id", "text"))

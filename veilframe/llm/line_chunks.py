@@ -3,6 +3,9 @@
 A text is cut after each line at which a rolling hash over its last few lines is a local minimum. A cut depends
 only on the lines around it, so a passage is cut at the same places wherever it stands, and its inner chunks come
 out equal in every document. Chunks are counted by hash, and one goes only if its bytes equal an earlier chunk's.
+
+A line that the corpus holds only once is in no repeated chunk, so only the stretches between such lines are
+chunked. That keeps most text out of the shuffles, and lets a passage's outer chunks come out equal as well.
 """
 
 from __future__ import annotations
@@ -39,18 +42,22 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     return remove_spans(docs, partial(_later_copies, min_lines, window), remove)
 
 
-def line_chunks(text: Column | str, min_lines: int = 2, window: int = 2) -> Column:
-    """All chunks of a text, as an array of its (start, end, lines). None is under `min_lines`, unless the text is."""
+def line_chunks(lines: Column, min_lines: int = 2, window: int = 2) -> Column:
+    """All chunks of an array of lines, each as (start, end, lines). None is under `min_lines`, unless the array is."""
 
     def chunks(lines: Column) -> Column:
-        def between(cuts: Column) -> Column:
-            starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines))
-            return F.zip_with(starts, ends, lambda s, e: record(start=s, end=e, lines=F.slice(lines, s + 1, e - s)))
-
         rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
-        return let(let(rolling, lambda values: _cuts(values, min_lines)), between)
+        return _between(lines, let(rolling, lambda values: _cuts(values, min_lines)))
+
+    return let(lines, chunks)
 
-    return let(F.split(text, "\n"), chunks)
+
+def _between(lines: Column, cuts: Column) -> Column:
+    def pieces(cuts: Column) -> Column:
+        starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines))
+        return F.zip_with(starts, ends, lambda s, e: record(start=s, end=e, lines=F.slice(lines, s + 1, e - s)))
+
+    return let(cuts, pieces)
 
 
 def _rolling(hashes: Column, window: int) -> Column:
@@ -66,25 +73,48 @@ def _rolling(hashes: Column, window: int) -> Column:
 
 
 def _cuts(rolling: Column, min_lines: int) -> Column:
-    """The numbers of the lines that follow a strict local minimum, and leave `min_lines` on either side."""
+    """The numbers of the lines that follow a local minimum, and leave `min_lines` on either side.
+
+    Minima tie where one line is repeated over and over. Such a run is cut every `min_lines` lines.
+    """
 
     def cut(value: Column, at: Column) -> Column:
-        is_cut = (at + 1).between(min_lines, F.size(rolling) - min_lines)
+        is_cut, wins_ties = (at + 1).between(min_lines, F.size(rolling) - min_lines), (at + 1) % min_lines == 0
         for step in range(1, min_lines):
-            is_cut &= (value < F.get(rolling, at - step)) & (value < F.get(rolling, at + step))
+            lowest = F.least(F.get(rolling, at - step), F.get(rolling, at + step))
+            is_cut &= F.when(wins_ties, value <= lowest).otherwise(value < lowest)
         return F.when(is_cut, at + 1)
 
     return F.array_compact(F.transform(rolling, cut))
 
 
+def _repeated_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
+    """The longest runs of lines that each occur twice or more, less blank ends, as (place, offset, stretch)."""
+    lines = docs.select("place", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.withColumn("hash", F.xxhash64("line"))
+    repeated = stored(lines.groupBy("hash").count().where("count > 1"))
+    shared = with_group(lines.where(may_be_in(repeated)), repeated, "count")
+    gathered = shared.groupBy("place").agg(F.sort_array(F.collect_set(F.struct("number", "line"))).alias("shared"))
+
+    def after_gap(each: Column, at: Column) -> Column:
+        return F.when(each["number"] > F.get("shared", at - 1)["number"] + 1, at)
+
+    gaps = F.array_compact(F.transform("shared", after_gap))
+    runs = gathered.select("place", F.inline(_between(F.col("shared"), gaps)))
+    runs = computed_once(runs, F.filter("lines", lambda each: each["line"].rlike(WORD))["number"], "worded")
+    first, last = F.array_min("worded"), F.array_max("worded")
+    stretch = F.slice("lines.line", first - F.col("lines")[0]["number"] + 1, last - first + 1)
+    return runs.where(F.size("worded") >= min_lines).select("place", first.alias("offset"), stretch.alias("stretch"))
+
+
 def _later_copies(min_lines: int, window: int, docs: DataFrame) -> DataFrame:
-    chunks = docs.select("place", F.inline(line_chunks("text", min_lines, window)))
-    worded = F.size(F.filter("lines", lambda line: line.rlike(WORD)))
-    chunks = computed_once(chunks.where(worded >= min_lines), F.xxhash64("lines"), "hash")
-    repeated = stored(chunks.groupBy("hash").count().where("count > 1"))
-    suspects = stored(with_group(chunks.where(may_be_in(repeated)), repeated, "count"))
-    firsts = suspects.groupBy("hash", "count").agg(F.min(F.struct("place", "start", "lines")).alias("first"))
-    is_later = F.struct("place", "start") > F.struct("first.place", "first.start")
-    compared = with_group(suspects.drop("count"), firsts, "count")
-    copies = compared.where(is_later & (F.col("lines") == F.col("first.lines")))
-    return copies.groupBy("place").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    stretches = _repeated_stretches(docs, min_lines)
+    chunks = stretches.select("place", "offset", F.inline(line_chunks(F.col("stretch"), min_lines, window)))
+    chunks = chunks.where(F.size(F.filter("lines", lambda line: line.rlike(WORD))) >= min_lines)
+    span = record(start=F.col("offset") + F.col("start"), end=F.col("offset") + F.col("end"))
+    chunks = stored(chunks.select(F.xxhash64("lines").alias("hash"), "place", span.alias("span"), "lines"))
+    first = F.min(F.struct("place", "span", "lines")).alias("first")
+    firsts = chunks.groupBy("hash").agg(F.count("*").alias("count"), first).where("count > 1")
+    is_later = F.struct("place", "span") > F.struct("first.place", "first.span")
+    copies = with_group(chunks, firsts, "count").where(is_later & (F.col("lines") == F.col("first.lines")))
+    return copies.groupBy("place").agg(F.sort_array(F.collect_list("span")).alias("spans"))

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from veilframe.llm.workers import binary_runs, flat_bytes
@@ -43,6 +44,8 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, and remembers the ids of a bounded number of words.
 
+    They are kept in Arrow arrays, which cost a long-lived worker far less memory than Python objects.
+
     Args:
         encode_words: gives the ids of each string, as bytes.
         by_word: whether the model never joins or looks across `word_starts`. If not, each text is one word.
@@ -50,7 +53,7 @@ class WordEncoder:
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], by_word: bool = True):
         self._encode_words, self._by_word = encode_words, by_word
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets. Null counts as empty."""
@@ -59,21 +62,26 @@ class WordEncoder:
         marks[text_offsets] = True
         cuts = np.flatnonzero(marks)
         words = binary_runs(data, cuts).dictionary_encode()
-        distinct = [word.decode(errors="replace") for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        encoded, word_offsets = flat_bytes(pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices))
+        encoded, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return encoded.view(ID_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        # The newest entries make room, since the frequent words were met first.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - _REMEMBERED_WORDS)):
-            self._known.popitem()
-        for at, ids in zip(missing, self._encode_words([words[at] for at in missing])):
-            found[at] = ids
-            if len(words[at]) <= _LONGEST_REMEMBERED:
-                self._known[words[at]] = ids
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        found, found_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.setdiff1d(np.arange(len(words)), found, assume_unique=True)
+        new_words = words.take(missing)
+        texts = [word.decode(errors="replace") for word in new_words.to_numpy(zero_copy_only=False)]
+        new_ids = pa.array(self._encode_words(texts), pa.large_binary())
+        self._remember(pa.record_batch({"word": new_words, "ids": new_ids}))
+        ids = pa.concat_arrays([found_ids.cast(pa.large_binary()), new_ids])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        short = entries.filter(pc.less_equal(pc.binary_length(entries["word"]), _LONGEST_REMEMBERED))
+        if added := short[:_REMEMBERED_WORDS].cast(self._known.schema):
+            # The newest entries make room, since the frequent words were met first.
+            self._known = pa.concat_batches([self._known[: _REMEMBERED_WORDS - len(added)], added])
 
 
 @dataclass(frozen=True)

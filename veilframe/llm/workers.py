@@ -54,6 +54,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from slices([batch.slice(0, half), batch.slice(half)])
         elif batch.num_rows:
             yield batch
+            # Arrow would keep the memory that the work on the slice has freed, where numpy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -142,18 +142,22 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.
     """The bin of each column of `demands`, and how much of the bin's first dimension is used before it."""
     if not (demands <= capacity[:, None]).all():
         raise ValueError("a piece has no size or exceeds the limits; cut it under the same limits first")
+    # In order of length, the pieces that are short enough for a bin are a slice, which needs no copy.
+    order = np.argsort(demands[0], kind="stable")
+    demands = np.ascontiguousarray(demands[:, order], float)
     shares = demands / capacity[:, None]
     # The scarcer a dimension is over the whole pool, the more it counts.
     weighted = shares * shares.mean(axis=1, keepdims=True)
-    bins, offsets = np.full((2, demands.shape[1]), -1, np.int64)
-    number = 0
-    while len(fitting := np.flatnonzero(bins < 0)):
-        room = capacity.copy()
-        while len(fitting):
-            best = fitting[np.argmax((room / capacity) @ weighted[:, fitting])]
-            bins[best], offsets[best] = number, capacity[0] - room[0]
+    bins, offsets = np.full((2, len(order)), -1, np.int64)
+    is_waiting, number = np.ones(len(order), bool), 0
+    while is_waiting.any():
+        room, fits = capacity.copy(), is_waiting
+        while fits.any():
+            best = np.where(fits, (room / capacity) @ weighted[:, : len(fits)], -1).argmax()
+            bins[order[best]], offsets[order[best]], is_waiting[best] = number, capacity[0] - room[0], False
             room -= demands[:, best]
-            fitting = fitting[(fitting != best) & (demands[:, fitting] <= room[:, None]).all(axis=0)]
+            short = demands[0].searchsorted(room[0], "right")
+            fits = is_waiting[:short] & (demands[1:, :short] <= room[1:, None]).all(axis=0)
         number += 1
     return bins, offsets
 

@@ -45,7 +45,9 @@ def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark):
     assert bag(near_duplicate_groups(spark, sample_dir())) == expected == sample_answer(NEAR_DUPLICATE_GROUPS_SQL)
 
 
-def test_chains_crowds_ties_and_odd_texts_are_grouped_as_by_comparing_all_pairs(spark):
+@pytest.mark.parametrize("fan_out", [8192, 2])
+def test_chains_crowds_ties_and_odd_texts_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("veilframe.llm.parcels._MAX_FAN_OUT", fan_out)
     luck, base, long = random.Random(1), prose(1, 150), prose(2, 30_000)
     crowd = [[word if luck.random() > 0.015 else luck.choice("xyz") for word in base] for _ in range(150)]
     chain = [prose(3, 400)[start : start + 100] for start in range(0, 300, 9)]

@@ -99,10 +99,10 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _texts(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     """Per digest: its copies, first_id, n_shingles, and most_shared, at least the number that another text has too."""
     steps = partial(_count_nearby, width), _count_afar, _add_counts
-    columns = ["high", "low", "n_shingles", "most_shared"]
+    columns = ["high", "low", "n_shingles", "nearby", "afar"]
     # Mistaking a private shingle for a shared one only sends a text on to the exact join, so short keys will do.
     counts = match_keys(docs.select("digest", "text"), *steps, columns, key_bits=32)
-    counts = counts.select(F.struct("high", "low").alias("digest"), "n_shingles", "most_shared")
+    counts = counts.selectExpr("struct(high, low) AS digest", "n_shingles", "nearby + afar AS most_shared")
     texts = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     return texts.join(counts, "digest")
 
@@ -138,11 +138,15 @@ def _count_afar(entries: np.ndarray) -> np.ndarray:
 
 
 def _add_counts(findings: np.ndarray) -> np.ndarray:
-    """Per text, what it shares within the slice where that is least, and all that it was found to share afar."""
-    high, low, size, nearby, afar = findings[:, np.lexsort(findings[[3, 1, 0]])]
-    holder = np.cumsum(run_starts(high)) - 1
-    shared = nearby + np.bincount(holder, afar).astype(np.int64)[holder]
-    return np.stack([high, low, size, shared])[:, run_starts(np.stack([high, low])) & (low != _NO_TEXT)]
+    """Per text, what it shares within the slice where that is least, and all that it was found to share afar.
+
+    Counts from afar name only half of a digest, and stay a finding of their own until they meet the whole.
+    """
+    findings = findings[:, np.lexsort(findings[[3, 1, 0]])]
+    holder = np.cumsum(run_starts(findings[0])) - 1
+    findings[4] = np.bincount(holder, findings[4])[holder]
+    totals = findings[:, run_starts(findings[:2])]
+    return totals[:, (totals[1] != _NO_TEXT) | is_alone(totals[0])]
 
 
 def _shingle_sets(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:

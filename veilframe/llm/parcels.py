@@ -2,8 +2,9 @@
 
 As rows, such keys would cost Spark several times their own size. Each slice of texts therefore first settles
 the keys that repeat within it, and then sends one entry per distinct key, packed into one parcel per bucket of
-keys. However many texts hold a key, its bucket gets it once per slice. What the slices and the buckets
-find out travels on in parcels too, to meet the other findings about the same text.
+keys. What the slices and the buckets find out travels on in parcels too, to meet the other findings about the
+same text. A large corpus takes several hops, and each settles the keys that meet there. So however many texts
+hold a key, no task gets it more than a few times `_MAX_FAN_OUT`.
 
 Entries and findings are matrices of 64-bit integers with one column each. The first number is the key.
 """
@@ -24,6 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from veilframe.llm.workers import map_slices
 
+Step = Callable[[np.ndarray], np.ndarray]
+
 # A bucket gets the keys of this much text, which bounds the memory of the task that matches them.
 _TEXT_BYTES_PER_BUCKET = 10 << 20
 # A task fills at most this many parcels, so that each has some fifty entries or more.
@@ -57,22 +60,29 @@ class _Route:
         contents = [_compressed(matrix[:, part], key_bits) for part in parts]
         return pa.record_batch([buckets, [is_finding] * len(parts), [*map(len, parts)], contents], _PARCEL)
 
-    def deliver(self, parcels: DataFrame, hop: int = 1) -> GroupedData:
-        """Take parcels through the remaining hops, and group them by their bucket."""
+    def deliver(self, parcels: DataFrame, match: Step, merge: Step, hop: int = 1) -> GroupedData:
+        """Take parcels through the remaining hops, combining what meets on the way, and group them by their bucket."""
 
         def relay(held: pa.Table) -> pa.Table:
-            here, kinds = held["bucket"][0].as_py(), held["is_finding"].unique().to_pylist()
-            return pa.Table.from_batches([self.parcels(_unpacked(held, kind), kind, here, hop) for kind in kinds])
+            here, kinds, onward = held["bucket"][0].as_py(), held["is_finding"].unique().to_pylist(), []
+            found = [_unpacked(held, is_finding=True)] if True in kinds else []
+            if False in kinds:
+                entries, findings = _settled(_unpacked(held, is_finding=False), match)
+                onward.append(self.parcels(entries, False, here, hop))
+                found.append(findings)
+            return pa.Table.from_batches([*onward, self.parcels(merge(np.hstack(found)), True, here, hop)])
 
         grouped = parcels.groupBy("bucket")
-        return grouped if hop == self.hops else self.deliver(grouped.applyInArrow(relay, parcels.schema), hop + 1)
+        if hop == self.hops:
+            return grouped
+        return self.deliver(grouped.applyInArrow(relay, parcels.schema), match, merge, hop + 1)
 
 
 def match_keys(
     texts: DataFrame,
     split: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    match: Callable[[np.ndarray], np.ndarray],
-    merge: Callable[[np.ndarray], np.ndarray],
+    match: Step,
+    merge: Step,
     columns: Sequence[str],
     key_bits: int,
 ) -> DataFrame:
@@ -82,7 +92,8 @@ def match_keys(
         texts: rows with a `text`, straight from files, so that a retried task cuts the same slices.
         split: gives the entries and the findings of one slice.
         match: gives the findings among those entries of one bucket whose key occurs more than once.
-        merge: gives the result for one bucket of findings, which has all that share a key.
+            The smallest entry of each key then stands for them all in any further hop.
+        merge: combines the findings that share a key into fewer of the same layout, which may be merged again.
         key_bits: how much of an entry's key is sent. Its bucket is chosen by all of it and has some two
             million entries, so at any size two keys are mistaken for one at a rate of 2^(21 - key_bits).
     """
@@ -104,8 +115,8 @@ def match_keys(
         return pa.table(list(merge(_unpacked(held, is_finding=True))), names=list(columns))
 
     schema = from_arrow_schema(_PARCEL)
-    findings = route.deliver(map_slices(texts, send, schema)).applyInArrow(compare, schema)
-    return route.deliver(findings).applyInArrow(conclude, ", ".join(f"{name} long" for name in columns))
+    findings = route.deliver(map_slices(texts, send, schema), match, merge).applyInArrow(compare, schema)
+    return route.deliver(findings, match, merge).applyInArrow(conclude, ", ".join(f"{name} long" for name in columns))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -146,6 +157,14 @@ def _unpacked(parcels: pa.Table, is_finding: bool) -> np.ndarray:
     return np.hstack([*map(_expanded, parcels["content"].to_pylist(), parcels["width"].to_pylist())])
 
 
+def _settled(entries: np.ndarray, match: Step) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest entry of each key, and the findings among them all. Lone entries keep their order, to compress."""
+    order = np.argsort(entries[0])
+    lone = is_alone(entries[0, order])
+    repeated = distinct_columns(entries[:, order[~lone]])
+    return np.hstack([entries[:, np.sort(order[lone])], repeated[:, run_starts(repeated[0])]]), match(repeated)
+
+
 def _with_repeated_key(entries: np.ndarray) -> np.ndarray:
     order = np.argsort(entries[0])
     return entries[:, order[~is_alone(entries[0, order])]]

@@ -55,6 +55,21 @@ def with_clashing_columns(rows, *names):
     return rows.withColumns({name: F.lit(name) for name in (*names, "a.b")})
 
 
+def shuffled_bytes(rows):
+    """Compute the rows, and add up the size of all that their last plan shuffles."""
+
+    def below(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

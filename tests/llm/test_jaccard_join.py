@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     sample_answer,
     sample_dir,
     sample_rows,
+    shuffled_bytes,
     smallest_reachable,
     with_clashing_columns,
     words,
@@ -69,6 +70,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept.select("doc_id", "text")) == Counter([(4, text), (9, other), (None, third), *rows[6:]])
 
 
+def test_near_copies_and_a_hot_repeated_row_go_without_a_shuffle_of_the_texts(spark, nothing_is_small):
+    originals = [(number, " ".join(prose(number, 400))) for number in range(300)]
+    near_copies = [(1000 + number, text + " x") for number, text in originals[:100]]
+    kept = drop_near_duplicates(documents(spark, [*originals, *near_copies, *originals[:1] * 200]))
+    assert bag(kept) == Counter(originals)
+    assert shuffled_bytes(kept) < 0.1 * sum(len(text) for _, text in originals)
+
+
 def test_a_crowd_of_similar_sets_is_connected_without_listing_its_pairs(spark):
     crowd = spark.range(3000).selectExpr("id AS node", "concat(sequence(-40L, -1L), array(id)) AS elements")
     links = list(bag(similar_set_links(stored(crowd), Fraction(4, 5), orders=1)))

@@ -23,7 +23,7 @@ from veilframe.llm.graphs import with_component_id
 from veilframe.llm.parcels import distinct_columns, is_alone, match_keys, run_starts
 from veilframe.llm.prefix_filters import least_shared, similar_set_links
 from veilframe.llm.shingles import shingles
-from veilframe.llm.sparse_joins import sparse_join
+from veilframe.llm.sparse_joins import may_be_in, sparse_join
 from veilframe.llm.staging import rereadable, stored, stores_result, with_group
 from veilframe.llm.workers import map_slices, offsets_of
 
@@ -63,13 +63,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A tie goes to the smaller digest of the text, and one row stays of those that repeat both doc_id and text.
     Wordless documents are linked with nothing, so each of them stays.
+
+    Who stays is settled on ids and digests, and the texts are then filtered where they lie. Only those that
+    lead a component under a shared doc_id are shuffled, beside the few that a Bloom filter mistakes for them.
     """
-    rows, key = _components(docs, similarity), free_name(docs, "row")
-    identity = _identity(F.col("doc_id"), F.col("digest"))
-    leading = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    winners = leading.groupBy("component", "component_id").agg(F.min(identity).alias(key)).select(key)
-    distinct = docs.withColumn(key, _identity(F.col("doc_id"), text_digest("text"))).dropDuplicates([key])
-    return distinct.join(winners, key, "left_semi").drop(key)
+    docs, key = rereadable(docs), free_name(docs, "row")
+    rows = _components(docs, similarity).withColumn("leads", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_and("leads").alias("leads"))
+    may_go = may_be_in(stored(ids.where("rows > 1 OR NOT leads")))
+
+    contenders = rows.where(may_go & F.col("leads")).groupBy("component", "component_id")
+    winners = stored(contenders.agg(F.min(_identity(F.col("doc_id"), F.col("digest"))).alias(key)).select(key))
+    doubtful = computed_once(docs.where(may_go), _identity(F.col("doc_id"), text_digest("text")), key)
+    spared = doubtful.where(may_be_in(winners)).dropDuplicates([key]).join(winners, key, "left_semi")
+    return docs.where(~may_go).union(spared.drop(key))
 
 
 def _identity(doc_id: Column, digest: Column) -> Column:

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +64,17 @@ def test_a_passage_among_private_lines_goes_whole(spark):
     assert dict(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect()) == expected
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_paragraphs_parted_by_blank_lines_go_whole_from_a_copy_and_among_private_lines(spark, min_lines):
+    rows, expected = [], {}
+    for number, (length, gap) in enumerate(product((3, 10, 40), ("\n\n", "\n\n\n", "\n \t\n", "\r\n\r\n"))):
+        passage, before, after = gap.join(lines(f"shared {number}", length)), f"before {number}", f"after {number}"
+        rows += enumerate([passage, passage, f"{before}\n\n{passage}\n\n{after}"], 3 * number)
+        expected.update(enumerate([passage, "", f"{before}\n\n\n{after}"], 3 * number))
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines)
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_one_line_over_and_over_is_cut_down(spark, min_lines):
     cleaned = remove_repeated_chunks(documents(spark, [(1, "\n".join(["buy now"] * 500))]), min_lines).first()

@@ -41,6 +41,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     }
 
 
+def test_a_copy_with_blank_lines_between_its_paragraphs_is_dropped(spark, tmp_path):
+    texts = [paragraphs(seed, 10).replace("\n", "\n\n") + "\n" for seed in range(8)]
+    rows = [(number, text, None, None, len(text)) for number, text in enumerate(texts * 2)]
+    kept = corpus_pipeline.deduplicate_lines(spark, frame(spark, DOCUMENTS, *rows), str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == rows[:8]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     frame(spark, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS).write.parquet(f"{tmp_path}/labels.parquet")

@@ -43,11 +43,20 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
 
 
 def line_chunks(lines: Column, min_lines: int = 2, window: int = 2) -> Column:
-    """All chunks of an array of lines, each as (start, end, lines). None is under `min_lines`, unless the array is."""
+    """All chunks of an array of lines, each as (start, end, lines).
+
+    Only lines with a word are hashed and counted, and blank lines go with the chunk before them. So every chunk
+    has at least `min_lines` lines with a word, unless the array has fewer.
+    """
+
+    def cuts(lines: Column, worded: Column) -> Column:
+        hashes = F.transform(worded, lambda number: F.xxhash64(F.get(lines, number)))
+        rolling = let(hashes, lambda values: _rolling(values, window))
+        return F.transform(let(rolling, lambda values: _cuts(values, min_lines)), lambda cut: F.get(worded, cut))
 
     def chunks(lines: Column) -> Column:
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
-        return _between(lines, let(rolling, lambda values: _cuts(values, min_lines)))
+        worded = F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(WORD), number)))
+        return _between(lines, let(worded, partial(cuts, lines)))
 
     return let(lines, chunks)
 
@@ -110,7 +119,6 @@ def _repeated_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
 def _later_copies(min_lines: int, window: int, docs: DataFrame) -> DataFrame:
     stretches = _repeated_stretches(docs, min_lines)
     chunks = stretches.select("place", "offset", F.inline(line_chunks(F.col("stretch"), min_lines, window)))
-    chunks = chunks.where(F.size(F.filter("lines", lambda line: line.rlike(WORD))) >= min_lines)
     span = record(start=F.col("offset") + F.col("start"), end=F.col("offset") + F.col("end"))
     chunks = stored(chunks.select(F.xxhash64("lines").alias("hash"), "place", span.alias("span"), "lines"))
     first = F.min(F.struct("place", "span", "lines")).alias("first")

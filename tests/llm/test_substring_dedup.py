@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -68,6 +69,18 @@ def test_small_blocks_several_hops_and_odd_texts_change_nothing(spark, nothing_i
     assert {row.doc_id: words(row.text) for row in cleaned} == kept_words(rows, 6)
 
 
+def test_windows_whose_hashes_differ_only_in_the_top_bits_find_their_own_reference(spark, monkeypatch):
+    def index(width, block_words, batch):
+        # The hashes are made up for the test: one per text, all alike in their lower 48 bits.
+        numbers = batch["place"].field("number").to_numpy()
+        return np.stack([numbers % 200 << 48, numbers, np.zeros_like(numbers)]), np.zeros((4, 0), np.int64)
+
+    monkeypatch.setattr("veilframe.llm.substring_dedup._index", index)
+    rows = [(number, f"text number {number % 200}") for number in range(400)]
+    cleaned = remove_repeated_passages(documents(spark, rows), min_words=3).select("doc_id", "n_removed")
+    assert dict(cleaned.collect()) == {number: 3 * (number >= 200) for number in range(400)}
+
+
 def test_spacing_other_columns_and_odd_ids_have_their_stated_results(spark):
     rows = [(None, "x a b c"), (2, "new\ta b c\n\nend\n"), (1, "a  b c"), (1, "a  b c"), (2, "p q r"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows), "place", "_found", "n_removed")

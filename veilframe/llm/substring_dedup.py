@@ -84,7 +84,7 @@ def repeated_spans(words: Sequence[str], references: Sequence[Sequence[str]], wi
 def _duplicate_spans(width: int, block_words: int, docs: DataFrame) -> DataFrame:
     columns = ["number", "part", "earlier_number", "earlier_part"]
     steps = partial(_index, width, block_words), _earliest_holders, distinct_columns
-    found = match_keys(docs, *steps, columns, key_bits=48)
+    found = match_keys(docs, *steps, columns, key_bits=64)
     pairs = stored(found.select(_block(*columns[:2]).alias("block"), _block(*columns[2:]).alias("reference")))
     wanted = pairs.select(F.explode(F.array("block", "reference")).alias("block"))
     blocks = _block_texts(docs, wanted, width, block_words)

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, column, frame
-from veilframe import ColumnRef, Policy, Rule, Strategy
-from veilframe.audits.copies import compare_with_source, pseudonym_collisions
+from tests.support import bag, column, executed_plan, frame
+from veilframe import ColumnRef, Policy, Rule, Strategy, install
+from veilframe.audits.copies import compare_with_source, pseudonym_collisions, set_usage
 from veilframe.audits.exposure import frequency_exposure, leaked_values, small_groups
 from veilframe.audits.inference import predict_flag
 from veilframe.audits.integrity import lookup_row_loss, null_counts, orphan_counts, overlong_values, surviving_links
@@ -161,3 +161,26 @@ def test_a_flag_is_learned_without_the_labels_of_the_scored_rows(spark):
 
 def test_with_one_class_to_learn_from_every_score_is_a_half(spark):
     assert scores(examples(spark, "id >= 300")) == [0.5] * 100
+
+
+def test_the_use_of_all_sets_is_counted_in_one_shuffle(spark, site):
+    schema = "code long, size long, name string"
+    source = frame(spark, schema, (1, 5, "a"), (1, 6, "b"), (2, None, "c"))
+    tables = {"full": source, "empty": source.limit(0)}
+    rules = {"code": Rule.from_set(), "size": Rule.from_set(), "name": Rule(Strategy.PSEUDONYM_PER_TABLE, "bit")}
+    policy = Policy({"full": rules, "empty": {"name": Rule.from_set()}})
+    done = install(site, tables, policy)
+    drawn = site.release.read(done.views["full"]).first().name
+    # A made-up faulty release, whose first two columns also hold members of each other's set.
+    faulty = [(5, 1, drawn), (5, 6, drawn), (2, None, drawn), (None, None, None)]
+    site.release.replace(done.views["full"], frame(spark, "code long, size long, name boolean", *faulty))
+
+    report = set_usage(site, tables, policy)
+    assert sorted(map(tuple, report.collect())) == [
+        ("empty", "name", "RandomFromSet", 0, 0, 0, 0, 0),
+        ("full", "code", "RandomFromSet", 4, 1, 2, 2, 2),
+        ("full", "name", "RandomPseudonymPerTable", 4, 1, 3, 0, 3),
+        ("full", "size", "RandomFromSet", 4, 2, 2, 1, 1),
+    ]
+    # The second shuffle only adds up each task's totals.
+    assert executed_plan(report).partition("== Initial Plan ==")[2].count("Exchange hashpartitioning") == 2

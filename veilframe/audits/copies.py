@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from veilframe.frames import gather, summary_rows, union_all
+from veilframe.frames import gather, local_frame, summary_rows, union_all
 from veilframe.functions.columns import literal, named, quoted, record, total
 from veilframe.operators.domains import domain
 from veilframe.operators.masking import Masker
@@ -57,32 +58,46 @@ def release_profile(release: Store, policy: Policy, views: Mapping[str, str]) ->
 def set_usage(site: Site, tables: Tables, policy: Policy) -> DataFrame:
     """How the published columns that draw from a per-table mapping or from a domain use that set.
 
-    `outside_rows` hold a value that is not in it, and `top_rows` hold the commonest value.
+    `outside_rows` hold a value that is not in it, and `top_rows` hold the commonest value. All columns are
+    counted in one shuffle, so the number of stages does not grow with the policy.
     """
+    spark = site.vault.spark
+    rules = list(policy.rules({Strategy.PSEUDONYM_PER_TABLE, Strategy.FROM_SET}))
+    if not rules:
+        return local_frame(spark, [], SET_USAGE)
 
-    def of_column(column: ColumnRef) -> DataFrame:
-        strategy = policy.rule_of(column).strategy
-        if strategy is Strategy.FROM_SET:
+    slots: dict[DataType, str] = {}
+
+    def cells(place: int, column: ColumnRef) -> DataFrame:
+        if policy.rule_of(column).strategy is Strategy.FROM_SET:
             owner = policy.domain_of(column)
-            members = domain(tables[owner.table], owner.column)
+            members = tables[owner.table].select(named(owner.column))
         else:
             members = Masker(policy, site.vault).stored_pairs(column).select("tovalue")
-        offered = members.toDF("value").groupBy("value").agg(F.count("*").alias("members"))
-        used = site.release.read(view_name(column.table)).groupBy(named(column.column).alias("value")).count()
-        is_value = F.col("value").isNotNull()
-        return used.join(offered, "value", "full").agg(
-            F.lit(column.table).alias("table_name"),
-            F.lit(column.column).alias("column_name"),
-            F.lit(strategy.value).alias("strategy"),
-            total("count").alias("row_count"),
-            total("count", ~is_value).alias("null_count"),
-            total("members").alias("set_size"),
-            total("count", is_value & F.col("members").isNull()).alias("outside_rows"),
-            F.coalesce(F.max(F.when(is_value, F.col("count"))), F.lit(0)).alias("top_rows"),
-        )
-
-    columns = [column for column, _ in policy.rules({Strategy.PSEUDONYM_PER_TABLE, Strategy.FROM_SET})]
-    return gather(site.vault.spark, of_column, columns, SET_USAGE)
+        used = site.release.read(view_name(column.table)).select(named(column.column), F.lit(False))
+        both = used.union(members.select("*", F.lit(True)))
+        # Columns of one type share a slot, so every value is compared as what it is.
+        slot = slots.setdefault(both.schema[0].dataType, f"value_{len(slots)}")
+        return both.toDF(slot, "is_member").withColumns({"place": F.lit(place), "is_value": F.col(slot).isNotNull()})
+
+    stacked = union_all((cells(place, column) for place, (column, _) in enumerate(rules)), fill_missing=True)
+    is_member, is_value, members = F.col("is_member"), F.col("is_value"), F.col("members")
+    values = stacked.groupBy("place", "is_value", *slots.values()).agg(
+        F.count_if(~is_member).alias("count"), F.count_if(is_member).alias("members")
+    )
+    measured = values.groupBy("place").agg(
+        total("count").alias("row_count"),
+        total("count", ~is_value).alias("null_count"),
+        total("members").alias("pairs"),
+        F.count_if(is_value & (members > 0)).alias("domain_size"),
+        total("count", is_value & (members == 0)).alias("outside_rows"),
+        F.max(F.when(is_value, F.col("count"))).alias("top_rows"),
+    )
+    labels = [(place, *column, rule.strategy.value) for place, (column, rule) in enumerate(rules)]
+    listed = local_frame(spark, labels, "place int, table_name string, column_name string, strategy string")
+    set_size = F.when(F.col("strategy") == Strategy.FROM_SET.value, F.col("domain_size")).otherwise(F.col("pairs"))
+    report = listed.join(measured, "place", "left").withColumn("set_size", set_size).fillna(0)
+    return report.select(StructType.fromDDL(SET_USAGE).names)
 
 
 def compare_with_source(rows: DataFrame, masked_columns: Mapping[str, str]) -> DataFrame:
